@@ -17,15 +17,16 @@ MIN_VARCHAR, MAX_VARCHAR = 10, 255
 
 # Shapes of a single cell, as bits, so that a column's shapes combine with one bit_or.
 NULL_CELL, INTEGER_CELL, FRACTION_CELL, TRUTH_CELL, OTHER_CELL = 1, 2, 4, 8, 16
+# Added to the shape of a number that the decimal type cannot hold.
+OVERFLOW = 32
 
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _TRUTH = r"^(?i:true|false)\z"
+_SMALL_NUMBER = r"^[0-9]{1,7}+(?:\.[0-9]*+)?\z"
 
-
-def _is_number(cell: Column) -> Column:
-    # Every character that can start a number sorts before ':', which spares words the pattern.
-    return (cell < ":") & cell.rlike(_NUMBER)
+# Every character that can start a number sorts before this one.
+_AFTER_DIGITS = ":"
 
 
 def as_integer(cell: Column) -> Column:
@@ -37,7 +38,7 @@ def as_decimal(cell: Column) -> Column:
     # Extreme exponents are settled on the double, as rescaling their decimal would take forever.
     magnitude = F.abs(cell.try_cast("double"))
     in_range = F.when(magnitude < 1e-3, "0").when(magnitude < 1e9, cell)
-    return F.when(_is_number(cell), in_range.try_cast(SPARK_TYPES[DECIMAL]))
+    return F.when(cell.rlike(_NUMBER), in_range.try_cast(SPARK_TYPES[DECIMAL]))
 
 
 def as_boolean(cell: Column) -> Column:
@@ -47,20 +48,17 @@ def as_boolean(cell: Column) -> Column:
 CONVERTERS = {BIGINT: as_integer, DECIMAL: as_decimal, BOOLEAN: as_boolean}
 
 
-def overflows_decimal(cell: Column) -> Column:
-    """Whether a cell is a number too large for the stored decimal type."""
-    magnitude = F.abs(cell.try_cast("double"))
-    borderline = (magnitude > 99_999_999) & as_decimal(cell).isNull()
-    return _is_number(cell) & ((magnitude >= 1e8) | borderline)
-
-
 def shape(cell: Column) -> Column:
-    """The shape bit of one cell."""
+    """The shape bits of one cell. The cheap tests come first, and most cells need no other."""
+    magnitude = F.abs(cell.try_cast("double"))
+    overflows = (magnitude >= 1e8) | ((magnitude > 99_999_999) & as_decimal(cell).isNull())
     number = F.when(as_integer(cell).isNull(), FRACTION_CELL).otherwise(INTEGER_CELL)
+    word = F.when((F.octet_length(cell) <= len("false")) & cell.rlike(_TRUTH), TRUTH_CELL)
     return (
         F.when(cell.isNull(), NULL_CELL)
-        .when(_is_number(cell), number)
-        .when((F.octet_length(cell) <= len("false")) & cell.rlike(_TRUTH), TRUTH_CELL)
+        .when(cell >= _AFTER_DIGITS, word.otherwise(OTHER_CELL))
+        .when(cell.rlike(_SMALL_NUMBER), F.when(cell.contains("."), FRACTION_CELL).otherwise(INTEGER_CELL))
+        .when(cell.rlike(_NUMBER), number + F.when(overflows, OVERFLOW).otherwise(0))
         .otherwise(OTHER_CELL)
     )
 
@@ -69,7 +67,7 @@ def kind_of_shapes(shapes: Column) -> Column:
     """The kind of a column, from the combined shape bits of its cells."""
 
     def only(allowed: int) -> Column:
-        return shapes.bitwiseAND(~allowed) == 0
+        return shapes.bitwiseAND(~(allowed | OVERFLOW)) == 0
 
     return (
         F.when(only(INTEGER_CELL), BIGINT)

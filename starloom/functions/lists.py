@@ -5,12 +5,12 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.text import MISSING_TEXT, SPACE_CLASS, strip
+from starloom.functions.text import MISSING_TEXT, SPACE_PATTERN, WHITE_SPACE, has_plain_ends, strip
 
 # Stored lists use one separator, whatever delimiter the export had.
 PIPE = "|"
 SEPARATOR = " | "
-_SPACED_PIPE = rf"{SPACE_CLASS}\|{SPACE_CLASS}"
+_SPACED_PIPE = rf"[{SPACE_PATTERN}]\|[{SPACE_PATTERN}]"
 
 
 def pieces(cell: Column, delimiter: str) -> Column:
@@ -20,7 +20,9 @@ def pieces(cell: Column, delimiter: str) -> Column:
 
 def items(cell: Column, delimiter: str) -> Column:
     """The stripped, non-empty pieces of a cell, left to right."""
-    return F.array_remove(F.transform(pieces(cell, delimiter), strip), "")
+    inner, edge = f"[^{re.escape(delimiter)}]", f"[^{re.escape(delimiter)}{SPACE_PATTERN}]"
+    found = F.regexp_extract_all(cell, F.lit(f"{edge}(?:{inner}*{edge})?"), 0)
+    return F.when(~cell.contains(delimiter) & has_plain_ends(cell), F.array(cell)).otherwise(found)
 
 
 def holds_list(cell: Column, delimiter: Column) -> Column:
@@ -32,5 +34,9 @@ def holds_list(cell: Column, delimiter: Column) -> Column:
 def canonical(cell: Column, delimiter: str) -> Column:
     """Strip a cell and put the stored separator for each delimiter. A lone 'nan' becomes null."""
     rejoined = F.array_join(F.transform(pieces(cell, delimiter), strip), SEPARATOR)
-    whole = strip(cell)
-    return F.when(cell.contains(delimiter), rejoined).when(whole != MISSING_TEXT, whole)
+    stripped = F.btrim(cell, F.lit(WHITE_SPACE))
+    return (
+        F.when(cell.contains(delimiter), rejoined)
+        .when(has_plain_ends(cell) & (cell != MISSING_TEXT), cell)
+        .when(stripped != MISSING_TEXT, stripped)
+    )

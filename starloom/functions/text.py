@@ -5,26 +5,29 @@ from pyspark.sql import functions as F
 
 # Unicode white space, plus the separator controls U+001C to U+001F that exports use as padding.
 WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace())
-SPACE_CLASS = r"[\p{IsWhite_Space}\x1c-\x1f]"
+SPACE_PATTERN = r"\p{IsWhite_Space}\x1c-\x1f"
 
 # What spreadsheet tools leave in a cell that had no value.
 MISSING_TEXT = "nan"
-_PLACEHOLDER = rf"^{SPACE_CLASS}*+(?i:nan|none)?{SPACE_CLASS}*+\z"
+_PLACEHOLDER = rf"^[{SPACE_PATTERN}]*+(?i:nan|none)?[{SPACE_PATTERN}]*+\z"
 
 # The longest identifier that PostgreSQL keeps.
 MAX_NAME_LENGTH = 63
 
 
+def has_plain_ends(text: Column) -> Column:
+    """A cheap proof that text needs no stripping: it starts and ends with a visible ASCII character."""
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return text.between("!", "~") & last_byte.between(b"!", b"~")
+
+
 def strip(text: Column) -> Column:
     """Remove white space from both ends.
 
-    Trimming by a character set walks the whole string, so text that starts and ends with a
-    visible ASCII character, as nearly all cells do, is passed through on two byte comparisons.
+    Trimming by a character set walks the whole string, so it is kept for the few cells that need it.
     """
     trimmed = F.trim(text)
-    last_byte = F.substring(trimmed.cast("binary"), -1, 1)
-    plain_ends = trimmed.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(plain_ends, trimmed).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(has_plain_ends(trimmed), trimmed).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_placeholder(text: Column) -> Column:
@@ -39,7 +42,7 @@ def meaningful(text: Column) -> Column:
 
 def squeeze(text: Column) -> Column:
     """Strip, and reduce every inner run of white space to one space."""
-    return F.trim(F.regexp_replace(text, f"{SPACE_CLASS}+", " "))
+    return F.trim(F.regexp_replace(text, f"[{SPACE_PATTERN}]+", " "))
 
 
 def safe_name(header: Column) -> Column:

@@ -15,8 +15,9 @@ def is_usable(vector: Column) -> Column:
     largest = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
     # array_contains answers null rather than false when the array has a null component.
     complete = ~F.array_contains(vector, F.lit(float("inf")).cast("float"))
-    usable = (F.array_size(vector) == DIMENSIONS) & complete & (F.signum(largest) == 1)
-    return F.coalesce(usable & (largest < float("inf")), F.lit(False))
+    # The logarithm is null for zero, and finite only for a finite number.
+    usable = (F.array_size(vector) == DIMENSIONS) & complete & (F.log(largest) < float("inf"))
+    return F.coalesce(usable, F.lit(False))
 
 
 def stored_component(component: Column) -> Column:

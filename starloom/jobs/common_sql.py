@@ -13,6 +13,7 @@ PRODUCT_CELLS = (*(name for name in CELLS if name not in MERGED_COLUMNS), *MERGE
 KEYED_ATTRIBUTES = WORKWEAR.single_valued
 
 SPACE = r"[\t-\r\x1c-\x1f\x{85}\pZ]"
+BRIDGE_NAME = "'product_data_' || attribute || '_map'"
 OWN_DELIMITER = "CASE WHEN attribute = 'product_type_attributes' THEN ',' ELSE ';' END"
 
 
@@ -128,6 +129,11 @@ def numbered(mentions: str, order: str, after: str = "(SELECT '' AS attribute, 0
     LEFT JOIN (SELECT attribute, max(id) AS last_id FROM {after} GROUP BY 1) USING (attribute))"""
 
 
+def all_mentions(rows: str) -> str:
+    return f"""(SELECT attribute, value, 0 AS tier, row_no, pos FROM {tokens(rows)}
+        UNION ALL SELECT attribute, value, 1, row_no, pos FROM {linked(rows)})"""
+
+
 def size_mentions(rows: str) -> str:
     return f"(SELECT 'sizes' AS attribute, value, place, row_no, pos FROM {tokens(rows, SIZE_COLUMNS)})"
 

@@ -4,40 +4,31 @@ from starloom.jobs import common_sql as sql
 from starloom.jobs.common_sql import ATTRIBUTES, KEY, UPDATES
 from starloom.jobs.csv_files_sql import PARSED_FILES
 from starloom.jobs.profiling_sql import RAW_PROFILE
+from starloom.jobs.upkeep_sql import LOAD_COUNTS
 
-_BRIDGE = "'product_data_' || attribute || '_map'"
-
-_STORED_COUNTS = f"""(
-    SELECT 'product_data' AS table_name, count(*) AS rows_before FROM stored_products
-    UNION ALL SELECT 'sizes', count(*) FROM stored_sizes
-    UNION ALL SELECT attribute, count(id)
-    FROM {sql.listed(ATTRIBUTES, "attribute")} LEFT JOIN stored_values USING (attribute) GROUP BY 1
-    UNION ALL SELECT {_BRIDGE}, count(*) FROM stored_links WHERE attribute IN ({sql.texts(ATTRIBUTES)}) GROUP BY 1)"""
+_STORED_COUNTS = f"(SELECT table_name, row_count AS rows_before FROM ({LOAD_COUNTS}))"
 
 
 def _added_rows(rows: str, keep_stored: bool) -> str:
     """``table_name`` and ``added`` for a load of ``rows``, on top of the stored tables or of nothing."""
     return f"""(
-    WITH linked AS {sql.linked(rows)},
-    known AS (SELECT * FROM {sql.STORED_IDS} WHERE {keep_stored}),
-    new_values AS (
-        SELECT attribute, value FROM {sql.tokens(rows)} UNION SELECT attribute, value FROM linked
-        EXCEPT SELECT attribute, value FROM known),
+    WITH known AS (SELECT attribute, value, id FROM stored_values WHERE {keep_stored}),
+    new_values AS {sql.numbered(sql.all_mentions(rows), "tier, row_no, pos", "known")},
+    ids AS (SELECT attribute, value, min(id) AS value_id FROM (FROM known UNION ALL BY NAME FROM new_values) GROUP BY ALL),
     owners AS (
         SELECT id AS new_id, NULL AS cleaned_id, product_key FROM {sql.products(rows)}
         UNION ALL SELECT NULL, id, {KEY} FROM stored_products WHERE {keep_stored}),
     new_pairs AS (
         SELECT DISTINCT new_id, cleaned_id, attribute, value
-        FROM linked JOIN owners USING (product_key) LEFT JOIN known USING (attribute, value)
-        ANTI JOIN (SELECT *, value_id AS stored_value_id FROM stored_links)
-            USING (cleaned_id, attribute, stored_value_id))
+        FROM {sql.linked(rows)} JOIN owners USING (product_key) JOIN ids USING (attribute, value)
+        ANTI JOIN stored_links USING (cleaned_id, attribute, value_id))
     SELECT 'rawdata' AS table_name, count(*) AS added FROM {rows}
     UNION ALL SELECT 'product_data', count(new_id) FROM owners
     UNION ALL SELECT 'sizes', count(*)
     FROM (SELECT value FROM {sql.size_mentions(rows)} EXCEPT SELECT value FROM stored_sizes WHERE {keep_stored})
     UNION ALL SELECT attribute, count(value)
     FROM {sql.listed(ATTRIBUTES, "attribute")} LEFT JOIN new_values USING (attribute) GROUP BY 1
-    UNION ALL SELECT {_BRIDGE}, count(value)
+    UNION ALL SELECT {sql.BRIDGE_NAME}, count(value)
     FROM {sql.multi_valued(rows)} LEFT JOIN new_pairs USING (attribute) GROUP BY 1)"""
 
 

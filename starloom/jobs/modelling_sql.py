@@ -62,11 +62,7 @@ SELECT {sql.strip(KEY)} AS product_key, attribute AS size_column, value, id AS s
 FROM {sql.tokens("catalog_rows", sql.SIZE_COLUMNS)} JOIN ({SIZE_DICTIONARY}) USING (value)
 WHERE NOT {sql.placeholder(KEY)} AND NOT {sql.placeholder("value")} GROUP BY 1, 2, 3, 4"""
 
-_VALUE_IDS = sql.numbered(
-    f"""(SELECT attribute, value, 0 AS tier, row_no, pos FROM {sql.tokens("catalog_rows")}
-        UNION ALL SELECT attribute, value, 1, row_no, pos FROM {_LINKED})""",
-    "tier, row_no, pos",
-)
+_VALUE_IDS = sql.numbered(sql.all_mentions("catalog_rows"), "tier, row_no, pos")
 
 LINK_FOREIGN_KEYS = f"""
 SELECT product_id, attribute, v.id AS value_id, value

@@ -11,7 +11,7 @@ from starloom.spec import ROW_NO, WORKWEAR, cell_columns
 
 def profile_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A database type and width for each raw column, with a count of the numbers that it cannot hold."""
-    return profiles.raw_column_types(read_export(spark, data_dir))
+    return profiles.raw_column_types(spread(read_export(spark, data_dir), ROW_NO))
 
 
 def profile_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def profile_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts and typical widths per column, for choosing dimensions in a huge export."""
-    export = read_export(spark, data_dir)
+    export = spread(read_export(spark, data_dir), ROW_NO)
     return profiles.sketch_columns(export, cell_columns(export.columns))
 
 

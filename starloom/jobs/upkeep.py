@@ -9,6 +9,11 @@ from starloom.sinks.catalogs import publish_catalog
 from starloom.sources.tables import read_stored, read_table
 
 
+def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the earlier loads have left in each table, and how far its ids have run."""
+    return read_stored(spark, data_dir).table_counts()
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that break each primary key, unique value, reference and vector length."""
     return audit(read_stored(spark, data_dir))
@@ -19,6 +24,12 @@ def reconcile_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.link_mismatches(read_stored(spark, data_dir))
 
 
+def repair_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Link the stored products again from their cells, and count the references kept, added and removed."""
+    stored = read_stored(spark, data_dir)
+    return published_report(upkeep.rebuild_links(stored), stored, output)
+
+
 def cascade_delete_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delete the requested products along with their bridge rows, and return the bridge rows that remain."""
     stored = read_stored(spark, data_dir)

@@ -3,6 +3,14 @@
 from starloom.jobs import common_sql as sql
 from starloom.jobs.common_sql import ATTRIBUTES, FOREIGN_KEYS, HELD_VALUES, KEY, KEYED_ATTRIBUTES, VALUES
 
+LOAD_COUNTS = f"""
+SELECT 'product_data' AS table_name, count(*) AS row_count, max(id) AS max_id FROM stored_products
+UNION ALL SELECT 'sizes', count(*), max(id) FROM stored_sizes
+UNION ALL SELECT attribute, count(id), max(id)
+FROM {sql.listed(ATTRIBUTES, "attribute")} LEFT JOIN stored_values USING (attribute) GROUP BY 1
+UNION ALL SELECT {sql.BRIDGE_NAME}, count(*), NULL FROM stored_links
+WHERE attribute IN ({sql.texts(ATTRIBUTES)}) GROUP BY 1"""
+
 CHECK_CONSTRAINTS = f"""
 WITH known AS (SELECT attribute, id AS value_id, true AS found FROM stored_values)
 SELECT attribute AS table_name, unnest(['primary_key', 'unique_value', 'vector_length']) AS constraint_name,
@@ -15,7 +23,7 @@ UNION ALL SELECT 'product_data', 'primary_key', count(*) - count(DISTINCT id) FR
 UNION ALL SELECT 'product_data', attribute || '_id', count(value_id) - count(found)
 FROM {sql.listed(KEYED_ATTRIBUTES, "attribute")} LEFT JOIN {FOREIGN_KEYS} USING (attribute)
 LEFT JOIN known USING (attribute, value_id) GROUP BY attribute
-UNION ALL SELECT 'product_data_' || attribute || '_map', unnest(['primary_key', 'cleaned_id', 'value_id']),
+UNION ALL SELECT {sql.BRIDGE_NAME}, unnest(['primary_key', 'cleaned_id', 'value_id']),
     unnest([count(*) - count(DISTINCT (cleaned_id, value_id)) FILTER (value_id IS NOT NULL),
         count(*) - count(id), count(value_id) - count(found)])
 FROM stored_links LEFT JOIN known USING (attribute, value_id) LEFT JOIN stored_products ON id = cleaned_id
@@ -23,11 +31,24 @@ GROUP BY attribute"""
 
 _STORED_PARTS = f"CASE WHEN attribute IN ({sql.texts(KEYED_ATTRIBUTES)}) THEN [cell] ELSE string_split(cell, '|') END"
 
-RECONCILE_LINKS = f"""
-WITH expected AS (
-    SELECT id AS product_id, attribute, value
+_NAMED_VALUES = f"""(
+    SELECT id AS product_id, attribute, value, id AS row_no, pos
     FROM {sql.pieces(sql.cells("stored_products", ATTRIBUTES), _STORED_PARTS)}
-    WHERE NOT {sql.placeholder(KEY)} AND NOT {sql.placeholder("value")}),
+    WHERE NOT {sql.placeholder(KEY)} AND NOT {sql.placeholder("value")})"""
+
+REPAIR_LINKS = f"""
+WITH wanted AS (
+    SELECT DISTINCT product_id, attribute, value, coalesce(stored_value_id, id) AS value_id
+    FROM {_NAMED_VALUES} LEFT JOIN {sql.STORED_IDS} USING (attribute, value)
+    LEFT JOIN {sql.numbered(_NAMED_VALUES, "row_no, pos", "stored_values")} USING (attribute, value)),
+earlier AS (
+    SELECT product_id, attribute, value_id, true AS was FROM {FOREIGN_KEYS} WHERE value_id IS NOT NULL
+    UNION SELECT cleaned_id, attribute, value_id, true FROM stored_links)
+SELECT attribute, count(value) FILTER (was) AS kept, count(*) - count(was) AS added, count(*) - count(value) AS removed
+FROM wanted FULL JOIN earlier USING (product_id, attribute, value_id) GROUP BY 1"""
+
+RECONCILE_LINKS = f"""
+WITH expected AS (SELECT product_id, attribute, value FROM {_NAMED_VALUES}),
 actual AS (SELECT product_id, attribute, value FROM {HELD_VALUES} WHERE value IS NOT NULL)
 SELECT *, 'missing' AS problem FROM (FROM expected EXCEPT FROM actual)
 UNION ALL SELECT *, 'surplus' FROM (FROM actual EXCEPT FROM expected)"""

@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
         for end, other in (("a", "b"), ("b", "a")):
             moved = lookup(edges, moves[-1].withColumnRenamed("node", end), [end])
             edges = moved.select(other, F.col("component").alias(end))
-    labels = edges.coalesce(1).mapInArrow(_finish, edges.schema).toDF("node", "component")
+    labels = checkpoint(edges.coalesce(1).mapInArrow(_finish, edges.schema).toDF("node", "component"))
     for move in reversed(moves):
         onward = lookup(move, labels.toDF("component", "final"), ["component"], "left")
         labels = checkpoint(onward.selectExpr("node", "coalesce(final, component) AS component"))

@@ -21,7 +21,7 @@ from starloom.spec import ROW_NO, CatalogSpec, require_columns
 # Values that only linking brings up are numbered after those that extraction finds.
 EXTRACTED_TIER, LINKED_TIER = 0, 1
 
-VALUE_KEY = ["attribute", "value"]
+VALUE_KEY = ["value", "attribute"]
 
 
 def extracted_mentions(export: DataFrame, spec: CatalogSpec, columns: Sequence[str]) -> DataFrame:
@@ -42,7 +42,9 @@ def extracted_mentions(export: DataFrame, spec: CatalogSpec, columns: Sequence[s
 
 def linked_mentions(linked: DataFrame) -> DataFrame:
     """Mentions of the values that :func:`starloom.operators.tokens.linked_values` found."""
-    return linked.select(*VALUE_KEY, F.lit(LINKED_TIER).alias("tier"), ROW_NO, "position")
+    # A hash aggregate thins them out here, because the minimum of a whole mention takes a sort.
+    earliest = linked.groupBy(*VALUE_KEY, "position").agg(F.min(ROW_NO).alias(ROW_NO))
+    return earliest.withColumn("tier", F.lit(LINKED_TIER))
 
 
 def first_mentions(mentions: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from starloom.encoders import Encoder
 from starloom.functions.matrices import as_lists
 from starloom.functions.vectors import DECIMALS, DIMENSIONS, is_usable
 from starloom.operators.joins import lookup
+from starloom.session import measured_checkpoint, shuffle_partitions
+
+MIN_TEXTS_PER_TASK = 2_000
 
 
 def usable_vectors(frame: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def encode(text: Column, encoder: Encoder) -> Column:
 
 def embed_texts(values: DataFrame, encoder: Encoder) -> DataFrame:
     """``value`` and ``embedding`` for each distinct non-null ``value``."""
-    texts = values.select("value").where("value IS NOT NULL").distinct()
+    texts = _in_encoder_tasks(values.select("value").where("value IS NOT NULL").distinct())
     return texts.withColumn("embedding", encode(F.col("value"), encoder))
 
 
@@ -51,13 +54,20 @@ def embed_new_values(created: DataFrame, encoder: Encoder) -> DataFrame:
     encoder and no vector is ever shuffled.
     """
     return (
-        created.groupBy("value")
+        _in_encoder_tasks(created.select("attribute", "id", "value"))
+        .groupBy("value")
         .agg(F.expr("collect_list(struct(attribute, id)) AS owners"))
         .withColumn("embedding", encode(F.col("value"), encoder))
         .select(F.inline("owners"), "value", "embedding")
     )
 
 
+def _in_encoder_tasks(texts: DataFrame) -> DataFrame:
+    """Partition by the number of texts. They are so small that by size, one task would encode millions."""
+    texts, count = measured_checkpoint(texts, F.count("*"))
+    return texts.repartition(min(count // MIN_TEXTS_PER_TASK + 1, shuffle_partitions(texts.sparkSession)), "value")
+
+
 def repair_action() -> Column:
     """What a dimension row needs: 'kept', 'skipped' (it has no text), 'filled' or 'replaced'."""
     return (

@@ -1,19 +1,26 @@
 """Dense, ordered ids without moving a table, or one group of it, through a single task.
 
-Rows are bucketed by the high bits of their ordinal, and buckets are gathered into blocks the same
-way. Totals roll up from buckets to blocks, offsets roll back down, and each bucket numbers its own
-rows. Every window therefore has a fixed bound, and since nothing is sampled, a retried task gives
-the same ids.
+Rows are bucketed by the high bits of their ordinal, so every window has a fixed bound. Each bucket
+numbers its own rows and adds the total of the buckets before it. Nothing is sampled, so a retried
+task gives the same ids.
+
+The functions here count the buckets at once and read the frame again when the result is used.
+Checkpoint a frame that is costly to compute, or that could come out differently a second time.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A bucket spans 2^14 ordinals and a block 2^25 buckets, which leaves at most 2^25 blocks.
+from starloom.session import checkpoint, local_table
+
 BUCKET_BITS = 14
-BLOCK_BITS = 25
+
+# Up to this many bucket totals are added up in place and broadcast. More are themselves numbered
+# like rows, which leaves 2^14 times fewer buckets each time.
+MAX_BROADCAST_BUCKETS = 100_000
 
 
 def dense_ids(
@@ -30,13 +37,13 @@ def dense_ids(
 
     Args:
         ordinal: A non-null integer column in which few rows share a value. Gaps do not matter.
-        per: Non-null columns whose groups are numbered separately.
-        tiers: Non-null columns with few distinct values that sort before the ordinal.
+        per: Non-null columns with few distinct values, whose groups are numbered separately.
+        tiers: Non-null integer columns with few distinct values that sort before the ordinal.
         ties: Columns that order the rows of one ordinal.
         after: Rows that are already numbered, with ``id`` and the ``per`` columns. Each group
             continues after its largest id there.
     """
-    start = None if after is None else after.groupBy(*per).agg(F.max("id").alias("_total"))
+    start = None if after is None else after.groupBy(*per).agg(F.max("id").alias("_start"))
     return _running_total(frame, F.lit(1), name, ordinal, per, tiers, ties, start)
 
 
@@ -55,33 +62,31 @@ def _running_total(
     ties: Sequence[str],
     start: DataFrame | None,
 ) -> DataFrame:
-    bucket_key, block_key = [*per, *tiers, "_bucket"], [*per, *tiers, "_block"]
-    # Declaring the bucket non-null lets both readers of the bucket totals share one shuffle.
-    rows = frame.withColumn("_bucket", F.coalesce(F.shiftright(ordinal, BUCKET_BITS), F.lit(0)))
-    buckets = (
-        rows.groupBy(*bucket_key)
-        .agg(F.sum(weight).alias("_total"))
-        .withColumn("_block", F.shiftright("_bucket", BLOCK_BITS))
-        .repartition(*block_key)
-    )
-    blocks = buckets.groupBy(*block_key).agg(F.sum("_total").alias("_total"))
-    if start is not None:
-        # The ids already given act as a block that sorts before all others.
-        blocks = blocks.unionByName(start, allowMissingColumns=True)
-    block_offsets = blocks.select(*block_key, _total_before(per, [*tiers, "_block"]).alias("_before_block"))
-    bucket_offsets = (
-        buckets.withColumn("_before_bucket", _total_before(block_key, ["_bucket"]))
-        .join(block_offsets, block_key, "left")
-        .select(*bucket_key, F.expr("_before_block + _before_bucket AS _offset"))
-    )
-    so_far = Window.partitionBy(*bucket_key).orderBy(ordinal, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    bucket = [*per, *tiers, "_bucket"]
+    rows = frame.withColumn("_bucket", F.shiftright(ordinal, BUCKET_BITS))
+    offsets = _offsets(rows.groupBy(*bucket).agg(F.sum(weight).alias("_total")), per, tiers, start)
+    so_far = Window.partitionBy(*bucket).orderBy(ordinal, *ties).rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.withColumn("_within", F.sum(weight).over(so_far))
-        .join(bucket_offsets, bucket_key, "left")
+        .join(offsets, bucket, "left")
         .select(F.expr("_offset + _within").alias(name), *frame.columns)
     )
 
 
-def _total_before(per: Sequence[str], order: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*per).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum("_total").over(earlier), F.lit(0))
+def _offsets(totals: DataFrame, per: Sequence[str], tiers: Sequence[str], start: DataFrame | None) -> DataFrame:
+    """For each bucket, the ``_offset`` that its group's start and all its earlier buckets add up to."""
+    bucket = [*per, *tiers, "_bucket"]
+    with_starts = totals if start is None else totals.unionByName(start, allowMissingColumns=True)
+    counted = with_starts.limit(MAX_BROADCAST_BUCKETS + 1).collect()
+    if len(counted) > MAX_BROADCAST_BUCKETS:
+        buckets = checkpoint(totals.toDF(*per, *tiers, "_ordinal", "_weight"))
+        ends = _running_total(buckets, F.col("_weight"), "_end", "_ordinal", per, tiers, (), start)
+        return ends.selectExpr(*per, *tiers, "_ordinal AS _bucket", "_end - _weight AS _offset")
+
+    so_far = Counter({row[: len(per)]: row["_start"] or 0 for row in counted if row["_total"] is None})
+    offsets = []
+    for row in sorted(row for row in counted if row["_total"] is not None):
+        offsets.append((*row[: len(bucket)], so_far[row[: len(per)]]))
+        so_far[row[: len(per)]] += row["_total"]
+    layout = totals.withColumnRenamed("_total", "_offset").schema
+    return F.broadcast(local_table(totals.sparkSession, offsets, layout))

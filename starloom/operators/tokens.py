@@ -38,20 +38,21 @@ def extraction_text(spec: CatalogSpec) -> Column:
 def extracted_tokens(cells: DataFrame, spec: CatalogSpec) -> DataFrame:
     """Replace each stacked ``cell`` by its tokens as ``value``, ordered by ``position``."""
     exploded = _explode(cells, pieces(extraction_text(spec), spec.delimiter))
-    return exploded.where(~F.col("value").isin("", MISSING_TEXT))
+    value = F.col("value")
+    return exploded.withColumn("value", strip(value)).where(~value.isin("", MISSING_TEXT))
 
 
 def distinct_tokens(cells: DataFrame, spec: CatalogSpec) -> DataFrame:
     """Like :func:`extracted_tokens`, but a token that a cell repeats appears once."""
-    tokens = F.array_except(items(extraction_text(spec), spec.delimiter), F.lit([MISSING_TEXT]))
-    exploded = cells.withColumn("value", F.explode_outer(tokens))
-    return exploded.drop("cell").where("value IS NOT NULL")
+    unified = cells.withColumn("cell", extraction_text(spec))
+    exploded = _explode(unified, F.array_distinct(items(F.col("cell"), spec.delimiter)))
+    return exploded.where(F.col("value") != MISSING_TEXT)
 
 
 def numbered_items(cells: DataFrame, text: Column, delimiter: str) -> DataFrame:
     """Replace each stacked ``cell`` by the non-empty items of ``text``: ``position`` from 1, ``token``."""
-    exploded = cells.select("*", F.posexplode(items(text, delimiter)).alias("position", "token"))
-    return exploded.drop("cell").withColumn("position", F.expr("position + 1"))
+    exploded = _explode(cells.withColumn("cell", text), items(F.col("cell"), delimiter))
+    return exploded.withColumn("position", F.expr("position + 1")).withColumnRenamed("value", "token")
 
 
 def linked_values(
@@ -72,7 +73,16 @@ def linked_values(
     cells = stack_cells(keyed, [*whole, *split], ["product_key", *keep])
     as_list = pieces(F.replace(cell, own_delimiter(spec), F.lit(PIPE)), PIPE)
     parts = F.when(F.col("attribute").isin(list(split)), as_list).otherwise(F.array(cell))
-    return _explode(cells, parts).where(~is_placeholder(F.col("value")))
+    value = F.col("value")
+    return _explode(cells, parts).where(~is_placeholder(value)).withColumn("value", strip(value))
+
+
+def listed_values(rows: DataFrame, spec: CatalogSpec) -> DataFrame:
+    """Like :func:`linked_values` with every attribute split, but a value that a cell repeats appears once."""
+    cell = F.col("cell")
+    cells = stack_cells(rows.where(~is_placeholder(F.col(spec.key))), spec.attributes, [ROW_NO])
+    piped = cells.withColumn("cell", F.replace(cell, own_delimiter(spec), F.lit(PIPE)))
+    return _explode(piped, F.array_distinct(items(cell, PIPE))).where(~is_placeholder(F.col("value")))
 
 
 def stored_values_of(products: DataFrame, spec: CatalogSpec, single: Sequence[str]) -> DataFrame:
@@ -84,5 +94,4 @@ def stored_values_of(products: DataFrame, spec: CatalogSpec, single: Sequence[st
 
 
 def _explode(cells: DataFrame, parts: Column) -> DataFrame:
-    exploded = cells.select("*", F.posexplode(parts).alias("position", "value"))
-    return exploded.drop("cell").withColumn("value", strip(F.col("value")))
+    return cells.select("*", F.posexplode(parts).alias("position", "value")).drop("cell")

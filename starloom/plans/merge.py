@@ -18,7 +18,7 @@ from starloom.operators.links import LINK_COLUMNS, LINK_KEY
 from starloom.operators.numbering import dense_ids
 from starloom.operators.products import collapse, first_rows, join_sizes, normalize_lists
 from starloom.operators.reshape import as_array, union_all
-from starloom.operators.tokens import linked_values
+from starloom.operators.tokens import linked_values, listed_values
 from starloom.session import checkpoint
 from starloom.spec import ROW_NO
 
@@ -42,12 +42,8 @@ def insert_unseen_values(stored: Catalog, export: DataFrame) -> Change:
 def resolve_values(stored: Catalog, export: DataFrame) -> Change:
     """Report the id of every linkable value of every row. Values that are new get no embedding yet."""
     spec = stored.spec
-    linked = (
-        linked_values(export, spec, split=spec.attributes)
-        .groupBy(ROW_NO, *dimensions.VALUE_KEY)
-        .agg(F.min("position").alias("position"))
-    )
-    values, resolved = dimensions.get_or_create(checkpoint(linked), stored.values)
+    rows = checkpoint(export.select(ROW_NO, spec.key, *spec.attributes).distinct())
+    values, resolved = dimensions.get_or_create(listed_values(rows, spec), stored.values)
     return Change(stored.changed(values=values), resolved.select(ROW_NO, "attribute", "value", "value_id", "created"))
 
 
@@ -81,8 +77,11 @@ def extend_bridges(stored: Catalog, export: DataFrame) -> Change:
     attributes = links.classify(products, spec).multi
     values, given = dimensions.get_or_create(linked_values(products, spec, split=attributes), stored.values)
     offered = links.share_values(stored.products.withColumn(LINK_KEY, F.col(spec.key)), given)
-    added = checkpoint(links.absent_pairs(offered, stored.links))
-    merged = stored.changed(values=values, links=stored.links.unionByName(added.select(*LINK_COLUMNS)))
+    paired = stored.links.distinct().withColumn("paired", F.lit(True))
+    # A dangling link may already name a created value's id. That pair is news, but needs no second row.
+    added = checkpoint(offered.join(paired, LINK_COLUMNS, "left").where("created OR paired IS NULL"))
+    grown = stored.links.unionByName(added.where("paired IS NULL").select(*LINK_COLUMNS))
+    merged = stored.changed(values=values, links=grown)
     report = added.selectExpr("cleaned_id", "attribute", "value", "if(created, null, value_id) AS stored_value_id")
     return Change(merged.with_bridges(attributes), report)
 
@@ -127,7 +126,7 @@ def upsert_by_key(stored: Catalog, updates: DataFrame, revised: Sequence[str], d
         {**taken, "action": F.expr("nvl2(_revision, 'updated', 'kept')")}
     )
     unseen = sources.join(stored.products.select(spec.key).distinct(), spec.key, "left_anti")
-    inserted = dense_ids(unseen, ROW_NO, after=stored.products).withColumn("action", F.lit("inserted"))
+    inserted = dense_ids(checkpoint(unseen), ROW_NO, after=stored.products).withColumn("action", F.lit("inserted"))
     merged = checkpoint(union_all(existing, inserted).select(*stored.products.columns, "action"))
     return Change(stored.changed(products=merged.drop("action")), merged)
 

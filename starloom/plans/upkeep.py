@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from starloom.catalog import VALUE_ID, Catalog, Change
 from starloom.functions.text import is_placeholder, squeeze
-from starloom.operators import links
+from starloom.operators import dimensions, links
 from starloom.operators.joins import lookup
 from starloom.operators.links import LINK_COLUMNS
 from starloom.operators.numbering import dense_ids
 from starloom.operators.reshape import union_all
 from starloom.operators.tokens import stored_values_of
 from starloom.session import checkpoint
+from starloom.spec import ROW_NO
 
 
 def delete_products(stored: Catalog, requests: DataFrame) -> Change:
@@ -140,6 +141,34 @@ def link_mismatches(stored: Catalog) -> DataFrame:
     )
 
 
+def rebuild_links(stored: Catalog) -> Change:
+    """Make all links say what the products' own cells say, creating the values that this takes.
+
+    Reports, per attribute, how many distinct references were ``kept``, ``added`` and ``removed``.
+    """
+    single = stored.foreign_keys
+    named = stored_values_of(stored.products, stored.spec, single).withColumn(ROW_NO, F.col("product_id"))
+    values, resolved = dimensions.get_or_create(named, stored.values)
+    wanted = checkpoint(resolved.select("product_id", *VALUE_ID).distinct())
+    by_key = F.col("attribute").isin(single)
+    rebuilt = stored.changed(
+        values=values,
+        products=links.replace_foreign_keys(stored.products, wanted.where(by_key), single),
+        links=wanted.where(~by_key).toDF(*LINK_COLUMNS),
+    )
+    earlier = stored.foreign_key_cells().where("value_id IS NOT NULL").union(stored.links.select(*LINK_COLUMNS))
+    outcomes = {"kept": "was AND stays", "added": "NOT was", "removed": "NOT stays"}
+    report = (
+        earlier.selectExpr("*", "true AS old")
+        .union(wanted.selectExpr("*", "false"))
+        .groupBy("product_id", *VALUE_ID)
+        .agg(F.expr("bool_or(old) AS was"), F.expr("bool_or(NOT old) AS stays"))
+        .groupBy("attribute")
+        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in outcomes.items()))
+    )
+    return Change(rebuilt, report)
+
+
 def reference_counts(stored: Catalog) -> DataFrame:
     """For every stored value: the ``foreign_keys`` and ``bridge_rows`` that name it, orphans included."""
     rows = union_all(

@@ -1,73 +1,92 @@
-"""Learn one attribute of a product from its other cells, with naive Bayes over hashed words."""
+"""Learn one attribute of a product from the words of its other cells.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+The model is multinomial naive Bayes over the words that have the most mutual information with the
+label. Training is one count per word and label, and only the counts of the chosen words, a table
+of fixed maximum size, leave the cluster.
+"""
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import meaningful
-from starloom.operators.reshape import as_array
+from starloom.operators.reshape import stack_cells
 from starloom.storage import Folder
 
-FEATURES = 1 << 14
-SMOOTHING = 0.1
-
 # Rarer labels are misspellings or strays and are never proposed. This also bounds the model's size.
 MIN_LABEL_SHARE = 0.002
+WORDS_PER_LABEL = 8
+SMOOTHING = 0.1
+
+_MODEL_FILE = "classifier.json"
 
 
 @dataclass(frozen=True)
 class CellClassifier:
-    """A trained model. ``labels`` starts with the commonest; with fewer than two there is nothing to learn."""
+    """A trained model.
 
-    inputs: Sequence[str]
-    labels: Sequence[str]
-    model: NaiveBayesModel | None
+    Attributes:
+        examples: The number of training products of each label, the commonest first.
+        word_counts: For each input column and chosen word, how many products of each label have it.
+    """
+
+    examples: dict[str, int]
+    word_counts: dict[str, dict[str, list[int]]]
 
     @classmethod
     def train(cls, products: DataFrame, label_column: str, inputs: Sequence[str]) -> "CellClassifier":
         """Learn from the products whose ``label_column`` is no placeholder."""
-        examples = products.select(meaningful(F.col(label_column)).alias("_label"), *inputs).where("_label IS NOT NULL")
-        counted = examples.groupBy("_label").count().withColumn("total", examples.select(F.count("*")).scalar())
-        common = counted.orderBy(F.desc("count"), "_label").limit(int(1 / MIN_LABEL_SHARE)).collect()
-        labels = [label for label, count, total in common if count >= min(total * MIN_LABEL_SHARE, common[0][1])]
-        if len(labels) < 2:
-            return cls(inputs, labels, None)
-        index = (F.array_position(F.lit(labels), F.col("_label")) - 1).cast("double")
-        training = _with_features(examples.withColumn("_index", index).where("_index >= 0"), inputs)
-        learner = NaiveBayes(featuresCol="_features", labelCol="_index", smoothing=SMOOTHING)
-        return cls(inputs, labels, learner.fit(training))
+        labelled = products.select(meaningful(F.col(label_column)).alias("_label"), *inputs)
+        examples = _common_labels(labelled.where("_label IS NOT NULL"))
+        word_counts = {name: {} for name in inputs}
+        if len(examples) > 1:
+            for column, word, counts in _telling_words(labelled, inputs, examples).collect():
+                word_counts[column][word] = [counts.get(label, 0) for label in examples]
+        return cls(examples, word_counts)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CellClassifier":
-        saved = Folder(spark, folder).read_json("classifier.json")
-        model = NaiveBayesModel.load(f"{folder}/weights") if len(saved["labels"]) > 1 else None
-        return cls(saved["inputs"], saved["labels"], model)
+        return cls(**Folder(spark, folder).read_json(_MODEL_FILE))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        if self.model is not None:
-            self.model.save(f"{folder}/weights")
-        if not Folder(spark, folder).create_json("classifier.json", {"inputs": self.inputs, "labels": self.labels}):
+        if not Folder(spark, folder).create_json(_MODEL_FILE, asdict(self)):
             raise FileExistsError(f"{folder} already holds a classifier")
 
     def predict(self, products: DataFrame) -> DataFrame:
-        """Add the ``predicted`` label and the model's ``confidence`` in it."""
-        labels = F.lit(list(self.labels)).cast("array<string>")
-        if self.model is None:
-            return products.withColumns({"predicted": F.get(labels, 0), "confidence": F.lit(float(len(self.labels)))})
-        return self.model.transform(_with_features(products, self.inputs)).select(
-            *products.columns,
-            F.get(labels, F.col("prediction").cast("int")).alias("predicted"),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
-        )
+        """Add the ``predicted`` label, null only if there was none to learn, and the ``confidence`` in it."""
+        if not self.examples:
+            return products.selectExpr("*", "string(null) AS predicted", "0D AS confidence")
+        labels = pa.array(list(self.examples))
+        priors = np.log(list(self.examples.values()))
+        vocabularies = [pa.array(list(words), pa.string()) for words in self.word_counts.values()]
+        counts = [counts for words in self.word_counts.values() for counts in words.values()]
+        smoothed = np.reshape(counts, (-1, len(labels))) + SMOOTHING
+        ends = np.cumsum([len(words) for words in vocabularies])
+        weights = np.split(np.log(smoothed / smoothed.sum(axis=0)), ends[:-1])
+
+        @F.arrow_udf("predicted string, confidence double")
+        def best_label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for cells in batches:
+                scores = np.tile(priors, (len(cells), 1))
+                for words, vocabulary, word_weights in zip(cells.flatten(), vocabularies, weights):
+                    slots = pc.index_in(words.flatten(), vocabulary)
+                    owners = words.value_parent_indices().filter(slots.is_valid())
+                    np.add.at(scores, owners.to_numpy(), word_weights[slots.drop_null().to_numpy()])
+                confidence = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+                best = [labels.take(scores.argmax(axis=1)), pa.array(confidence)]
+                yield pa.StructArray.from_arrays(best, ["predicted", "confidence"])
+
+        cells = F.struct(*(_words(F.col(name)).alias(name) for name in self.word_counts))
+        return products.withColumn("_best", best_label(cells)).select(*products.columns, "_best.*")
 
     def evaluate(self, predictions: DataFrame, truth: str) -> dict[str, float | None]:
-        """The ``accuracy`` on rows with a ``truth``, and the ``baseline`` of always guessing the commonest label."""
-        commonest = F.lit(self.labels[0] if self.labels else None)
+        """The ``accuracy`` on rows with a ``truth``, and the ``baseline`` of guessing the commonest label."""
+        commonest = F.lit(next(iter(self.examples), None))
         scores = predictions.where(F.col(truth).isNotNull()).agg(
             F.count("*").alias("products"),
             F.avg((F.col("predicted") == F.col(truth)).cast("int")).alias("accuracy"),
@@ -76,12 +95,34 @@ class CellClassifier:
         return scores.first().asDict()
 
 
-def _with_features(products: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Each word of each input cell is a feature. Words ignore delimiters, so raw and stored cells look alike."""
-
-    def words(cell: Column, slot: Column) -> Column:
-        found = F.regexp_extract_all(F.coalesce(cell, F.lit("")), F.lit(r"[\p{L}\p{N}]+"), 0)
-        return F.transform(found, lambda word: F.xxhash64(slot, word))
-
-    tokens = products.withColumn("_words", F.flatten(F.transform(as_array(inputs), words)))
-    return HashingTF(inputCol="_words", outputCol="_features", numFeatures=FEATURES, binary=True).transform(tokens)
+def _words(cell: Column) -> Column:
+    """A cell's distinct words. Delimiters do not count, so raw and stored cells look alike."""
+    return F.array_distinct(F.regexp_extract_all(cell, F.lit(r"[\p{L}\p{N}]+"), 0))
+
+
+def _common_labels(labelled: DataFrame) -> dict[str, int]:
+    total = labelled.select(F.count("*")).scalar()
+    counted = labelled.groupBy("_label").count().withColumn("share", F.col("count") / total)
+    leaders = counted.orderBy(F.desc("count"), "_label").limit(int(1 / MIN_LABEL_SHARE)).collect()
+    return {label: count for label, count, share in leaders if share >= min(MIN_LABEL_SHARE, leaders[0].share)}
+
+
+def _telling_words(labelled: DataFrame, inputs: Sequence[str], examples: dict[str, int]) -> DataFrame:
+    """Column, word and per-label counts of the words whose labels stray furthest from the overall mix."""
+    shares = [count / sum(examples.values()) for count in examples.values()]
+    share = F.element_at(F.map_from_arrays(F.lit(list(examples)), F.lit(shares)), F.col("_label"))
+    count, total = F.col("count"), F.sum("count")
+    return (
+        stack_cells(labelled.where(F.col("_label").isin(list(examples))), inputs, ["_label"])
+        .select("attribute", F.explode(_words(F.col("cell"))).alias("word"), "_label")
+        .groupBy("attribute", "word", "_label")
+        .count()
+        .groupBy("attribute", "word")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("_label", "count"))).alias("counts"),
+            F.round(F.sum(count * F.log(count / share)) - total * F.log(total), 6).alias("information"),
+        )
+        .orderBy(F.desc("information"), "attribute", "word")
+        .limit(WORDS_PER_LABEL * len(examples))
+        .drop("information")
+    )

@@ -22,10 +22,11 @@ SEED = 7
 _SAME_DIRECTION = 1e-6
 
 
-def fit_centres(points: DataFrame, k: int, iterations: int) -> np.ndarray:
+def fit_centres(points: DataFrame, k: int, iterations: int, init_mode: str = "k-means||") -> np.ndarray:
     """Up to ``k`` centres for the directions of a non-empty frame's usable ``embedding`` column."""
-    model = KMeans(k=max(k, 2), maxIter=iterations, seed=SEED).fit(_with_features(points).select("features"))
-    return np.array(model.clusterCenters()[:k])
+    # The block solver fails when there are fewer distinct vectors than centres.
+    learner = KMeans(k=max(k, 2), maxIter=iterations, seed=SEED, initMode=init_mode, solver="row")
+    return np.array(learner.fit(checkpoint(_with_features(points).select("features"))).clusterCenters()[:k])
 
 
 def nearest_centre(spark: SparkSession, centres: np.ndarray) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.catalog import VALUE_ID, Catalog
 from starloom.operators.joins import lookup
 from starloom.search.baskets import MAX_BASKET, split_wide
-from starloom.session import checkpoint
+from starloom.session import checkpoint, shuffle_partitions
 
 _MASK_BITS = 63
 
@@ -66,11 +66,10 @@ def _pairs_of_wide_baskets(wide: DataFrame, min_products: int, max_basket: int)
         .agg(F.collect_list("code").alias("codes"))
     )
     partners = slices.selectExpr("product_id", "slice AS partner", "codes AS partner_codes")
-    partitions = int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
         slices.withColumn("partner", F.explode(F.expr("sequence(slice, slices - 1)")))
         .join(partners, ["product_id", "partner"])
-        .repartition(partitions, "product_id", "slice", "partner")
+        .repartition(shuffle_partitions(wide.sparkSession), "product_id", "slice", "partner")
         .selectExpr("slice = partner AS same", "partner_codes", "explode(codes) AS x")
         .selectExpr("same", "x", "explode(partner_codes) AS y")
         .where("x < y OR NOT same")

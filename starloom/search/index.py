@@ -24,7 +24,7 @@ CENTRES, POSTINGS, CELL_SIZES = "index_centres", "index_postings", "index_cell_s
 
 # The centres are broadcast; this many take 12 MB.
 MAX_CELLS = 4096
-TRAINING_VECTORS_PER_CELL = 128
+TRAINING_VECTORS_PER_CELL = 64
 
 
 def build_index(values: DataFrame, target: Target) -> Release:
@@ -36,7 +36,7 @@ def build_index(values: DataFrame, target: Target) -> Release:
     centres = np.ones((1, DIMENSIONS))
     if cells > 1:
         training = vectors.sample(min(cells * TRAINING_VECTORS_PER_CELL / count, 1.0), SEED)
-        centres = fit_centres(training, cells, iterations=8)
+        centres = fit_centres(training, cells, iterations=8, init_mode="random")
     # Sorting by cell lets Parquet skip the cells that no search probes; the id splits a crowded cell.
     filed = checkpoint(vectors.withColumn("cell", nearest_centre(spark, centres)))
     directory = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": as_lists(centres)})

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.operators.joins import lookup
+from starloom.session import shuffle_partitions
 
 
 def tables_needed(collision_chance: float, recall: float) -> int:
@@ -43,13 +44,11 @@ def compare_in_tiles(
 
     sizes = members.groupBy(*bucket).count().where("count > 1")
     tile = [*bucket, "_low", "_high"]
-    # Tiles cost far more than their bytes suggest, so their partitions must not be merged by size.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         lookup(members, sizes.selectExpr(*bucket, f"ceil(count / {part_rows}) AS _parts"), bucket)
         .selectExpr("*", "pmod(xxhash64(member), _parts) AS _part", "explode(sequence(0, _parts - 1)) AS _other")
         .selectExpr("*", "least(_part, _other) AS _low", "greatest(_part, _other) AS _high")
-        .repartition(partitions, *tile)
+        .repartition(shuffle_partitions(members.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(compare_tile, schema)
     )

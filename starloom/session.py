@@ -25,6 +25,14 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The streams keep state for every key that they have seen, which must not live on the heap.
+STREAMING_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Under spark-submit, leave ``master`` unset."""
@@ -39,6 +47,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks to give a step whose cost its bytes do not show, and that must not be merged by size."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -84,9 +97,9 @@ def spread(scan: DataFrame, *unique_columns: str) -> DataFrame:
     return scan.repartition(cores, *unique_columns)
 
 
-def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows of settings as a relation whose size the optimizer knows."""
-    layout = StructType.fromDDL(schema)
+    layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not rows:
         return spark.createDataFrame([], layout).limit(0)
     records = [dict(zip(layout.names, row)) for row in rows]

@@ -99,7 +99,7 @@ class Target:
     def scan(self, table: StoredTable) -> DataFrame:
         schema = StructType.fromJson(table.schema).toNullable()
         if not table.segments:
-            return local_table(self.spark, [], schema.toDDL())
+            return local_table(self.spark, [], schema)
         base = f"{self.root}/{table.folder}"
         paths = [f"{base}/segment={segment}" for segment in table.segments]
         if not table.partition_by:

@@ -1,8 +1,8 @@
 """CSV exports with differing headers: check each header, match columns by name, set bad input aside."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,10 +172,10 @@ def scan_contents(contents: DataFrame, spec: CatalogSpec) -> CsvScan:
 def scan_folder(
     spark: SparkSession, folder: str, spec: CatalogSpec, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> CsvScan:
-    """Parse the UTF-8 files directly inside a folder. Each is identified by its name."""
+    """Parse the UTF-8 files directly inside a folder, or a single file. Each is identified by its name."""
     contents = whole_files(spark.read.format("binaryFile").load(folder), whole_file_bytes)
     others = list(Folder(spark, folder).files_outside(1, whole_file_bytes))
-    return scan_files(contents, folder, others, spec)
+    return scan_files(contents, others, spec)
 
 
 def whole_files(binary_files: DataFrame, max_bytes: int) -> DataFrame:
@@ -184,22 +184,19 @@ def whole_files(binary_files: DataFrame, max_bytes: int) -> DataFrame:
     return small.selectExpr("substring_index(path, '/', -1) AS file", "string(content) AS content")
 
 
-def scan_files(
-    contents: DataFrame, folder: str, others: Sequence[tuple[str, int]], spec: CatalogSpec
-) -> CsvScan:
-    """Parse whole ``contents`` together with ``others``: the names and sizes of empty or large files.
+def scan_files(contents: DataFrame, others: Sequence[tuple[str, int]], spec: CatalogSpec) -> CsvScan:
+    """Parse whole ``contents`` together with ``others``: the paths and sizes of empty or large files.
 
-    Spark's file sources pass over empty files, which must still be reported, so these come by name.
+    Spark's file sources pass over empty files, which must still be reported, so these come by path.
     """
     spark = contents.sparkSession
-    empty = local_table(spark, [(name, "") for name, size in others if not size], "file string, content string")
-    scan = scan_contents(contents.unionByName(empty), spec)
-    large = [name for name, size in others if size]
+    empty = [(basename(path), "") for path, size in others if not size]
+    scan = scan_contents(contents.unionByName(local_table(spark, empty, "file string, content string")), spec)
+    large = [path for path, size in others if size]
     if not large:
         return scan
-    paths = [folder + "/" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in large]
-    texts = checkpoint(read_split_records(spark, paths))
-    listed = local_table(spark, [(name,) for name in large], "file string")
+    texts = checkpoint(read_split_records(spark, large))
+    listed = local_table(spark, [(basename(path),) for path in large], "file string")
     described = _describe_headers(listed.join(texts.where("record_no = 0"), "file", "left"), spec)
     files = checkpoint(described.select(*scan.files.columns))
     headed = lookup(texts, files.select("file", "names", _header_fault().alias("fault")), ["file"])

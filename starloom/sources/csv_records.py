@@ -8,6 +8,7 @@ A field that starts with a quote runs to its closing quote, or to the end of the
 commas, line breaks and doubled quotes. Lines end in LF or CRLF, and empty lines are not records.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -20,6 +21,7 @@ _QUOTED_START = rf'(?:"{_QUOTED_TEXT}"?)?+'
 _FIELD_IN_FILE = rf"{_QUOTED_START}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
 _FIELD_AFTER_COMMA = rf",({_QUOTED_START}[^,]*+)"
+_QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
 _ENDS_INSIDE_QUOTES = rf'^(?:{_QUOTED_START}[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
 
@@ -37,8 +39,9 @@ def fields_of(record: Column) -> Column:
     """The unquoted fields of one record."""
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'^"({_QUOTED_TEXT})"?', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+        unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
 
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
     return F.when(record.contains('"'), F.transform(raw_fields, unquote)).otherwise(F.split(record, ","))
@@ -52,7 +55,8 @@ def read_split_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     many records came before, and the lines of a record meet under that number.
     """
     line = F.col("value")
-    lines = spark.read.text(list(paths), lineSep="\n").select(
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    lines = spark.read.text(literal_paths, lineSep="\n").select(
         F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file"),
         F.expr("_metadata.file_block_start AS split"),
         F.monotonically_increasing_id().alias("line_no"),

@@ -40,6 +40,11 @@ class CatalogSpec:
     type_overrides: Mapping[str, str] = field(default_factory=dict)
     single_valued: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        for delimiter in (self.delimiter, *self.own_delimiters.values()):
+            if len(delimiter) != 1 or delimiter.isspace():
+                raise ValueError(f"a delimiter must be one visible character, not {delimiter!r}")
+
     @property
     def required_columns(self) -> tuple[str, ...]:
         return (self.key, *self.attributes, *self.size_columns)

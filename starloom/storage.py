@@ -31,13 +31,13 @@ class Folder:
         return [entry.getPath().getName() for entry in self._entries()]
 
     def files_outside(self, min_bytes: int, max_bytes: int) -> Iterator[tuple[str, int]]:
-        """Name and size of the data files that are smaller or larger than the given bounds."""
+        """Path and size of the data files that are smaller or larger than the given bounds."""
         for entry in self._entries():
             size = entry.getLen()
             if not min_bytes <= size <= max_bytes and entry.isFile():
-                name = entry.getPath().getName()
-                if not name.startswith(("_", ".")):
-                    yield name, size
+                path = entry.getPath()
+                if not path.getName().startswith(("_", ".")):
+                    yield path.toString(), size
 
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._child(name))

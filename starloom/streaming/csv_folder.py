@@ -1,6 +1,7 @@
 """Ingest CSV exports as they land in a folder."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.plans.files import QUARANTINE
@@ -38,7 +39,7 @@ def csv_writer(
             lambda: draft.stage("contents", contents),
             lambda: draft.stage("others", _unlogged(listed, draft.base)).collect(),
         )
-        scan = scan_files(staged, folder, others, spec).checkpointed()
+        scan = scan_files(staged, others, spec).checkpointed()
         in_parallel(
             spark,
             lambda: draft.append(CSV_RECORDS, scan.rows(scan.column_names())),
@@ -50,5 +51,7 @@ def csv_writer(
 
 
 def _unlogged(files: list[tuple[str, int]], release: Release) -> DataFrame:
-    listed = local_table(release.target.spark, files, "file string, size bigint")
-    return listed.join(release.read(FILE_LOG), "file", "left_anti") if FILE_LOG in release.tables else listed
+    listed = local_table(release.target.spark, files, "path string, size bigint")
+    if FILE_LOG not in release.tables:
+        return listed
+    return listed.join(release.read(FILE_LOG), F.expr("substring_index(path, '/', -1) = file"), "left_anti")

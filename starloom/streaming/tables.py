@@ -90,16 +90,27 @@ def bridge_writer(
 ) -> DataStreamWriter:
     """Append each key's list values to ``KEY_PAIRS``, every pair once.
 
-    The stream's state knows which pairs it has passed on, so the stored pairs are never scanned.
+    The stream's state knows which pairs it has passed on, so the stored pairs are never scanned. That
+    state is an aggregate because, unlike dropping duplicates, it combines a dominant key's repeats
+    before the shuffle. A pair is new as long as it was only ever seen at one batch's time.
     """
-    pairs = linked_values(feed, spec, split=spec.multi_valued)
+    pairs = (
+        linked_values(feed, spec, split=spec.multi_valued)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("product_key", "attribute", "value")
+        .agg(
+            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+            F.min(ROW_NO).alias(ROW_NO),
+            F.min("position").alias("position"),
+        )
+    )
 
     def append(draft: Draft, batch: DataFrame) -> None:
         unseen = draft.stage("pairs", batch)
         values = _grow_dimensions(draft, spec, dimensions.linked_mentions(unseen), encoder)
         draft.append(KEY_PAIRS, dimensions.resolve_ids(unseen.drop(ROW_NO, "position"), values))
 
-    return release_writer(pairs.dropDuplicates(["product_key", "attribute", "value"]), target, "bridges", append)
+    return release_writer(pairs.where("is_new").drop("is_new"), target, "bridges", append, "update")
 
 
 def catalog_writer(feed: DataFrame, target: Target, settings: LoadSettings) -> DataStreamWriter:
