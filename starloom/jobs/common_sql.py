@@ -100,8 +100,9 @@ def merged_sizes(rows: str) -> str:
 
 
 def product_table(rows: str) -> str:
-    columns = ", ".join(normalized(name, f'{"s" if name in MERGED_COLUMNS else "p"}."{name}"') for name in PRODUCT_CELLS)
-    return f"(SELECT id, row_no, {columns} FROM {products(rows)} p LEFT JOIN {merged_sizes(rows)} s ON p.{KEY} = s.product_key)"
+    columns = (normalized(name, f'{"s" if name in MERGED_COLUMNS else "p"}."{name}"') for name in PRODUCT_CELLS)
+    return f"""(SELECT id, row_no, {", ".join(columns)}
+        FROM {products(rows)} p LEFT JOIN {merged_sizes(rows)} s ON p.{KEY} = s.product_key)"""
 
 
 def multi_valued(rows: str) -> str:
@@ -113,7 +114,8 @@ LINK_PARTS = f"string_split(replace(cell, {OWN_DELIMITER}, '|'), '|')"
 
 def linked(rows: str) -> str:
     """The values that the products of ``rows`` link, with ``is_bridge`` for multi-valued attributes."""
-    flagged = f"(SELECT *, bool_or({CELL_IS_LIST}) OVER (PARTITION BY attribute) AS is_bridge FROM {cells(products(rows), ATTRIBUTES)})"
+    flagged = f"""(SELECT *, bool_or({CELL_IS_LIST}) OVER (PARTITION BY attribute) AS is_bridge
+        FROM {cells(products(rows), ATTRIBUTES)})"""
     parts = pieces(flagged, f"CASE WHEN is_bridge THEN {LINK_PARTS} ELSE [cell] END")
     return f"""(SELECT product_key, row_no, attribute, pos, value, is_bridge FROM {parts}
         WHERE product_key IS NOT NULL AND NOT {placeholder("value")})"""
@@ -142,7 +144,8 @@ STORED_IDS = "(SELECT attribute, value, min(id) AS stored_value_id FROM stored_v
 
 FOREIGN_KEYS = "({})".format(
     " UNION ALL ".join(
-        f"SELECT id AS product_id, {KEY} AS product_key, '{name}' AS attribute, {name}_id AS value_id FROM stored_products"
+        f"SELECT id AS product_id, {KEY} AS product_key, '{name}' AS attribute, {name}_id AS value_id "
+        "FROM stored_products"
         for name in KEYED_ATTRIBUTES
     )
 )

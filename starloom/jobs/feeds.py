@@ -63,7 +63,8 @@ def stream_dimension_upsert(
     before = target.current()
     release = _replay(data_dir, target, partial(tables.dimension_writer, spec=WORKWEAR, encoder=encoder))
     values = release.read(DIMENSIONS).selectExpr("*", "id AS value_id", "array_size(embedding) AS embedding_size")
-    return _mark_stored(values, before).selectExpr("attribute", "value", "stored_value_id AS stored_id", "id", "embedding_size")
+    marked = _mark_stored(values, before)
+    return marked.selectExpr("attribute", "value", "stored_value_id AS stored_id", "id", "embedding_size")
 
 
 def stream_foreign_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -14,7 +14,9 @@ def _added_rows(rows: str, keep_stored: bool) -> str:
     return f"""(
     WITH known AS (SELECT attribute, value, id FROM stored_values WHERE {keep_stored}),
     new_values AS {sql.numbered(sql.all_mentions(rows), "tier, row_no, pos", "known")},
-    ids AS (SELECT attribute, value, min(id) AS value_id FROM (FROM known UNION ALL BY NAME FROM new_values) GROUP BY ALL),
+    ids AS (
+        SELECT attribute, value, min(id) AS value_id
+        FROM (FROM known UNION ALL BY NAME FROM new_values) GROUP BY ALL),
     owners AS (
         SELECT id AS new_id, NULL AS cleaned_id, product_key FROM {sql.products(rows)}
         UNION ALL SELECT NULL, id, {KEY} FROM stored_products WHERE {keep_stored}),

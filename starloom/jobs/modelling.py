@@ -149,7 +149,8 @@ def _products_and_tokens(export: DataFrame, per_key: DataFrame) -> tuple[DataFra
         return numbered, links.classify(numbered, WORKWEAR)
 
     def extract() -> DataFrame:
-        return checkpoint(dimensions.first_mentions(dimensions.extracted_mentions(export, WORKWEAR, WORKWEAR.attributes)))
+        mentions = dimensions.extracted_mentions(export, WORKWEAR, WORKWEAR.attributes)
+        return checkpoint(dimensions.first_mentions(mentions))
 
     (numbered, relations), tokens = in_parallel(export.sparkSession, number_and_classify, extract)
     return numbered, relations, tokens

@@ -92,8 +92,10 @@ PRODUCT_FAMILIES = f"""
 WITH RECURSIVE coded AS (
     SELECT DISTINCT {sql.strip(KEY)} AS product_key, {sql.meaningful("barcode")} AS code
     FROM catalog_rows WHERE NOT {sql.placeholder(KEY)}),
-edges AS (SELECT DISTINCT a.product_key AS a, b.product_key AS b FROM coded a JOIN coded b USING (code)),
-reach(product_key, other) AS (
-    SELECT DISTINCT product_key, product_key FROM coded
-    UNION SELECT product_key, b FROM reach JOIN edges ON other = a)
-SELECT product_key, min(other) AS family_key, count(*) AS family_size FROM reach GROUP BY 1"""
+spokes AS (SELECT product_key AS a, min(product_key) OVER (PARTITION BY code) AS b FROM coded WHERE code IS NOT NULL),
+edges AS (SELECT a, b FROM spokes UNION SELECT b, a FROM spokes),
+reach(origin, product_key) AS (
+    SELECT DISTINCT product_key, product_key FROM coded WHERE product_key NOT IN (SELECT a FROM edges WHERE b < a)
+    UNION SELECT origin, b FROM reach JOIN edges ON product_key = a WHERE b > origin)
+SELECT product_key, min(origin) AS family_key, count(*) OVER (PARTITION BY min(origin)) AS family_size
+FROM reach GROUP BY 1"""

@@ -65,7 +65,8 @@ def predict_product_type(spark: SparkSession, data_dir: str, output: str | None
     sizes = ["eu_size"]
     stored = read_table(spark, data_dir, "stored_products")
     keyed = read_export(spark, data_dir).where(~is_placeholder(key)).withColumn(WORKWEAR.key, strip(key))
-    per_key = collapse(keyed.select(ROW_NO, WORKWEAR.key, "product_type", *inputs, *sizes), [WORKWEAR.key], gather=sizes)
+    variants = keyed.select(ROW_NO, WORKWEAR.key, "product_type", *inputs, *sizes)
+    per_key = collapse(variants, [WORKWEAR.key], gather=sizes)
     classifier, exported = in_parallel(
         spark,
         lambda: CellClassifier.train(spread(stored, "id"), "product_type", inputs + sizes),

@@ -60,8 +60,10 @@ WHERE cleaned_id NOT IN (SELECT id FROM stored_products JOIN delete_requests ON
 _REFERENCE_COUNTS = f"""(
     SELECT attribute, value_id, coalesce(f.n, 0) AS foreign_keys, coalesce(l.n, 0) AS bridge_rows
     FROM {VALUES}
-    LEFT JOIN (SELECT attribute, value_id, count(*) AS n FROM {FOREIGN_KEYS} GROUP BY ALL) f USING (attribute, value_id)
-    LEFT JOIN (SELECT attribute, value_id, count(*) AS n FROM stored_links GROUP BY ALL) l USING (attribute, value_id))"""
+    LEFT JOIN (SELECT attribute, value_id, count(*) AS n FROM {FOREIGN_KEYS} GROUP BY ALL) f
+        USING (attribute, value_id)
+    LEFT JOIN (SELECT attribute, value_id, count(*) AS n FROM stored_links GROUP BY ALL) l
+        USING (attribute, value_id))"""
 
 CASCADE_DELETE_VALUES = f"""
 SELECT request_id,

@@ -138,15 +138,14 @@ def diff_products(stored: Catalog, export: DataFrame) -> DataFrame:
     def keyed(rows: DataFrame, ordinal: str) -> DataFrame:
         return rows.where(~is_placeholder(key)).select(strip(key).alias("product_key"), ordinal, *spec.attributes)
 
-    cells = as_array(spec.attributes)
+    names = sorted(spec.attributes)
+    cells = as_array(names)
     newest = collapse(keyed(stored.products, "id"), ["product_key"], order=F.bitwise_not("id"))
     before = newest.select("product_key", F.col("id").alias("stored_id"), cells.alias("before"))
     first = normalize_lists(collapse(keyed(export, ROW_NO), ["product_key"]), spec, spec.attributes)
     after = first.select("product_key", ROW_NO, cells.alias("after"))
-    differing = F.filter(
-        F.lit(list(spec.attributes)), lambda name, slot: ~F.equal_null(F.get("before", slot), F.get("after", slot))
-    )
-    on_both_sides = F.expr("before IS NOT NULL AND after IS NOT NULL")
+    differing = F.filter(F.lit(names), lambda _, slot: ~F.equal_null(F.get("before", slot), F.get("after", slot)))
+    changed = F.when(F.expr("before IS NULL OR after IS NULL"), "").otherwise(F.array_join(differing, ","))
     status = (
         F.when(F.isnull("before"), "added")
         .when(F.isnull("after"), "removed")
@@ -155,6 +154,6 @@ def diff_products(stored: Catalog, export: DataFrame) -> DataFrame:
     )
     return (
         before.join(after, "product_key", "full")
-        .withColumn("changed_attributes", F.when(on_both_sides, F.array_join(F.sort_array(differing), ",")).otherwise(""))
+        .withColumn("changed_attributes", changed)
         .select("product_key", status.alias("status"), "stored_id", ROW_NO, "changed_attributes")
     )

@@ -41,7 +41,7 @@ def delete_values(stored: Catalog, requests: DataFrame) -> Change:
     judged = checkpoint(
         lookup(asked, reference_counts(stored), VALUE_ID, "left").selectExpr(
             *asked.columns,
-            "CASE WHEN foreign_keys = 0 THEN 'deleted' WHEN foreign_keys > 0 THEN 'refused' ELSE 'not_found' END AS outcome",
+            "CASE sign(foreign_keys) WHEN 0 THEN 'deleted' WHEN 1 THEN 'refused' ELSE 'not_found' END AS outcome",
             "coalesce(foreign_keys, 0) AS blocking_products",
             "if(foreign_keys = 0, bridge_rows, 0) AS links_removed",
         )
@@ -177,7 +177,9 @@ def reference_counts(stored: Catalog) -> DataFrame:
         stored.links.selectExpr(*VALUE_ID, "true AS is_link"),
     )
     counted = rows.groupBy(*VALUE_ID).agg(
-        F.count("is_key").alias("foreign_keys"), F.count("is_link").alias("bridge_rows"), F.count("is_value").alias("copies")
+        F.count("is_key").alias("foreign_keys"),
+        F.count("is_link").alias("bridge_rows"),
+        F.count("is_value").alias("copies"),
     )
     return counted.where("copies > 0").drop("copies")
 

@@ -31,9 +31,9 @@ def frequent_pairs(catalog: Catalog, min_products: int = 5, max_basket: int = MA
         pairs = pairs.union(wide_pairs)
         frequent = frequent.drop("widest").join(masks, "code", "left").fillna(0, ["widest"])
     together = pairs.groupBy("a", "b").count()
+    described = frequent.select("code", F.struct(*VALUE_ID, "count", "widest"))
     for side in "ab":
-        described = frequent.select(F.col("code").alias(side), F.struct(*VALUE_ID, "count", "widest").alias(f"value_{side}"))
-        together = lookup(together, described, [side])
+        together = lookup(together, described.toDF(side, f"value_{side}"), [side])
     all_products = catalog.products.select(F.count("*").cast("double")).scalar()
     return (
         together.selectExpr(

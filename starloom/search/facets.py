@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from starloom.catalog import VALUE_ID, Catalog
 from starloom.functions.text import quoted
+from starloom.operators.dimensions import VALUE_KEY
 from starloom.operators.joins import lookup
+from starloom.session import checkpoint
 
 
 def nested_products(catalog: Catalog, columns: Sequence[str]) -> DataFrame:
@@ -31,12 +33,13 @@ def count_facets(catalog: Catalog) -> DataFrame:
     so the window stays small however many values an attribute has.
     """
     counts = catalog.references().groupBy(*VALUE_ID).agg(F.count_distinct("product_id").alias("products"))
-    counts = counts.join(catalog.value_rows("value"), VALUE_ID)
-    more_popular = Window.partitionBy("attribute").orderBy(F.desc("products")).rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.coalesce(F.sum("count").over(more_popular), F.lit(0)) + 1
+    counts = checkpoint(counts.join(catalog.value_rows("value"), VALUE_ID))
+    at_least_as_popular = F.sum("count").over(Window.partitionBy("attribute").orderBy(F.desc("products")))
+    rank = at_least_as_popular - F.col("count") + 1
     ranks = counts.groupBy("attribute", "products").count().withColumn("rank", rank)
     share = F.col("products") / catalog.products.select(F.count("*")).scalar()
-    return lookup(counts, ranks, ["attribute", "products"]).select(*VALUE_ID, "value", "products", share.alias("share"), "rank")
+    ranked = lookup(counts, ranks, ["attribute", "products"])
+    return ranked.select(*VALUE_ID, "value", "products", share.alias("share"), "rank")
 
 
 def apply_filters(catalog: Catalog, filters: DataFrame) -> DataFrame:
@@ -46,10 +49,10 @@ def apply_filters(catalog: Catalog, filters: DataFrame) -> DataFrame:
     """
     conditions = filters.select("filter_id", "attribute", "value").dropna().distinct()
     demands = conditions.groupBy("filter_id").agg(F.count_distinct("attribute").alias("attributes"))
-    wanted = lookup(catalog.value_rows("value"), conditions.select("attribute", "value").distinct(), ["attribute", "value"])
+    wanted = lookup(catalog.value_rows("value"), conditions.select(*VALUE_KEY).distinct(), VALUE_KEY)
     held = lookup(catalog.references(), wanted, VALUE_ID).select("product_id", "attribute", "value").distinct()
     met = (
-        lookup(held, conditions, ["attribute", "value"])
+        lookup(held, conditions, VALUE_KEY)
         .groupBy("filter_id", "product_id")
         .agg(F.count_distinct("attribute").alias("attributes"), F.count("*").alias("conditions_met"))
     )

@@ -139,7 +139,8 @@ def _incidence(items: np.ndarray, sizes: np.ndarray, columns: np.ndarray) -> np.
 
 def _pairs_with_wide(items: DataFrame, min_similarity: float, max_basket: int) -> DataFrame:
     """Exact matches of the products that are too wide to collect. Only nearly as wide ones can match them."""
-    large = lookup(items, items.groupBy("product_id").count().where(F.col("count") > max_basket * min_similarity), ["product_id"])
+    sizes = items.groupBy("product_id").count().where(F.col("count") > max_basket * min_similarity)
+    large = lookup(items, sizes, ["product_id"])
     wide = large.where(F.col("count") > max_basket).selectExpr("item", "product_id AS member", "count AS size")
     partners = large.selectExpr("item", "product_id AS other", "count AS other_size")
     return (

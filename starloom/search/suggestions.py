@@ -7,7 +7,7 @@ the most popular values stand in where a product has no neighbours.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.catalog import VALUE_ID, Catalog
@@ -48,11 +48,12 @@ def _popular_but_absent(memberships: DataFrame, shares: DataFrame, k: int) -> Da
     code = F.xxhash64(*VALUE_ID)
     popular = shares.orderBy(F.desc("share"), *VALUE_ID).limit(POPULAR_VALUES).withColumn("code", code).collect()
 
-    def listed(name: str, element: str):
+    def listed(name: str, element: str) -> Column:
         return F.lit([row[name] for row in popular]).cast(f"array<{element}>")
 
     owned = F.collect_set(F.array_position(listed("code", "bigint"), code))
-    absent = F.slice(F.array_except(F.sequence(F.lit(0), F.lit(len(popular))), F.array_append(owned, F.lit(0).cast("bigint"))), 1, k)
+    places = F.slice(F.sequence(F.lit(0), F.lit(len(popular))), 2, len(popular))
+    absent = F.slice(F.array_except(places, owned), 1, k)
     place = F.col("place").cast("int")
     return (
         memberships.groupBy("product_id")

@@ -163,9 +163,9 @@ def scan_contents(contents: DataFrame, spec: CatalogSpec) -> CsvScan:
     """Parse a table that holds one whole file per row, as ``file`` and ``content``."""
     content = F.col("content")
     described = _describe_headers(computed_once(contents, "record", first_record_of(content)), spec)
-    texts = described.select(
-        "file", "names", _header_fault().alias("fault"), "content"
-    ).select("file", "names", "fault", F.posexplode(records_of(content)).alias("record_no", "record"))
+    texts = described.withColumn("fault", _header_fault()).select(
+        "file", "names", "fault", F.posexplode(records_of(content)).alias("record_no", "record")
+    )
     return CsvScan(spec, described.select("file", "header", "names", "problems"), _judge_records(texts))
 
 
@@ -237,7 +237,8 @@ def _describe_headers(headers: DataFrame, spec: CatalogSpec) -> DataFrame:
 
 def _header_fault() -> Column:
     listed = "array_join(transform(problems, p -> concat(p.problem, ' [', p.column_name, ']')), ', ')"
-    return F.expr(f"CASE WHEN size(header) = 0 THEN 'no header' WHEN size(problems) > 0 THEN 'bad header: ' || {listed} END")
+    explained = F.expr(f"'bad header: ' || {listed}")
+    return F.when(F.size("header") == 0, "no header").when(F.size("problems") > 0, explained)
 
 
 def _judge_records(texts: DataFrame) -> DataFrame:

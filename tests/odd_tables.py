@@ -126,7 +126,8 @@ class _Maker:
         midnight = datetime(2025, 3, 1, tzinfo=UTC)
         moments = [None, *(midnight + timedelta(hours=12 * n, microseconds=-(n % 3)) for n in range(8))]
         records = [
-            {"row_no": number, "batch_no": self.pick(range(1, 8)), "exported_at": self.pick(moments), **self.cells(True)}
+            {"row_no": number, "batch_no": self.pick(range(1, 8)), "exported_at": self.pick(moments)}
+            | self.cells(misfits=True)
             for number in self.random.sample(range(-(10**5), 10**5), 120)
         ]
         fields = [("row_no", pa.int64()), ("batch_no", pa.int32()), ("exported_at", pa.timestamp("us", "UTC"))]

@@ -41,9 +41,8 @@ def as_values(spark, matrix):
 
 
 def test_column_sketches_are_within_their_error(spark, data_dir):
-    columns = dict(
-        records(data_dir, f"SELECT attribute, list(cell) FROM {common_sql.cells('catalog_rows', common_sql.CELLS)} GROUP BY 1")
-    )
+    stacked = common_sql.cells("catalog_rows", common_sql.CELLS)
+    columns = dict(records(data_dir, f"SELECT attribute, list(cell) FROM {stacked} GROUP BY 1"))
     sketches = profiling.approx_column_profile(spark, data_dir).collect()
     assert len(sketches) == len(columns)
     for name, filled, distinct, *quantiles in sketches:
@@ -127,7 +126,8 @@ def lloyd(points, k):
     centres = points[np.random.default_rng(0).choice(len(points), k, replace=False)]
     for _ in range(50):
         squares = np.square(points[:, None] - centres).sum(axis=2)
-        centres = np.array([points[squares.argmin(axis=1) == n].mean(axis=0) for n in np.unique(squares.argmin(axis=1))])
+        labels = squares.argmin(axis=1)
+        centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
     return squares.min(axis=1).sum()
 
 
@@ -161,7 +161,8 @@ def assert_nearly_exact(found, exact):
 
 
 def test_similar_products_are_nearly_all_found(spark, sample_dir):
-    assert_nearly_exact(rows(shop.similar_products(spark, sample_dir)), records(sample_dir, shop_sql.EXACT_SIMILAR_PRODUCTS))
+    exact = records(sample_dir, shop_sql.EXACT_SIMILAR_PRODUCTS)
+    assert_nearly_exact(rows(shop.similar_products(spark, sample_dir)), exact)
 
 
 @pytest.fixture(scope="module")
@@ -196,7 +197,8 @@ def test_similarity_survives_copies_crowds_and_wide_products(spark, baskets):
 def test_pair_counts_stay_exact_with_wide_products(spark, baskets):
     counts = Counter(pair for basket in baskets.values() for pair in combinations(sorted(basket), 2))
     found = frequent_pairs(tagged_catalog(spark, baskets), max_basket=15)
-    assert rows(found, "value_id_a", "value_id_b", "products") == sorted((*pair, n) for pair, n in counts.items() if n >= 5)
+    frequent = sorted((*pair, count) for pair, count in counts.items() if count >= 5)
+    assert rows(found, "value_id_a", "value_id_b", "products") == frequent
 
 
 def test_mean_vectors_stay_exact_with_wide_products(spark, baskets):
@@ -243,5 +245,6 @@ def test_predicted_types_beat_guessing_on_unseen_keys(spark, sample_dir, tmp_pat
 def test_a_saved_classifier_labels_even_an_empty_product(spark, tmp_path, labels, expected):
     examples = local_table(spark, list(zip(labels, ["sole", "sole", "peak"])), "kind string, name string")
     CellClassifier.train(examples, "kind", ["name"]).save(spark, str(tmp_path))
-    predicted = CellClassifier.load(spark, str(tmp_path)).predict(local_table(spark, [(None,), ("peak",)], "name string"))
+    unlabelled = local_table(spark, [(None,), ("peak",)], "name string")
+    predicted = CellClassifier.load(spark, str(tmp_path)).predict(unlabelled)
     assert [label for _, label in rows(predicted, "name", "predicted")] == expected

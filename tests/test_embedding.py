@@ -51,7 +51,8 @@ def test_a_text_is_encoded_once_however_many_rows_share_it(spark):
         encoded.add(len(texts))
         return np.ones((len(texts), DIMENSIONS))
 
-    created = local_table(spark, [("a", 1, "x"), ("b", 7, "x"), ("b", 8, "y")], "attribute string, id bigint, value string")
+    new_rows = [("a", 1, "x"), ("b", 7, "x"), ("b", 8, "y")]
+    created = local_table(spark, new_rows, "attribute string, id bigint, value string")
     assert [row[:3] for row in rows(embed_new_values(created, encoder_of(encode_batch)))] == rows(created)
     assert encoded.value == 2
 
@@ -100,11 +101,13 @@ def write_lookup_model(path, weights: np.ndarray) -> None:
     def varint(number: int) -> bytes:
         return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
 
+    def field(tag: int, value: int | bytes) -> bytes:
+        if isinstance(value, int):
+            return varint(tag << 3) + varint(value)
+        return varint(tag << 3 | 2) + varint(len(value)) + value
+
     def message(*fields: tuple[int, int | bytes]) -> bytes:
-        return b"".join(
-            varint(tag << 3) + varint(value) if isinstance(value, int) else varint(tag << 3 | 2) + varint(len(value)) + value
-            for tag, value in fields
-        )
+        return b"".join(field(tag, value) for tag, value in fields)
 
     def port(name: bytes, element_type: int) -> bytes:
         return message((1, name), (2, message((1, message((1, element_type))))))

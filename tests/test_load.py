@@ -87,7 +87,8 @@ def test_a_worked_example_loads_into_every_table(spark, target, tmp_path):
         (4, None, None, None, None, None, None),
     ]
     assert rows(products, "id", "price__eur_", "col_3d_view", "description")[0] == (1, 20, True, "warm | dry")
-    assert rows(tables["rawdata"], "id", "colour", "price__eur_")[2:4] == [(3, "navy", Decimal("21.5")), (4, " black ", 5)]
+    raw_rows = rows(tables["rawdata"], "id", "colour", "price__eur_")
+    assert raw_rows[2:4] == [(3, "navy", Decimal("21.5")), (4, " black ", 5)]
 
 
 def assert_later_export_was_appended(catalog):
@@ -143,7 +144,8 @@ def test_a_stopped_load_resumes_without_writing_anything_twice(spark, stocked):
 
 def test_a_refresh_leaves_nothing_of_the_stored_tables(spark, stocked):
     catalog = load_catalog(small_export(spark, [("A", "Zeta", "zip", "L", "x")]), stocked, SETTINGS, "refresh").catalog
-    assert rows(catalog.table_counts()) == [(name, 1, 1) for name in ("brand", "product_data", "rawdata", "sizes", "tags")]
+    names = ("brand", "product_data", "rawdata", "sizes", "tags")
+    assert rows(catalog.table_counts()) == [(name, 1, 1) for name in names]
     assert rows(catalog.products, "price", "brand_id", "tags_id") == [("x", 1, 1)]
 
 

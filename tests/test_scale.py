@@ -24,7 +24,8 @@ def plan_of(frame, capsys) -> str:
 def test_ids_are_dense_and_ordered_however_far_apart_the_ordinals_are(spark, monkeypatch, broadcast_buckets):
     monkeypatch.setattr(numbering, "MAX_BROADCAST_BUCKETS", broadcast_buckets)
     source = random.Random(1)
-    ordinals = {-(2**63), 2**63 - 1, *(source.randrange(-(2**bits), 2**bits) for bits in (8, 18, 34) for _ in range(60))}
+    ordinals = {source.randrange(-(2**bits), 2**bits) for bits in (8, 18, 34) for _ in range(60)}
+    ordinals |= {-(2**63), 2**63 - 1}
     records = [(source.choice("ab"), source.randrange(2), ordinal, tie) for ordinal in ordinals for tie in (0, 1)]
     frame = local_table(spark, records, "owner string, tier int, ordinal bigint, tie int").repartition(5)
     stored = local_table(spark, [("a", 7), ("a", 40), ("unused", 3)], "owner string, id bigint")

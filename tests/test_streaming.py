@@ -68,7 +68,10 @@ def test_a_late_first_row_takes_over_its_product(spark, run_with_outage):
     with session_settings(spark, STREAMING_SETTINGS):
         release = run_with_outage(partial(tables.product_writer, spec=SMALL), "after")
     products = tables.LIVE_PRODUCTS.current(release)
-    assert rows(products, "first_row_no", "variant_rows", "brand", "size") == [(2, 2, "Older", "M | S"), (9, 1, "Newer", "L")]
+    assert rows(products, "first_row_no", "variant_rows", "brand", "size") == [
+        (2, 2, "Older", "M | S"),
+        (9, 1, "Newer", "L"),
+    ]
 
 
 def test_a_late_row_does_not_overwrite_a_newer_value(run_with_outage):
