@@ -24,7 +24,7 @@ from starloom.sources.csv_exports import file_number
 from starloom.sources.tables import read_table, read_updates
 from starloom.spec import ROW_NO, WORKWEAR
 from starloom.streaming import tables
-from starloom.streaming.csv_folder import FILE_LOG, csv_writer
+from starloom.streaming.csv_folder import csv_writer, file_log
 from starloom.streaming.feed import instalments, read_feed
 from starloom.streaming.monitor import FEED_SUMMARY, summary_writer
 from starloom.streaming.sink import catch_up
@@ -40,7 +40,7 @@ def stream_csv_folder(spark: SparkSession, data_dir: str, output: str | None = N
         unpack_files(files, inbox)
         catch_up(writer)
     file_id = file_number(F.col("file")).alias("file_id")
-    return target.current().read(FILE_LOG).select(file_id, "status", "records", "loaded", "quarantined")
+    return file_log(target.current()).select(file_id, "status", "records", "loaded", "quarantined")
 
 
 def stream_rawdata_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

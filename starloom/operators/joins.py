@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import measured_checkpoint
+
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, whose keys may be heavily skewed, to a ``table`` of unknown size.
@@ -19,6 +23,15 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right, ["_digest", *keys], how).drop("_digest")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Checkpoint a derived table, measuring it on the way, and mark it for broadcast if it is small.
+
+    Adaptive execution would find that out too, but only after shuffling the large side of the join.
+    """
+    saved, size = measured_checkpoint(table, F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
+    return F.broadcast(saved) if (size or 0) <= MAX_BROADCAST_BYTES else saved
+
+
 def top_k(frame: DataFrame, per: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered in ``rank``.
 

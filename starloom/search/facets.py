@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starloom.catalog import VALUE_ID, Catalog
 from starloom.functions.text import quoted
 from starloom.operators.dimensions import VALUE_KEY
-from starloom.operators.joins import lookup
-from starloom.session import checkpoint
+from starloom.operators.joins import broadcast_if_small, lookup
+from starloom.session import checkpoint, shuffle_partitions
 
 
 def nested_products(catalog: Catalog, columns: Sequence[str]) -> DataFrame:
@@ -47,13 +47,17 @@ def apply_filters(catalog: Catalog, filters: DataFrame) -> DataFrame:
 
     A filter's conditions on one attribute are alternatives, and every attribute it names must be met.
     """
-    conditions = filters.select("filter_id", "attribute", "value").dropna().distinct()
+    conditions = filters.select("filter_id", *VALUE_KEY).dropna().distinct()
     demands = conditions.groupBy("filter_id").agg(F.count_distinct("attribute").alias("attributes"))
-    wanted = lookup(catalog.value_rows("value"), conditions.select(*VALUE_KEY).distinct(), VALUE_KEY)
-    held = lookup(catalog.references(), wanted, VALUE_ID).select("product_id", "attribute", "value").distinct()
-    met = (
-        lookup(held, conditions, VALUE_KEY)
-        .groupBy("filter_id", "product_id")
-        .agg(F.count_distinct("attribute").alias("attributes"), F.count("*").alias("conditions_met"))
+    conditions = broadcast_if_small(lookup(conditions, demands, ["filter_id"]))
+    wanted = broadcast_if_small(lookup(catalog.value_rows("value"), conditions, VALUE_KEY, "left_semi"))
+    held = lookup(catalog.references(), wanted, VALUE_ID).select("product_id", *VALUE_KEY).distinct()
+    # A product now has at most one row per condition. Moving those rows together first means that the
+    # many more rows of the join are counted where they arise.
+    return (
+        lookup(held.repartition(shuffle_partitions(catalog.spark), "product_id"), conditions, VALUE_KEY)
+        .groupBy("filter_id", "product_id", "attributes")
+        .agg(F.count_distinct("attribute").alias("attributes_met"), F.count("*").alias("conditions_met"))
+        .where("attributes_met = attributes")
+        .select("filter_id", "product_id", "conditions_met")
     )
-    return lookup(met, demands, ["filter_id", "attributes"]).select("filter_id", "product_id", "conditions_met")

@@ -50,11 +50,12 @@ def build_index(values: DataFrame, target: Target) -> Release:
     return draft.publish()
 
 
-def search_index(index: Release, searches: DataFrame, k: int = 5, probes: int = 16) -> DataFrame:
+def search_index(index: Release, searches: DataFrame, k: int = 5, probes: int | None = None) -> DataFrame:
     """Approximately the ``k`` closest values to each search; the columns are those of an exact search.
 
     A search takes cells, closest first, until they hold as many of its candidates as ``probes``
-    average cells hold vectors. A small dimension is thus searched whole.
+    average cells hold vectors. A small dimension is thus searched whole. By default the probes
+    grow with the square root of the number of cells, which keeps recall steady as the index grows.
     """
     probing = usable_vectors(searches).select(*SEARCH_COLUMNS, _cells_to_probe(index, k, probes).alias("cells"))
     probing = checkpoint(probing)
@@ -62,13 +63,13 @@ def search_index(index: Release, searches: DataFrame, k: int = 5, probes: int =
     return rank_values(probing, index.read(POSTINGS).where(F.col("cell").isin(probed)), k)
 
 
-def _cells_to_probe(index: Release, k: int, probes: int) -> Column:
+def _cells_to_probe(index: Release, k: int, probes: int | None) -> Column:
     centres = as_matrix(index.read(CENTRES).toArrow().sort_by("cell")["centre"])
     sizes = {None: np.zeros(len(centres), dtype=np.int64)}
     for attribute, cell, count in index.read(CELL_SIZES).collect():
         sizes.setdefault(attribute, np.zeros_like(sizes[None]))[cell] = count
         sizes[None][cell] += count
-    budget = max(probes * sizes[None].mean(), k)
+    budget = max((probes or 3 * math.sqrt(len(centres))) * sizes[None].mean(), k)
     shared = index.target.spark.sparkContext.broadcast((centres, sizes))
 
     @F.arrow_udf("array<int>")

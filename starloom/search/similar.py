@@ -27,6 +27,7 @@ from starloom.session import checkpoint, measured_checkpoint
 SMALL_BUCKET = 32
 PART_ROWS = 1024
 
+_PAIR = "member bigint, other bigint, similarity double"
 _MIRRORED = "stack(2, member, other, other, member) AS (member, other)"
 
 
@@ -87,7 +88,7 @@ def _close_sets(sets: DataFrame, count: int, k: int, min_similarity: float, reca
         return close
     crowded = lookup(placed, sizes.where(f"count > {SMALL_BUCKET}"), ["bucket"], "left_semi")
     compare = partial(_best_in_tile, k=k, min_similarity=min_similarity)
-    tiled = compare_in_tiles(crowded, ["bucket"], compare, "member bigint, other bigint, similarity double", part_rows)
+    tiled = compare_in_tiles(crowded.withColumn("settled", F.lit(False)), ["bucket"], compare, _PAIR, part_rows)
     return union_all(close, tiled).distinct()
 
 

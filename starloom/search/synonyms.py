@@ -18,13 +18,17 @@ from starloom.functions.matrices import as_matrix, unit_rows
 from starloom.functions.vectors import DIMENSIONS
 from starloom.operators.components import group_nodes, label_components
 from starloom.operators.embedding import usable_vectors
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.search.clusters import SEED
 from starloom.search.tiles import compare_in_tiles, tables_needed
-from starloom.session import checkpoint
+from starloom.session import checkpoint, measured_checkpoint
 
 PART_ROWS = 4096
 
+_BUCKET = ["attribute", "bucket"]
+_EDGE = "attribute string, a bigint, b bigint"
+_ANY_MEMBER = "min_by(member, xxhash64(bucket, member))"
+
 
 def synonym_groups(
     values: DataFrame, min_cosine: float = 0.9, recall: float = 0.98, part_rows: int = PART_ROWS
@@ -43,15 +47,7 @@ def synonym_groups(
         )
     )
     copies = lookup(vectors.drop("embedding"), distinct.drop("embedding"), ["attribute", "digest"])
-    sized = lookup(distinct, distinct.groupBy("attribute").count(), ["attribute"])
-    buckets = _buckets(1 - math.acos(min_cosine) / math.pi, recall, part_rows)
-    forests = compare_in_tiles(
-        sized.select("attribute", F.explode(buckets).alias("bucket"), "member", "embedding"),
-        ["attribute", "bucket"],
-        partial(_spanning_forest, min_cosine=min_cosine),
-        "attribute string, a bigint, b bigint",
-        part_rows,
-    )
+    forests = _close_vectors(distinct.drop("digest"), min_cosine, recall, part_rows)
 
     def node(id_column: str, name: str) -> Column:
         return F.concat_ws(" ", id_column, "attribute").alias(name)
@@ -62,6 +58,37 @@ def synonym_groups(
     return grouped.toDF("attribute", "value_id", "group_id", "group_size")
 
 
+def _close_vectors(vectors: DataFrame, min_cosine: float, recall: float, part_rows: int) -> DataFrame:
+    """Edges ``(attribute, a, b)`` that connect all close vectors that share a bucket."""
+    counts = broadcast_if_small(vectors.groupBy("attribute").count())
+    buckets = _buckets(1 - math.acos(min_cosine) / math.pi, recall, part_rows)
+    signed = checkpoint(lookup(vectors, counts, ["attribute"]).withColumn("buckets", buckets))
+    members = signed.select("attribute", F.explode("buckets").alias("bucket"), "member", "embedding")
+    compare = partial(_spanning_forest, min_cosine=min_cosine)
+    forests = partial(compare_in_tiles, bucket=_BUCKET, compare=compare, schema=_EDGE, part_rows=part_rows)
+
+    sizes = members.groupBy(*_BUCKET).agg(F.count("*").alias("size"), F.expr(_ANY_MEMBER).alias("pivot"))
+    crowded, crowds = measured_checkpoint(sizes.where(F.col("size") > 2 * part_rows), F.count("*"))
+    if not crowds:
+        return forests(members.withColumn("settled", F.lit(False)))
+    # A bucket is usually crowded by near copies. All that are close to one of them, the pivot, are joined
+    # through it and need no comparing among themselves, which keeps the work linear in their number.
+    pivots = crowded.join(vectors.toDF("attribute", "pivot", "pivot_embedding"), ["attribute", "pivot"])
+    pivot_embedding = F.coalesce("pivot_embedding", "embedding")
+    settled = F.col("pivot").isNotNull() & (_cosine(F.col("embedding"), pivot_embedding) >= min_cosine)
+    judged = lookup(members, broadcast_if_small(pivots), _BUCKET, "left").withColumn("settled", settled)
+    judged = checkpoint(judged.drop("pivot_embedding", "size"))
+    return forests(judged).union(judged.where("settled").select("attribute", "member", "pivot"))
+
+
+def _cosine(left: Column, right: Column) -> Column:
+    @F.arrow_udf("double")
+    def cosine(these: pa.Array, those: pa.Array) -> pa.Array:
+        return pa.array(np.einsum("ij,ij->i", unit_rows(these), unit_rows(those)))
+
+    return cosine(left, right)
+
+
 def _buckets(same_side: float, recall: float, part_rows: int) -> Column:
     """Each ``embedding``'s bucket in every hash table that an attribute of ``count`` vectors needs."""
 

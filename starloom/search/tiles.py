@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.session import shuffle_partitions
 
 
@@ -32,7 +32,9 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Call ``compare`` on every two parts of each bucket, and on each part with itself.
 
-    ``members`` has the ``bucket`` columns, an id named ``member``, and whatever ``compare`` needs.
+    ``members`` has the ``bucket`` columns, an id named ``member``, whatever ``compare`` needs, and the
+    flag ``settled``. The outcome between two settled members of a bucket must be known already, for
+    they get parts of their own that meet only the parts of the others.
     """
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -42,11 +44,16 @@ def compare_in_tiles(
         left, right = (tile.filter(pc.equal(tile["_part"], tile[side])) for side in ("_low", "_high"))
         return compare(left, right) if len(left) and len(right) else layout.empty_table()
 
-    sizes = members.groupBy(*bucket).count().where("count > 1")
+    parts = members.groupBy(*bucket).agg(
+        F.expr(f"ceil(count_if(NOT settled) / {part_rows}) AS _open_parts"),
+        F.expr(f"ceil(count_if(settled) / {part_rows}) AS _settled_parts"),
+    )
+    own_part = "if(settled, _open_parts + pmod(xxhash64(member), _settled_parts), pmod(xxhash64(member), _open_parts))"
+    parts_to_meet = "sequence(0, _open_parts + if(settled, 0, _settled_parts) - 1)"
     tile = [*bucket, "_low", "_high"]
     return (
-        lookup(members, sizes.selectExpr(*bucket, f"ceil(count / {part_rows}) AS _parts"), bucket)
-        .selectExpr("*", "pmod(xxhash64(member), _parts) AS _part", "explode(sequence(0, _parts - 1)) AS _other")
+        lookup(members, broadcast_if_small(parts.where("_open_parts > 0")), bucket)
+        .selectExpr("*", f"{own_part} AS _part", f"explode({parts_to_meet}) AS _other")
         .selectExpr("*", "least(_part, _other) AS _low", "greatest(_part, _other) AS _high")
         .repartition(shuffle_partitions(members.sparkSession), *tile)
         .groupBy(*tile)

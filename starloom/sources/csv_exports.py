@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.errors import ColumnError
 from starloom.functions import kinds
 from starloom.functions.text import quoted, safe_name
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.operators.numbering import running_total
 from starloom.operators.reshape import computed_once, union_all
 from starloom.session import checkpoint, in_parallel, local_table
@@ -141,7 +141,7 @@ class CsvScan:
             lengths = self.records.groupBy("file").agg(F.max("record_no").alias("records"))
             ranked = lengths.orderBy(*_file_order()).withColumn("rank", F.monotonically_increasing_id())
             totals = running_total(checkpoint(ranked), "rank", "records", "last_row")
-            return totals.selectExpr("file", "last_row - records AS _rows_before")
+            return broadcast_if_small(totals.selectExpr("file", "last_row - records AS _rows_before"))
 
         columns, offsets = in_parallel(self.files.sparkSession, self.column_names, rows_before_each_file)
         rows = self.rows(columns)
@@ -199,7 +199,7 @@ def scan_files(contents: DataFrame, others: Sequence[tuple[str, int]], spec: Cat
     listed = local_table(spark, [(basename(path),) for path in large], "file string")
     described = _describe_headers(listed.join(texts.where("record_no = 0"), "file", "left"), spec)
     files = checkpoint(described.select(*scan.files.columns))
-    headed = lookup(texts, files.select("file", "names", _header_fault().alias("fault")), ["file"])
+    headed = lookup(texts, broadcast_if_small(files.select("file", "names", _header_fault().alias("fault"))), ["file"])
     return CsvScan(spec, scan.files.unionByName(files), scan.records.unionByName(_judge_records(headed)))
 
 

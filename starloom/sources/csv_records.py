@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
-
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _QUOTED_START = rf'(?:"{_QUOTED_TEXT}"?)?+'
 _FIELD_IN_FILE = rf"{_QUOTED_START}(?:[^,\r\n]++|\r(?!\n))*+"
@@ -62,8 +60,8 @@ def read_split_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("line_no"),
         line.alias("line"),
         line.isin("", "\r").alias("blank"),
-        line.rlike(_ENDS_INSIDE_QUOTES).alias("open_if_outside"),
-        F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES).alias("open_if_inside"),
+        (line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)).alias("open_if_outside"),
+        (~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES)).alias("open_if_inside"),
     )
     in_split = Window.partitionBy("file", "split").orderBy("line_no")
     lines = _chain_quote_states(lines, in_split).withColumns(
@@ -84,7 +82,7 @@ def read_split_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
     record_no = F.expr("records_before + if(begins_inside, starts_if_inside, starts_if_outside) - 1")
     return (
-        lookup(lines, splits, ["file", "split"])
+        lines.join(splits, ["file", "split"])
         .where("NOT blank OR if(begins_inside, was_open_if_inside, was_open_if_outside)")
         .groupBy("file", record_no.alias("record_no"))
         .agg(F.sort_array(F.collect_list(F.struct("split", "line_no", "line"))).alias("lines"))

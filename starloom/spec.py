@@ -112,8 +112,16 @@ WORKWEAR = CatalogSpec(
         "product_categories",
         "brand",
     ),
-    size_columns=tuple(
-        f"{region}_size{part}" for region in ("eu", "uk", "us") for part in ("", "_part_1", "_part_2")
+    size_columns=(
+        "eu_size",
+        "eu_size_part_1",
+        "eu_size_part_2",
+        "uk_size",
+        "uk_size_part_1",
+        "uk_size_part_2",
+        "us_size",
+        "us_size_part_1",
+        "us_size_part_2",
     ),
     own_delimiters={"product_type_attributes": ","},
     single_valued=("product_type", "range", "colour", "quality_number", "brand"),

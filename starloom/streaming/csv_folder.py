@@ -15,6 +15,7 @@ from starloom.streaming.sink import release_writer
 
 CSV_RECORDS, FILE_LOG = "csv_records", "file_log"
 
+_LOG_SCHEMA = "file string, status string, records bigint, loaded bigint, quarantined bigint"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -50,8 +51,13 @@ def csv_writer(
     return release_writer(whole_files(arrivals.load(folder), whole_file_bytes), target, "csv-folder", ingest)
 
 
+def file_log(release: Release) -> DataFrame:
+    """One row per file taken in so far."""
+    if FILE_LOG in release.tables:
+        return release.read(FILE_LOG)
+    return local_table(release.target.spark, [], _LOG_SCHEMA)
+
+
 def _unlogged(files: list[tuple[str, int]], release: Release) -> DataFrame:
     listed = local_table(release.target.spark, files, "path string, size bigint")
-    if FILE_LOG not in release.tables:
-        return listed
-    return listed.join(release.read(FILE_LOG), F.expr("substring_index(path, '/', -1) = file"), "left_anti")
+    return listed.join(file_log(release), F.expr("substring_index(path, '/', -1) = file"), "left_anti")

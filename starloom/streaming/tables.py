@@ -12,10 +12,10 @@ from starloom.catalog import DIMENSIONS, RAWDATA
 from starloom.encoders import Encoder
 from starloom.operators import dimensions
 from starloom.operators.embedding import embed_new_values
-from starloom.operators.numbering import dense_ids
 from starloom.operators.products import collapse, join_sizes, normalize_lists, product_columns
 from starloom.operators.tokens import linked_values
 from starloom.plans.load import LoadSettings, load_into
+from starloom.plans.rawdata import number_rows
 from starloom.sinks.catalogs import BY_ATTRIBUTE, open_catalog
 from starloom.sinks.target import Draft, Target
 from starloom.sources.tables import as_export
@@ -35,8 +35,7 @@ def rawdata_writer(feed: DataFrame, target: Target) -> DataStreamWriter:
     """Append each row once, unchanged, with ids that continue the table's without a gap."""
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        numbered = dense_ids(draft.stage("rows", batch), ROW_NO)
-        draft.append(RAWDATA, numbered.withColumn("id", F.col("id") + draft.base.row_count(RAWDATA)))
+        draft.append(RAWDATA, number_rows(draft.stage("rows", batch), draft.base))
 
     return release_writer(feed.dropDuplicates([ROW_NO]), target, "rawdata", append)
 

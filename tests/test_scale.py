@@ -1,15 +1,18 @@
 """The operators that carry the load at scale: numbering, skewed joins and connected components."""
 
 import random
+from itertools import product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.errors import CatalogError
 from starloom.jobs import modelling, profiling, shop, upkeep
-from starloom.operators import numbering
+from starloom.operators import joins, numbering
 from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup, top_k
+from starloom.search.tiles import compare_in_tiles
 from starloom.session import local_table, shared_folder, spread
 from tests.support import rows, session_settings
 
@@ -61,6 +64,25 @@ def test_lookup_lets_spark_split_a_hot_key_even_between_aggregates(spark, capsys
     assert "skew=true" in plan_of(joined, capsys)
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (100, False)])
+def test_a_table_is_broadcast_only_within_the_limit(spark, capsys, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup(spark.range(500), joins.broadcast_if_small(spark.range(50)), ["id"])
+        assert len(joined.collect()) == 50
+    assert ("BroadcastHashJoin" in plan_of(joined, capsys)) == broadcast
+
+
+def test_tiles_cover_every_pair_but_those_that_are_settled(spark):
+    def pair_up(left, right):
+        pairs = {tuple(sorted(pair)) for pair in product(left["member"].to_pylist(), right["member"].to_pylist())}
+        return pa.table(list(map(list, zip(*pairs))), names=["a", "b"])
+
+    members = spark.range(40).selectExpr("0 AS bucket", "id AS member", "id >= 10 AS settled")
+    compared = compare_in_tiles(members, ["bucket"], pair_up, "a bigint, b bigint", part_rows=4)
+    assert rows(compared) == [(a, b) for a in range(10) for b in range(a, 40)]
+
+
 def test_top_k_limits_groups_before_the_shuffle(spark, capsys):
     ranked = top_k(spark.range(100).selectExpr("id", "id < 90 AS hot"), ["hot"], ["id"], 2)
     assert rows(ranked, "id", "rank") == [(0, 1), (1, 2), (90, 1), (91, 2)]
