@@ -18,14 +18,13 @@ from starloom.jobs import csv_files, feeds, loading, merging, modelling, profili
 from starloom.operators.integrity import require_sound
 from starloom.plans.files import load_csv_folder
 from starloom.plans.load import CREATE, MODES, LoadSettings, load_catalog
-from starloom.session import STREAMING_SETTINGS, build_session
+from starloom.session import build_session
 from starloom.sinks.catalogs import open_catalog
 from starloom.sinks.database import Database, deliver_catalog
 from starloom.sinks.target import Target
 from starloom.spec import WORKWEAR, WORKWEAR_CELLS, CatalogSpec
 from starloom.streaming.feed import read_feed
-from starloom.streaming.sink import catch_up
-from starloom.streaming.tables import catalog_writer
+from starloom.streaming.tables import catalog_stream
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -50,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     try:
-        arguments.handler(build_session(settings=arguments.settings), arguments)
+        arguments.handler(build_session(), arguments)
     except CatalogError as error:
         print(f"starloom: {error}", file=sys.stderr)
         return 1
@@ -70,11 +69,11 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     feed = read_feed(spark, arguments.feed, arguments.cells)
     settings = LoadSettings(encoder_named(arguments.encoder), arguments.spec)
-    writer = catalog_writer(feed, Target(spark, arguments.target), settings)
+    stream = catalog_stream(feed, Target(spark, arguments.target), settings)
     if arguments.every:
-        writer.trigger(processingTime=arguments.every).start().awaitTermination()
+        stream.follow(arguments.every).awaitTermination()
     else:
-        catch_up(writer)
+        stream.catch_up()
 
 
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -129,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def on_target(name: str, handler: Callable, summary: str, source: str | None = None) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(handler=handler, settings={})
+        command.set_defaults(handler=handler)
         if source:
             command.add_argument(source)
         command.add_argument("target", help="the folder that holds the catalog")
@@ -147,7 +146,6 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--encoder", required=True, help=_ENCODER_HELP)
     follow.add_argument("--cells", nargs="+", default=WORKWEAR_CELLS, help="the feed's cell columns")
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    follow.set_defaults(settings=STREAMING_SETTINGS)
 
     on_target("audit", _audit, "check keys, references and vectors")
     on_target("sql", _sql, "query the tables by their relational names").add_argument("statement")
@@ -159,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     deliver.add_argument("--vector-type", help="such as 'VECTOR(384)'; vectors are text by default")
 
     run = commands.add_parser("run", help="run a named job on a data folder")
-    run.set_defaults(handler=_run, settings={})
+    run.set_defaults(handler=_run)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output", help="where the job writes its tables")

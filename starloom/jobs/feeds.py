@@ -5,18 +5,18 @@ stops, as it would under a daily schedule, so every run but the first resumes fr
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.catalog import DIMENSIONS, RAWDATA, VALUE_ID
 from starloom.encoders import Encoder
 from starloom.jobs.common import OFFLINE_ENCODER, growth, output_target, restored_target
 from starloom.operators.joins import lookup
 from starloom.plans.load import LoadSettings
-from starloom.session import new_folder
+from starloom.session import new_folder, scan_splits, shuffle_partitions
 from starloom.sinks.catalogs import BY_ATTRIBUTE, open_catalog
 from starloom.sinks.target import Release, Target
 from starloom.sources.archive import unpack_files
@@ -24,33 +24,34 @@ from starloom.sources.csv_exports import file_number
 from starloom.sources.tables import read_table, read_updates
 from starloom.spec import ROW_NO, WORKWEAR
 from starloom.streaming import tables
-from starloom.streaming.csv_folder import csv_writer, file_log
+from starloom.streaming.csv_folder import csv_stream, file_log
 from starloom.streaming.feed import instalments, read_feed
-from starloom.streaming.monitor import FEED_SUMMARY, summary_writer
-from starloom.streaming.sink import catch_up
+from starloom.streaming.monitor import FEED_SUMMARY, summary_stream
+from starloom.streaming.sink import Stream
 
 INSTALMENTS = 3
+MIN_STATE_PARTITIONS = 4
 
 
 def stream_csv_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the CSV files as they land, each exactly once, and return the load log."""
     inbox, target = new_folder(spark, "inbox"), output_target(spark, output)
-    writer = csv_writer(inbox, target, WORKWEAR)
+    stream = csv_stream(inbox, target, WORKWEAR)
     for files in instalments(read_table(spark, data_dir, "catalog_files"), "file_id", INSTALMENTS):
         unpack_files(files, inbox)
-        catch_up(writer)
+        stream.catch_up()
     file_id = file_number(F.col("file")).alias("file_id")
     return file_log(target.current()).select(file_id, "status", "records", "loaded", "quarantined")
 
 
 def stream_rawdata_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the feed to the raw table, every row once however often it is delivered."""
-    return _replay(data_dir, output_target(spark, output), tables.rawdata_writer).read(RAWDATA)
+    return _replay(data_dir, output_target(spark, output), tables.rawdata_stream).read(RAWDATA)
 
 
 def stream_product_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep one product per key from the feed, its size lists growing as its variants arrive."""
-    release = _replay(data_dir, output_target(spark, output), partial(tables.product_writer, spec=WORKWEAR))
+    release = _replay(data_dir, output_target(spark, output), partial(tables.product_stream, spec=WORKWEAR))
     cells = [WORKWEAR.key, "product_name", *WORKWEAR.attributes, *WORKWEAR.size_columns]
     return tables.LIVE_PRODUCTS.current(release).select("first_row_no", "variant_rows", *cells)
 
@@ -61,7 +62,7 @@ def stream_dimension_upsert(
     """Grow the stored dimensions from the feed, embedding each new value once and changing no id."""
     target = _target_with_dimensions(spark, data_dir, output)
     before = target.current()
-    release = _replay(data_dir, target, partial(tables.dimension_writer, spec=WORKWEAR, encoder=encoder))
+    release = _replay(data_dir, target, partial(tables.dimension_stream, spec=WORKWEAR, encoder=encoder))
     values = release.read(DIMENSIONS).selectExpr("*", "id AS value_id", "array_size(embedding) AS embedding_size")
     marked = _mark_stored(values, before)
     return marked.selectExpr("attribute", "value", "stored_value_id AS stored_id", "id", "embedding_size")
@@ -71,7 +72,7 @@ def stream_foreign_keys(spark: SparkSession, data_dir: str, output: str | None =
     """Keep each key's single-valued attributes at their latest exported value, whatever arrives late."""
     target = _target_with_dimensions(spark, data_dir, output)
     before = target.current()
-    release = _replay(data_dir, target, partial(tables.foreign_key_writer, spec=WORKWEAR))
+    release = _replay(data_dir, target, partial(tables.foreign_key_stream, spec=WORKWEAR))
     latest = _mark_stored(tables.KEY_VALUES.current(release), before)
     return latest.select("product_key", "attribute", "value", ROW_NO, "stored_value_id")
 
@@ -80,14 +81,14 @@ def stream_bridge_pairs(spark: SparkSession, data_dir: str, output: str | None =
     """Collect every key's list values from the feed without storing a pair twice."""
     target = _target_with_dimensions(spark, data_dir, output)
     before = target.current()
-    release = _replay(data_dir, target, partial(tables.bridge_writer, spec=WORKWEAR))
+    release = _replay(data_dir, target, partial(tables.bridge_stream, spec=WORKWEAR))
     pairs = _mark_stored(release.read(tables.KEY_PAIRS), before)
     return pairs.select("product_key", "attribute", "value", "stored_value_id")
 
 
 def stream_load_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor the feed per export day: rows, redeliveries, unusable keys, products and late rows."""
-    return _replay(data_dir, output_target(spark, output), partial(summary_writer, spec=WORKWEAR)).read(FEED_SUMMARY)
+    return _replay(data_dir, output_target(spark, output), partial(summary_stream, spec=WORKWEAR)).read(FEED_SUMMARY)
 
 
 def stream_catalog_load(
@@ -96,16 +97,21 @@ def stream_catalog_load(
     """Run the whole append load on the feed, batch by batch, and count each table's rows before and after."""
     target = restored_target(spark, data_dir, output)
     before = open_catalog(target.current(), WORKWEAR)
-    release = _replay(data_dir, target, partial(tables.catalog_writer, settings=LoadSettings(encoder)))
+    release = _replay(data_dir, target, partial(tables.catalog_stream, settings=LoadSettings(encoder)), runs=2)
     return growth(before, open_catalog(release, WORKWEAR))
 
 
-def _replay(data_dir: str, target: Target, make_writer: Callable[[DataFrame, Target], DataStreamWriter]) -> Release:
-    landing = new_folder(target.spark, "feed")
-    writer = make_writer(read_feed(target.spark, landing), target)
-    for deliveries in instalments(read_updates(target.spark, data_dir), "batch_no", INSTALMENTS):
+def _replay(
+    data_dir: str, target: Target, make_stream: Callable[[DataFrame, Target], Stream], runs: int = INSTALMENTS
+) -> Release:
+    spark, landing = target.spark, new_folder(target.spark, "feed")
+    recording = read_updates(spark, data_dir)
+    # Every state partition costs a commit per batch, so their number follows the size of the recording.
+    partitions = min(max(scan_splits(recording), MIN_STATE_PARTITIONS), shuffle_partitions(spark))
+    stream = replace(make_stream(read_feed(spark, landing), target), state_partitions=partitions)
+    for deliveries in instalments(recording, "batch_no", runs):
         deliveries.write.mode("append").parquet(landing)
-        catch_up(writer)
+        stream.catch_up()
     return target.current()
 
 

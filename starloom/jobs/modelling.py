@@ -3,22 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.catalog import PRODUCTS, SIZES, VALUE_ID, Catalog
+from starloom.catalog import PRODUCTS, SIZES, VALUE_ID
 from starloom.encoders import Encoder
 from starloom.functions import kinds
 from starloom.functions.lists import PIPE
-from starloom.functions.text import meaningful
 from starloom.jobs.common import OFFLINE_ENCODER, output_folder, output_target
 from starloom.operators import dimensions, links, products, typed
 from starloom.operators.embedding import embed_new_values
 from starloom.operators.joins import lookup
-from starloom.operators.links import LINK_COLUMNS, LINK_KEY
 from starloom.operators.numbering import dense_ids
 from starloom.operators.reshape import stack_cells
 from starloom.operators.sizes import size_dictionary_of, size_links
-from starloom.operators.tokens import extraction_text, linked_values, numbered_items
-from starloom.session import checkpoint, in_parallel, spread
-from starloom.sinks.catalogs import publish_catalog
+from starloom.operators.tokens import extraction_text, numbered_items
+from starloom.plans.linking import load_bridges, load_foreign_keys
+from starloom.session import spread
+from starloom.sinks.catalogs import publish_tables
 from starloom.sinks.folders import write_table
 from starloom.sources.tables import as_export, read_export, read_table, read_updates
 from starloom.spec import ROW_NO, WORKWEAR, cell_columns
@@ -95,7 +94,8 @@ def build_dimensions(
 ) -> DataFrame:
     """Write a dimension per attribute: its distinct tokens, numbered by first appearance and embedded."""
     mentions = dimensions.extracted_mentions(read_export(spark, data_dir), WORKWEAR, WORKWEAR.attributes)
-    return _publish(spark, output, values=embed_new_values(dimensions.new_values(mentions), encoder)).values
+    values = embed_new_values(dimensions.new_values(mentions), encoder)
+    return publish_tables(output_target(spark, output), WORKWEAR, values=values).values
 
 
 def size_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -115,23 +115,14 @@ def product_size_bridge(spark: SparkSession, data_dir: str, output: str | None =
 
 def link_foreign_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the products with a foreign key per single-valued attribute, and list where each key points."""
-    export = read_export(spark, data_dir)
-    merged, relations, tokens = _products_and_tokens(export, products.merge_variants(export, WORKWEAR))
-    values, writes = _resolve(linked_values(merged, WORKWEAR, whole=relations.single), tokens)
-    normalized = products.normalize_lists(merged, WORKWEAR, cell_columns(export.columns))
-    table = links.set_foreign_keys(normalized, writes, relations.single).drop(ROW_NO, LINK_KEY)
-    catalog = _publish(spark, output, products=table, values=values)
+    catalog = load_foreign_keys(read_export(spark, data_dir), output_target(spark, output), WORKWEAR)
     resolved = lookup(catalog.foreign_key_cells(), catalog.value_rows("value"), VALUE_ID, "left")
     return resolved.select("product_id", *VALUE_ID, "value")
 
 
 def build_bridges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a bridge per multi-valued attribute, and list its product-value pairs."""
-    export = read_export(spark, data_dir)
-    firsts, relations, tokens = _products_and_tokens(export, products.first_rows(export, WORKWEAR))
-    values, given = _resolve(linked_values(firsts, WORKWEAR, split=relations.multi), tokens)
-    pairs = links.share_values(firsts, given.drop("value")).select(*LINK_COLUMNS)
-    catalog = _publish(spark, output, links=pairs, values=values, bridges=relations.multi)
+    catalog = load_bridges(read_export(spark, data_dir), output_target(spark, output), WORKWEAR)
     resolved = lookup(catalog.links, catalog.value_rows("value"), VALUE_ID)
     return resolved.select("attribute", "cleaned_id", "value_id", "value")
 
@@ -139,30 +130,3 @@ def build_bridges(spark: SparkSession, data_dir: str, output: str | None = None)
 def brand_certification_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products of each brand hold each certification, straight from the export."""
     return links.count_combinations(read_export(spark, data_dir), WORKWEAR, "brand", "certification")
-
-
-def _products_and_tokens(export: DataFrame, per_key: DataFrame) -> tuple[DataFrame, links.Relations, DataFrame]:
-    """Numbered products, the relations that they call for, and the first mention of every token."""
-
-    def number_and_classify() -> tuple[DataFrame, links.Relations]:
-        numbered = checkpoint(dense_ids(per_key, ROW_NO).withColumn(LINK_KEY, meaningful(F.col(WORKWEAR.key))))
-        return numbered, links.classify(numbered, WORKWEAR)
-
-    def extract() -> DataFrame:
-        mentions = dimensions.extracted_mentions(export, WORKWEAR, WORKWEAR.attributes)
-        return checkpoint(dimensions.first_mentions(mentions))
-
-    (numbered, relations), tokens = in_parallel(export.sparkSession, number_and_classify, extract)
-    return numbered, relations, tokens
-
-
-def _resolve(linked: DataFrame, tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Dimensions of the tokens and of whatever else is linked, and the linked values with their ids."""
-    created = checkpoint(dimensions.new_values(tokens.unionByName(dimensions.linked_mentions(linked))))
-    values = dimensions.add_values(Catalog.empty(linked.sparkSession, WORKWEAR).values, created)
-    return values, dimensions.resolve_ids(linked, values)
-
-
-def _publish(spark: SparkSession, output: str | None, **tables) -> Catalog:
-    empty = Catalog.empty(spark, WORKWEAR)
-    return publish_catalog(empty.changed(**tables), output_target(spark, output), since=empty)

@@ -72,9 +72,14 @@ def with_sizes(values: DataFrame, sizes: DataFrame) -> DataFrame:
     return values.select("attribute", "id", "value").unionByName(stacked_sizes)
 
 
+def unembedded(created: DataFrame) -> DataFrame:
+    """Dimension rows for created values, left for the embedding backfill."""
+    return created.selectExpr("attribute", "id", "value", "CAST(null AS array<float>) AS embedding")
+
+
 def add_values(stored: DataFrame, created: DataFrame) -> DataFrame:
     """Stored dimension rows, untouched, plus created ones whose embedding is still null."""
-    return stored.unionByName(created.select("attribute", "id", "value"), allowMissingColumns=True)
+    return stored.unionByName(unembedded(created).select(*stored.columns))
 
 
 def resolve_ids(facts: DataFrame, values: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from starloom.functions.text import MISSING_TEXT, is_placeholder, meaningful, st
 from starloom.operators.products import first_rows, merge_variants, normalize_lists, product_columns
 from starloom.operators.reshape import as_array, stack_cells, union_all
 from starloom.operators.tokens import distinct_tokens, extracted_tokens, extraction_text
-from starloom.operators.typed import measure_columns
+from starloom.operators.typed import measure_columns, possibly_typed
 from starloom.session import local_table
 from starloom.spec import ROW_NO, CatalogSpec, cell_columns
 
@@ -31,7 +31,7 @@ def product_column_types(export: DataFrame, spec: CatalogSpec) -> DataFrame:
     """The product table's types: kinds come from the raw rows, text widths from the merged products."""
     columns = product_columns(export.columns, spec)
     sizes = spec.merged_columns(columns)
-    inherited = measure_columns(export, [name for name in columns if name not in sizes])
+    inherited = measure_columns(export, possibly_typed(export, [name for name in columns if name not in sizes]))
     widths = measure_columns(normalize_lists(merge_variants(export, spec), spec, columns), columns)
     return (
         widths.select("position", "column_name", "max_length")

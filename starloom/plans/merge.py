@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.catalog import SIZES, VALUE_ID, Catalog, Change
 from starloom.functions.kinds import TEXT
-from starloom.functions.text import is_placeholder, meaningful, quoted, strip
+from starloom.functions.text import is_placeholder, quoted, strip
 from starloom.operators import dimensions, links, typed
 from starloom.operators.joins import lookup
 from starloom.operators.links import LINK_COLUMNS, LINK_KEY

@@ -1,9 +1,11 @@
 """Session settings, the shared working folder, and small helpers for running Spark work."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -25,13 +27,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# The streams keep state for every key that they have seen, which must not live on the heap.
-STREAMING_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,6 +38,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block, and then put them back."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     return spark.sparkContext.master.split("[")[0] == "local"
@@ -89,10 +102,15 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 8
     return [future.result() for future in futures]
 
 
+def scan_splits(scan: DataFrame) -> int:
+    """How many tasks a scan is read in, which reflects its size without reading it."""
+    return scan.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame, *unique_columns: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() * 2 > cores:
+    if scan_splits(scan) * 2 > cores:
         return scan
     return scan.repartition(cores, *unique_columns)
 

@@ -38,6 +38,13 @@ def publish_catalog(catalog: Catalog, target: Target, since: Catalog | None = No
     }
     declare = catalog.with_found_bridges if "links" in writes else lambda: catalog
     declared, *written = in_parallel(catalog.spark, declare, *writes.values())
-    draft.notes["bridges"] = declared.bridges
+    if "links" in writes:
+        draft.notes["bridges"] = declared.bridges
     draft.publish()
     return declared.changed(**dict(zip(writes, written)))
+
+
+def publish_tables(target: Target, spec: CatalogSpec, **tables) -> Catalog:
+    """Publish some of a catalog's tables, named like the fields of :class:`~starloom.catalog.Catalog`."""
+    empty = Catalog.empty(target.spark, spec)
+    return publish_catalog(empty.changed(**tables), target, since=empty)

@@ -10,7 +10,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,20 +29,22 @@ _RELEASES, _DRAFTS, _STAGED = "_releases", "_drafts", "staged"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows are. Segments written before a column existed read it as null."""
+    """A table's segments, with the rows in each. Those written before a column existed read it as null."""
 
     folder: str
     schema: dict
-    segments: list[str]
+    segments: dict[str, int]
     partition_by: list[str]
-    rows: int
+
+    @property
+    def rows(self) -> int:
+        return sum(self.segments.values())
 
     def extended(self, added: "StoredTable") -> "StoredTable":
         known = {column["name"] for column in self.schema["fields"]}
         new_columns = [column for column in added.schema["fields"] if column["name"] not in known]
         schema = {**self.schema, "fields": self.schema["fields"] + new_columns}
-        segments = self.segments + added.segments
-        return StoredTable(self.folder, schema, segments, self.partition_by, self.rows + added.rows)
+        return replace(self, schema=schema, segments=self.segments | added.segments)
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,7 @@ class Target:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._releases = Folder(spark, f"{self.root}/{_RELEASES}")
+        self._last_seen = 0
 
     def release_numbers(self) -> list[int]:
         return sorted(int(name[:-5]) for name in self._releases.names() if re.fullmatch(r"\d+\.json", name))
@@ -90,7 +93,12 @@ class Target:
         return Release(self, number, tables, saved["applied"], saved["notes"])
 
     def current(self) -> Release:
-        return self.release(max(self.release_numbers(), default=0))
+        # Numbers have no gaps, so a long-running writer need not list the folder again.
+        number = self._last_seen or max(self.release_numbers(), default=0)
+        while self._releases.exists(_release_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return self.release(number)
 
     def begin(self, load_id: str | None = None, sequence: int = 0) -> "Draft":
         """Start the next release, or take up the unfinished draft of the same ``load_id``."""
@@ -178,6 +186,16 @@ class Draft:
         self.tables[name] = self.tables[name].extended(added) if name in self.tables else added
         return self.target.scan(added)
 
+    def merge_small_segments(self, name: str, below_rows: int, at_least: int) -> None:
+        """Rewrite a table's small segments as one, once it has ``at_least`` that many. Its rows stay the same."""
+        table = self.tables[name]
+        small = {segment: rows for segment, rows in table.segments.items() if rows < below_rows}
+        if len(small) >= at_least:
+            rows = self.target.scan(replace(table, segments=small)).hint("rebalance", *table.partition_by)
+            large = {segment: rows for segment, rows in table.segments.items() if segment not in small}
+            merged = self._write(f"merge-{name}", name, rows, table.partition_by)
+            self.tables[name] = replace(table, segments=large | merged.segments)
+
     def publish(self) -> Release:
         release = self.preview()
         self.target.commit(release)
@@ -193,8 +211,7 @@ class Draft:
         counted = frame.observe(written, F.expr("count(*) AS rows"))
         counted.write.partitionBy(*partition_by).parquet(f"{self.target.root}/{folder}/segment={segment}")
         count = written.get["rows"]
-        segments = [segment] if count else []
-        table = StoredTable(folder, frame.schema.jsonValue(), segments, list(partition_by), count)
+        table = StoredTable(folder, frame.schema.jsonValue(), {segment: count} if count else {}, list(partition_by))
         if self._receipts is not None:
             self._receipts.create_json(receipt, asdict(table))
         return table

@@ -43,6 +43,7 @@ NULL_MARKERS = (
 
 # Files up to this size are parsed whole, without a shuffle. Larger ones are split over many tasks.
 WHOLE_FILE_BYTES = 64 << 20
+BYTES_PER_TASK = 32 << 20
 
 # The most columns that a PostgreSQL table can have.
 MAX_COLUMNS = 1600
@@ -174,8 +175,8 @@ def scan_folder(
 ) -> CsvScan:
     """Parse the UTF-8 files directly inside a folder, or a single file. Each is identified by its name."""
     contents = whole_files(spark.read.format("binaryFile").load(folder), whole_file_bytes)
-    others = list(Folder(spark, folder).files_outside(1, whole_file_bytes))
-    return scan_files(contents, others, spec)
+    total_bytes, others = Folder(spark, folder).measure(whole_file_bytes)
+    return scan_files(packed(contents, total_bytes), others, spec)
 
 
 def whole_files(binary_files: DataFrame, max_bytes: int) -> DataFrame:
@@ -184,6 +185,11 @@ def whole_files(binary_files: DataFrame, max_bytes: int) -> DataFrame:
     return small.selectExpr("substring_index(path, '/', -1) AS file", "string(content) AS content")
 
 
+def packed(contents: DataFrame, total_bytes: int) -> DataFrame:
+    """Pack files into tasks by their bytes, without a shuffle. Spark would count 4 MB for even a tiny one."""
+    return contents.coalesce(max(total_bytes // BYTES_PER_TASK, contents.sparkSession.sparkContext.defaultParallelism))
+
+
 def scan_files(contents: DataFrame, others: Sequence[tuple[str, int]], spec: CatalogSpec) -> CsvScan:
     """Parse whole ``contents`` together with ``others``: the paths and sizes of empty or large files.
 
@@ -191,7 +197,9 @@ def scan_files(contents: DataFrame, others: Sequence[tuple[str, int]], spec: Cat
     """
     spark = contents.sparkSession
     empty = [(basename(path), "") for path, size in others if not size]
-    scan = scan_contents(contents.unionByName(local_table(spark, empty, "file string, content string")), spec)
+    if empty:
+        contents = contents.unionByName(local_table(spark, empty, contents.schema).coalesce(1))
+    scan = scan_contents(contents, spec)
     large = [path for path, size in others if size]
     if not large:
         return scan

@@ -2,7 +2,6 @@
 
 import json
 import uuid
-from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -30,14 +29,16 @@ class Folder:
     def names(self) -> list[str]:
         return [entry.getPath().getName() for entry in self._entries()]
 
-    def files_outside(self, min_bytes: int, max_bytes: int) -> Iterator[tuple[str, int]]:
-        """Path and size of the data files that are smaller or larger than the given bounds."""
+    def measure(self, max_bytes: int) -> tuple[int, list[tuple[str, int]]]:
+        """The total size of the files up to ``max_bytes``, and the path and size of each empty or larger one."""
+        total, others = 0, []
         for entry in self._entries():
             size = entry.getLen()
-            if not min_bytes <= size <= max_bytes and entry.isFile():
-                path = entry.getPath()
-                if not path.getName().startswith(("_", ".")):
-                    yield path.toString(), size
+            if 0 < size <= max_bytes:
+                total += size
+            elif entry.isFile() and not entry.getPath().getName().startswith(("_", ".")):
+                others.append((entry.getPath().toString(), size))
+        return total, others
 
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._child(name))

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.plans.files import QUARANTINE
 from starloom.session import in_parallel, local_table
 from starloom.sinks.target import Draft, Release, Target
-from starloom.sources.csv_exports import WHOLE_FILE_BYTES, scan_files, whole_files
+from starloom.sources.csv_exports import WHOLE_FILE_BYTES, packed, scan_files, whole_files
 from starloom.spec import CatalogSpec
 from starloom.storage import Folder
 from starloom.streaming.feed import BYTES_PER_BATCH
-from starloom.streaming.sink import release_writer
+from starloom.streaming.sink import Stream, release_stream
 
 CSV_RECORDS, FILE_LOG = "csv_records", "file_log"
 
@@ -19,9 +18,7 @@ _LOG_SCHEMA = "file string, status string, records bigint, loaded bigint, quaran
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def csv_writer(
-    folder: str, target: Target, spec: CatalogSpec, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataStreamWriter:
+def csv_stream(folder: str, target: Target, spec: CatalogSpec, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Stream:
     """Take in each file once: good records to ``CSV_RECORDS``, others to quarantine, a line to ``FILE_LOG``.
 
     The record table gains a column whenever a file brings a new one. Files must appear whole, for
@@ -34,13 +31,9 @@ def csv_writer(
     def ingest(draft: Draft, contents: DataFrame) -> None:
         # Empty and large files start a batch like any other, but their content is not in it. The list
         # of them is staged, so that a resumed batch covers the same files in all three tables.
-        listed = list(watched.files_outside(1, whole_file_bytes))
-        staged, others = in_parallel(
-            spark,
-            lambda: draft.stage("contents", contents),
-            lambda: draft.stage("others", _unlogged(listed, draft.base)).collect(),
-        )
-        scan = scan_files(staged, others, spec).checkpointed()
+        total_bytes, listed = watched.measure(whole_file_bytes)
+        others = draft.stage("others", _unlogged(listed, draft.base)).collect()
+        scan = scan_files(packed(contents, total_bytes), others, spec).checkpointed()
         in_parallel(
             spark,
             lambda: draft.append(CSV_RECORDS, scan.rows(scan.column_names())),
@@ -48,7 +41,7 @@ def csv_writer(
             lambda: draft.append(FILE_LOG, scan.log()),
         )
 
-    return release_writer(whole_files(arrivals.load(folder), whole_file_bytes), target, "csv-folder", ingest)
+    return release_stream(whole_files(arrivals.load(folder), whole_file_bytes), target, "csv-folder", ingest)
 
 
 def file_log(release: Release) -> DataFrame:

@@ -6,13 +6,12 @@ stream therefore keeps plain sums per day and delivery, and derives the summary
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.text import meaningful
 from starloom.operators.reshape import union_all
 from starloom.sinks.target import Draft, Target
 from starloom.spec import ROW_NO, CatalogSpec
-from starloom.streaming.sink import release_writer
+from starloom.streaming.sink import Stream, release_stream
 
 FEED_TALLIES, FEED_SUMMARY = "feed_tallies", "feed_summary"
 
@@ -20,7 +19,7 @@ _COUNTERS = ("delivered_rows", "distinct_rows", "unlinkable_rows", "products")
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def summary_writer(feed: DataFrame, target: Target, spec: CatalogSpec) -> DataStreamWriter:
+def summary_stream(feed: DataFrame, target: Target, spec: CatalogSpec) -> Stream:
     """Keep ``FEED_SUMMARY`` current: rows, redeliveries, unusable keys and late rows per UTC export day."""
     # Counting days from the epoch keeps the session's time zone out of it.
     day = f"date_from_unix_date(int(floor(CAST(unix_micros(exported_at) AS decimal(20)) / {_MICROS_PER_DAY})))"
@@ -45,7 +44,7 @@ def summary_writer(feed: DataFrame, target: Target, spec: CatalogSpec) -> DataSt
         "bigint(seen_key IS NOT NULL) AS products",
     )
     events = union_all(rows.selectExpr("export_day", "batch_no", "1L AS delivered_rows"), firsts)
-    return release_writer(events, target, "summary", _update_summary)
+    return release_stream(events, target, "summary", _update_summary)
 
 
 def _update_summary(draft: Draft, events: DataFrame) -> None:

@@ -3,25 +3,64 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starloom.session import session_settings
 from starloom.sinks.target import Draft, Release, Target
 
+# Every batch adds a segment, so the small ones are merged now and then.
+SMALL_SEGMENT_ROWS = 1_000_000
+MAX_SMALL_SEGMENTS = 32
 
-def release_writer(
+# The streams keep state for every key that they have seen, which must not live on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class Stream:
+    """A stream that is ready to run. Every run resumes where the last one stopped.
+
+    ``state_partitions`` replaces the session's shuffle partitions. Spark fixes it for good on the first run.
+    """
+
+    spark: SparkSession
+    writer: DataStreamWriter
+    state_partitions: int | None = None
+
+    def catch_up(self) -> None:
+        """Process everything that has arrived since the last run, then stop."""
+        self._start(availableNow=True).awaitTermination()
+
+    def follow(self, interval: str) -> StreamingQuery:
+        """Keep running, and look for new input at an interval such as '5 minutes'."""
+        return self._start(processingTime=interval)
+
+    def _start(self, **trigger) -> StreamingQuery:
+        sized = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        # A query copies the session's settings as it starts, so these need not stay in force.
+        with session_settings(self.spark, STATE_SETTINGS | sized):
+            return self.writer.trigger(**trigger).start()
+
+
+def release_stream(
     changes: DataFrame,
     target: Target,
     name: str,
     apply: Callable[[Draft, DataFrame], object],
     output_mode: str = "append",
-) -> DataStreamWriter:
-    """A stream writer that lets ``apply`` add each batch to a draft, and then publishes the draft.
+) -> Stream:
+    """A stream that lets ``apply`` add each batch to a draft, and then publishes the draft.
 
     The batch number is published with the data, so a batch that Spark replays after a stop is
     recognized and adds nothing. The stream's checkpoint lives inside the target under ``name``,
-    which keeps the two from drifting apart. Choose a trigger and call ``start()`` on the result.
+    which keeps the two from drifting apart.
     """
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
@@ -32,18 +71,12 @@ def release_writer(
             batch.write.format("noop").mode("append").save()
         if not published:
             apply(draft, batch)
+            for table in draft.tables:
+                draft.merge_small_segments(table, SMALL_SEGMENT_ROWS, MAX_SMALL_SEGMENTS)
             draft.publish()
 
-    return (
-        changes.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{target.root}/_streams/{name}")
-        .foreachBatch(publish_batch)
-    )
-
-
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived since the last run, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    writer = changes.writeStream.outputMode(output_mode).foreachBatch(publish_batch)
+    return Stream(changes.sparkSession, writer.option("checkpointLocation", f"{target.root}/_streams/{name}"))
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,11 @@
 """Streams that keep catalog tables current from the update feed.
 
 A row may be redelivered, or arrive, any time later, so none of these streams has a watermark: their
-state grows with the keys seen, and belongs in the RocksDB state store on a cluster.
+state grows with the keys seen, and is kept in RocksDB.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.catalog import DIMENSIONS, RAWDATA
 from starloom.encoders import Encoder
@@ -20,7 +19,7 @@ from starloom.sinks.catalogs import BY_ATTRIBUTE, open_catalog
 from starloom.sinks.target import Draft, Target
 from starloom.sources.tables import as_export
 from starloom.spec import ROW_NO, CatalogSpec
-from starloom.streaming.sink import Changelog, release_writer
+from starloom.streaming.sink import Changelog, Stream, release_stream
 
 # Links that a feed keeps by business key, for products that may not have an id yet.
 KEY_PAIRS = "key_pairs"
@@ -31,16 +30,16 @@ KEY_VALUES = Changelog("key_values", key=("product_key", "attribute"), version=(
 LIVE_PRODUCTS = Changelog("live_products", key=("exact_key",), version=("variant_rows",))
 
 
-def rawdata_writer(feed: DataFrame, target: Target) -> DataStreamWriter:
+def rawdata_stream(feed: DataFrame, target: Target) -> Stream:
     """Append each row once, unchanged, with ids that continue the table's without a gap."""
 
     def append(draft: Draft, batch: DataFrame) -> None:
         draft.append(RAWDATA, number_rows(draft.stage("rows", batch), draft.base))
 
-    return release_writer(feed.dropDuplicates([ROW_NO]), target, "rawdata", append)
+    return release_stream(feed.dropDuplicates([ROW_NO]), target, "rawdata", append)
 
 
-def product_writer(feed: DataFrame, target: Target, spec: CatalogSpec) -> DataStreamWriter:
+def product_stream(feed: DataFrame, target: Target, spec: CatalogSpec) -> Stream:
     """Keep one product per key in ``LIVE_PRODUCTS``, whatever order its variants arrive in."""
     export = as_export(feed)
     columns, sizes = product_columns(export.columns, spec), spec.merged_columns(export.columns)
@@ -51,22 +50,22 @@ def product_writer(feed: DataFrame, target: Target, spec: CatalogSpec) -> DataSt
         )
         LIVE_PRODUCTS.record(draft, normalize_lists(products, spec, columns))
 
-    return release_writer(collapse(export, [spec.key], gather=sizes), target, "products", record, "update")
+    return release_stream(collapse(export, [spec.key], gather=sizes), target, "products", record, "update")
 
 
-def dimension_writer(feed: DataFrame, target: Target, spec: CatalogSpec, encoder: Encoder) -> DataStreamWriter:
+def dimension_stream(feed: DataFrame, target: Target, spec: CatalogSpec, encoder: Encoder) -> Stream:
     """Add and embed the tokens that the target's dimensions lack. Stored rows are never rewritten."""
 
     def grow(draft: Draft, batch: DataFrame) -> None:
         mentions = dimensions.extracted_mentions(batch, spec, spec.attributes)
         _grow_dimensions(draft, spec, mentions, encoder)
 
-    return release_writer(feed.select(ROW_NO, *spec.attributes), target, "dimensions", grow)
+    return release_stream(feed.select(ROW_NO, *spec.attributes), target, "dimensions", grow)
 
 
-def foreign_key_writer(
+def foreign_key_stream(
     feed: DataFrame, target: Target, spec: CatalogSpec, encoder: Encoder | None = None
-) -> DataStreamWriter:
+) -> Stream:
     """Keep the latest exported value of each key's single-valued attributes in ``KEY_VALUES``.
 
     The export time decides, not the arrival, so a late row never overwrites a newer one. Without
@@ -81,12 +80,12 @@ def foreign_key_writer(
         values = _grow_dimensions(draft, spec, dimensions.linked_mentions(latest), encoder)
         KEY_VALUES.record(draft, dimensions.resolve_ids(latest.drop("position"), values))
 
-    return release_writer(writes, target, "foreign-keys", record)
+    return release_stream(writes, target, "foreign-keys", record)
 
 
-def bridge_writer(
+def bridge_stream(
     feed: DataFrame, target: Target, spec: CatalogSpec, encoder: Encoder | None = None
-) -> DataStreamWriter:
+) -> Stream:
     """Append each key's list values to ``KEY_PAIRS``, every pair once.
 
     The stream's state knows which pairs it has passed on, so the stored pairs are never scanned. That
@@ -109,24 +108,21 @@ def bridge_writer(
         values = _grow_dimensions(draft, spec, dimensions.linked_mentions(unseen), encoder)
         draft.append(KEY_PAIRS, dimensions.resolve_ids(unseen.drop(ROW_NO, "position"), values))
 
-    return release_writer(pairs.where("is_new").drop("is_new"), target, "bridges", append, "update")
+    return release_stream(pairs.where("is_new").drop("is_new"), target, "bridges", append, "update")
 
 
-def catalog_writer(feed: DataFrame, target: Target, settings: LoadSettings) -> DataStreamWriter:
+def catalog_stream(feed: DataFrame, target: Target, settings: LoadSettings) -> Stream:
     """Run the whole append load on each batch's unseen rows, publishing all tables together."""
 
     def load(draft: Draft, batch: DataFrame) -> None:
         load_into(draft, draft.stage("export", batch), settings)
 
-    return release_writer(as_export(feed), target, "catalog", load)
+    return release_stream(as_export(feed), target, "catalog", load)
 
 
 def _grow_dimensions(draft: Draft, spec: CatalogSpec, mentions: DataFrame, encoder: Encoder | None) -> DataFrame:
     """Append the mentioned values that are not stored, and return the dimensions afterwards."""
     created = dimensions.new_values(mentions, open_catalog(draft.base, spec).values)
-    if encoder is None:
-        rows = created.selectExpr("attribute", "id", "value", "CAST(null AS array<float>) AS embedding")
-    else:
-        rows = embed_new_values(created, encoder)
+    rows = dimensions.unembedded(created) if encoder is None else embed_new_values(created, encoder)
     draft.append(DIMENSIONS, rows, BY_ATTRIBUTE)
     return draft.preview().read(DIMENSIONS)

@@ -13,10 +13,10 @@ import pyarrow.parquet as pq
 from starloom.functions.vectors import DIMENSIONS
 from starloom.spec import WORKWEAR, WORKWEAR_CELLS
 
-PLACEHOLDERS = [None, "", " ", " ", "nan", " nan ", "NaN", "none", "None\x1f"]
-KEYS = [*PLACEHOLDERS, "K1", "K1 ", "　K1", "k1", "K;2", "K ; 2", "K | 2", *(f"K{n}" for n in range(3, 25))]
-WORDS = ["a", "A", "b c", "b  c", "é", "é", "😀", "￮", "O'Neil", 'say "x"', "x\\", "~", "010", "10"]
-ITEMS = [*WORDS, " a\t", " b c\x1c", "x|y", "two\nlines", *PLACEHOLDERS[1:]]
+PLACEHOLDERS = [None, "", " ", "\u00a0", "nan", " nan ", "NaN", "none", "None\x1f"]
+KEYS = [*PLACEHOLDERS, "K1", "K1 ", "\u3000K1", "k1", "K;2", "K ; 2", "K | 2", *(f"K{n}" for n in range(3, 25))]
+WORDS = ["a", "A", "b c", "b  c", "é", "e\u0301", "😀", "\uffee", "O'Neil", 'say "x"', "x\\", "~", "010", "10"]
+ITEMS = [*WORDS, " a\t", "\u2003b c\x1c", "x|y", "two\nlines", *PLACEHOLDERS[1:]]
 NUMBERS = ["1", "007", " 5 ", "+3", "-4", "1.005", "-1.005", ".5", "5.", "1e3", "1E-9", "99999999.994", None]
 MISFITS = ["49,95", "yes", "12.0", "32F", "1e9", "99999999.995", "9223372036854775808", " true", "NaN", "٣", ""]
 BRIDGED = [*WORKWEAR.multi_valued, "colour", "retired/one"]
@@ -113,7 +113,7 @@ class _Maker:
         return row | {
             WORKWEAR.key: "hot" if self.random.random() < 0.33 else pick(KEYS),
             "barcode": pick([None, f"20000000000{pick(range(300))}"]),
-            "colour": pick([*ITEMS, "a |\tb c"]),
+            "colour": pick([*ITEMS, "a\u00a0|\tb c"]),
             "range": pick([*WORDS, *(["a;new"] if misfits else [])]),
             "pack_count": pick([None, *extra]),
             "stock_count": pick(["0", " 12", "-9223372036854775808", *extra]),
@@ -154,7 +154,7 @@ class _Maker:
 
     def csv_file(self, number: int) -> str:
         if number < 3:
-            return ["", "﻿", "\r\n\n"][number]
+            return ["", "\ufeff", "\r\n\n"][number]
         names = self.random.sample(WORKWEAR_CELLS, len(WORKWEAR_CELLS))
         names = [name for name in names if name != {3: "brand", 4: "barcode"}.get(number)]
         extras = {5: ["ID"], 6: [" ", ""], 7: ["eu-size"], 8: [" Größe? ", "9" * 70, "Row no", "Brand id", "a,\nb"]}
@@ -167,4 +167,4 @@ class _Maker:
             cells = self.cells(True) | {"launch_date": self.pick(["N/A", " N/A", "null", "Null"])}
             record = [cells[name] for name in names] + ["x"] * (len(header) - len(names))
             writer.writerow(self.pick([record] * 5 + [record[:20], [*record, ""], [], [" "]]))
-        return self.pick(["", "﻿", "\n"]) + self.pick([text.getvalue(), text.getvalue().rstrip("\r\n")])
+        return self.pick(["", "\ufeff", "\n"]) + self.pick([text.getvalue(), text.getvalue().rstrip("\r\n")])

@@ -13,7 +13,7 @@ from tests.support import SMALL, rows, small_catalog
 
 @pytest.fixture
 def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
     return lambda *arguments: cli.main(list(map(str, arguments)))
 
 

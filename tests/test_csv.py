@@ -6,16 +6,16 @@ import random
 
 import pytest
 
-from starloom.session import local_table
+from starloom.session import local_table, session_settings
 from starloom.sources.archive import unpack_files
 from starloom.sources.csv_exports import scan_contents, scan_folder
-from tests.support import SMALL, rows, session_settings
+from tests.support import SMALL, rows
 
 HEADER = "SKU,Brand,Tags,Size"
 
 
 def python_records(content: str) -> list[list[str]]:
-    return [record for record in csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")) if record]
+    return [record for record in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if record]
 
 
 def scanned_records(scan) -> dict:
@@ -28,7 +28,7 @@ def scanned_records(scan) -> dict:
 
 def noise(source: random.Random, length: int) -> str:
     fragments = ['"', '"', '""', ",", ",", ',"', '",', "\n", "\n", "\r\n", "a", "é", " ", "\\"]
-    return source.choice(["", "﻿"]) + "".join(source.choices(fragments, k=length))
+    return source.choice(["", "\ufeff"]) + "".join(source.choices(fragments, k=length))
 
 
 def test_whole_files_parse_like_python(spark):
@@ -87,7 +87,7 @@ def test_quarantine_keeps_what_is_not_loaded_with_the_reason(scan):
 
 
 def test_unpacking_is_exact_and_can_be_repeated(spark, tmp_path):
-    contents = {-1: "", 2: '﻿a,"open\r'}
+    contents = {-1: "", 2: '\ufeffa,"open\r'}
     archive = local_table(spark, list(contents.items()), "file_id bigint, content string")
     for _ in range(2):
         unpack_files(archive, str(tmp_path / "in box"))

@@ -16,7 +16,7 @@ from starloom.operators.profiles import raw_column_types
 from starloom.operators.typed import infer_kinds
 from starloom.session import local_table
 
-FRAGMENTS = [*text.WHITE_SPACE, *";;;||,a~é😀​", "nan", "None"]
+FRAGMENTS = [*text.WHITE_SPACE, *";;;||,a~é😀\u200b", "nan", "None"]
 CELLS = st.lists(st.sampled_from(FRAGMENTS), max_size=7).map("".join)
 
 
@@ -100,6 +100,11 @@ def test_column_types_follow_their_cells(spark):
     assert infer_kinds(frame.limit(0), ["whole"], {}) == {"whole": "TEXT"}
 
 
+def test_a_single_late_cell_decides_a_kind(spark):
+    frame = spark.range(5000).selectExpr("if(id = 4999, 'x', '1') AS word", "if(id = 4999, '1.5', '1') AS fraction")
+    assert infer_kinds(frame, frame.columns, {}) == {"word": "TEXT", "fraction": "DECIMAL"}
+
+
 def test_only_whole_finite_nonzero_vectors_are_usable(spark):
     rest = [0.0] * (vectors.DIMENSIONS - 1)
     firsts = {1e-40: True, -3e38: True, 0.0: False, None: False, float("nan"): False, float("-inf"): False}

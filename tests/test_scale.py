@@ -2,6 +2,7 @@
 
 import random
 from itertools import product
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -13,8 +14,8 @@ from starloom.operators import joins, numbering
 from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup, top_k
 from starloom.search.tiles import compare_in_tiles
-from starloom.session import local_table, shared_folder, spread
-from tests.support import rows, session_settings
+from starloom.session import local_table, session_settings, shared_folder, spread
+from tests.support import rows
 
 
 def plan_of(frame, capsys) -> str:
@@ -107,16 +108,12 @@ def test_only_scans_with_too_few_splits_are_spread(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    class Cluster:
-        master = "spark://example.invalid:7077"
-        conf = {}
-        sparkContext = property(lambda self: self)
-
-        def getCheckpointDir(self):
-            return None
-
+    chosen = []
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     with pytest.raises(CatalogError, match="spark.checkpoint.dir"):
-        shared_folder(Cluster())
+        shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work"}, sparkContext=cluster)
+    assert [shared_folder(configured)] == chosen == ["hdfs:///work"]
 
 
 @pytest.mark.parametrize(

@@ -10,15 +10,14 @@ from pyspark.errors import StreamingQueryException
 from starloom.encoders import HashingEncoder
 from starloom.operators.integrity import require_sound
 from starloom.plans.load import LoadSettings
-from starloom.session import STREAMING_SETTINGS, local_table
+from starloom.session import local_table
 from starloom.sinks.catalogs import open_catalog
 from starloom.sinks.target import Target
 from starloom.streaming import tables
-from starloom.streaming.csv_folder import CSV_RECORDS, FILE_LOG, csv_writer
+from starloom.streaming.csv_folder import CSV_RECORDS, FILE_LOG, csv_stream
 from starloom.streaming.feed import instalments, read_feed
-from starloom.streaming.monitor import FEED_SUMMARY, summary_writer
-from starloom.streaming.sink import catch_up
-from tests.support import SMALL, SMALL_CELLS, rows, session_settings
+from starloom.streaming.monitor import FEED_SUMMARY, summary_stream
+from tests.support import SMALL, SMALL_CELLS, rows
 
 MONDAY, TUESDAY = datetime(2025, 3, 3, 23, tzinfo=UTC), datetime(2025, 3, 4, tzinfo=UTC)
 FIRST = (5, 1, TUESDAY, "A", "Newer", "zip", "M", "1")
@@ -43,16 +42,16 @@ def fail_once(monkeypatch, moment: str) -> None:
 def run_with_outage(spark, target, tmp_path, monkeypatch):
     """Feed three deliveries with redeliveries to a stream that is stopped while publishing the second."""
 
-    def run(make_writer, moment):
+    def run(make_stream, moment):
         feed = read_feed(spark, str(tmp_path / "feed"), SMALL_CELLS)
-        writer = make_writer(feed, target)
+        stream = make_stream(feed, target)
         for number, delivery in enumerate([[FIRST], [LATE, FIRST], [LATE, OTHER, OTHER]]):
             local_table(spark, delivery, feed.schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
             if number == 1:
                 fail_once(monkeypatch, moment)
                 with pytest.raises(StreamingQueryException, match="made-up outage"):
-                    catch_up(writer)
-            catch_up(writer)
+                    stream.catch_up()
+            stream.catch_up()
         return target.current()
 
     return run
@@ -60,13 +59,12 @@ def run_with_outage(spark, target, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize("moment", ["before", "after"])
 def test_raw_rows_are_stored_once_with_gapless_ids(run_with_outage, moment):
-    release = run_with_outage(tables.rawdata_writer, moment)
+    release = run_with_outage(tables.rawdata_stream, moment)
     assert rows(release.read("rawdata"), "id", "row_no") == [(1, 5), (2, 2), (3, 9)]
 
 
-def test_a_late_first_row_takes_over_its_product(spark, run_with_outage):
-    with session_settings(spark, STREAMING_SETTINGS):
-        release = run_with_outage(partial(tables.product_writer, spec=SMALL), "after")
+def test_a_late_first_row_takes_over_its_product(run_with_outage):
+    release = run_with_outage(partial(tables.product_stream, spec=SMALL), "after")
     products = tables.LIVE_PRODUCTS.current(release)
     assert rows(products, "first_row_no", "variant_rows", "brand", "size") == [
         (2, 2, "Older", "M | S"),
@@ -75,24 +73,24 @@ def test_a_late_first_row_takes_over_its_product(spark, run_with_outage):
 
 
 def test_a_late_row_does_not_overwrite_a_newer_value(run_with_outage):
-    release = run_with_outage(partial(tables.foreign_key_writer, spec=SMALL), "before")
+    release = run_with_outage(partial(tables.foreign_key_stream, spec=SMALL), "before")
     assert rows(tables.KEY_VALUES.current(release), "product_key", "value_id") == [("A", 1), ("B", 1)]
     assert rows(release.read("dimensions"), "id", "value") == [(1, "Newer"), (2, "Older")]
 
 
 @pytest.mark.parametrize("moment", ["before", "after"])
 def test_no_pair_is_lost_or_stored_twice(run_with_outage, moment):
-    release = run_with_outage(partial(tables.bridge_writer, spec=SMALL), moment)
+    release = run_with_outage(partial(tables.bridge_stream, spec=SMALL), moment)
     assert rows(release.read(tables.KEY_PAIRS), "product_key", "value_id") == [("A", 1), ("A", 2), ("B", 1), ("B", 3)]
 
 
 def test_a_replayed_batch_is_not_counted_twice(run_with_outage):
-    release = run_with_outage(partial(summary_writer, spec=SMALL), "after")
+    release = run_with_outage(partial(summary_stream, spec=SMALL), "after")
     assert rows(release.read(FEED_SUMMARY)) == [("2025-03-03", 2, 1, 0, 1, 0), ("2025-03-04", 4, 2, 0, 2, 1)]
 
 
 def test_the_whole_load_runs_once_per_batch(run_with_outage):
-    release = run_with_outage(partial(tables.catalog_writer, settings=LoadSettings(HashingEncoder(), SMALL)), "before")
+    release = run_with_outage(partial(tables.catalog_stream, settings=LoadSettings(HashingEncoder(), SMALL)), "before")
     catalog = open_catalog(release, SMALL)
     assert release.number == catalog.rawdata.count() == 3
     assert rows(catalog.products, "id", "sku", "brand_id") == [(1, "A", 2), (2, "A", 2), (3, "B", 1)]
@@ -102,15 +100,15 @@ def test_the_whole_load_runs_once_per_batch(run_with_outage):
 
 def test_empty_small_and_large_files_are_each_taken_once(target, tmp_path, monkeypatch):
     inbox, header = tmp_path / "inbox", "sku,brand,tags,size"
-    writer = csv_writer(str(inbox), target, SMALL, whole_file_bytes=60)
+    stream = csv_stream(str(inbox), target, SMALL, whole_file_bytes=60)
     (inbox / "empty.csv").write_text("")
-    catch_up(writer)
+    stream.catch_up()
     (inbox / "large.csv").write_text(f"{header}\n" + 'A,b,"c\nd",M\n' * 9)
     fail_once(monkeypatch, "before")
     with pytest.raises(StreamingQueryException, match="made-up outage"):
-        catch_up(writer)
+        stream.catch_up()
     (inbox / "small.csv").write_text(f"{header},Note\nB,b,c,M,hi\n1,2,3,4,5,6\n")
-    catch_up(writer)
+    stream.catch_up()
     release = target.current()
     assert rows(release.read(FILE_LOG)) == [
         ("empty.csv", "rejected", 0, 0, 0),

@@ -50,3 +50,13 @@ def test_empty_tables_and_awkward_partition_values_come_back_unchanged(spark, ta
     draft.publish()
     assert rows(target.current().read("full")) == records
     assert target.current().read("empty").dtypes == frame.dtypes
+
+
+def test_small_segments_are_merged_and_large_ones_left_alone(spark, target):
+    for start, stop in ((0, 10), (10, 11), (11, 13), (13, 14)):
+        draft = target.begin()
+        draft.append("numbers", spark.range(start, stop).selectExpr("id", "string(id > 11) AS late"), ["late"])
+        draft.merge_small_segments("numbers", below_rows=5, at_least=3)
+        draft.publish()
+    assert list(target.current().tables["numbers"].segments.values()) == [10, 4]
+    assert rows(target.current().read("numbers")) == [(n, str(n > 11).lower()) for n in range(14)]
