@@ -1,4 +1,4 @@
-"""The command line: load, follow, audit, query and deliver a catalog, or run one of the named jobs."""
+"""The command line: load, follow, audit, tidy, query and deliver a catalog, or run one of the named jobs."""
 
 import argparse
 import inspect
@@ -18,8 +18,9 @@ from starloom.jobs import csv_files, feeds, loading, merging, modelling, profili
 from starloom.operators.integrity import require_sound
 from starloom.plans.files import load_csv_folder
 from starloom.plans.load import CREATE, MODES, LoadSettings, load_catalog
+from starloom.plans.upkeep import collapse_copies, compact_ids, merge_spellings, prune_values, rebuild_links
 from starloom.session import build_session
-from starloom.sinks.catalogs import open_catalog
+from starloom.sinks.catalogs import open_catalog, publish_catalog
 from starloom.sinks.database import Database, deliver_catalog
 from starloom.sinks.target import Target
 from starloom.spec import WORKWEAR, WORKWEAR_CELLS, CatalogSpec
@@ -33,6 +34,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+TIDY_STEPS = {
+    "collapse-copies": collapse_copies,
+    "rebuild-links": rebuild_links,
+    "merge-spellings": merge_spellings,
+    "prune-values": prune_values,
+    "compact-ids": compact_ids,
+}
+
 # Credentials come from the environment, where they do not show up in a process list.
 JDBC_VARIABLES = {"user": "STARLOOM_JDBC_USER", "password": "STARLOOM_JDBC_PASSWORD"}
 
@@ -80,6 +89,12 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
     require_sound(_published(spark, arguments))
 
 
+def _tidy(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    before = _published(spark, arguments)
+    after = publish_catalog(TIDY_STEPS[arguments.step](before).catalog, Target(spark, arguments.target), since=before)
+    _show(after.table_counts().orderBy("table_name"))
+
+
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _published(spark, arguments).create_views()
     _show(spark.sql(arguments.statement))
@@ -148,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     on_target("audit", _audit, "check keys, references and vectors")
+    on_target("tidy", _tidy, "repair the catalog in place").add_argument("step", choices=TIDY_STEPS)
     on_target("sql", _sql, "query the tables by their relational names").add_argument("statement")
 
     deliver = on_target("deliver", _deliver, "mirror the catalog in a relational database")

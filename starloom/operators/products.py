@@ -20,12 +20,14 @@ def collapse(
 
     Each ``gather`` column becomes the array of the group's distinct non-empty cells. All other
     columns come whole from the group's first row, by ``row_no`` or by ``order``. ``variant_rows``
-    counts the group's rows. Null keys form one group. Works on streams too.
+    counts the group's rows. Null keys form one group, which gathers nothing. Works on streams too.
     """
     ordered = [ROW_NO] if order is None else []
     carried = [name for name in rows.columns if name not in {*keys, *gather, *ordered}]
     measures = [F.expr("count(*) AS variant_rows"), *(F.min(name).alias(name) for name in ordered)]
-    measures += [F.expr(f"collect_set(nullif({name}, '')) AS {name}") for name in map(quoted, gather)]
+    keyed = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in keys)
+    for name in map(quoted, gather):
+        measures.append(F.expr(f"collect_set(if({keyed} AND {name} != '', {name}, null)) AS {name}"))
     if carried:
         whole_row = F.expr(f"struct({', '.join(map(quoted, carried))})")
         measures.append(F.min_by(whole_row, ROW_NO if order is None else order).alias("_first"))

@@ -1,8 +1,9 @@
 """Each product's most similar others, by the Jaccard similarity of their sets of values.
 
 Products with the same set are compared through one of them. MinHash bands (Broder, 1997) bring
-similar sets into the same bucket, where their true similarity is computed. A pair may be missed
-because it shares no bucket, but never because a bucket is large.
+similar sets into the same bucket, where their true similarity is computed. A crowded bucket is cut
+into parts, and an exact filter then finds whatever could still beat the best partners from a set's
+own parts. A pair may thus be missed because it shares no bucket, but never because a bucket is large.
 """
 
 import math
@@ -11,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.catalog import VALUE_ID
@@ -25,7 +26,7 @@ from starloom.session import checkpoint, measured_checkpoint
 
 # Buckets up to this size are paired by a join. Larger ones are compared as matrices, in tiles.
 SMALL_BUCKET = 32
-PART_ROWS = 1024
+PART_ROWS = 256
 
 _PAIR = "member bigint, other bigint, similarity double"
 _MIRRORED = "stack(2, member, other, other, member) AS (member, other)"
@@ -70,26 +71,85 @@ def _close_sets(sets: DataFrame, count: int, k: int, min_similarity: float, reca
     # Longer bands keep chance collisions per set rare as the catalog grows; more bands keep the recall.
     hashes = max(math.ceil(math.log(max(count, 2), 8)), 3)
     bands = tables_needed(min_similarity**hashes, recall)
-    signed = checkpoint(sets.withColumn("buckets", _band_buckets(bands, hashes)))
-    placed = signed.select("member", "items", F.explode("buckets").alias("bucket"))
+    signed = checkpoint(sets.select("member", _band_buckets(bands, hashes).alias("buckets")))
+    placed = signed.select("member", F.explode("buckets").alias("bucket"))
     sizes, largest = measured_checkpoint(placed.groupBy("bucket").count().where("count > 1"), F.max("count"))
+    sized = lookup(placed, sizes, ["bucket"])
+    parted = sized.selectExpr(
+        "member",
+        f"xxhash64(bucket, pmod(xxhash64(bucket, member), ceil(count / {part_rows}))) AS bucket",
+        "false AS settled",
+        f"count <= {SMALL_BUCKET} AS small",
+    )
+    parted = checkpoint(parted)
+    by_join = partial(_compare_by_join, sets=sets, min_similarity=min_similarity)
+    by_tiles = partial(_compare_by_tiles, sets=sets, k=k, min_similarity=min_similarity, part_rows=2 * part_rows)
+    if (largest or 0) <= SMALL_BUCKET:
+        found = by_join(parted)
+    else:
+        found = union_all(by_join(parted), by_tiles(parted)).distinct()
+    if (largest or 0) <= part_rows:
+        return found
+    found = checkpoint(found)
+    crowd = sets.join(sized.where(f"count > {part_rows}").select("member").distinct(), "member", "left_semi")
+    rivals = checkpoint(_rivals(checkpoint(crowd), found, k, min_similarity))
+    return union_all(found, by_join(rivals), by_tiles(rivals)).distinct()
+
+
+def _rivals(crowd: DataFrame, found: DataFrame, k: int, min_similarity: float) -> DataFrame:
+    """Buckets in which each set of the ``crowd`` meets every other that could beat its k-th best so far.
+
+    This is the prefix and position filter of Xiao et al. (2009). With items ordered rarest first, two
+    sets share at most what is left of each after their first common item. Sets that hold an item with
+    the same size and remainder form a bucket, and a set probes just the buckets whose bound is high enough.
+    """
+    held = crowd.select("member", F.explode("items").alias("item"))
+    rarest_first = Window.partitionBy("member").orderBy("count", "item")
+    prefixes = checkpoint(
+        lookup(held, held.groupBy("item").count(), ["item"])
+        .withColumn("size", F.count("*").over(Window.partitionBy("member")))
+        .withColumn("rest", F.col("size") - F.row_number().over(rarest_first) + 1)
+        .where((F.col("count") > 1) & (F.col("rest") / F.col("size") >= min_similarity))
+        .selectExpr("member", "item", "size", "rest", "xxhash64(item, size, rest) AS bucket")
+    )
+    buckets = prefixes.selectExpr("item", "size AS other_size", "rest AS other_rest", "bucket").distinct()
+    to_beat = top_k(found, ["member"], [F.desc("similarity")], k).where(f"rank = {k}").select("member", "similarity")
+    bound = F.expr("least(rest, other_rest) / (size + other_size - least(rest, other_rest))")
+    probes = lookup(prefixes.drop("bucket").join(to_beat, "member", "left"), buckets, ["item"]).where(
+        F.coalesce(bound > F.col("similarity"), bound >= min_similarity)
+    )
+    roles = probes.selectExpr("member", "bucket", "1 AS side").union(prefixes.selectExpr("member", "bucket", "-1"))
+    # Only probes and holders need to meet, so whichever side is larger is spared comparing among itself.
+    balance = roles.groupBy("bucket").agg(F.sum("side").alias("lead"), F.count("*").alias("count"))
+    return lookup(roles, balance.where("abs(lead) < count"), ["bucket"]).selectExpr(
+        "member", "bucket", "(side > 0) = (lead > 0) AS settled", f"(count - abs(lead)) / 2 <= {SMALL_BUCKET} AS small"
+    )
 
-    small = lookup(placed.drop("items"), sizes.where(f"count <= {SMALL_BUCKET}"), ["bucket"], "left_semi")
-    candidates = small.join(small.withColumnRenamed("member", "other"), "bucket").where("member < other")
-    candidates = lookup(candidates.select("member", "other").distinct(), sets, ["member"])
-    close = (
-        lookup(candidates, sets.selectExpr("member AS other", "items AS other_items"), ["other"])
+
+def _compare_by_join(placed: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """The close pairs of the ``small`` buckets, in which every set has a bounded number of partners."""
+    small = placed.where("small")
+    candidates = (
+        lookup(small, small.where("NOT settled").selectExpr("bucket", "member AS other"), ["bucket"])
+        .where("if(settled, member != other, member < other)")
+        .select("member", "other")
+        .distinct()
+    )
+    others = sets.selectExpr("member AS other", "items AS other_items")
+    return (
+        lookup(lookup(candidates, sets, ["member"]), others, ["other"])
         .withColumn("shared", F.size(F.array_intersect("items", "other_items")))
         .withColumn("similarity", F.expr("shared / (size(items) + size(other_items) - shared)"))
         .where(F.col("similarity") >= min_similarity)
         .selectExpr(_MIRRORED, "similarity")
     )
-    if (largest or 0) <= SMALL_BUCKET:
-        return close
-    crowded = lookup(placed, sizes.where(f"count > {SMALL_BUCKET}"), ["bucket"], "left_semi")
+
+
+def _compare_by_tiles(placed: DataFrame, sets: DataFrame, k: int, min_similarity: float, part_rows: int) -> DataFrame:
+    """Each set's best partners in the buckets that are not ``small``."""
+    members = lookup(placed.where("NOT small"), sets, ["member"])
     compare = partial(_best_in_tile, k=k, min_similarity=min_similarity)
-    tiled = compare_in_tiles(crowded.withColumn("settled", F.lit(False)), ["bucket"], compare, _PAIR, part_rows)
-    return union_all(close, tiled).distinct()
+    return compare_in_tiles(members, ["bucket"], compare, _PAIR, part_rows)
 
 
 def _band_buckets(bands: int, hashes: int) -> Column:

@@ -15,6 +15,7 @@ SMALL_SEGMENT_ROWS = 1_000_000
 MAX_SMALL_SEGMENTS = 32
 
 # The streams keep state for every key that they have seen, which must not live on the heap.
+# These apply unless the session has its own values.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,9 +44,11 @@ class Stream:
         return self._start(processingTime=interval)
 
     def _start(self, **trigger) -> StreamingQuery:
-        sized = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        settings = {name: self.spark.conf.get(name, default) for name, default in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings as it starts, so these need not stay in force.
-        with session_settings(self.spark, STATE_SETTINGS | sized):
+        with session_settings(self.spark, settings):
             return self.writer.trigger(**trigger).start()
 
 

@@ -17,7 +17,8 @@ def spark():
         # Results must not depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[8]", settings)
+    # Tasks get a second attempt, as they would on a cluster.
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

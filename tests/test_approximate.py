@@ -194,6 +194,14 @@ def test_similarity_survives_copies_crowds_and_wide_products(spark, baskets):
     assert [row for row in found if row[0] in wide] == [row for row in exact if row[0] in wide]
 
 
+def test_the_best_partners_in_a_crowd_are_found_across_its_parts(spark):
+    """Every product is close to all others, and closest to the two that share a rare value with it."""
+    count = 600
+    ring = {n: {*range(30), 100 + n, 100 + (n + 1) % count} for n in range(count)}
+    found = similar_sets(checkpoint(tagged_catalog(spark, ring).memberships()), k=3, part_rows=8)
+    assert rows(found, "product_id", "similarity") == [(n, s) for n in ring for s in (30 / 34, 31 / 33, 31 / 33)]
+
+
 def test_pair_counts_stay_exact_with_wide_products(spark, baskets):
     counts = Counter(pair for basket in baskets.values() for pair in combinations(sorted(basket), 2))
     found = frequent_pairs(tagged_catalog(spark, baskets), max_basket=15)

@@ -48,6 +48,14 @@ def test_a_failed_audit_sets_the_exit_status(spark, run, spec, target, capsys):
     assert "sizes.unique_value (1)" in capsys.readouterr().err
 
 
+def test_tidying_publishes_a_release_that_passes_the_audit(spark, run, spec, target):
+    doubled = [("brand", 4, "Acme", None), ("brand", 9, "Acme", None)]
+    publish_catalog(small_catalog(spark, products=[(1, "A", "Acme", None, 9)], values=doubled), target)
+    assert run("tidy", target.root, "merge-spellings", spec) == 0
+    assert run("audit", target.root, spec) == 0
+    assert rows(target.current().read("product_data"), "brand_id") == [(4,)]
+
+
 def test_named_jobs_are_listed_and_run(spark, run, odd_dir, tmp_path, capsys):
     assert run("jobs") == 0
     assert len(capsys.readouterr().out.splitlines()) == len(cli.JOBS)

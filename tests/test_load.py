@@ -3,8 +3,10 @@
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starloom.encoders import HashingEncoder, OnnxEncoder
@@ -142,6 +144,19 @@ def test_a_stopped_load_resumes_without_writing_anything_twice(spark, stocked):
     assert repeated.repeated and repeated.release.number == resumed.release.number
 
 
+def test_a_task_that_dies_while_writing_leaves_no_trace(spark, stocked):
+    def open_or_die():
+        task = TaskContext.get()
+        if task is not None and task.attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+        return HashingEncoder().open()
+
+    settings = LoadSettings(SimpleNamespace(open=open_or_die), SMALL)
+    report = load_catalog(small_export(spark, LATER), stocked, settings, "append")
+    assert_later_export_was_appended(report.catalog)
+    assert report.release.row_count("dimensions") == 6
+
+
 def test_a_refresh_leaves_nothing_of_the_stored_tables(spark, stocked):
     catalog = load_catalog(small_export(spark, [("A", "Zeta", "zip", "L", "x")]), stocked, SETTINGS, "refresh").catalog
     names = ("brand", "product_data", "rawdata", "sizes", "tags")
