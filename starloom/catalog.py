@@ -60,11 +60,6 @@ class Catalog:
         declared = {*self.bridges, *attributes}
         return self.changed(bridges=tuple(name for name in self.spec.attributes if name in declared))
 
-    def with_found_bridges(self) -> "Catalog":
-        """Declare a bridge table for every attribute that has links."""
-        found = self._own(self.links).select("attribute").distinct().collect()
-        return self.with_bridges([row.attribute for row in found])
-
     def value_rows(self, *columns: str) -> DataFrame:
         """``attribute``, ``value_id`` and the named columns of every dimension row."""
         return self.values.selectExpr("attribute", "id AS value_id", *columns)

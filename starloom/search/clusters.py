@@ -1,6 +1,7 @@
 """k-means over unit vectors: themes among values, and the cells of the vector index."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +15,25 @@ from pyspark.sql import functions as F
 from starloom.functions.matrices import as_lists, unit_rows
 from starloom.functions.vectors import DIMENSIONS
 from starloom.operators.embedding import usable_vectors
-from starloom.session import checkpoint, measured_checkpoint
+from starloom.session import checkpoint, in_parallel, measured_checkpoint
 
 SEED = 7
 
+# With few vectors the outcome depends most on the start, and further runs cost least.
+SMALL_SET = 1_000
+SMALL_SET_RUNS = 6
+
 # Unit vectors closer together than this count as the same direction.
 _SAME_DIRECTION = 1e-6
 
 
-def fit_centres(points: DataFrame, k: int, iterations: int, init_mode: str = "k-means||") -> np.ndarray:
-    """Up to ``k`` centres for the directions of a non-empty frame's usable ``embedding`` column."""
+def fit_centres(points: DataFrame, k: int, iterations: int, init_mode: str = "k-means||", runs: int = 1) -> np.ndarray:
+    """Up to ``k`` centres for the directions of a non-empty frame's usable ``embedding``, from the best run."""
+    features = checkpoint(_with_features(points).select("features"))
     # The block solver fails when there are fewer distinct vectors than centres.
-    learner = KMeans(k=max(k, 2), maxIter=iterations, seed=SEED, initMode=init_mode, solver="row")
-    return np.array(learner.fit(checkpoint(_with_features(points).select("features"))).clusterCenters()[:k])
+    learner = partial(KMeans, k=max(k, 2), maxIter=iterations, initMode=init_mode, solver="row")
+    models = in_parallel(points.sparkSession, *(partial(learner(seed=SEED + run).fit, features) for run in range(runs)))
+    return np.array(min(models, key=lambda model: model.summary.trainingCost).clusterCenters()[:k])
 
 
 def nearest_centre(spark: SparkSession, centres: np.ndarray) -> Column:
@@ -52,7 +59,8 @@ def cluster_vectors(values: DataFrame, k: int, iterations: int = 30) -> tuple[Da
     """
     spark = values.sparkSession
     points, count = measured_checkpoint(usable_vectors(values).selectExpr("id AS value_id", "embedding"), F.count("*"))
-    centres = fit_centres(points, k, iterations) if count else np.zeros((1, DIMENSIONS))
+    runs = SMALL_SET_RUNS if count <= SMALL_SET else 1
+    centres = fit_centres(points, k, iterations, runs=runs) if count else np.zeros((1, DIMENSIONS))
     assigned, labels, sizes, means = _assign(points, centres)
     # k-means can leave a cluster empty. Each is then founded anew on the vector that fits worst.
     while 0 < len(labels) < k:

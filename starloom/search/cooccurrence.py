@@ -25,12 +25,13 @@ def frequent_pairs(catalog: Catalog, min_products: int = 5, max_basket: int = MA
     pairs = baskets.selectExpr("codes", "posexplode(codes) AS (slot, a)").selectExpr(
         "a", "explode(slice(codes, slot + 2, size(codes))) AS b"
     )
-    frequent = frequent.withColumn("widest", F.lit(0).cast("bigint"))
-    if wide is not None:
+    if wide is None:
+        together = pairs.groupBy("a", "b").count().where(F.col("count") >= min_products)
+        frequent = frequent.withColumn("widest", F.lit(0))
+    else:
         wide_pairs, masks = _pairs_of_wide_baskets(wide, min_products, max_basket)
-        pairs = pairs.union(wide_pairs)
-        frequent = frequent.drop("widest").join(masks, "code", "left").fillna(0, ["widest"])
-    together = pairs.groupBy("a", "b").count()
+        together = pairs.union(wide_pairs).groupBy("a", "b").count()
+        frequent = frequent.join(masks, "code", "left").fillna(0, ["widest"])
     described = frequent.select("code", F.struct(*VALUE_ID, "count", "widest"))
     for side in "ab":
         together = lookup(together, described.toDF(side, f"value_{side}"), [side])

@@ -28,6 +28,9 @@ from starloom.session import checkpoint, measured_checkpoint
 SMALL_BUCKET = 32
 PART_ROWS = 256
 
+# A small catalog would need fewer, but there bands cost nothing and each missed pair weighs more.
+MIN_BANDS = 20
+
 _PAIR = "member bigint, other bigint, similarity double"
 _MIRRORED = "stack(2, member, other, other, member) AS (member, other)"
 
@@ -48,8 +51,7 @@ def similar_sets(
     """
     items = memberships.select("product_id", F.xxhash64(*VALUE_ID).alias("item"))
     narrow, wide = split_wide(items, max_basket)
-    baskets = narrow.groupBy("product_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    baskets = checkpoint(baskets)
+    baskets = checkpoint(narrow.groupBy("product_id").agg(F.sort_array(F.collect_list("item")).alias("items")))
     sets, count = measured_checkpoint(baskets.groupBy("items").agg(F.min("product_id").alias("member")), F.count("*"))
     copies = lookup(baskets, sets, ["items"]).select("product_id", "member")
 
@@ -70,26 +72,21 @@ def _close_sets(sets: DataFrame, count: int, k: int, min_similarity: float, reca
     """``member``, ``other`` and ``similarity`` of distinct sets that are close and share a bucket."""
     # Longer bands keep chance collisions per set rare as the catalog grows; more bands keep the recall.
     hashes = max(math.ceil(math.log(max(count, 2), 8)), 3)
-    bands = tables_needed(min_similarity**hashes, recall)
+    bands = max(tables_needed(min_similarity**hashes, recall), MIN_BANDS)
     signed = checkpoint(sets.select("member", _band_buckets(bands, hashes).alias("buckets")))
     placed = signed.select("member", F.explode("buckets").alias("bucket"))
-    sizes, largest = measured_checkpoint(placed.groupBy("bucket").count().where("count > 1"), F.max("count"))
+    shared_buckets = placed.groupBy("bucket").count().where("count > 1")
+    sizes, largest = measured_checkpoint(shared_buckets, F.expr("coalesce(max(count), 0)"))
     sized = lookup(placed, sizes, ["bucket"])
-    parted = sized.selectExpr(
-        "member",
-        f"xxhash64(bucket, pmod(xxhash64(bucket, member), ceil(count / {part_rows}))) AS bucket",
-        "false AS settled",
-        f"count <= {SMALL_BUCKET} AS small",
-    )
-    parted = checkpoint(parted)
+    part = f"xxhash64(bucket, pmod(xxhash64(bucket, member), ceil(count / {part_rows}))) AS bucket"
+    parted = checkpoint(sized.selectExpr("member", part, "false AS settled", f"count <= {SMALL_BUCKET} AS small"))
+
     by_join = partial(_compare_by_join, sets=sets, min_similarity=min_similarity)
     by_tiles = partial(_compare_by_tiles, sets=sets, k=k, min_similarity=min_similarity, part_rows=2 * part_rows)
-    if (largest or 0) <= SMALL_BUCKET:
-        found = by_join(parted)
-    else:
-        found = union_all(by_join(parted), by_tiles(parted)).distinct()
-    if (largest or 0) <= part_rows:
+    found = by_join(parted) if largest <= SMALL_BUCKET else union_all(by_join(parted), by_tiles(parted)).distinct()
+    if largest <= part_rows:
         return found
+
     found = checkpoint(found)
     crowd = sets.join(sized.where(f"count > {part_rows}").select("member").distinct(), "member", "left_semi")
     rivals = checkpoint(_rivals(checkpoint(crowd), found, k, min_similarity))

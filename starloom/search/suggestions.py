@@ -51,14 +51,13 @@ def _popular_but_absent(memberships: DataFrame, shares: DataFrame, k: int) -> Da
     def listed(name: str, element: str) -> Column:
         return F.lit([row[name] for row in popular]).cast(f"array<{element}>")
 
-    owned = F.collect_set(F.array_position(listed("code", "bigint"), code))
-    places = F.slice(F.sequence(F.lit(0), F.lit(len(popular))), 2, len(popular))
-    absent = F.slice(F.array_except(places, owned), 1, k)
-    place = F.col("place").cast("int")
+    codes = listed("code", "bigint")
+    owned = F.collect_set(F.when(code.isin([row.code for row in popular]), code))
+    place = F.array_position(codes, F.col("code")).cast("int")
     return (
         memberships.groupBy("product_id")
-        .agg(absent.alias("places"))
-        .select("product_id", F.explode("places").alias("place"))
+        .agg(F.slice(F.array_except(codes, owned), 1, k).alias("absent"))
+        .select("product_id", F.explode("absent").alias("code"))
         .select(
             "product_id",
             F.element_at(listed("attribute", "string"), place).alias("attribute"),

@@ -36,12 +36,13 @@ def publish_catalog(catalog: Catalog, target: Target, since: Catalog | None = No
         for field, name in _TABLE_OF_FIELD.items()
         if (rows := getattr(catalog, field)) is not getattr(since, field, None)
     }
-    declare = catalog.with_found_bridges if "links" in writes else lambda: catalog
-    declared, *written = in_parallel(catalog.spark, declare, *writes.values())
+    published = catalog.changed(**dict(zip(writes, in_parallel(catalog.spark, *writes.values()))))
     if "links" in writes:
-        draft.notes["bridges"] = declared.bridges
+        filled = [name for name in catalog.spec.attributes if target.has_partition(draft.tables[BRIDGES], name)]
+        published = published.with_bridges(filled)
+        draft.notes["bridges"] = published.bridges
     draft.publish()
-    return declared.changed(**dict(zip(writes, written)))
+    return published
 
 
 def publish_tables(target: Target, spec: CatalogSpec, **tables) -> Catalog:

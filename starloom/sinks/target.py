@@ -116,6 +116,11 @@ class Target:
         # A folder name cannot tell '' from null, and partition columns are never null here.
         return rows.fillna("", table.partition_by)
 
+    def has_partition(self, table: StoredTable, value: str) -> bool:
+        """Whether a table has rows with this plain-word value in its one partition column."""
+        folder, (column,) = Folder(self.spark, f"{self.root}/{table.folder}"), table.partition_by
+        return any(folder.exists(f"segment={segment}/{column}={value}") for segment in table.segments)
+
     def unused_folders(self) -> list[str]:
         """Segments that the current release does not use, for an operator's retention job.
 
@@ -151,6 +156,7 @@ class Draft:
         self._applied = dict(base.applied)
         self._receipts = None
         self._cleared = False
+        self._steps: set[str] = set()
         if load_id is not None:
             self._applied[load_id] = sequence
             name = f"{base.number + 1}-{hashlib.sha256(load_id.encode()).hexdigest()[:16]}-{sequence}"
@@ -202,6 +208,9 @@ class Draft:
         return release
 
     def _write(self, step: str, folder: str, rows: Rows, partition_by: Sequence[str]) -> StoredTable:
+        if step in self._steps:
+            raise ValueError(f"a draft takes each step once, but {step} came twice")
+        self._steps.add(step)
         # Ids depend on the earlier tables, so work done with them is of no use without them.
         receipt = f"cleared-{step}.json" if self._cleared else f"{step}.json"
         if self._receipts is not None and self._receipts.exists(receipt):

@@ -23,6 +23,22 @@ def read_feed(
     return spark.readStream.schema(", ".join(columns)).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str], lowest: Sequence[str]) -> DataFrame:
+    """Each combination of ``keys`` once, in the batch that first has it, with the ``lowest`` of some columns.
+
+    Run it in update mode. Dropping duplicates would send all repeats of a dominant key to one task,
+    whereas an aggregate combines them before the shuffle. A key is new while it has been seen at only
+    one batch's time, which Spark keeps the same when it replays a batch.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _new"), *(F.min(name).alias(name) for name in lowest))
+        .where("_new")
+        .drop("_new")
+    )
+
+
 def instalments(recorded: DataFrame, arrival: str, count: int) -> Iterator[DataFrame]:
     """All rows of a recorded table, in up to ``count`` consecutive ranges of its ``arrival`` number."""
     first, last = recorded.agg(F.min(arrival), F.max(arrival)).first()

@@ -11,6 +11,7 @@ from starloom.functions.text import meaningful
 from starloom.operators.reshape import union_all
 from starloom.sinks.target import Draft, Target
 from starloom.spec import ROW_NO, CatalogSpec
+from starloom.streaming.feed import first_sightings
 from starloom.streaming.sink import Stream, release_stream
 
 FEED_TALLIES, FEED_SUMMARY = "feed_tallies", "feed_summary"
@@ -36,7 +37,8 @@ def summary_stream(feed: DataFrame, target: Target, spec: CatalogSpec) -> Stream
         "product_key IS NULL AS unlinkable",
         f"stack(2, {ROW_NO}, string(null), bigint(null), product_key) AS (seen_row, seen_key)",
     )
-    firsts = sightings.dropDuplicates(["export_day", "seen_row", "seen_key"]).selectExpr(
+    unseen = first_sightings(sightings, ["export_day", "seen_row", "seen_key"], lowest=["batch_no", "unlinkable"])
+    firsts = unseen.selectExpr(
         "export_day",
         "batch_no",
         "bigint(seen_row IS NOT NULL) AS distinct_rows",
@@ -44,7 +46,7 @@ def summary_stream(feed: DataFrame, target: Target, spec: CatalogSpec) -> Stream
         "bigint(seen_key IS NOT NULL) AS products",
     )
     events = union_all(rows.selectExpr("export_day", "batch_no", "1L AS delivered_rows"), firsts)
-    return release_stream(events, target, "summary", _update_summary)
+    return release_stream(events, target, "summary", _update_summary, "update")
 
 
 def _update_summary(draft: Draft, events: DataFrame) -> None:

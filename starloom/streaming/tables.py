@@ -19,6 +19,7 @@ from starloom.sinks.catalogs import BY_ATTRIBUTE, open_catalog
 from starloom.sinks.target import Draft, Target
 from starloom.sources.tables import as_export
 from starloom.spec import ROW_NO, CatalogSpec
+from starloom.streaming.feed import first_sightings
 from starloom.streaming.sink import Changelog, Stream, release_stream
 
 # Links that a feed keeps by business key, for products that may not have an id yet.
@@ -88,27 +89,17 @@ def bridge_stream(
 ) -> Stream:
     """Append each key's list values to ``KEY_PAIRS``, every pair once.
 
-    The stream's state knows which pairs it has passed on, so the stored pairs are never scanned. That
-    state is an aggregate because, unlike dropping duplicates, it combines a dominant key's repeats
-    before the shuffle. A pair is new as long as it was only ever seen at one batch's time.
+    The stream's state knows which pairs it has passed on, so the stored pairs are never scanned.
     """
-    pairs = (
-        linked_values(feed, spec, split=spec.multi_valued)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("product_key", "attribute", "value")
-        .agg(
-            F.expr("min(batch_time) = max(batch_time) AS is_new"),
-            F.min(ROW_NO).alias(ROW_NO),
-            F.min("position").alias("position"),
-        )
-    )
+    linked = linked_values(feed, spec, split=spec.multi_valued)
+    pairs = first_sightings(linked, ["product_key", "attribute", "value"], lowest=[ROW_NO, "position"])
 
     def append(draft: Draft, batch: DataFrame) -> None:
         unseen = draft.stage("pairs", batch)
         values = _grow_dimensions(draft, spec, dimensions.linked_mentions(unseen), encoder)
         draft.append(KEY_PAIRS, dimensions.resolve_ids(unseen.drop(ROW_NO, "position"), values))
 
-    return release_stream(pairs.where("is_new").drop("is_new"), target, "bridges", append, "update")
+    return release_stream(pairs, target, "bridges", append, "update")
 
 
 def catalog_stream(feed: DataFrame, target: Target, settings: LoadSettings) -> Stream:

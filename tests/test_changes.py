@@ -91,6 +91,7 @@ def test_rebuilt_links_say_what_the_cells_say(stored):
 
 def test_publishing_a_change_rewrites_only_its_tables(stored, target):
     published = publish_catalog(stored, target)
+    assert published.bridges == ("tags",)
     before = target.current()
     publish_catalog(upkeep.prune_values(published).catalog, target, since=published)
     after = target.current()
