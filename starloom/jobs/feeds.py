@@ -16,7 +16,7 @@ from starloom.encoders import Encoder
 from starloom.jobs.common import OFFLINE_ENCODER, growth, output_target, restored_target
 from starloom.operators.joins import lookup
 from starloom.plans.load import LoadSettings
-from starloom.session import new_folder, scan_splits, shuffle_partitions
+from starloom.session import LISTING_SETTINGS, new_folder, scan_splits, session_settings, shuffle_partitions
 from starloom.sinks.catalogs import BY_ATTRIBUTE, open_catalog
 from starloom.sinks.target import Release, Target
 from starloom.sources.archive import unpack_files
@@ -30,7 +30,7 @@ from starloom.streaming.monitor import FEED_SUMMARY, summary_stream
 from starloom.streaming.sink import Stream
 
 INSTALMENTS = 3
-MIN_STATE_PARTITIONS = 4
+STATE_PARTITIONS_PER_SPLIT = 4
 
 
 def stream_csv_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -39,7 +39,8 @@ def stream_csv_folder(spark: SparkSession, data_dir: str, output: str | None = N
     stream = csv_stream(inbox, target, WORKWEAR)
     for files in instalments(read_table(spark, data_dir, "catalog_files"), "file_id", INSTALMENTS):
         unpack_files(files, inbox)
-        stream.catch_up()
+        with session_settings(spark, LISTING_SETTINGS):
+            stream.catch_up()
     file_id = file_number(F.col("file")).alias("file_id")
     return file_log(target.current()).select(file_id, "status", "records", "loaded", "quarantined")
 
@@ -107,7 +108,7 @@ def _replay(
     spark, landing = target.spark, new_folder(target.spark, "feed")
     recording = read_updates(spark, data_dir)
     # Every state partition costs a commit per batch, so their number follows the size of the recording.
-    partitions = min(max(scan_splits(recording), MIN_STATE_PARTITIONS), shuffle_partitions(spark))
+    partitions = min(max(scan_splits(recording), 1) * STATE_PARTITIONS_PER_SPLIT, shuffle_partitions(spark))
     stream = replace(make_stream(read_feed(spark, landing), target), state_partitions=partitions)
     for deliveries in instalments(recording, "batch_no", runs):
         deliveries.write.mode("append").parquet(landing)

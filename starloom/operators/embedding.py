@@ -13,7 +13,7 @@ from starloom.functions.vectors import DECIMALS, DIMENSIONS, is_usable
 from starloom.operators.joins import lookup
 from starloom.session import measured_checkpoint, shuffle_partitions
 
-MIN_TEXTS_PER_TASK = 2_000
+TEXTS_PER_TASK = 2_000
 
 
 def usable_vectors(frame: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def embed_new_values(created: DataFrame, encoder: Encoder) -> DataFrame:
 def _in_encoder_tasks(texts: DataFrame) -> DataFrame:
     """Partition by the number of texts. They are so small that by size, one task would encode millions."""
     texts, count = measured_checkpoint(texts, F.count("*"))
-    return texts.repartition(min(count // MIN_TEXTS_PER_TASK + 1, shuffle_partitions(texts.sparkSession)), "value")
+    return texts.repartition(min(count // TEXTS_PER_TASK + 2, shuffle_partitions(texts.sparkSession)), "value")
 
 
 def repair_action() -> Column:

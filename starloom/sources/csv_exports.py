@@ -126,8 +126,10 @@ class CsvScan:
         library uses itself gets the prefix 'source_'.
         """
 
-        def cell(name: Column) -> Column:
-            return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
+        def cell(name: Column, slot: Column) -> Column:
+            # Most files have the usual column order, which saves searching their header.
+            found = (F.array_position("names", name) - 1).cast("int")
+            return F.get("fields", F.when(F.get("names", slot) == name, slot).otherwise(found))
 
         taken = {"file", "record_no", ROW_NO, *self.spec.generated_columns}
         names = [f"source_{name}" if name in taken else name for name in columns]

@@ -1,5 +1,6 @@
 """Publish one release of a target per micro-batch."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -23,6 +24,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Keeps streams that start at the same moment from picking up each other's settings.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -48,7 +52,7 @@ class Stream:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings as it starts, so these need not stay in force.
-        with session_settings(self.spark, settings):
+        with _STARTING, session_settings(self.spark, settings):
             return self.writer.trigger(**trigger).start()
 
 
