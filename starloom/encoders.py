@@ -29,7 +29,11 @@ class Encoder(Protocol):
 
 @dataclass(frozen=True)
 class SentenceEncoder:
-    """A pretrained model run by the sentence-transformers package, given by name or folder."""
+    """A pretrained model run by the sentence-transformers package, given by name or folder.
+
+    The package would cut off a text that exceeds the model's window. Such a text is halved until its
+    pieces fit, and their vectors are weighted by length.
+    """
 
     model: str = PRETRAINED_MODEL
     batch_size: int = 128
@@ -40,7 +44,21 @@ class SentenceEncoder:
             model = package.SentenceTransformer(self.model)
         except (OSError, ValueError) as error:
             raise EncoderUnavailable(f"cannot load the sentence model {self.model}") from error
-        return lambda texts: model.encode(list(texts), batch_size=self.batch_size, show_progress_bar=False)
+
+        def fitting(text: str) -> list[str]:
+            # The model adds a start and an end token.
+            if len(model.tokenizer.tokenize(text)) + 2 <= model.max_seq_length:
+                return [text]
+            return fitting(text[: len(text) // 2]) + fitting(text[len(text) // 2 :])
+
+        def encode_batch(texts: Sequence[str]) -> np.ndarray:
+            rows, pieces = zip(*((row, piece) for row, text in enumerate(texts) for piece in fitting(text)))
+            vectors = model.encode(list(pieces), batch_size=self.batch_size, show_progress_bar=False)
+            sums = np.zeros((len(texts), vectors.shape[1]))
+            np.add.at(sums, list(rows), vectors * [[max(len(piece), 1)] for piece in pieces])
+            return sums
+
+        return encode_batch
 
 
 @dataclass(frozen=True)

@@ -95,6 +95,16 @@ def test_a_missing_model_is_an_error_and_never_replaced(spark, sample_dir, monke
     assert encoder_named("sentence:/models/mine") == SentenceEncoder("/models/mine")
 
 
+def test_a_sentence_model_sees_all_of_a_long_text(monkeypatch):
+    # A made-up model whose tokens are letters, and which counts the a's and b's in its window of four.
+    def encode(texts, **_):
+        return np.array([[text[:4].count(letter) for letter in "ab"] for text in texts])
+
+    model = SimpleNamespace(tokenizer=SimpleNamespace(tokenize=list), max_seq_length=6, encode=encode)
+    monkeypatch.setitem(sys.modules, "sentence_transformers", SimpleNamespace(SentenceTransformer=lambda name: model))
+    assert SentenceEncoder().open()(["a", "a" * 15 + "b"]).tolist() == [[1, 0], [60, 4]]
+
+
 def write_lookup_model(path, weights: np.ndarray) -> None:
     """A made-up ONNX model that gives each token its row of ``weights``, written as raw protobuf fields."""
 
