@@ -1,0 +1,103 @@
+"""Find credentials in text: by their known shapes, and by testing long tokens for randomness.
+
+A first pass tests every distinct candidate token of the corpus and sets a cutoff per encoding and
+length. A second pass marks the spans row by row, so no text is shuffled. No Python runs in the tasks.
+
+- Every row gets a result, repeated rows and rows without an id too. Null and empty texts have no spans.
+- Texts are scanned whole, and any number of spans is reported.
+- Other columns pass through, except one named ``secrets``, which is replaced. An empty table stays empty.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starloom.llm.expressions import let, running_sums
+from starloom.llm.randomness import looks_random, structure_cutoffs
+
+FALSE_DISCOVERY_RATE = 0.01
+
+
+class Shape(NamedTuple):
+    """A pattern whose ``group`` ends the match and is the secret, provided it has ``min_length`` characters."""
+
+    pattern: str
+    group: int = 0
+    min_length: int = 1
+
+
+KNOWN_SHAPES = {
+    "assign": Shape(
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+    ),
+    "access": Shape("AKIA[A-Z0-9]{16,}"),
+    "hex": Shape("[0-9a-f]{24,}"),
+}
+RANDOM = "random"
+KINDS = (*KNOWN_SHAPES, RANDOM)
+
+CANDIDATE = Shape("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
+WORD_OR_NUMBER = r"\A(?:[a-z+/_-]+|[A-Z+/_-]+|[0-9+/_-]+|[A-Z][a-z+/_-]+)\z"
+
+
+def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every finding in ``text``.
+
+    Offsets count code points from 0 and the end is exclusive. Spans are sorted by start, then by
+    their place in `KINDS`. A known shape is always reported. Any other token of 20 or more characters
+    that is no plain word or number is reported as ``random`` unless the battery shows structure in it;
+    ``false_discovery_rate`` bounds the expected share of truly random tokens among those it lets go.
+    """
+    text = F.coalesce("text", F.lit(""))
+    tokens = docs.select(F.explode(F.regexp_extract_all(text, F.lit(CANDIDATE.pattern), 0)).alias("token"))
+    cutoffs = structure_cutoffs(tokens.where(~F.col("token").rlike(WORD_OR_NUMBER)), false_discovery_rate)
+    return docs.withColumn("secrets", _findings(text, cutoffs))
+
+
+def _findings(text: Column, cutoffs: dict[str, float]) -> Column:
+    def is_random(match: Column) -> Column:
+        return ~match["value"].rlike(WORD_OR_NUMBER) & looks_random(match["value"], cutoffs)
+
+    def add_random(known: Column) -> Column:
+        random = _packed(F.filter(_matches(text, CANDIDATE), is_random))
+        return F.array_append(known, F.array_except(random, F.flatten(known)))
+
+    def unpacked(spans: Column, kind: Column) -> Column:
+        return F.transform(
+            spans,
+            lambda span: F.struct(
+                F.shiftright(span, 32).alias("start"), kind.alias("kind"), (span % (1 << 32)).alias("end")
+            ),
+        )
+
+    def named(span: Column) -> Column:
+        kind = F.lit(list(KINDS))[span["kind"]]
+        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+
+    by_kind = let(F.array(*(_packed(_matches(text, shape)) for shape in KNOWN_SHAPES.values())), add_random)
+    return F.transform(F.sort_array(F.flatten(F.transform(by_kind, unpacked))), named)
+
+
+def _matches(text: Column, shape: Shape) -> Column:
+    """The ``value`` and ``end`` of each leftmost, non-overlapping match.
+
+    Spark has no function for the offsets of all matches, so the lengths of the matches and of the
+    gaps between them are added up.
+    """
+    pattern = F.lit(shape.pattern)
+
+    def located(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, shape.pattern), 1, F.size(matches))
+        ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
+        values = F.regexp_extract_all(text, pattern, shape.group)
+        found = F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
+        long_enough = F.filter(found, lambda match: F.length(match["value"]) >= shape.min_length)
+        return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
+
+    return let(F.regexp_extract_all(text, pattern, 0), located)
+
+
+def _packed(matches: Column) -> Column:
+    """Each span as one number, because Spark's set functions hash numbers but compare structs pair by pair."""
+    return F.transform(matches, lambda match: F.shiftleft(match["end"] - F.length(match["value"]), 32) + match["end"])

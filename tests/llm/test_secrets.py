@@ -1,0 +1,97 @@
+"""All credentials here are made up for the tests."""
+
+import random
+import re
+from collections import Counter
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from starloom.llm.randomness import ALPHABETS, battery, encoding_of, randomness_p, stratum_of, structure_cutoffs
+from starloom.llm.secrets import scan_secrets
+from starloom.session import local_table
+from tests.llm.corpus import documents, prose, with_clashing_columns
+
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+NAME_PARTS = "get set user account settings manager factory request handler default service internal stream".split()
+
+
+def known_spans(text):
+    shapes = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    found = [
+        (match.start(group), rank, kind, match.end(group))
+        for rank, (kind, pattern, group, least) in enumerate(shapes)
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= least
+    ]
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def key(rng, encoding, length):
+    return "".join(rng.choices(ALPHABETS[encoding], k=length))
+
+
+def identifier(rng):
+    return "".join(part.title() for part in rng.sample(NAME_PARTS, 6))
+
+
+def test_known_shapes_are_found_at_their_code_points(spark):
+    rng = random.Random(6)
+    pieces = ["token", "PassWord", "api_key", "toKen", " = ", ":", "=", '"', " ", "\n", "😀é", "AKIA", "abc", "x.y"]
+    pieces += [key(rng, "hex", 23), key(rng, "upper_base36", 15), "7", "secret=abcde", "secret=abcdef"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(400)]
+    texts += [None, "", "".join(f"ü token={key(rng, 'hex', 24)} " for _ in range(3000)), "a" * 500_000]
+    docs = with_clashing_columns(documents(spark, [*enumerate(texts), (None, texts[1]), (1, texts[1])]))
+    scanned = scan_secrets(docs.withColumn("secrets", F.lit("old")))
+    assert scanned.columns == [*docs.columns, "secrets"]
+    results = scanned.select("text", "secrets").collect()
+    assert len(results) == len(texts) + 2
+    for text, spans in results:
+        assert [tuple(span) for span in spans if span.kind != "random"] == known_spans(text)
+        assert [span.start for span in spans] == sorted(span.start for span in spans)
+
+
+def test_random_keys_are_added_while_identifiers_patterns_and_prose_are_not(spark):
+    rng = random.Random(7)
+    encodings = ["upper_hex", "base32", "base36", "base62", "base64", "base64url"]
+    keys = [key(rng, rng.choice(encodings), rng.randint(32, 80)) for _ in range(300)]
+    others = [identifier(rng) for _ in range(300)] + [prose(rng, 200) for _ in range(50)]
+    others += ["X1" * 20, ALPHABETS["base62"], "A" * 30 + "1", "internationalizations", "1234567890123456789012"]
+    docs = documents(spark, [(number, f"é {token}.") for number, token in enumerate(keys + others)])
+    found = {row.doc_id: [tuple(span) for span in row.secrets] for row in scan_secrets(docs).collect()}
+    assert np.mean([found[n] == [("random", 2, 2 + len(token))] for n, token in enumerate(keys)]) >= 0.97
+    assert np.mean([bool(found[number]) for number in range(300, 600)]) <= 0.02
+    assert not any(found[number] for number in range(600, len(found)))
+
+
+def test_the_battery_is_calibrated_on_random_keys_and_each_test_sees_its_own_fault(spark):
+    rng = random.Random(8)
+    tokens = local_table(spark, [(key(rng, "base62", 120),) for _ in range(1500)], "token string")
+    p_values = np.array(tokens.select(battery(F.col("token")).alias("tests")).select("tests.*").collect())
+    assert (p_values < 0.05).mean(axis=0) == pytest.approx([0.05] * 4, abs=0.025)
+
+    sorted_key, lopsided = "".join(sorted(key(rng, "hex", 64))), "".join(rng.choices("09af", k=64))
+    faults = spark.range(1).select(*(battery(F.lit(token)) for token in (sorted_key, lopsided))).first()
+    assert max(faults[0].runs, faults[0].serial) < 1e-6 < faults[0].symbols
+    assert faults[1].symbols < 1e-6 < faults[1].runs
+    names = spark.range(1).select(*(encoding_of(F.lit(alphabet)) for alphabet in ALPHABETS.values())).first()
+    assert list(names) == list(ALPHABETS)
+
+
+def test_cutoffs_are_those_of_benjamini_and_hochberg_over_distinct_tokens(spark):
+    rng = random.Random(9)
+    tokens = [key(rng, "base62", rng.randint(20, 60)) for _ in range(300)] + [identifier(rng) for _ in range(200)]
+    frame, token = local_table(spark, [(each,) for each in tokens + tokens[:1] * 300], "token string"), F.col("token")
+    tested = sorted(frame.distinct().select(stratum_of(token), randomness_p(token)).collect())
+    totals, ranks, expected = Counter(stratum for stratum, _ in tested), Counter(), {}
+    for stratum, p in tested:
+        ranks[stratum] += 1
+        if p <= 0.05 * ranks[stratum] / totals[stratum]:
+            expected[stratum] = p
+    assert len(expected) > 1
+    assert structure_cutoffs(frame, 0.05) == expected
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert scan_secrets(documents(spark, [])).collect() == []
