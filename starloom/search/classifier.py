@@ -1,29 +1,29 @@
 """Learn one attribute of a product from the words of its other cells.
 
-The model is multinomial naive Bayes over the words that have the most mutual information with the
-label. Training is one count per word and label, and only the counts of the chosen words, a table
-of fixed maximum size, leave the cluster.
+The model is linear in the manner of naive Bayes. Every word and every label is counted, and a word
+speaks for a label by how much more often than chance they meet. That evidence is shrunk by its
+statistical support, and scaled by how far the label explains the word at all. The weights are a
+table, and products are scored by a join with it, so any number of labels and words fits.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import meaningful
+from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.operators.reshape import stack_cells
+from starloom.session import checkpoint, measured_checkpoint
 from starloom.storage import Folder
 
-# Rarer labels are misspellings or strays and are never proposed. This also bounds the model's size.
-MIN_LABEL_SHARE = 0.002
-WORDS_PER_LABEL = 8
-SMOOTHING = 0.1
+# How much the words count against a label's prior.
+EVIDENCE_SCALE = 3.0
 
-_MODEL_FILE = "classifier.json"
+_WORD = ["attribute", "word"]
+_MODEL_FILE, _WEIGHTS = "classifier.json", "weights"
 
 
 @dataclass(frozen=True)
@@ -31,98 +31,88 @@ class CellClassifier:
     """A trained model.
 
     Attributes:
-        examples: The number of training products of each label, the commonest first.
-        word_counts: For each input column and chosen word, how many products of each label have it.
+        weights: The ``weight`` of each ``attribute`` and ``word`` for a ``label``, with that label's ``prior``.
+        commonest: The label of most training products, or None if there were none, and its ``share`` of them.
     """
 
-    examples: dict[str, int]
-    word_counts: dict[str, dict[str, list[int]]]
+    weights: DataFrame
+    inputs: Sequence[str]
+    commonest: str | None
+    share: float
 
     @classmethod
     def train(cls, products: DataFrame, label_column: str, inputs: Sequence[str]) -> "CellClassifier":
         """Learn from the products whose ``label_column`` is no placeholder."""
-        labelled = products.select(meaningful(F.col(label_column)).alias("_label"), *inputs)
-        examples = _common_labels(labelled.where("_label IS NOT NULL"))
-        word_counts = {name: {} for name in inputs}
-        if len(examples) > 1:
-            for column, word, counts in _telling_words(labelled, inputs, examples).collect():
-                word_counts[column][word] = [counts.get(label, 0) for label in examples]
-        return cls(examples, word_counts)
+        labelled = products.select(meaningful(F.col(label_column)).alias("_label"), *inputs).dropna(subset="_label")
+        labels, (total, leader) = measured_checkpoint(
+            labelled.groupBy("_label").agg(F.count("*").alias("examples")),
+            F.expr("struct(coalesce(sum(examples), 1), min(struct(-examples, _label)))"),
+        )
+        counts = checkpoint(_words(labelled, inputs, "_label").groupBy(*_WORD, "_label").count())
+        weights = checkpoint(_weights(lookup(counts, labels, ["_label"]), total))
+        return cls(weights, list(inputs), leader and leader[1], -leader[0] / total if leader else 0.0)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CellClassifier":
-        return cls(**Folder(spark, folder).read_json(_MODEL_FILE))
+        return cls(spark.read.parquet(f"{folder}/{_WEIGHTS}"), **Folder(spark, folder).read_json(_MODEL_FILE))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        if not Folder(spark, folder).create_json(_MODEL_FILE, asdict(self)):
-            raise FileExistsError(f"{folder} already holds a classifier")
+        self.weights.write.parquet(f"{folder}/{_WEIGHTS}")
+        settings = {"inputs": self.inputs, "commonest": self.commonest, "share": self.share}
+        Folder(spark, folder).create_json(_MODEL_FILE, settings)
 
     def predict(self, products: DataFrame) -> DataFrame:
         """Add the ``predicted`` label, null only if there was none to learn, and the ``confidence`` in it."""
-        if not self.examples:
+        if self.commonest is None:
             return products.selectExpr("*", "string(null) AS predicted", "0D AS confidence")
-        labels = pa.array(list(self.examples))
-        priors = np.log(list(self.examples.values()))
-        vocabularies = [pa.array(list(words), pa.string()) for words in self.word_counts.values()]
-        counts = [counts for words in self.word_counts.values() for counts in words.values()]
-        smoothed = np.reshape(counts, (-1, len(labels))) + SMOOTHING
-        ends = np.cumsum([len(words) for words in vocabularies])
-        weights = np.split(np.log(smoothed / smoothed.sum(axis=0)), ends[:-1])
-
-        @F.arrow_udf("predicted string, confidence double")
-        def best_label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for cells in batches:
-                scores = np.tile(priors, (len(cells), 1))
-                for words, vocabulary, word_weights in zip(cells.flatten(), vocabularies, weights):
-                    slots = pc.index_in(words.flatten(), vocabulary)
-                    owners = words.value_parent_indices().filter(slots.is_valid())
-                    np.add.at(scores, owners.to_numpy(), word_weights[slots.drop_null().to_numpy()])
-                confidence = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-                best = [labels.take(scores.argmax(axis=1)), pa.array(confidence)]
-                yield pa.StructArray.from_arrays(best, ["predicted", "confidence"])
-
-        cells = F.struct(*(_words(F.col(name)).alias(name) for name in self.word_counts))
-        return products.withColumn("_best", best_label(cells)).select(*products.columns, "_best.*")
+        rows = checkpoint(products.withColumn("_row", F.monotonically_increasing_id()))
+        votes = lookup(_words(rows, self.inputs, "_row"), broadcast_if_small(self.weights), _WORD)
+        # Of the labels that no word speaks for, only the commonest can win.
+        fallback = rows.select("_row", F.lit(self.commonest), F.lit(self.share), F.lit(0.0))
+        odds = F.col("prior") * F.exp(F.least("evidence", F.lit(700.0)))
+        best = (
+            votes.select("_row", "label", "prior", "weight")
+            .union(fallback)
+            .groupBy("_row", "label", "prior")
+            .agg(F.round(F.sum("weight"), 9).alias("evidence"))
+            .groupBy("_row")
+            .agg(
+                F.expr("min_by(label, struct(-evidence - ln(prior), label)) AS predicted"),
+                F.least(F.max(odds) / (1 + F.sum(odds - F.col("prior"))), F.lit(1.0)).alias("confidence"),
+            )
+        )
+        return rows.join(best, "_row").drop("_row")
 
     def evaluate(self, predictions: DataFrame, truth: str) -> dict[str, float | None]:
         """The ``accuracy`` on rows with a ``truth``, and the ``baseline`` of guessing the commonest label."""
-        commonest = F.lit(next(iter(self.examples), None))
         scores = predictions.where(F.col(truth).isNotNull()).agg(
             F.count("*").alias("products"),
             F.avg((F.col("predicted") == F.col(truth)).cast("int")).alias("accuracy"),
-            F.avg((commonest == F.col(truth)).cast("int")).alias("baseline"),
+            F.avg((F.lit(self.commonest) == F.col(truth)).cast("int")).alias("baseline"),
         )
         return scores.first().asDict()
 
 
-def _words(cell: Column) -> Column:
-    """A cell's distinct words. Delimiters do not count, so raw and stored cells look alike."""
-    return F.array_distinct(F.regexp_extract_all(cell, F.lit(r"[\p{L}\p{N}]+"), 0))
-
-
-def _common_labels(labelled: DataFrame) -> dict[str, int]:
-    total = labelled.select(F.count("*")).scalar()
-    counted = labelled.groupBy("_label").count().withColumn("share", F.col("count") / total)
-    leaders = counted.orderBy(F.desc("count"), "_label").limit(int(1 / MIN_LABEL_SHARE)).collect()
-    return {label: count for label, count, share in leaders if share >= min(MIN_LABEL_SHARE, leaders[0].share)}
-
-
-def _telling_words(labelled: DataFrame, inputs: Sequence[str], examples: dict[str, int]) -> DataFrame:
-    """Column, word and per-label counts of the words whose labels stray furthest from the overall mix."""
-    shares = [count / sum(examples.values()) for count in examples.values()]
-    share = F.element_at(F.map_from_arrays(F.lit(list(examples)), F.lit(shares)), F.col("_label"))
-    count, total = F.col("count"), F.sum("count")
-    return (
-        stack_cells(labelled.where(F.col("_label").isin(list(examples))), inputs, ["_label"])
-        .select("attribute", F.explode(_words(F.col("cell"))).alias("word"), "_label")
-        .groupBy("attribute", "word", "_label")
-        .count()
-        .groupBy("attribute", "word")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("_label", "count"))).alias("counts"),
-            F.round(F.sum(count * F.log(count / share)) - total * F.log(total), 6).alias("information"),
-        )
-        .orderBy(F.desc("information"), "attribute", "word")
-        .limit(WORDS_PER_LABEL * len(examples))
-        .drop("information")
-    )
+def _words(rows: DataFrame, inputs: Sequence[str], keep: str) -> DataFrame:
+    """Each cell's distinct words. Delimiters do not count, so raw and stored cells look alike."""
+    words = F.array_distinct(F.regexp_extract_all("cell", F.lit(r"[\p{L}\p{N}]+"), 0))
+    return stack_cells(rows, inputs, [keep]).select(keep, "attribute", F.explode(words).alias("word"))
+
+
+def _weights(counts: DataFrame, total: int) -> DataFrame:
+    def surprise(observed: Column, expected: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
+
+    both, holders, examples = F.col("count"), F.col("holders"), F.col("examples")
+    information = F.sum(surprise(both, examples)) - surprise(F.sum(both), F.lit(total))
+    words = counts.groupBy(*_WORD).agg(F.sum(both).alias("holders"), information.alias("information"))
+    entropy = -surprise(holders, F.lit(total)) - surprise(total - holders, F.lit(total))
+
+    chance, neither = holders / total * examples, total - holders - examples
+    cells = [(both, chance), (holders - both, holders - chance), (examples - both, examples - chance)]
+    g_statistic = 2 * sum(surprise(*cell) for cell in [*cells, (neither + both, neither + chance)])
+    # A weight has to earn the penalty of the Bayesian information criterion; one that does not is zero.
+    support = 1 - F.try_divide(F.lit(math.log(total)), F.col("g"))
+    weight = EVIDENCE_SCALE * F.log(both / chance) * support * F.try_divide("information", entropy)
+    supported = lookup(counts, words, _WORD).withColumn("g", g_statistic).where((both > chance) & (support > 0))
+    return supported.select(*_WORD, "_label", examples / total, weight).toDF(*_WORD, "label", "prior", "weight")

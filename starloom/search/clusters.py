@@ -1,4 +1,4 @@
-"""k-means over unit vectors: themes among values, and the cells of the vector index."""
+"""k-means over unit vectors: themes among values, and the regions of the vector index."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -19,19 +19,22 @@ from starloom.session import checkpoint, in_parallel, measured_checkpoint
 
 SEED = 7
 
-# With few vectors the outcome depends most on the start, and further runs cost least.
-SMALL_SET = 1_000
-SMALL_SET_RUNS = 6
+# The outcome depends on the start, so themes come from the best of several runs.
+RUNS = 6
+
+# A run ends when no centre moves farther than this. MLlib wants a limit on iterations as well.
+TOLERANCE = 1e-4
+_UNLIMITED = 2**31 - 1
 
 # Unit vectors closer together than this count as the same direction.
 _SAME_DIRECTION = 1e-6
 
 
-def fit_centres(points: DataFrame, k: int, iterations: int, init_mode: str = "k-means||", runs: int = 1) -> np.ndarray:
+def fit_centres(points: DataFrame, k: int, init_mode: str = "k-means||", runs: int = 1) -> np.ndarray:
     """Up to ``k`` centres for the directions of a non-empty frame's usable ``embedding``, from the best run."""
     features = checkpoint(_with_features(points).select("features"))
     # The block solver fails when there are fewer distinct vectors than centres.
-    learner = partial(KMeans, k=max(k, 2), maxIter=iterations, initMode=init_mode, solver="row")
+    learner = partial(KMeans, k=max(k, 2), tol=TOLERANCE, maxIter=_UNLIMITED, initMode=init_mode, solver="row")
     models = in_parallel(points.sparkSession, *(partial(learner(seed=SEED + run).fit, features) for run in range(runs)))
     return np.array(min(models, key=lambda model: model.summary.trainingCost).clusterCenters()[:k])
 
@@ -51,7 +54,7 @@ def nearest_centre(spark: SparkSession, centres: np.ndarray) -> Column:
     return nearest("embedding")
 
 
-def cluster_vectors(values: DataFrame, k: int, iterations: int = 30) -> tuple[DataFrame, DataFrame]:
+def cluster_vectors(values: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """Divide usable vectors into ``k`` non-empty clusters, or one per distinct direction if fewer.
 
     Returns ``value_id``, ``cluster`` and ``distance`` to the cluster's mean for each vector, and
@@ -59,8 +62,7 @@ def cluster_vectors(values: DataFrame, k: int, iterations: int = 30) -> tuple[Da
     """
     spark = values.sparkSession
     points, count = measured_checkpoint(usable_vectors(values).selectExpr("id AS value_id", "embedding"), F.count("*"))
-    runs = SMALL_SET_RUNS if count <= SMALL_SET else 1
-    centres = fit_centres(points, k, iterations, runs=runs) if count else np.zeros((1, DIMENSIONS))
+    centres = fit_centres(points, k, runs=RUNS) if count else np.zeros((1, DIMENSIONS))
     assigned, labels, sizes, means = _assign(points, centres)
     # k-means can leave a cluster empty. Each is then founded anew on the vector that fits worst.
     while 0 < len(labels) < k:

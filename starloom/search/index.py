@@ -1,7 +1,8 @@
-"""A stored inverted-file index over dimension vectors (Jégou, Douze and Schmid, 2011).
+"""A stored inverted-file index over dimension vectors (Jégou, Douze and Schmid, 2011), in two levels.
 
-Every vector is filed under the nearest of a bounded number of centres, its *cell*. A search reads
-only the cells whose centres are closest to it, and scores their vectors exactly.
+k-means over all vectors divides them into *regions*, as many as the cube root of their number, and
+each region again into *cells*. Only the regions' centres are broadcast; those of the cells are a table.
+A search ranks the cells of its closest regions, and scores the vectors of its closest cells exactly.
 """
 
 import math
@@ -15,37 +16,41 @@ from pyspark.sql import functions as F
 from starloom.functions.matrices import as_lists, as_matrix, unit_rows
 from starloom.functions.vectors import DIMENSIONS
 from starloom.operators.embedding import usable_vectors
+from starloom.operators.joins import lookup
 from starloom.search.clusters import SEED, fit_centres, nearest_centre
 from starloom.search.nearest import SEARCH_COLUMNS, rank_values
 from starloom.session import checkpoint, in_parallel
 from starloom.sinks.target import Release, Target
 
-CENTRES, POSTINGS, CELL_SIZES = "index_centres", "index_postings", "index_cell_sizes"
+REGIONS, REGION_SIZES, CELLS, POSTINGS = "index_regions", "index_region_sizes", "index_cells", "index_postings"
 
-# The centres are broadcast; this many take 12 MB.
-MAX_CELLS = 4096
-TRAINING_VECTORS_PER_CELL = 64
+# One task divides this many vectors of a region into cells. A crowded region is shared among several.
+PART_ROWS = 20_000
+
+# A search probes this many times the square root of the number of regions, and of cells.
+REGION_PROBES, CELL_PROBES = 3.0, 2.0
+
+_FILED = "attribute string, value_id bigint, value string, embedding array<float>, region int, cell bigint"
 
 
 def build_index(values: DataFrame, target: Target) -> Release:
-    """Index all usable vectors of the dimensions and publish the index. Only training uses a sample."""
-    spark = values.sparkSession
+    """Fit the index on all usable vectors of the dimensions, file them in it, and publish it."""
+    spark, draft = values.sparkSession, target.begin()
     vectors = usable_vectors(values).selectExpr("attribute", "id AS value_id", "value", "embedding")
-    count = vectors.count()
-    cells = min(math.isqrt(count), MAX_CELLS)
-    centres = np.ones((1, DIMENSIONS))
-    if cells > 1:
-        training = vectors.sample(min(cells * TRAINING_VECTORS_PER_CELL / count, 1.0), SEED)
-        centres = fit_centres(training, cells, iterations=8, init_mode="random")
-    # Sorting by cell lets Parquet skip the cells that no search probes; the id splits a crowded cell.
-    filed = checkpoint(vectors.withColumn("cell", nearest_centre(spark, centres)))
-    directory = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": as_lists(centres)})
-    draft = target.begin()
+    regions = round(math.cbrt(vectors.count()))
+    centres = fit_centres(vectors, regions, init_mode="random") if regions > 1 else np.ones((1, DIMENSIONS))
+    placed = checkpoint(vectors.withColumn("region", nearest_centre(spark, centres)))
+    sizes = draft.replace(REGION_SIZES, placed.groupBy("attribute", "region").count())
+    part = F.expr(f"xxhash64(attribute, region, pmod(xxhash64(value_id), ceil(count / {PART_ROWS}))) AS part")
+    parts = lookup(placed, sizes, ["attribute", "region"]).select(*placed.columns, part)
+    filed = checkpoint(parts.groupBy("part").applyInArrow(_divide, _FILED))
+    directory = pa.table({"region": np.arange(len(centres), dtype=np.int32), "centre": as_lists(centres)})
+    # Sorting lets Parquet skip the regions that no search probes.
     in_parallel(
         spark,
-        lambda: draft.replace(POSTINGS, filed.orderBy("cell", "attribute", "value_id")),
-        lambda: draft.replace(CELL_SIZES, filed.groupBy("attribute", "cell").count()),
-        lambda: draft.replace(CENTRES, spark.createDataFrame(directory).coalesce(1)),
+        lambda: draft.replace(POSTINGS, filed.where("cell IS NOT NULL").sortWithinPartitions("region", "cell")),
+        lambda: draft.replace(CELLS, filed.where("cell IS NULL").drop("cell").sortWithinPartitions("region")),
+        lambda: draft.replace(REGIONS, spark.createDataFrame(directory).coalesce(1)),
     )
     return draft.publish()
 
@@ -53,34 +58,58 @@ def build_index(values: DataFrame, target: Target) -> Release:
 def search_index(index: Release, searches: DataFrame, k: int = 5, probes: int | None = None) -> DataFrame:
     """Approximately the ``k`` closest values to each search; the columns are those of an exact search.
 
-    A search takes cells, closest first, until they hold as many of its candidates as ``probes``
-    average cells hold vectors. A small dimension is thus searched whole. By default the probes
-    grow with the square root of the number of cells, which keeps recall steady as the index grows.
+    A search reads its ``probes`` closest cells. By default these grow with the square root of the
+    number of cells, which keeps recall steady as the index grows.
     """
-    probing = usable_vectors(searches).select(*SEARCH_COLUMNS, _cells_to_probe(index, k, probes).alias("cells"))
-    probing = checkpoint(probing)
-    probed = [cell for (cell,) in probing.select(F.explode("cells")).distinct().collect()]
-    return rank_values(probing, index.read(POSTINGS).where(F.col("cell").isin(probed)), k)
+    probes = max(probes or math.ceil(CELL_PROBES * math.sqrt(index.row_count(CELLS))), k)
+    askers = checkpoint(usable_vectors(searches).select(*SEARCH_COLUMNS, _regions_to_probe(index, k).alias("cells")))
+    is_probed = F.col("region").isin([region for (region,) in askers.select(F.explode("cells")).distinct().collect()])
+    closest = rank_values(askers, index.read(CELLS).where(is_probed).withColumnRenamed("region", "cell"), probes)
+    chosen = closest.groupBy("search_id").agg(F.collect_list("value_id").alias("cells"))
+    return rank_values(askers.drop("cells").join(chosen, "search_id"), index.read(POSTINGS).where(is_probed), k)
+
+
+def _divide(part: pa.Table) -> pa.Table:
+    """Run k-means on one part until no vector moves. Each centre follows as a row whose ``value_id`` is its cell."""
+    part = part.sort_by("value_id")
+    points = unit_rows(part["embedding"])
+    centres, fit = np.random.default_rng(SEED).permutation(points)[: math.isqrt(len(part))], -np.inf
+    while True:
+        closeness = points @ centres.T - np.square(centres).sum(axis=1) / 2
+        labels = np.unique(closeness.argmax(axis=1), return_inverse=True)[1]
+        members = labels == np.arange(labels.max() + 1)[:, None]
+        centres = members @ points / members.sum(axis=1, keepdims=True)
+        if (improved := closeness.max(axis=1).mean()) <= fit + 1e-9:
+            break
+        fit = improved
+    # Vectors that cancel out have no mean direction, so one of them stands for their cell.
+    centres = np.where(centres.any(axis=1, keepdims=True), centres, points[members.argmax(axis=1)])
+    cells = part["part"][0].as_py() ^ np.arange(len(centres))
+    summary = {name: pa.repeat(part[name][0], len(cells)) for name in ("attribute", "region")}
+    summary |= {"value_id": cells, "embedding": as_lists(centres.astype(np.float32)).cast(part["embedding"].type)}
+    filed = part.drop_columns("part").append_column("cell", pa.array(cells[labels]))
+    return pa.concat_tables([filed, pa.table(summary)], promote_options="default")
 
 
-def _cells_to_probe(index: Release, k: int, probes: int | None) -> Column:
-    centres = as_matrix(index.read(CENTRES).toArrow().sort_by("cell")["centre"])
+def _regions_to_probe(index: Release, k: int) -> Column:
+    """A search takes regions, closest first, until they hold enough of its candidates: all, in a small dimension."""
+    centres = as_matrix(index.read(REGIONS).toArrow().sort_by("region")["centre"])
     sizes = {None: np.zeros(len(centres), dtype=np.int64)}
-    for attribute, cell, count in index.read(CELL_SIZES).collect():
-        sizes.setdefault(attribute, np.zeros_like(sizes[None]))[cell] = count
-        sizes[None][cell] += count
-    budget = max((probes or 3 * math.sqrt(len(centres))) * sizes[None].mean(), k)
+    for attribute, region, count in index.read(REGION_SIZES).collect():
+        sizes.setdefault(attribute, np.zeros_like(sizes[None]))[region] = count
+        sizes[None][region] += count
+    budget = max(REGION_PROBES * math.sqrt(len(centres)) * sizes[None].mean(), k)
     shared = index.target.spark.sparkContext.broadcast((centres, sizes))
 
     @F.arrow_udf("array<int>")
     def choose(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        cell_centres, cell_sizes = shared.value
-        nothing = np.zeros(len(cell_centres))
+        region_centres, region_sizes = shared.value
+        nothing = np.zeros(len(region_centres))
         for attributes, vectors in batches:
             chosen = []
             for attribute, query in zip(attributes.to_pylist(), unit_rows(vectors)):
-                order = np.argsort(-(cell_centres @ query))
-                held = cell_sizes.get(attribute, nothing)[order]
+                order = np.argsort(-(region_centres @ query))
+                held = region_sizes.get(attribute, nothing)[order]
                 chosen.append(order[(held > 0) & (held.cumsum() - held < budget)].astype(np.int32))
             yield pa.array(chosen, pa.list_(pa.int32()))
 

@@ -19,7 +19,6 @@ from starloom.catalog import VALUE_ID
 from starloom.functions.matrices import as_lists, flat_lists, largest_per_row
 from starloom.operators.joins import lookup, top_k
 from starloom.operators.reshape import union_all
-from starloom.search.baskets import MAX_BASKET, split_wide
 from starloom.search.clusters import SEED
 from starloom.search.tiles import compare_in_tiles, tables_needed
 from starloom.session import checkpoint, measured_checkpoint
@@ -28,9 +27,6 @@ from starloom.session import checkpoint, measured_checkpoint
 SMALL_BUCKET = 32
 PART_ROWS = 256
 
-# A small catalog would need fewer, but there bands cost nothing and each missed pair weighs more.
-MIN_BANDS = 20
-
 _PAIR = "member bigint, other bigint, similarity double"
 _MIRRORED = "stack(2, member, other, other, member) AS (member, other)"
 
@@ -39,8 +35,7 @@ def similar_sets(
     memberships: DataFrame,
     k: int = 5,
     min_similarity: float = 0.7,
-    recall: float = 0.95,
-    max_basket: int = MAX_BASKET,
+    recall: float = 0.99,
     part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """``product_id``, ``rank``, ``other_id`` and ``similarity`` of up to ``k`` alternatives per product.
@@ -49,9 +44,8 @@ def similar_sets(
         memberships: Distinct ``product_id``, ``attribute`` and ``value_id``; read several times.
         recall: The chance of finding a pair right at ``min_similarity``; it rises quickly above.
     """
-    items = memberships.select("product_id", F.xxhash64(*VALUE_ID).alias("item"))
-    narrow, wide = split_wide(items, max_basket)
-    baskets = checkpoint(narrow.groupBy("product_id").agg(F.sort_array(F.collect_list("item")).alias("items")))
+    items = _with_peers(memberships, min_similarity).select("product_id", F.xxhash64(*VALUE_ID).alias("item"))
+    baskets = checkpoint(items.groupBy("product_id").agg(F.sort_array(F.collect_list("item")).alias("items")))
     sets, count = measured_checkpoint(baskets.groupBy("items").agg(F.min("product_id").alias("member")), F.count("*"))
     copies = lookup(baskets, sets, ["items"]).select("product_id", "member")
 
@@ -62,17 +56,27 @@ def similar_sets(
     best_first = [F.desc("similarity"), "other_id"]
     shortlists = top_k(lookup(neighbours, lowest, ["other"]), ["member"], best_first, k + 1)
     pairs = lookup(copies, shortlists, ["member"]).select("product_id", "other_id", "similarity")
-    if wide is not None:
-        pairs = pairs.union(_pairs_with_wide(items, min_similarity, max_basket))
     ranked = top_k(pairs.where("product_id != other_id"), ["product_id"], best_first, k)
     return ranked.select("product_id", "rank", "other_id", "similarity")
 
 
+def _with_peers(memberships: DataFrame, min_similarity: float) -> DataFrame:
+    """Leave out the products that no other comes near in size, and so in similarity.
+
+    A product that alone holds a large share of all links is thus never gathered into one row.
+    """
+    size_class = F.floor(F.log("count") / (1e-6 - math.log(min_similarity)))
+    classes = memberships.groupBy("product_id").count().groupBy(size_class).agg(F.count("*"), F.min("product_id"))
+    found = {number: (products, first) for number, products, first in classes.collect()}
+    alone = [first for n, (products, first) in found.items() if products == 1 and not {n - 1, n + 1} & found.keys()]
+    return memberships.where(~F.col("product_id").isin(alone))
+
+
 def _close_sets(sets: DataFrame, count: int, k: int, min_similarity: float, recall: float, part_rows: int) -> DataFrame:
     """``member``, ``other`` and ``similarity`` of distinct sets that are close and share a bucket."""
     # Longer bands keep chance collisions per set rare as the catalog grows; more bands keep the recall.
     hashes = max(math.ceil(math.log(max(count, 2), 8)), 3)
-    bands = max(tables_needed(min_similarity**hashes, recall), MIN_BANDS)
+    bands = tables_needed(min_similarity**hashes, recall)
     signed = checkpoint(sets.select("member", _band_buckets(bands, hashes).alias("buckets")))
     placed = signed.select("member", F.explode("buckets").alias("bucket"))
     shared_buckets = placed.groupBy("bucket").count().where("count > 1")
@@ -193,20 +197,3 @@ def _incidence(items: np.ndarray, sizes: np.ndarray, columns: np.ndarray) -> np.
     held = np.isin(items, columns)
     matrix[np.repeat(np.arange(len(sizes)), sizes)[held], np.searchsorted(columns, items[held])] = 1
     return matrix
-
-
-def _pairs_with_wide(items: DataFrame, min_similarity: float, max_basket: int) -> DataFrame:
-    """Exact matches of the products that are too wide to collect. Only nearly as wide ones can match them."""
-    sizes = items.groupBy("product_id").count().where(F.col("count") > max_basket * min_similarity)
-    large = lookup(items, sizes, ["product_id"])
-    wide = large.where(F.col("count") > max_basket).selectExpr("item", "product_id AS member", "count AS size")
-    partners = large.selectExpr("item", "product_id AS other", "count AS other_size")
-    return (
-        lookup(partners, wide, ["item"])
-        .where("(other_size, other) < (size, member)")
-        .where(F.col("other_size") / F.col("size") >= min_similarity)
-        .groupBy("member", "other")
-        .agg(F.expr("count(*) / (max(size + other_size) - count(*)) AS similarity"))
-        .where(F.col("similarity") >= min_similarity)
-        .selectExpr(_MIRRORED, "similarity")
-    )

@@ -7,18 +7,18 @@ the most popular values stand in where a product has no neighbours.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.catalog import VALUE_ID, Catalog
 from starloom.operators.joins import lookup, top_k
+from starloom.operators.numbering import dense_ids
 from starloom.search.similar import similar_sets
 from starloom.session import checkpoint
 
-# The model: how many neighbours vote, how similar they must be, and how long the popularity list is.
+# The model: how many neighbours vote, and how similar they must be.
 NEIGHBOURS = 10
 MIN_SIMILARITY = 0.6
-POPULAR_VALUES = 100
 
 
 def missing_links(catalog: Catalog, attributes: Sequence[str], k: int = 3) -> DataFrame:
@@ -27,12 +27,12 @@ def missing_links(catalog: Catalog, attributes: Sequence[str], k: int = 3) -> Da
     held = memberships.where(F.col("attribute").isin(list(attributes)))
     share = F.count("*") / catalog.products.select(F.count("*")).scalar()
     shares = checkpoint(held.groupBy(*VALUE_ID).agg(share.alias("share")))
-    neighbours = similar_sets(memberships, NEIGHBOURS, MIN_SIMILARITY, recall=0.8)
+    neighbours = similar_sets(memberships, NEIGHBOURS, MIN_SIMILARITY)
     link = ["product_id", *VALUE_ID]
     votes = (
         lookup(neighbours, held.withColumnRenamed("product_id", "other_id"), ["other_id"])
         .select(*link, "similarity")
-        .union(_popular_but_absent(memberships, shares, k).select(*link, F.lit(0.0)))
+        .union(_most_popular(memberships, attributes, shares, k).select(*link, F.lit(0.0)))
         .groupBy(*link)
         .agg(F.sum("similarity").alias("votes"))
         .join(held, link, "left_anti")
@@ -43,24 +43,9 @@ def missing_links(catalog: Catalog, attributes: Sequence[str], k: int = 3) -> Da
     return ranked.select("product_id", "rank", *VALUE_ID, "score")
 
 
-def _popular_but_absent(memberships: DataFrame, shares: DataFrame, k: int) -> DataFrame:
-    """For each product, the first ``k`` values on the popularity list that it does not have."""
-    code = F.xxhash64(*VALUE_ID)
-    popular = shares.orderBy(F.desc("share"), *VALUE_ID).limit(POPULAR_VALUES).withColumn("code", code).collect()
-
-    def listed(name: str, element: str) -> Column:
-        return F.lit([row[name] for row in popular]).cast(f"array<{element}>")
-
-    codes = listed("code", "bigint")
-    owned = F.collect_set(F.when(code.isin([row.code for row in popular]), code))
-    place = F.array_position(codes, F.col("code")).cast("int")
-    return (
-        memberships.groupBy("product_id")
-        .agg(F.slice(F.array_except(codes, owned), 1, k).alias("absent"))
-        .select("product_id", F.explode("absent").alias("code"))
-        .select(
-            "product_id",
-            F.element_at(listed("attribute", "string"), place).alias("attribute"),
-            F.element_at(listed("value_id", "bigint"), place).alias("value_id"),
-        )
-    )
+def _most_popular(memberships: DataFrame, attributes: Sequence[str], shares: DataFrame, k: int) -> DataFrame:
+    """For each product, ``k`` more of the most popular values than it holds, so that it lacks at least ``k``."""
+    ordered = shares.orderBy(F.desc("share"), *VALUE_ID).withColumn("place", F.monotonically_increasing_id())
+    ranked = dense_ids(checkpoint(ordered), "place", name="rank")
+    needed = memberships.groupBy("product_id").agg(F.count_if(F.col("attribute").isin(list(attributes))).alias("held"))
+    return lookup(needed.selectExpr("product_id", f"explode(sequence(1L, held + {int(k)})) AS rank"), ranked, ["rank"])

@@ -1,8 +1,9 @@
 """Groups of dimension values whose embeddings are nearly parallel.
 
-Random hyperplanes (Charikar, 2002) sort the vectors of each attribute into buckets of about one
-task's size; an attribute that fits one task is compared exactly. A task reports a spanning forest
-of its close pairs rather than the pairs, and connected components joins the forests.
+Random hyperplanes (Charikar, 2002) sort the vectors of each attribute into buckets, in as many hash
+tables as the stated recall takes, at any size. Only a code of one byte per component goes into the
+buckets. A task reports a spanning forest of the pairs that the codes prove close, rather than the
+pairs. Vectors are fetched just for those that the codes leave in doubt.
 """
 
 import math
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.matrices import as_matrix, unit_rows
+from starloom.functions.matrices import unit_rows
 from starloom.functions.vectors import DIMENSIONS
 from starloom.operators.components import group_nodes, label_components
 from starloom.operators.embedding import usable_vectors
@@ -24,9 +25,13 @@ from starloom.search.tiles import compare_in_tiles, tables_needed
 from starloom.session import checkpoint, measured_checkpoint
 
 PART_ROWS = 4096
+MIN_BITS = 2
+
+# A code is a unit vector's components in steps of 1/127 of the largest.
+_STEPS = 127
 
 _BUCKET = ["attribute", "bucket"]
-_EDGE = "attribute string, a bigint, b bigint"
+_EDGE = "attribute string, a bigint, b bigint, proven boolean"
 _ANY_MEMBER = "min_by(member, xxhash64(bucket, member))"
 
 
@@ -61,24 +66,32 @@ def synonym_groups(
 def _close_vectors(vectors: DataFrame, min_cosine: float, recall: float, part_rows: int) -> DataFrame:
     """Edges ``(attribute, a, b)`` that connect all close vectors that share a bucket."""
     counts = broadcast_if_small(vectors.groupBy("attribute").count())
-    buckets = _buckets(1 - math.acos(min_cosine) / math.pi, recall, part_rows)
-    signed = checkpoint(lookup(vectors, counts, ["attribute"]).withColumn("buckets", buckets))
-    members = signed.select("attribute", F.explode("buckets").alias("bucket"), "member", "embedding")
-    compare = partial(_spanning_forest, min_cosine=min_cosine)
-    forests = partial(compare_in_tiles, bucket=_BUCKET, compare=compare, schema=_EDGE, part_rows=part_rows)
+    coded = _code_and_buckets(1 - math.acos(min_cosine) / math.pi, recall, part_rows).alias("coded")
+    signed = checkpoint(lookup(vectors, counts, ["attribute"]).select("attribute", "member", coded))
+    members = signed.selectExpr("attribute", "explode(coded.buckets) AS bucket", "member", "coded.code", "coded.error")
+
+    def truly_close(pairs: DataFrame, one: str, other: str) -> DataFrame:
+        for name in (one, other):
+            pairs = lookup(pairs, vectors.toDF("attribute", name, f"{name}_vector"), ["attribute", name])
+        cosine = _cosine(F.col(f"{one}_vector"), F.col(f"{other}_vector"))
+        return pairs.where(cosine >= min_cosine).select("attribute", one, other)
+
+    def forests(judged: DataFrame) -> DataFrame:
+        compare = partial(_spanning_forest, min_cosine=min_cosine)
+        edges = checkpoint(compare_in_tiles(judged, _BUCKET, compare, _EDGE, part_rows).distinct())
+        return edges.where("proven").drop("proven").union(truly_close(edges.where("NOT proven"), "a", "b"))
 
     sizes = members.groupBy(*_BUCKET).agg(F.count("*").alias("size"), F.expr(_ANY_MEMBER).alias("pivot"))
-    crowded, crowds = measured_checkpoint(sizes.where(F.col("size") > 2 * part_rows), F.count("*"))
+    crowded, crowds = measured_checkpoint(sizes.where(F.col("size") > 2 * part_rows).drop("size"), F.count("*"))
     if not crowds:
         return forests(members.withColumn("settled", F.lit(False)))
     # A bucket is usually crowded by near copies. All that are close to one of them, the pivot, are joined
     # through it and need no comparing among themselves, which keeps the work linear in their number.
-    pivots = crowded.join(vectors.toDF("attribute", "pivot", "pivot_embedding"), ["attribute", "pivot"])
-    pivot_embedding = F.coalesce("pivot_embedding", "embedding")
-    settled = F.col("pivot").isNotNull() & (_cosine(F.col("embedding"), pivot_embedding) >= min_cosine)
-    judged = lookup(members, broadcast_if_small(pivots), _BUCKET, "left").withColumn("settled", settled)
-    judged = checkpoint(judged.drop("pivot_embedding", "size"))
-    return forests(judged).union(judged.where("settled").select("attribute", "member", "pivot"))
+    spoke = ["attribute", "member", "pivot"]
+    with_pivots = lookup(members, broadcast_if_small(crowded), _BUCKET, "left")
+    spokes = checkpoint(truly_close(with_pivots.select(*spoke).distinct(), "member", "pivot"))
+    judged = lookup(with_pivots, spokes.withColumn("settled", F.lit(True)), spoke, "left")
+    return forests(judged.drop("pivot").fillna({"settled": False})).union(spokes)
 
 
 def _cosine(left: Column, right: Column) -> Column:
@@ -89,30 +102,52 @@ def _cosine(left: Column, right: Column) -> Column:
     return cosine(left, right)
 
 
-def _buckets(same_side: float, recall: float, part_rows: int) -> Column:
-    """Each ``embedding``'s bucket in every hash table that an attribute of ``count`` vectors needs."""
+def _code_and_buckets(same_side: float, recall: float, part_rows: int) -> Column:
+    """An ``embedding``'s ``code``, how far its direction is off as ``error``, and its ``buckets``.
+
+    It has one bucket in each hash table that an attribute of ``count`` vectors needs.
+    """
 
-    @F.arrow_udf("array<bigint>")
-    def sign_codes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<code: binary, error: double, buckets: array<bigint>>")
+    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for vectors, counts in batches:
-            matrix, sizes = as_matrix(vectors), counts.to_numpy()
-            codes = np.empty(len(sizes), dtype=object)
+            matrix, sizes = unit_rows(vectors), counts.to_numpy()
+            buckets = np.empty(len(sizes), dtype=object)
             for size in np.unique(sizes):
-                bits = 0 if size <= part_rows else math.ceil(math.log2(2 * size / part_rows))
+                bits = max(math.ceil(math.log2(2 * size / part_rows)), MIN_BITS)
                 tables = tables_needed(same_side**bits, recall)
                 planes = np.random.default_rng(SEED).standard_normal((tables, DIMENSIONS, bits))
                 rows = np.flatnonzero(sizes == size)
                 sides = (matrix[rows] @ planes > 0) @ (1 << np.arange(bits))
-                for row, row_codes in zip(rows, sides.T * tables + np.arange(tables)):
-                    codes[row] = row_codes
-            yield pa.array(codes, pa.list_(pa.int64()))
+                for row, row_buckets in zip(rows, sides.T * tables + np.arange(tables)):
+                    buckets[row] = row_buckets
+            steps = np.rint(_STEPS * matrix / np.abs(matrix).max(axis=1, keepdims=True)).astype(np.int8)
+            codes = pa.array([row.tobytes() for row in steps])
+            fields = [codes, pa.array(np.linalg.norm(_decoded(codes) - matrix, axis=1)), pa.array(buckets)]
+            yield pa.StructArray.from_arrays(fields, ["code", "error", "buckets"])
+
+    return encode("embedding", "count")
 
-    return sign_codes("embedding", "count")
+
+def _decoded(codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    steps = np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(-1, DIMENSIONS).astype(np.float64)
+    return steps / np.linalg.norm(steps, axis=1, keepdims=True)
 
 
 def _spanning_forest(left: pa.Table, right: pa.Table, min_cosine: float) -> pa.Table:
-    rows, columns = np.nonzero(unit_rows(left["embedding"]) @ unit_rows(right["embedding"]).T >= min_cosine)
+    """A forest of the ``proven`` pairs, and the doubtful pairs that it does not connect anyway."""
+    left_error, right_error = left["error"].to_numpy(), right["error"].to_numpy()
+    radius = math.sqrt(2 - 2 * min_cosine)
+    cosines = _decoded(left["code"]) @ _decoded(right["code"]).T
+    rows, columns = np.nonzero(cosines >= 1 - (radius + left_error.max() + right_error.max()) ** 2 / 2)
+    # By the triangle inequality, the true distance is that of the codes give or take both errors.
+    excess = np.sqrt(np.maximum(2 - 2 * cosines[rows, columns], 0)) - radius
+    slack = left_error[rows] + right_error[columns]
+
     ids, slots = np.unique(np.concatenate([left["member"], right["member"]]), return_inverse=True)
-    roots = ids[label_components(len(ids), slots[rows], slots[len(left) + columns])]
-    joined = roots != ids
-    return pa.table({"attribute": pa.repeat(left["attribute"][0], joined.sum()), "a": ids[joined], "b": roots[joined]})
+    one, other = np.sort([slots[rows], slots[len(left) + columns]], axis=0)
+    roots = label_components(len(ids), one[excess <= -slack], other[excess <= -slack])
+    joined, doubtful = np.flatnonzero(roots != np.arange(len(ids))), (excess <= slack) & (roots[one] != roots[other])
+    a, b = ids[np.concatenate([joined, one[doubtful]])], ids[np.concatenate([roots[joined], other[doubtful]])]
+    proven = np.arange(len(a)) < len(joined)
+    return pa.table({"attribute": pa.repeat(left["attribute"][0], len(a)), "a": a, "b": b, "proven": proven})

@@ -16,6 +16,7 @@ from starloom.search.cooccurrence import frequent_pairs
 from starloom.search.nearest import rank_values
 from starloom.search.product_vectors import mean_vectors
 from starloom.search.similar import similar_sets
+from starloom.search.suggestions import missing_links
 from starloom.search.synonyms import synonym_groups
 from starloom.session import checkpoint, local_table
 from starloom.spec import WORKWEAR
@@ -186,7 +187,7 @@ def test_similarity_survives_copies_crowds_and_wide_products(spark, baskets):
     for product in baskets:
         others = sorted((-jaccard(product, other), other) for other in baskets if other != product)
         exact += [(product, rank, other, -lack) for rank, (lack, other) in enumerate(others[:5], 1) if -lack >= 0.7]
-    found = rows(similar_sets(checkpoint(tagged_catalog(spark, baskets).memberships()), max_basket=20, part_rows=25))
+    found = rows(similar_sets(checkpoint(tagged_catalog(spark, baskets).memberships()), part_rows=25))
     assert all(product != other and score == jaccard(product, other) for product, _, other, score in found)
     assert len({(product, other) for product, _, other, _ in found}) == len(found)
     assert_nearly_exact(found, exact)
@@ -256,3 +257,15 @@ def test_a_saved_classifier_labels_even_an_empty_product(spark, tmp_path, labels
     unlabelled = local_table(spark, [(None,), ("peak",)], "name string")
     predicted = CellClassifier.load(spark, str(tmp_path)).predict(unlabelled)
     assert [label for _, label in rows(predicted, "name", "predicted")] == expected
+
+
+def test_hundreds_of_rare_types_are_all_learned(spark):
+    products = spark.range(6001).selectExpr("'type ' || id % 600 AS kind", "'plain work model' || id % 600 AS name")
+    classifier = CellClassifier.train(products, "kind", ["name"])
+    assert classifier.evaluate(classifier.predict(products), "kind")["accuracy"] == 1
+
+
+def test_a_product_with_all_the_popular_values_still_gets_suggestions(spark):
+    baskets = {0: set(range(100))} | {1 + n: {*range(10 * n, 10 * n + 10), *range(100 + n, 130, 10)} for n in range(10)}
+    suggested = missing_links(tagged_catalog(spark, baskets), ["tags"]).where("product_id = 0")
+    assert rows(suggested, "rank", "value_id") == [(1, 100), (2, 101), (3, 102)]
