@@ -111,7 +111,10 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     options = {"output": arguments.output, "encoder": arguments.encoder and encoder_named(arguments.encoder)}
     options = {name: value for name, value in options.items() if value}
-    unknown = sorted(options.keys() - inspect.signature(job).parameters.keys())
+    parameters = inspect.signature(job).parameters
+    if "encoder" in parameters and "encoder" not in options:
+        raise CatalogError(f"{arguments.job} needs --encoder: {_ENCODER_HELP}")
+    unknown = sorted(options.keys() - parameters.keys())
     if unknown:
         raise CatalogError(f"{arguments.job} takes no {' or '.join(unknown)}")
     result = job(spark, arguments.data_dir, **options)

@@ -1,15 +1,16 @@
 """Text encoders. Which one to use is always the caller's choice; there is no fallback.
 
 An encoder is a small description that travels to the executors. ``open`` loads the model there,
-once per task, and returns a function from a batch of texts to a matrix with one row per text.
+once per worker, and returns a function from a batch of texts to a matrix with one row per text.
 """
 
 import importlib
 import os
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from types import ModuleType
-from typing import Protocol
+from typing import Any, Protocol
 
 import numpy as np
 
@@ -23,6 +24,13 @@ PRETRAINED_MODEL = "sentence-transformers/all-MiniLM-L6-v2"
 
 
 class Encoder(Protocol):
+    @property
+    def name(self) -> str:
+        """Identifies the vector space. A target records it, so that two spaces are never mixed."""
+
+    def check(self) -> None:
+        """Raise :class:`EncoderUnavailable` for whatever can be seen to be missing without loading the model."""
+
     def open(self) -> EncodeBatch:
         """Load the model, or raise :class:`EncoderUnavailable`."""
 
@@ -38,10 +46,17 @@ class SentenceEncoder:
     model: str = PRETRAINED_MODEL
     batch_size: int = 128
 
+    @property
+    def name(self) -> str:
+        return f"sentence:{self.model}"
+
+    def check(self) -> None:
+        _require("sentence_transformers")
+
     def open(self) -> EncodeBatch:
         package = _require("sentence_transformers")
         try:
-            model = package.SentenceTransformer(self.model)
+            model = _once_per_process(repr(self), lambda: package.SentenceTransformer(self.model))
         except (OSError, ValueError) as error:
             raise EncoderUnavailable(f"cannot load the sentence model {self.model}") from error
 
@@ -74,18 +89,32 @@ class OnnxEncoder:
     window_tokens: int = 256
     batch_size: int = 128
 
-    def open(self) -> EncodeBatch:
-        runtime, tokenizers = _require("onnxruntime"), _require("tokenizers")
-        model_file, tokenizer_file = (os.path.join(self.folder, n) for n in ("model.onnx", "tokenizer.json"))
-        if not (os.path.isfile(model_file) and os.path.isfile(tokenizer_file)):
+    @property
+    def name(self) -> str:
+        return f"onnx:{os.path.basename(os.path.normpath(self.folder))}"
+
+    def check(self) -> None:
+        for package in ("onnxruntime", "tokenizers"):
+            _require(package)
+        if not all(map(os.path.isfile, self._files())):
             raise EncoderUnavailable(f"{self.folder} must hold model.onnx and tokenizer.json")
+
+    def open(self) -> EncodeBatch:
+        model, tokenizer = _once_per_process(repr(self), self._load)
+        return lambda texts: self._sum_token_vectors(model, tokenizer.encode_batch(list(texts)))
+
+    def _files(self) -> list[str]:
+        return [os.path.join(self.folder, name) for name in ("model.onnx", "tokenizer.json")]
+
+    def _load(self) -> tuple:
+        self.check()
+        runtime, (model_file, tokenizer_file) = _require("onnxruntime"), self._files()
         options = runtime.SessionOptions()
         options.intra_op_num_threads = 1
-        model = runtime.InferenceSession(model_file, options, providers=["CPUExecutionProvider"])
-        tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
+        tokenizer = _require("tokenizers").Tokenizer.from_file(tokenizer_file)
         tokenizer.no_padding()
         tokenizer.enable_truncation(self.window_tokens)
-        return lambda texts: self._sum_token_vectors(model, tokenizer.encode_batch(list(texts)))
+        return runtime.InferenceSession(model_file, options, providers=["CPUExecutionProvider"]), tokenizer
 
     def _sum_token_vectors(self, model, encodings) -> np.ndarray:
         windows = [(row, part.ids) for row, text in enumerate(encodings) for part in (text, *text.overflowing)]
@@ -112,6 +141,11 @@ class HashingEncoder:
     cannot be compared with those of another encoder.
     """
 
+    name = "hashing"
+
+    def check(self) -> None:
+        """It needs nothing."""
+
     def open(self) -> EncodeBatch:
         return _hash_trigrams
 
@@ -146,6 +180,14 @@ def encoder_named(setting: str) -> Encoder:
     raise EncoderUnavailable(f"unknown encoder {setting!r}")
 
 
+def _once_per_process(key: str, load: Callable[[], Any]) -> Any:
+    """Keep a loaded model for later tasks. This module travels with every task, so its own globals would not last."""
+    models = vars(sys.modules.setdefault("starloom_models", ModuleType("starloom_models")))
+    if key not in models:
+        models[key] = load()
+    return models[key]
+
+
 def _require(package: str) -> ModuleType:
     try:
         return importlib.import_module(package)

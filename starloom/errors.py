@@ -25,5 +25,9 @@ class EncoderUnavailable(CatalogError):
     """The chosen text encoder, or its model, cannot be loaded."""
 
 
+class EncoderMismatch(CatalogError):
+    """A target's vectors were made by another encoder than the chosen one."""
+
+
 class DeliveryFailed(CatalogError):
     """A database did not receive exactly the rows that were sent."""

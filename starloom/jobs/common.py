@@ -1,17 +1,13 @@
-"""What the jobs have in common: where they write and which encoder they use unless told otherwise."""
+"""What the jobs have in common: where they write unless told otherwise."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.catalog import Catalog, Change
-from starloom.encoders import HashingEncoder
 from starloom.session import new_folder
 from starloom.sinks.catalogs import publish_catalog
 from starloom.sinks.target import Target
 from starloom.sources.tables import read_stored
 
-# Lets the jobs run without a model download. Pass a pretrained encoder for vectors that carry meaning.
-OFFLINE_ENCODER = HashingEncoder()
-
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output or new_folder(spark, "output"))
@@ -30,7 +26,7 @@ def restored_target(spark: SparkSession, data_dir: str, output: str | None) -> T
 
 
 def published_report(change: Change, before: Catalog, output: str | None) -> DataFrame:
-    """Publish the tables that a change touched, all or none, and return its report."""
+    """Publish the whole catalog after a change, all of it or nothing, and return its report."""
     publish_catalog(change.catalog, output_target(before.spark, output), since=before)
     return change.report
 

@@ -18,7 +18,7 @@ def csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     """Read the files from a folder as rows of source text, whatever their column order; quarantine the rest."""
     inbox = new_folder(spark, "inbox")
     unpack_files(read_table(spark, data_dir, "catalog_files"), inbox)
-    scan = scan_folder(spark, inbox, WORKWEAR).checkpointed()
+    scan = scan_folder(spark, inbox, WORKWEAR)
     write_table(scan.quarantine().hint("rebalance"), f"{output_folder(spark, output)}/{QUARANTINE}")
     file_id = file_number(F.col("file")).alias("file_id")
     return scan.rows(WORKWEAR_CELLS).select(file_id, "record_no", *WORKWEAR_CELLS)

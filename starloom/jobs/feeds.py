@@ -1,7 +1,8 @@
 """Replay the recorded deliveries and files through the streams, and return the tables that they build.
 
-The recording lands in a folder in instalments. After each one the stream is started, catches up and
-stops, as it would under a daily schedule, so every run but the first resumes from the checkpoint.
+The recording lands in a folder of the target in instalments. After each one the stream is started,
+catches up and stops, as it would under a daily schedule. A job that is called again with the same
+``output`` takes up where it stopped and gives the result of an uninterrupted run.
 """
 
 from collections.abc import Callable
@@ -13,16 +14,17 @@ from pyspark.sql import functions as F
 
 from starloom.catalog import DIMENSIONS, RAWDATA, VALUE_ID
 from starloom.encoders import Encoder
-from starloom.jobs.common import OFFLINE_ENCODER, growth, output_target, restored_target
+from starloom.jobs.common import growth, output_target, restored_target
 from starloom.operators.joins import lookup
 from starloom.plans.load import LoadSettings
-from starloom.session import LISTING_SETTINGS, new_folder, scan_splits, session_settings, shuffle_partitions
+from starloom.session import LISTING_SETTINGS, scan_splits, session_settings, shuffle_partitions
 from starloom.sinks.catalogs import BY_ATTRIBUTE, open_catalog
 from starloom.sinks.target import Release, Target
 from starloom.sources.archive import unpack_files
 from starloom.sources.csv_exports import file_number
 from starloom.sources.tables import read_table, read_updates
 from starloom.spec import ROW_NO, WORKWEAR
+from starloom.storage import Folder
 from starloom.streaming import tables
 from starloom.streaming.csv_folder import csv_stream, file_log
 from starloom.streaming.feed import instalments, read_feed
@@ -35,7 +37,8 @@ STATE_PARTITIONS_PER_SPLIT = 4
 
 def stream_csv_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the CSV files as they land, each exactly once, and return the load log."""
-    inbox, target = new_folder(spark, "inbox"), output_target(spark, output)
+    target = output_target(spark, output)
+    inbox = f"{target.root}/_replayed/inbox"
     stream = csv_stream(inbox, target, WORKWEAR)
     for files in instalments(read_table(spark, data_dir, "catalog_files"), "file_id", INSTALMENTS):
         unpack_files(files, inbox)
@@ -58,11 +61,11 @@ def stream_product_data(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_dimension_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, encoder: Encoder = OFFLINE_ENCODER
+    spark: SparkSession, data_dir: str, output: str | None = None, *, encoder: Encoder
 ) -> DataFrame:
     """Grow the stored dimensions from the feed, embedding each new value once and changing no id."""
     target = _target_with_dimensions(spark, data_dir, output)
-    before = target.current()
+    before = _start_of_replay(target)
     release = _replay(data_dir, target, partial(tables.dimension_stream, spec=WORKWEAR, encoder=encoder))
     values = release.read(DIMENSIONS).selectExpr("*", "id AS value_id", "array_size(embedding) AS embedding_size")
     marked = _mark_stored(values, before)
@@ -72,7 +75,7 @@ def stream_dimension_upsert(
 def stream_foreign_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each key's single-valued attributes at their latest exported value, whatever arrives late."""
     target = _target_with_dimensions(spark, data_dir, output)
-    before = target.current()
+    before = _start_of_replay(target)
     release = _replay(data_dir, target, partial(tables.foreign_key_stream, spec=WORKWEAR))
     latest = _mark_stored(tables.KEY_VALUES.current(release), before)
     return latest.select("product_key", "attribute", "value", ROW_NO, "stored_value_id")
@@ -81,7 +84,7 @@ def stream_foreign_keys(spark: SparkSession, data_dir: str, output: str | None =
 def stream_bridge_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Collect every key's list values from the feed without storing a pair twice."""
     target = _target_with_dimensions(spark, data_dir, output)
-    before = target.current()
+    before = _start_of_replay(target)
     release = _replay(data_dir, target, partial(tables.bridge_stream, spec=WORKWEAR))
     pairs = _mark_stored(release.read(tables.KEY_PAIRS), before)
     return pairs.select("product_key", "attribute", "value", "stored_value_id")
@@ -93,25 +96,30 @@ def stream_load_counts(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_catalog_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, encoder: Encoder = OFFLINE_ENCODER
+    spark: SparkSession, data_dir: str, output: str | None = None, *, encoder: Encoder
 ) -> DataFrame:
     """Run the whole append load on the feed, batch by batch, and count each table's rows before and after."""
     target = restored_target(spark, data_dir, output)
-    before = open_catalog(target.current(), WORKWEAR)
-    release = _replay(data_dir, target, partial(tables.catalog_stream, settings=LoadSettings(encoder)), runs=2)
+    before = open_catalog(_start_of_replay(target), WORKWEAR)
+    release = _replay(data_dir, target, partial(tables.catalog_stream, settings=LoadSettings(encoder)))
     return growth(before, open_catalog(release, WORKWEAR))
 
 
-def _replay(
-    data_dir: str, target: Target, make_stream: Callable[[DataFrame, Target], Stream], runs: int = INSTALMENTS
-) -> Release:
-    spark, landing = target.spark, new_folder(target.spark, "feed")
+def _start_of_replay(target: Target) -> Release:
+    """The release that the target had when its replay first began."""
+    root = Folder(target.spark, target.root)
+    root.create_json("_replay.json", {"start": target.current().number})
+    return target.release(root.read_json("_replay.json")["start"])
+
+
+def _replay(data_dir: str, target: Target, make_stream: Callable[[DataFrame, Target], Stream]) -> Release:
+    spark, landing = target.spark, f"{target.root}/_replayed/feed"
     recording = read_updates(spark, data_dir)
     # Every state partition costs a commit per batch, so their number follows the size of the recording.
     partitions = min(max(scan_splits(recording), 1) * STATE_PARTITIONS_PER_SPLIT, shuffle_partitions(spark))
     stream = replace(make_stream(read_feed(spark, landing), target), state_partitions=partitions)
-    for deliveries in instalments(recording, "batch_no", runs):
-        deliveries.write.mode("append").parquet(landing)
+    for number, deliveries in enumerate(instalments(recording, "batch_no", INSTALMENTS)):
+        Folder(spark, landing).create_once(f"instalment-{number}", deliveries.write.parquet)
         stream.catch_up()
     return target.current()
 

@@ -97,3 +97,10 @@ DELIVER_TO_DATABASE = " UNION ALL ".join(
         _control_totals("stored_sizes", ["value"], ["id"]),
     ]
 )
+
+PURGE_SUPERSEDED_DATA = f"""
+WITH appended AS MATERIALIZED ({APPEND_LOAD})
+SELECT 'appended' AS phase, table_name, rows_after AS row_count, rows_after AS rows_in_storage FROM appended
+UNION ALL
+SELECT 'refreshed', table_name, row_count, coalesce(row_count, 0)
+FROM appended FULL JOIN ({NORMALIZE_CATALOG}) USING (table_name)"""

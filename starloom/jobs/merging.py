@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.common import output_target, published_report
+from starloom.jobs.common import output_folder, output_target, published_report
 from starloom.operators import links
 from starloom.operators.products import first_rows
 from starloom.plans import merge
+from starloom.plans.history import product_versions
 from starloom.sinks.catalogs import publish_catalog
+from starloom.sinks.folders import write_table
 from starloom.sources.tables import read_export, read_stored, read_updates
 from starloom.spec import WORKWEAR, foreign_key_column
 
@@ -74,3 +76,9 @@ def cardinality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a refresh: the products that the export would add, remove or change."""
     return merge.diff_products(read_stored(spark, data_dir), read_export(spark, data_dir))
+
+
+def product_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every version of each product's attributes, with the deliveries between which it was current."""
+    versions = product_versions(read_stored(spark, data_dir), read_updates(spark, data_dir), delivery="batch_no")
+    return write_table(versions, f"{output_folder(spark, output)}/product_history")

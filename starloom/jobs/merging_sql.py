@@ -96,3 +96,19 @@ SELECT product_key,
         ELSE 'unchanged' END AS status,
     id AS stored_id, row_no, CASE WHEN status = 'changed' THEN differing ELSE '' END AS changed_attributes
 FROM compared"""
+
+_STATE = ", ".join(f'"{name}"' for name in sql.ATTRIBUTES)
+
+PRODUCT_HISTORY = f"""
+WITH states AS (
+    SELECT {sql.meaningful(sql.KEY)} AS product_key, NULL::INTEGER AS from_batch, {_STATE} FROM stored_products
+    QUALIFY row_number() OVER (PARTITION BY product_key ORDER BY id DESC) = 1
+    UNION ALL
+    SELECT {sql.meaningful(sql.KEY)} AS product_key, batch_no, {", ".join(map(sql.normalized, sql.ATTRIBUTES))}
+    FROM catalog_updates QUALIFY row_number() OVER (PARTITION BY product_key, batch_no ORDER BY row_no) = 1),
+changes AS (
+    SELECT * FROM states WHERE product_key IS NOT NULL
+    QUALIFY [{_STATE}] IS DISTINCT FROM lag([{_STATE}]) OVER (PARTITION BY product_key ORDER BY from_batch NULLS FIRST))
+SELECT product_key, (row_number() OVER in_time)::INTEGER AS version, from_batch,
+    lead(from_batch) OVER in_time AS to_batch, {_STATE}
+FROM changes WINDOW in_time AS (PARTITION BY product_key ORDER BY from_batch NULLS FIRST)"""

@@ -7,7 +7,7 @@ from starloom.catalog import PRODUCTS, SIZES, VALUE_ID
 from starloom.encoders import Encoder
 from starloom.functions import kinds
 from starloom.functions.lists import PIPE
-from starloom.jobs.common import OFFLINE_ENCODER, output_folder, output_target
+from starloom.jobs.common import output_folder, output_target
 from starloom.operators import dimensions, links, products, typed
 from starloom.operators.embedding import embed_new_values
 from starloom.operators.joins import lookup
@@ -89,13 +89,11 @@ def detect_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.cardinality_report(products.first_rows(read_export(spark, data_dir), WORKWEAR), WORKWEAR)
 
 
-def build_dimensions(
-    spark: SparkSession, data_dir: str, output: str | None = None, encoder: Encoder = OFFLINE_ENCODER
-) -> DataFrame:
+def build_dimensions(spark: SparkSession, data_dir: str, output: str | None = None, *, encoder: Encoder) -> DataFrame:
     """Write a dimension per attribute: its distinct tokens, numbered by first appearance and embedded."""
     mentions = dimensions.extracted_mentions(read_export(spark, data_dir), WORKWEAR, WORKWEAR.attributes)
     values = embed_new_values(dimensions.new_values(mentions), encoder)
-    return publish_tables(output_target(spark, output), WORKWEAR, values=values).values
+    return publish_tables(output_target(spark, output), WORKWEAR, encoder, values=values).values
 
 
 def size_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Audit, repair and tidy the stored tables. Each job publishes the tables it changes together."""
+"""Audit, repair and tidy the stored tables. A job that changes them publishes the whole catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
 

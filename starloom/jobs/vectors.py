@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.catalog import DIMENSIONS
 from starloom.encoders import Encoder, SentenceEncoder
 from starloom.functions.vectors import stored_component
-from starloom.jobs.common import OFFLINE_ENCODER, output_folder, output_target
+from starloom.jobs.common import output_folder, output_target
 from starloom.operators.dimensions import extracted_mentions
-from starloom.operators.embedding import embed_texts, repair_action, repair_embeddings
+from starloom.operators.embedding import embed_texts, repair_embeddings
 from starloom.search.clusters import cluster_vectors
 from starloom.search.index import build_index, search_index
 from starloom.search.nearest import closest_products, closest_values
 from starloom.search.product_vectors import mean_vectors
 from starloom.search.synonyms import synonym_groups
-from starloom.sinks.catalogs import BY_ATTRIBUTE
+from starloom.sinks.catalogs import publish_catalog
 from starloom.sinks.folders import write_table
 from starloom.sources.tables import read_export, read_stored, read_table
 from starloom.spec import WORKWEAR
@@ -22,28 +21,28 @@ from starloom.spec import WORKWEAR
 THEMES = 16
 
 
-def embed_text(spark: SparkSession, data_dir: str, encoder: Encoder = OFFLINE_ENCODER) -> DataFrame:
+def embed_text(spark: SparkSession, data_dir: str, *, encoder: Encoder) -> DataFrame:
     """A unit vector for every distinct attribute text of the export, from the chosen encoder."""
     return embed_texts(extracted_mentions(read_export(spark, data_dir), WORKWEAR, WORKWEAR.attributes), encoder)
 
 
 def embed_with_pretrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with the pretrained sentence model of a production load. Fails if that is not installed."""
-    return embed_text(spark, data_dir, SentenceEncoder())
+    return embed_text(spark, data_dir, encoder=SentenceEncoder())
 
 
 def backfill_embeddings(
-    spark: SparkSession, data_dir: str, output: str | None = None, encoder: Encoder = OFFLINE_ENCODER
+    spark: SparkSession, data_dir: str, output: str | None = None, *, encoder: Encoder
 ) -> DataFrame:
     """Encode the stored values whose vector is missing or broken, and say what was done to each value.
 
-    For the new vectors to be comparable with the kept ones, pass the encoder that made those.
+    The new vectors are comparable with the kept ones only if ``encoder`` made those too. A target
+    that has recorded another encoder is refused; the data folder's copies record none.
     """
-    stored, draft = read_table(spark, data_dir, "stored_values"), output_target(spark, output).begin()
-    repaired = draft.replace(DIMENSIONS, repair_embeddings(stored, encoder), BY_ATTRIBUTE)
-    draft.publish()
-    actions = stored.select("attribute", "id", repair_action().alias("action"))
-    return repaired.join(actions, ["attribute", "id"]).select("attribute", "id", "value", "action", "embedding")
+    repaired = repair_embeddings(read_table(spark, data_dir, "stored_values"), encoder)
+    catalog = read_stored(spark, data_dir)
+    publish_catalog(catalog.changed(values=repaired.drop("action")), output_target(spark, output), catalog, encoder)
+    return repaired.select("attribute", "id", "value", "action", "embedding")
 
 
 def round_vector(spark: SparkSession, data_dir: str) -> DataFrame:

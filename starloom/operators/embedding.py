@@ -11,7 +11,7 @@ from starloom.encoders import Encoder
 from starloom.functions.matrices import as_lists
 from starloom.functions.vectors import DECIMALS, DIMENSIONS, is_usable
 from starloom.operators.joins import lookup
-from starloom.session import measured_checkpoint, shuffle_partitions
+from starloom.session import checkpoint, measured_checkpoint, shuffle_partitions
 
 TEXTS_PER_TASK = 2_000
 
@@ -23,8 +23,7 @@ def usable_vectors(frame: DataFrame) -> DataFrame:
 
 def encode(text: Column, encoder: Encoder) -> Column:
     """The unit vector of a non-null text column, at the stored precision."""
-    # Opening the encoder here reports a missing model before any job runs.
-    encoder.open()
+    encoder.check()
 
     @F.arrow_udf("array<float>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -79,7 +78,7 @@ def repair_action() -> Column:
 
 
 def repair_embeddings(values: DataFrame, encoder: Encoder) -> DataFrame:
-    """Dimension rows with missing and broken vectors encoded anew. Sound vectors are not shuffled."""
-    usable = is_usable(F.col("embedding"))
-    needy = values.where(~usable).drop("embedding")
-    return values.where(usable).unionByName(lookup(needy, embed_texts(needy, encoder), ["value"], "left"))
+    """Dimension rows with their ``action``, missing and broken vectors encoded anew. Sound ones are not shuffled."""
+    judged, usable = values.withColumn("action", repair_action()), is_usable(F.col("embedding"))
+    needy = judged.where(~usable).drop("embedding")
+    return judged.where(usable).unionByName(checkpoint(lookup(needy, embed_texts(needy, encoder), ["value"], "left")))

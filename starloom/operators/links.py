@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.lists import holds_list
 from starloom.functions.text import is_placeholder, meaningful, quoted, strip
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.operators.products import collapse, first_rows
 from starloom.operators.reshape import stack_cells
 from starloom.operators.tokens import linked_values, own_delimiter
@@ -100,9 +100,11 @@ def share_values(products: DataFrame, linked: DataFrame) -> DataFrame:
     return lookup(owners, given, ["product_key"]).drop("product_key")
 
 
-def absent_pairs(pairs: DataFrame, stored_links: DataFrame) -> DataFrame:
-    """The product-value pairs that no bridge holds yet."""
-    return pairs.join(stored_links.select(*LINK_COLUMNS).distinct(), LINK_COLUMNS, "left_anti")
+def absent_pairs(pairs: DataFrame, stored_links: DataFrame, owners: DataFrame) -> DataFrame:
+    """The product-value pairs that no bridge holds yet. Only the links of their ``owners``' ids are shuffled."""
+    ids = broadcast_if_small(owners.select(F.col("id").alias("cleaned_id")))
+    held = lookup(stored_links.select(*LINK_COLUMNS), ids, ["cleaned_id"], "left_semi")
+    return pairs.join(held.distinct(), LINK_COLUMNS, "left_anti")
 
 
 def count_combinations(export: DataFrame, spec: CatalogSpec, single: str, multi: str) -> DataFrame:

@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import checkpoint, local_table
+from starloom.functions.text import quoted
+from starloom.operators.joins import broadcast_if_small, lookup
+from starloom.session import checkpoint, local_table, measured_checkpoint
 
 BUCKET_BITS = 14
 
@@ -47,6 +49,27 @@ def dense_ids(
     return _running_total(frame, F.lit(1), name, ordinal, per, tiers, ties, start)
 
 
+def rank_unique(frame: DataFrame, ordinal: str) -> DataFrame:
+    """Put an ``id`` from 1 before wide rows, in order of their unique ``ordinal``, without shuffling them.
+
+    The ordinals alone are packed into words of 64 bits. A row's id is the number of bits set up to
+    its own, which it looks up in that table: by broadcast, unless even the words are too many.
+    Ordinals without gaps are merely shifted.
+    """
+    column = quoted(ordinal)
+    word, bit = F.expr(f"shiftright({column}, 6) AS _word"), f"int({column} & 63)"
+    words = frame.groupBy(word).agg(
+        F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"),
+        *(F.expr(f"{measure}({column}) AS _{measure}") for measure in ("count", "min", "max")),
+    )
+    words, (count, first, last) = measured_checkpoint(words, F.expr("array(sum(_count), min(_min), max(_max))"))
+    if not count or last - first + 1 == count:
+        return frame.select((F.col(column) - (first or 0) + 1).alias("id"), "*")
+    ends = broadcast_if_small(running_total(words, "_word", "_count", "_end").select("_word", "_bits", "_end"))
+    rank = f"_end - bit_count(shiftrightunsigned(_bits, {bit})) + 1 AS id"
+    return lookup(frame.select("*", word), ends, ["_word"], "left").selectExpr(rank, *map(quoted, frame.columns))
+
+
 def running_total(frame: DataFrame, ordinal: str, weight: str, name: str) -> DataFrame:
     """Add the sum of ``weight`` over all rows up to and including each row's unique ``ordinal``."""
     return _running_total(frame, F.col(weight), name, ordinal, (), (), (), None)

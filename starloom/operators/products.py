@@ -10,7 +10,7 @@ from starloom.functions.lists import canonical
 from starloom.functions.text import quoted, strip
 from starloom.operators.numbering import dense_ids
 from starloom.operators.reshape import map_cells
-from starloom.spec import ROW_NO, CatalogSpec, cell_columns
+from starloom.spec import OTHER_CELLS, ROW_NO, CatalogSpec, cell_columns
 
 
 def collapse(
@@ -55,7 +55,7 @@ def normalize_lists(frame: DataFrame, spec: CatalogSpec, columns: Sequence[str])
     """Strip the text ``columns`` and rewrite their list delimiters to the stored separator."""
     by_delimiter: dict[str, list[str]] = {}
     for name in columns:
-        if name not in spec.verbatim_columns:
+        if name not in (*spec.verbatim_columns, OTHER_CELLS):
             by_delimiter.setdefault(spec.delimiter_of(name), []).append(name)
     for delimiter, names in by_delimiter.items():
         frame = map_cells(frame, names, partial(canonical, delimiter=delimiter))

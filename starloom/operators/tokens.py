@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.lists import PIPE, items, pieces
+from starloom.functions.lists import PIPE, holds_list, items, pieces
 from starloom.functions.text import MISSING_TEXT, is_placeholder, strip
 from starloom.operators.reshape import stack_cells
 from starloom.spec import ROW_NO, CatalogSpec
@@ -77,6 +77,12 @@ def linked_values(
     return _explode(cells, parts).where(~is_placeholder(value)).withColumn("value", strip(value))
 
 
+def without_lists(rows: DataFrame, spec: CatalogSpec) -> DataFrame:
+    """The rows with null in each attribute cell that holds a list."""
+    is_list = {name: holds_list(F.col(name), F.lit(spec.delimiter_of(name))) for name in spec.attributes}
+    return rows.withColumns({name: F.when(~is_list[name], F.col(name)) for name in spec.attributes})
+
+
 def listed_values(rows: DataFrame, spec: CatalogSpec) -> DataFrame:
     """Like :func:`linked_values` with every attribute split, but a value that a cell repeats appears once."""
     cell = F.col("cell")

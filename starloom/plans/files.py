@@ -1,6 +1,6 @@
 """The whole load, starting from a folder of CSV exports."""
 
-from starloom.plans.load import CREATE, LoadReport, LoadSettings, begin_load, load_into, repeated_load
+from starloom.plans.load import CREATE, LoadReport, LoadSettings, begin_load, fingerprint, load_into, repeated_load
 from starloom.session import in_parallel
 from starloom.sinks.target import Target
 from starloom.sources.csv_exports import scan_folder
@@ -20,7 +20,9 @@ def load_csv_folder(
     draft = begin_load(target, mode, load_id)
     if draft is None:
         return repeated_load(target, settings.spec)
-    scan = scan_folder(target.spark, folder, settings.spec).checkpointed()
+    scan = scan_folder(target.spark, folder, settings.spec)
+    if load_id is not None:
+        draft.rely_on(fingerprint(settings, scan.files, scan.records.drop("names")))
     export, _ = in_parallel(
         target.spark,
         lambda: draft.stage("export", scan.export),

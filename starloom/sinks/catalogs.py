@@ -1,12 +1,20 @@
 """How a catalog is laid out in a target: each dimension and each bridge has a folder of its own."""
 
+import logging
+from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from starloom.catalog import BRIDGES, DIMENSIONS, PRODUCTS, RAWDATA, SIZES, Catalog
+from starloom.encoders import Encoder
+from starloom.errors import EncoderMismatch
 from starloom.session import in_parallel
-from starloom.sinks.target import Release, Target
+from starloom.sinks.target import Draft, Release, Target
 from starloom.spec import CatalogSpec
 
+log = logging.getLogger(__name__)
+
 BY_ATTRIBUTE = ("attribute",)
 
 _TABLE_OF_FIELD = {
@@ -25,27 +33,52 @@ def open_catalog(release: Release, spec: CatalogSpec) -> Catalog:
     return catalog.with_bridges(release.notes.get("bridges", ()))
 
 
-def publish_catalog(catalog: Catalog, target: Target, since: Catalog | None = None) -> Catalog:
-    """Publish a catalog's tables together, and return it reading from the published files.
+def publish_catalog(
+    catalog: Catalog, target: Target, since: Catalog | None = None, encoder: Encoder | None = None
+) -> Catalog:
+    """Publish a whole catalog, and return it reading from the published files.
 
-    With ``since``, the catalog that this one was derived from, only the changed tables are written.
+    With ``since``, the catalog that this one was derived from, an unchanged table is not written
+    again if the target holds it already. ``encoder`` is the one that made any new vectors.
     """
     draft = target.begin()
-    writes = {
-        field: partial(draft.replace, name, rows, BY_ATTRIBUTE if name in (DIMENSIONS, BRIDGES) else ())
-        for field, name in _TABLE_OF_FIELD.items()
-        if (rows := getattr(catalog, field)) is not getattr(since, field, None)
-    }
-    published = catalog.changed(**dict(zip(writes, in_parallel(catalog.spark, *writes.values()))))
-    if "links" in writes:
-        filled = [name for name in catalog.spec.attributes if target.has_partition(draft.tables[BRIDGES], name)]
+
+    def is_held(field: str) -> bool:
+        return _TABLE_OF_FIELD[field] in draft.tables and getattr(catalog, field) is getattr(since, field, None)
+
+    fields = [field for field in _TABLE_OF_FIELD if getattr(catalog, field) is not None and not is_held(field)]
+    return _publish(draft, catalog, fields, encoder)
+
+
+def publish_tables(target: Target, spec: CatalogSpec, encoder: Encoder | None = None, **tables) -> Catalog:
+    """Publish some of a catalog's tables, named like the fields of :class:`~starloom.catalog.Catalog`."""
+    catalog = Catalog.empty(target.spark, spec).changed(**tables)
+    return _publish(target.begin(), catalog, [field for field in _TABLE_OF_FIELD if field in tables], encoder)
+
+
+def record_encoder(draft: Draft, encoder: Encoder) -> None:
+    """Note which encoder makes a draft's vectors, refusing one that is missing or that did not make the stored ones."""
+    encoder.check()
+    recorded = draft.notes.get("encoder")
+    if recorded not in (None, encoder.name):
+        raise EncoderMismatch(f"the stored vectors are from '{recorded}' and cannot be mixed with '{encoder.name}'")
+    if recorded is None and draft.preview().row_count(DIMENSIONS):
+        log.info("the stored vectors name no encoder; taking '%s' to be theirs", encoder.name)
+    draft.notes["encoder"] = encoder.name
+
+
+def _publish(draft: Draft, catalog: Catalog, fields: Sequence[str], encoder: Encoder | None) -> Catalog:
+    def write(field: str) -> DataFrame:
+        name = _TABLE_OF_FIELD[field]
+        return draft.replace(name, getattr(catalog, field), BY_ATTRIBUTE if name in (DIMENSIONS, BRIDGES) else ())
+
+    if encoder is not None:
+        record_encoder(draft, encoder)
+    written = in_parallel(catalog.spark, *(partial(write, field) for field in fields))
+    published = catalog.changed(**dict(zip(fields, written)))
+    if "links" in fields:
+        filled = [name for name in catalog.spec.attributes if draft.target.has_partition(draft.tables[BRIDGES], name)]
         published = published.with_bridges(filled)
         draft.notes["bridges"] = published.bridges
     draft.publish()
     return published
-
-
-def publish_tables(target: Target, spec: CatalogSpec, **tables) -> Catalog:
-    """Publish some of a catalog's tables, named like the fields of :class:`~starloom.catalog.Catalog`."""
-    empty = Catalog.empty(target.spark, spec)
-    return publish_catalog(empty.changed(**tables), target, since=empty)

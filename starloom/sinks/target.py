@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.errors import PublishConflict
+from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.session import local_table
 from starloom.storage import Folder
 
@@ -29,18 +30,24 @@ _RELEASES, _DRAFTS, _STAGED = "_releases", "_drafts", "staged"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's segments, with the rows in each. Those written before a column existed read it as null."""
+    """A table's segments, with the rows in each. Those written before a column existed read it as null.
+
+    ``withdrawn`` names each segment's files that have been replaced, and whose rows no longer count.
+    """
 
     folder: str
     schema: dict
     segments: dict[str, int]
     partition_by: list[str]
+    withdrawn: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def rows(self) -> int:
         return sum(self.segments.values())
 
     def extended(self, added: "StoredTable") -> "StoredTable":
+        if not self.rows:
+            return added
         known = {column["name"] for column in self.schema["fields"]}
         new_columns = [column for column in added.schema["fields"] if column["name"] not in known]
         schema = {**self.schema, "fields": self.schema["fields"] + new_columns}
@@ -81,6 +88,8 @@ class Target:
         self.root = str(root).rstrip("/")
         self._releases = Folder(spark, f"{self.root}/{_RELEASES}")
         self._last_seen = 0
+        # The segment folders that this object has made, each with the release that it was made for.
+        self.written: dict[str, int] = {}
 
     def release_numbers(self) -> list[int]:
         return sorted(int(name[:-5]) for name in self._releases.names() if re.fullmatch(r"\d+\.json", name))
@@ -111,7 +120,9 @@ class Target:
         base = f"{self.root}/{table.folder}"
         paths = [f"{base}/segment={segment}" for segment in table.segments]
         if not table.partition_by:
-            return self.spark.read.schema(schema).parquet(*paths)
+            rows = self.spark.read.schema(schema).parquet(*paths)
+            withdrawn = [name for segment in table.segments for name in table.withdrawn.get(segment, ())]
+            return rows.where(~F.col("_metadata.file_name").isin(withdrawn)) if withdrawn else rows
         rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
         # A folder name cannot tell '' from null, and partition columns are never null here.
         return rows.fillna("", table.partition_by)
@@ -121,19 +132,6 @@ class Target:
         folder, (column,) = Folder(self.spark, f"{self.root}/{table.folder}"), table.partition_by
         return any(folder.exists(f"segment={segment}/{column}={value}") for segment in table.segments)
 
-    def unused_folders(self) -> list[str]:
-        """Segments that the current release does not use, for an operator's retention job.
-
-        The library deletes nothing: earlier releases and unfinished drafts may still need these.
-        """
-        used = {(t.folder, f"segment={s}") for t in self.current().tables.values() for s in t.segments}
-        return sorted(
-            f"{self.root}/{folder}/{segment}"
-            for folder in Folder(self.spark, self.root).names()
-            for segment in Folder(self.spark, f"{self.root}/{folder}").names()
-            if segment.startswith("segment=") and (folder, segment) not in used
-        )
-
     def commit(self, release: Release) -> None:
         tables = {name: asdict(table) for name, table in release.tables.items()}
         content = {"tables": tables, "applied": release.applied, "notes": release.notes}
@@ -145,7 +143,7 @@ class Draft:
     """The next release while it is being written. Different tables may be written concurrently.
 
     A draft with a ``load_id`` leaves a receipt for every finished write. When the same load starts
-    again on the same release, those writes are taken from disk instead of being repeated.
+    again on the same release and input, those writes are taken from disk instead of being repeated.
     """
 
     def __init__(self, base: Release, load_id: str | None, sequence: int):
@@ -155,11 +153,11 @@ class Draft:
         self.notes = dict(base.notes)
         self._applied = dict(base.applied)
         self._receipts = None
-        self._cleared = False
+        self._premises = ""
         self._steps: set[str] = set()
         if load_id is not None:
             self._applied[load_id] = sequence
-            name = f"{base.number + 1}-{hashlib.sha256(load_id.encode()).hexdigest()[:16]}-{sequence}"
+            name = f"{base.number + 1}-{_digest(load_id)}-{sequence}"
             self._receipts = Folder(self.target.spark, f"{self.target.root}/{_DRAFTS}/{name}")
 
     @property
@@ -171,7 +169,11 @@ class Draft:
         """Leave every earlier table out of the next release."""
         self.tables.clear()
         self.notes.clear()
-        self._cleared = True
+        self.rely_on("no earlier tables")
+
+    def rely_on(self, premise: str) -> None:
+        """Reuse an earlier attempt's further writes only if it stated the same, such as the input's fingerprint."""
+        self._premises = _digest(self._premises + premise)
 
     def preview(self) -> Release:
         """The release that publishing now would give."""
@@ -192,6 +194,29 @@ class Draft:
         self.tables[name] = self.tables[name].extended(added) if name in self.tables else added
         return self.target.scan(added)
 
+    def withdraw(self, name: str, keys: DataFrame) -> DataFrame:
+        """Take the files that hold any of the ``keys`` out of an unpartitioned table, and return all their rows.
+
+        The caller appends them again, changed. Finding the files reads the key columns only.
+        """
+        table, key = self.tables[name], F.xxhash64(*keys.columns).alias("key")
+        rows = self.target.scan(table)
+        if not table.rows:
+            return rows
+        # Matching on a hash lets a null key find its rows; a collision would only rewrite one more file.
+        wanted = broadcast_if_small(keys.select(key, F.lit(True).alias("hit")).distinct())
+        marked = lookup(rows.select(key, "_metadata.file_path"), wanted, ["key"], "left")
+        files = marked.groupBy("file_path").agg(F.count("*"), F.max("hit").alias("hit")).where("hit").collect()
+        segments, withdrawn = dict(table.segments), dict(table.withdrawn)
+        for file, count, _ in files:
+            segment, file_name = file.rpartition("segment=")[2].split("/")
+            segments[segment] -= count
+            withdrawn[segment] = [*withdrawn.get(segment, ()), file_name]
+        segments = {segment: count for segment, count in segments.items() if count}
+        withdrawn = {segment: names for segment, names in withdrawn.items() if segment in segments}
+        self.tables[name] = replace(table, segments=segments, withdrawn=withdrawn)
+        return rows.where(F.col("_metadata.file_name").isin([file[0].rpartition("/")[2] for file in files]))
+
     def merge_small_segments(self, name: str, below_rows: int, at_least: int) -> None:
         """Rewrite a table's small segments as one, once it has ``at_least`` that many. Its rows stay the same."""
         table = self.tables[name]
@@ -211,13 +236,13 @@ class Draft:
         if step in self._steps:
             raise ValueError(f"a draft takes each step once, but {step} came twice")
         self._steps.add(step)
-        # Ids depend on the earlier tables, so work done with them is of no use without them.
-        receipt = f"cleared-{step}.json" if self._cleared else f"{step}.json"
+        receipt = f"{step}{self._premises}.json"
         if self._receipts is not None and self._receipts.exists(receipt):
             return StoredTable(**self._receipts.read_json(receipt))
         frame = rows if isinstance(rows, DataFrame) else rows()
         segment, written = f"s{uuid.uuid4().hex}", Observation()
         counted = frame.observe(written, F.expr("count(*) AS rows"))
+        self.target.written[f"{folder}/segment={segment}"] = self.base.number + 1
         counted.write.partitionBy(*partition_by).parquet(f"{self.target.root}/{folder}/segment={segment}")
         count = written.get["rows"]
         table = StoredTable(folder, frame.schema.jsonValue(), {segment: count} if count else {}, list(partition_by))
@@ -228,3 +253,7 @@ class Draft:
 
 def _release_file(number: int) -> str:
     return f"{number:010d}.json"
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]

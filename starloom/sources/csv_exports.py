@@ -1,21 +1,19 @@
 """CSV exports with differing headers: check each header, match columns by name, set bad input aside."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from posixpath import basename
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.errors import ColumnError
 from starloom.functions import kinds
 from starloom.functions.text import quoted, safe_name
 from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.operators.numbering import running_total
 from starloom.operators.reshape import computed_once, union_all
-from starloom.session import checkpoint, in_parallel, local_table
-from starloom.sources.csv_records import fields_of, first_record_of, read_split_records, records_of
-from starloom.spec import ROW_NO, CatalogSpec
+from starloom.session import checkpoint, in_parallel
+from starloom.sources.csv_records import fields_of, file_name, first_record_of, records_of, split_records
+from starloom.spec import OTHER_CELLS, ROW_NO, CatalogSpec
 from starloom.storage import Folder
 
 # Whole fields that spreadsheet and data-frame tools write for a missing value.
@@ -41,13 +39,10 @@ NULL_MARKERS = (
     "null",
 )
 
-# Files up to this size are parsed whole, without a shuffle. Larger ones are split over many tasks.
+# Files up to this size are parsed whole, without a shuffle. Larger ones are split, and give the same records.
 WHOLE_FILE_BYTES = 64 << 20
 BYTES_PER_TASK = 32 << 20
 
-# The most columns that a PostgreSQL table can have.
-MAX_COLUMNS = 1600
-
 RESERVED_NAMES = ("id", "")
 
 
@@ -111,19 +106,22 @@ class CsvScan:
         )
 
     def column_names(self) -> list[str]:
-        """Every column of the files with a good header, in order of first appearance."""
+        """Every column of the files with a good header, in order of first appearance.
+
+        If the spec lists its cells, ``other_cells`` stands for all columns that it does not list.
+        """
         places = self.files.where("size(problems) = 0").select("file", F.posexplode("names"))
+        if self.spec.cells:
+            places = places.withColumn("col", F.when(self._is_listed(places.col), places.col).otherwise(OTHER_CELLS))
         first = places.groupBy("col").agg(F.min(F.struct(*_file_order(), "pos")).alias("first"))
-        names = [row.col for row in first.orderBy("first").limit(MAX_COLUMNS + 1).collect()]
-        if len(names) > MAX_COLUMNS:
-            raise ColumnError(f"the files have more than {MAX_COLUMNS} different columns")
-        return names or list(self.spec.required_columns)
+        return [row.col for row in first.orderBy("first").collect()] or list(self.spec.required_columns)
 
     def rows(self, columns: Sequence[str]) -> DataFrame:
         """``file``, ``record_no`` and the named cells of every loadable record.
 
         Absent columns, missing trailing fields and null markers are null. A column whose name the
-        library uses itself gets the prefix 'source_'.
+        library uses itself gets the prefix 'source_'. If the spec lists its cells, ``other_cells`` is
+        a JSON object of a record's filled cells that it does not list, by their sanitized names.
         """
 
         def cell(name: Column, slot: Column) -> Column:
@@ -134,8 +132,11 @@ class CsvScan:
         taken = {"file", "record_no", ROW_NO, *self.spec.generated_columns}
         names = [f"source_{name}" if name in taken else name for name in columns]
         cells = F.transform(F.transform(F.lit(list(columns)), cell), _unless_null_marker)
-        picked = (f"_cells[{slot}] AS {quoted(name)}" for slot, name in enumerate(names))
-        return self._accepted().withColumn("_cells", cells).selectExpr("file", "record_no", *picked)
+        sources = {name: f"_cells[{slot}]" for slot, name in enumerate(names)}
+        records = self._accepted().withColumn("_cells", cells)
+        if self.spec.cells and OTHER_CELLS in sources:
+            records, sources[OTHER_CELLS] = records.withColumn("_others", self._other_cells()), "_others"
+        return records.selectExpr("file", "record_no", *(f"{cell} AS {quoted(name)}" for name, cell in sources.items()))
 
     def export(self) -> DataFrame:
         """All loadable records as one export, ordered by file and then by position in the file."""
@@ -158,6 +159,14 @@ class CsvScan:
         by_column = cells.groupBy("file", F.col("names").alias("column_name"))
         return by_column.agg(kinds.kind_of_shapes(shapes).alias("kind"))
 
+    def _is_listed(self, name: Column) -> Column:
+        return name.isin(*self.spec.cells, *self.spec.required_columns)
+
+    def _other_cells(self) -> Column:
+        entries = F.arrays_zip("names", F.transform("fields", _unless_null_marker).alias("cell"))
+        others = F.filter(entries, lambda entry: ~self._is_listed(entry["names"]) & entry["cell"].isNotNull())
+        return F.nullif(F.to_json(F.map_from_entries(others)), F.lit("{}"))
+
     def _accepted(self) -> DataFrame:
         return self.records.where("reason IS NULL")
 
@@ -165,52 +174,48 @@ class CsvScan:
 def scan_contents(contents: DataFrame, spec: CatalogSpec) -> CsvScan:
     """Parse a table that holds one whole file per row, as ``file`` and ``content``."""
     content = F.col("content")
-    described = _describe_headers(computed_once(contents, "record", first_record_of(content)), spec)
-    texts = described.withColumn("fault", _header_fault()).select(
-        "file", "names", "fault", F.posexplode(records_of(content)).alias("record_no", "record")
-    )
-    return CsvScan(spec, described.select("file", "header", "names", "problems"), _judge_records(texts))
+    first_records = computed_once(contents, "record", first_record_of(content))
+    described = _describe_headers(_split_fields(first_records), spec)
+    texts = described.withColumn("fault", _header_fault()).select("file", "names", "fault", _numbered_records(content))
+    return CsvScan(spec, described.drop("content"), _judge_records(_split_fields(texts.where("record_no > 0"))))
 
 
 def scan_folder(
     spark: SparkSession, folder: str, spec: CatalogSpec, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> CsvScan:
     """Parse the UTF-8 files directly inside a folder, or a single file. Each is identified by its name."""
-    contents = whole_files(spark.read.format("binaryFile").load(folder), whole_file_bytes)
-    total_bytes, others = Folder(spark, folder).measure(whole_file_bytes)
-    return scan_files(packed(contents, total_bytes), others, spec)
+    files, total_bytes = spark.read.format("binaryFile").load(folder), Folder(spark, folder).size()
+    # Files are packed into tasks by their bytes here, because Spark would count 4 MB for even a tiny one.
+    tasks = max(total_bytes // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    parsed = parse_contents(whole_files(files, whole_file_bytes).coalesce(tasks))
+    if total_bytes > whole_file_bytes and files.where(F.col("length") > whole_file_bytes).coalesce(tasks).count():
+        lines = spark.read.text(folder, lineSep="\n").where(F.col("_metadata.file_size") > whole_file_bytes)
+        parsed = parsed.union(parse_lines(lines))
+    return scan_parsed(_listing(files), parsed, spec)
 
 
 def whole_files(binary_files: DataFrame, max_bytes: int) -> DataFrame:
     """``file`` and ``content`` of the files that are small enough to be parsed whole."""
-    small = binary_files.where(F.col("length").between(1, max_bytes))
+    small = binary_files.where(F.col("length") <= max_bytes)
     return small.selectExpr("substring_index(path, '/', -1) AS file", "string(content) AS content")
 
 
-def packed(contents: DataFrame, total_bytes: int) -> DataFrame:
-    """Pack files into tasks by their bytes, without a shuffle. Spark would count 4 MB for even a tiny one."""
-    return contents.coalesce(max(total_bytes // BYTES_PER_TASK, contents.sparkSession.sparkContext.defaultParallelism))
+def parse_contents(contents: DataFrame) -> DataFrame:
+    """Parse `whole_files` once, into a checkpoint of ``file``, ``record_no`` (0 for the header) and ``fields``."""
+    return checkpoint(_split_fields(contents.select("file", _numbered_records(F.col("content")))))
 
 
-def scan_files(contents: DataFrame, others: Sequence[tuple[str, int]], spec: CatalogSpec) -> CsvScan:
-    """Parse whole ``contents`` together with ``others``: the paths and sizes of empty or large files.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The same for a text scan of large files, whose lines end at LF."""
+    return checkpoint(_split_fields(split_records(lines)))
 
-    Spark's file sources pass over empty files, which must still be reported, so these come by path.
-    """
-    spark = contents.sparkSession
-    empty = [(basename(path), "") for path, size in others if not size]
-    if empty:
-        contents = contents.unionByName(local_table(spark, empty, contents.schema).coalesce(1))
-    scan = scan_contents(contents, spec)
-    large = [path for path, size in others if size]
-    if not large:
-        return scan
-    texts = checkpoint(read_split_records(spark, large))
-    listed = local_table(spark, [(basename(path),) for path in large], "file string")
-    described = _describe_headers(listed.join(texts.where("record_no = 0"), "file", "left"), spec)
-    files = checkpoint(described.select(*scan.files.columns))
-    headed = lookup(texts, broadcast_if_small(files.select("file", "names", _header_fault().alias("fault"))), ["file"])
-    return CsvScan(spec, scan.files.unionByName(files), scan.records.unionByName(_judge_records(headed)))
+
+def scan_parsed(listing: DataFrame, parsed: DataFrame, spec: CatalogSpec) -> CsvScan:
+    """Judge parsed files. ``listing`` has the ``path`` of each, because an empty one leaves no other trace."""
+    headers = parsed.where("record_no = 0").drop("record_no")
+    files = checkpoint(_describe_headers(listing.select(file_name(F.col("path"))).join(headers, "file", "left"), spec))
+    verdicts = broadcast_if_small(files.select("file", "names", _header_fault().alias("fault")))
+    return CsvScan(spec, files, _judge_records(lookup(parsed.where("record_no > 0"), verdicts, ["file"])))
 
 
 def file_number(name: Column) -> Column:
@@ -224,7 +229,7 @@ def _file_order() -> list[Column]:
 
 
 def _describe_headers(headers: DataFrame, spec: CatalogSpec) -> DataFrame:
-    """Replace each header's text, ``record``, by ``header``, ``names`` and ``problems``."""
+    """Replace each header's ``fields``, null if there is none, by ``header``, ``names`` and ``problems``."""
 
     def problems(problem: str, names: Column) -> Column:
         def describe(name: Column) -> Column:
@@ -240,9 +245,9 @@ def _describe_headers(headers: DataFrame, spec: CatalogSpec) -> DataFrame:
         problems("reserved", F.array_intersect("names", F.lit(list(RESERVED_NAMES)))),
         problems("missing", F.array_except(F.lit(list(spec.required_columns)), "names")),
     )
-    split = computed_once(headers, "header", F.coalesce(fields_of(F.col("record")), F.array()))
+    split = headers.withColumn("header", F.coalesce("fields", F.array())).drop("fields")
     named = computed_once(split, "names", F.transform("header", safe_name))
-    return computed_once(named, "problems", found).drop("record")
+    return computed_once(named, "problems", found)
 
 
 def _header_fault() -> Column:
@@ -251,10 +256,25 @@ def _header_fault() -> Column:
     return F.when(F.size("header") == 0, "no header").when(F.size("problems") > 0, explained)
 
 
-def _judge_records(texts: DataFrame) -> DataFrame:
-    split = computed_once(texts.where("record_no > 0"), "fields", fields_of(F.col("record")))
+def _listing(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan. The list never enters Python."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
+
+
+def _numbered_records(content: Column) -> Column:
+    return F.posexplode(records_of(content)).alias("record_no", "record")
+
+
+def _split_fields(texts: DataFrame) -> DataFrame:
+    return computed_once(texts, "fields", fields_of(F.col("record"))).drop("record")
+
+
+def _judge_records(records: DataFrame) -> DataFrame:
     reason = "coalesce(fault, if(size(fields) > size(names), 'more fields than the header', null)) AS reason"
-    return split.selectExpr("file", "bigint(record_no) AS record_no", "names", "fields", reason)
+    return records.selectExpr("file", "bigint(record_no) AS record_no", "names", "fields", reason)
 
 
 def _unless_null_marker(field: Column) -> Column:

@@ -8,10 +8,7 @@ A field that starts with a quote runs to its closing quote, or to the end of the
 commas, line breaks and doubled quotes. Lines end in LF or CRLF, and empty lines are not records.
 """
 
-import re
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -21,6 +18,7 @@ _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD_IN_FILE}(?:,{_FIELD_I
 _FIELD_AFTER_COMMA = rf",({_QUOTED_START}[^,]*+)"
 _QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
 _ENDS_INSIDE_QUOTES = rf'^(?:{_QUOTED_START}[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_CONTINUES = "if(begins_inside, was_open_if_inside, was_open_if_outside)"
 
 
 def records_of(content: Column) -> Column:
@@ -45,18 +43,23 @@ def fields_of(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(raw_fields, unquote)).otherwise(F.split(record, ","))
 
 
-def read_split_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file``, ``record_no`` (0 for the header) and ``record`` of files too large for one task.
+def file_name(uri: Column) -> Column:
+    """The plain name of the ``file`` at a percent-encoded path."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file")
+
+
+def split_records(text: DataFrame) -> DataFrame:
+    """``file``, ``record_no`` (0 for the header) and ``record`` from a text scan of files too large for one task.
 
     Each split of a file is scanned twice over in one pass: as if it began outside quotes, and as if
     it began inside. Chaining the splits' outcomes then tells which reading is the true one and how
     many records came before, and the lines of a record meet under that number.
     """
     line = F.col("value")
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    lines = spark.read.text(literal_paths, lineSep="\n").select(
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file"),
+    lines = text.select(
+        file_name(F.col("_metadata.file_path")),
         F.expr("_metadata.file_block_start AS split"),
+        F.expr("_metadata.file_size AS file_size"),
         F.monotonically_increasing_id().alias("line_no"),
         line.alias("line"),
         line.isin("", "\r").alias("blank"),
@@ -70,23 +73,36 @@ def read_split_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             for start in ("outside", "inside")
         }
     )
-    outcome = F.struct("open_if_outside", "open_if_inside", "starts_if_outside", "starts_if_inside")
-    splits = lines.groupBy("file", "split").agg(F.max_by(outcome, "line_no").alias("last"))
+    outcome = F.struct("line_no", "open_if_outside", "open_if_inside", "starts_if_outside", "starts_if_inside")
+    splits = lines.groupBy("file", "split", "file_size").agg(
+        F.max_by(outcome, "line_no").alias("last"), F.sum(F.octet_length("line") + 1).alias("bytes")
+    )
     in_file = Window.partitionBy("file").orderBy("split")
     starts = F.expr("if(was_open_if_outside, starts_if_inside, starts_if_outside)")
-    splits = _chain_quote_states(splits.select("file", "split", "last.*"), in_file).select(
+    # The scan hides a byte order mark and whether the last line was ended, but the file's size tells.
+    unseen_bytes = F.col("file_size") - F.sum("bytes").over(in_file)
+    is_last = F.lead("split").over(in_file).isNull()
+    splits = _chain_quote_states(splits.select("*", "last.*"), in_file).select(
         "file",
         "split",
         F.col("was_open_if_outside").alias("begins_inside"),
         (F.sum(starts).over(in_file) - starts).alias("records_before"),
+        F.when(is_last & ~unseen_bytes.isin(0, 3), F.col("line_no")).alias("unended_line"),
     )
     record_no = F.expr("records_before + if(begins_inside, starts_if_inside, starts_if_outside) - 1")
+    own_text = (
+        F.when(F.expr("line_no = unended_line"), F.col("line"))
+        .when(F.expr("if(begins_inside, open_if_inside, open_if_outside)"), F.concat("line", F.lit("\n")))
+        .otherwise(F.regexp_replace("line", r"\r\z", ""))
+    )
     return (
         lines.join(splits, ["file", "split"])
-        .where("NOT blank OR if(begins_inside, was_open_if_inside, was_open_if_outside)")
-        .groupBy("file", record_no.alias("record_no"))
+        .withColumn("line", own_text)
+        .where("line != ''")
+        # A lone CR that no LF follows is text, and so a record of its own.
+        .groupBy("file", (record_no + F.expr(f"int(blank AND NOT {_CONTINUES})")).alias("record_no"))
         .agg(F.sort_array(F.collect_list(F.struct("split", "line_no", "line"))).alias("lines"))
-        .select("file", "record_no", F.regexp_replace(F.array_join("lines.line", "\n"), r"\r\z", "").alias("record"))
+        .select("file", "record_no", F.array_join("lines.line", "").alias("record"))
     )
 
 

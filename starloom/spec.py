@@ -6,11 +6,12 @@ rows their order, and one string column of source text per cell.
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from starloom.errors import ColumnError
 
 ROW_NO = "row_no"
+OTHER_CELLS = "other_cells"
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,8 @@ class CatalogSpec:
         type_overrides: Kinds (BIGINT, DECIMAL, BOOLEAN, TEXT) that replace the inferred ones.
         single_valued: Attributes that the live schema holds as foreign keys. Loads decide this
             from the data; feeds, which never see all the data at once, go by this list.
+        cells: The columns that exports are expected to have. If given, any others of a CSV file
+            are kept together in the one column ``other_cells`` instead of widening the tables.
     """
 
     key: str
@@ -39,6 +42,7 @@ class CatalogSpec:
     verbatim_columns: tuple[str, ...] = ()
     type_overrides: Mapping[str, str] = field(default_factory=dict)
     single_valued: tuple[str, ...] = ()
+    cells: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         for delimiter in (self.delimiter, *self.own_delimiters.values()):
@@ -96,7 +100,7 @@ def bridge_table(attribute: str) -> str:
 
 
 # Column names of the workwear export.
-WORKWEAR = CatalogSpec(
+_WORKWEAR_MODEL = CatalogSpec(
     key="product_quality_colour_number",
     attributes=(
         "product_type",
@@ -129,11 +133,11 @@ WORKWEAR = CatalogSpec(
 
 # Every cell of a complete workwear export, in its usual order.
 WORKWEAR_CELLS = (
-    WORKWEAR.key,
+    _WORKWEAR_MODEL.key,
     "barcode",
     "product_name",
-    *WORKWEAR.attributes,
-    *WORKWEAR.size_columns,
+    *_WORKWEAR_MODEL.attributes,
+    *_WORKWEAR_MODEL.size_columns,
     "oversized",
     "list_price",
     "weight_kg",
@@ -144,3 +148,5 @@ WORKWEAR_CELLS = (
     "launch_date",
     "description",
 )
+
+WORKWEAR = replace(_WORKWEAR_MODEL, cells=WORKWEAR_CELLS)

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,16 +30,9 @@ class Folder:
     def names(self) -> list[str]:
         return [entry.getPath().getName() for entry in self._entries()]
 
-    def measure(self, max_bytes: int) -> tuple[int, list[tuple[str, int]]]:
-        """The total size of the files up to ``max_bytes``, and the path and size of each empty or larger one."""
-        total, others = 0, []
-        for entry in self._entries():
-            size = entry.getLen()
-            if 0 < size <= max_bytes:
-                total += size
-            elif entry.isFile() and not entry.getPath().getName().startswith(("_", ".")):
-                others.append((entry.getPath().toString(), size))
-        return total, others
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._root).getLength()
 
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._child(name))
@@ -59,6 +53,17 @@ class Folder:
             stream.close()
         return not self.exists(name) and self._system.rename(pending, self._child(name))
 
+    def create_once(self, name: str, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill a hidden path, and then show that under ``name``. Does nothing if the name is taken."""
+        if not self.exists(name):
+            pending = self._child(f".{uuid.uuid4().hex}.pending")
+            write(pending.toString())
+            if not self._system.rename(pending, self._child(name)):
+                raise OSError(f"could not create {name} in {self.location}")
+
+    def delete(self, name: str) -> None:
+        self._system.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._as_path(self._root, name)
 

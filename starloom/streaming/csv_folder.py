@@ -1,19 +1,23 @@
 """Ingest CSV exports as they land in a folder."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starloom.operators.reshape import union_all
 from starloom.plans.files import QUARANTINE
 from starloom.session import in_parallel, local_table
 from starloom.sinks.target import Draft, Release, Target
-from starloom.sources.csv_exports import WHOLE_FILE_BYTES, packed, scan_files, whole_files
+from starloom.sources.csv_exports import WHOLE_FILE_BYTES, parse_contents, parse_lines, scan_parsed, whole_files
 from starloom.spec import CatalogSpec
 from starloom.storage import Folder
-from starloom.streaming.feed import BYTES_PER_BATCH
-from starloom.streaming.sink import Stream, release_stream
+from starloom.streaming.feed import file_stream
+from starloom.streaming.sink import Stream, batch_files, release_stream
 
 CSV_RECORDS, FILE_LOG = "csv_records", "file_log"
 
+_NAME = "csv-folder"
 _LOG_SCHEMA = "file string, status string, records bigint, loaded bigint, quarantined bigint"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -21,19 +25,22 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 def csv_stream(folder: str, target: Target, spec: CatalogSpec, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Stream:
     """Take in each file once: good records to ``CSV_RECORDS``, others to quarantine, a line to ``FILE_LOG``.
 
-    The record table gains a column whenever a file brings a new one. Files must appear whole, for
-    example by being renamed into the folder.
+    The record table gains a column whenever a file brings a new one, unless the spec lists its cells.
+    Files must appear whole, for example by being renamed into the folder.
     """
-    spark, watched = target.spark, Folder(target.spark, folder)
-    watched.create()
-    arrivals = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-
-    def ingest(draft: Draft, contents: DataFrame) -> None:
-        # Empty and large files start a batch like any other, but their content is not in it. The list
-        # of them is staged, so that a resumed batch covers the same files in all three tables.
-        total_bytes, listed = watched.measure(whole_file_bytes)
-        others = draft.stage("others", _unlogged(listed, draft.base)).collect()
-        scan = scan_files(packed(contents, total_bytes), others, spec).checkpointed()
+    spark = target.spark
+    Folder(spark, folder).create()
+    arrivals = file_stream(spark, _BINARY_FILES).format("binaryFile").load(folder)
+    large = arrivals.where(F.col("length") > whole_file_bytes).select("path")
+
+    def ingest(draft: Draft, batch: DataFrame) -> None:
+        # A batch has a bounded size, and so few large files. They come by path, to be read in splits.
+        seen = Observation()
+        parsed = parse_contents(batch.observe(seen, F.collect_set("path").alias("paths")))
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in seen.get["paths"]]
+        if paths:
+            parsed = parsed.union(parse_lines(spark.read.text(paths, lineSep="\n")))
+        scan = scan_parsed(batch_files(draft, _NAME), parsed, spec)
         in_parallel(
             spark,
             lambda: draft.append(CSV_RECORDS, scan.rows(scan.column_names())),
@@ -41,7 +48,7 @@ def csv_stream(folder: str, target: Target, spec: CatalogSpec, whole_file_bytes:
             lambda: draft.append(FILE_LOG, scan.log()),
         )
 
-    return release_stream(whole_files(arrivals.load(folder), whole_file_bytes), target, "csv-folder", ingest)
+    return release_stream(union_all(whole_files(arrivals, whole_file_bytes), large), target, _NAME, ingest)
 
 
 def file_log(release: Release) -> DataFrame:
@@ -49,8 +56,3 @@ def file_log(release: Release) -> DataFrame:
     if FILE_LOG in release.tables:
         return release.read(FILE_LOG)
     return local_table(release.target.spark, [], _LOG_SCHEMA)
-
-
-def _unlogged(files: list[tuple[str, int]], release: Release) -> DataFrame:
-    listed = local_table(release.target.spark, files, "path string, size bigint")
-    return listed.join(file_log(release), F.expr("substring_index(path, '/', -1) = file"), "left_anti")

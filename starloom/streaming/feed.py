@@ -4,23 +4,33 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starloom.functions.text import quoted
+from starloom.operators.reshape import union_all
 from starloom.spec import ROW_NO, WORKWEAR_CELLS
 from starloom.storage import Folder
 
 # Bounds a micro-batch, so that a long backlog is worked off in steps.
 BYTES_PER_BATCH = 16 << 30
 
+# By default Spark skips, in silence, any file that is dated a week before the newest one.
+NO_AGE_LIMIT = "1000000d"
+
+
+def file_stream(spark: SparkSession, schema: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every file once, whatever date it bears."""
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=NO_AGE_LIMIT)
+
 
 def read_feed(
     spark: SparkSession, folder: str, cells: Sequence[str] = WORKWEAR_CELLS, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Stream the Parquet deliveries that land in a folder. Rows that share a ``row_no`` are copies."""
+    """Stream the Parquet deliveries that land in or below a folder. Rows that share a ``row_no`` are copies."""
     columns = [f"{ROW_NO} bigint", "batch_no int", "exported_at timestamp"]
     columns += [f"{quoted(name)} string" for name in cells]
     Folder(spark, folder).create()
-    return spark.readStream.schema(", ".join(columns)).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
+    return file_stream(spark, ", ".join(columns), bytes_per_batch).parquet(folder, recursiveFileLookup=True)
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], lowest: Sequence[str]) -> DataFrame:
@@ -39,6 +49,18 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], lowest: Sequence[str
     )
 
 
+def with_first_sightings(feed: DataFrame) -> DataFrame:
+    """The feed's rows, and a marker for each ``row_no`` that is new. Run it in update mode, into `unseen_rows`."""
+    markers = first_sightings(feed, [ROW_NO], lowest=[]).withColumn("unseen", F.lit(True))
+    return union_all(feed.select(ROW_NO, F.struct("*").alias("row")), markers)
+
+
+def unseen_rows(batch: DataFrame) -> DataFrame:
+    """One copy of each row that no earlier batch had. Copies are combined before they are shuffled."""
+    once = batch.groupBy(ROW_NO).agg(F.any_value("row", True).alias("row"), F.max("unseen").alias("unseen"))
+    return once.where("unseen").select("row.*")
+
+
 def instalments(recorded: DataFrame, arrival: str, count: int) -> Iterator[DataFrame]:
     """All rows of a recorded table, in up to ``count`` consecutive ranges of its ``arrival`` number."""
     first, last = recorded.agg(F.min(arrival), F.max(arrival)).first()

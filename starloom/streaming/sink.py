@@ -83,7 +83,18 @@ def release_stream(
             draft.publish()
 
     writer = changes.writeStream.outputMode(output_mode).foreachBatch(publish_batch)
-    return Stream(changes.sparkSession, writer.option("checkpointLocation", f"{target.root}/_streams/{name}"))
+    return Stream(changes.sparkSession, writer.option("checkpointLocation", _checkpoint(target, name)))
+
+
+def batch_files(draft: Draft, name: str) -> DataFrame:
+    """The ``path`` of every file in the batch that a file stream is adding, from the log that its source keeps."""
+    batch_id, log = draft.preview().applied[name], f"{_checkpoint(draft.target, name)}/sources/0"
+    entries = draft.target.spark.read.schema("path string, batchId bigint").json(f"{log}/{batch_id}{{,.compact}}")
+    return entries.where(F.col("batchId") == batch_id).select("path")
+
+
+def _checkpoint(target: Target, name: str) -> str:
+    return f"{target.root}/_streams/{name}"
 
 
 @dataclass(frozen=True)

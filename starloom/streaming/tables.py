@@ -13,13 +13,14 @@ from starloom.operators import dimensions
 from starloom.operators.embedding import embed_new_values
 from starloom.operators.products import collapse, join_sizes, normalize_lists, product_columns
 from starloom.operators.tokens import linked_values
-from starloom.plans.load import LoadSettings, load_into
+from starloom.plans.deliveries import load_deliveries
+from starloom.plans.load import LoadSettings
 from starloom.plans.rawdata import number_rows
-from starloom.sinks.catalogs import BY_ATTRIBUTE, open_catalog
+from starloom.sinks.catalogs import BY_ATTRIBUTE, open_catalog, record_encoder
 from starloom.sinks.target import Draft, Target
 from starloom.sources.tables import as_export
 from starloom.spec import ROW_NO, CatalogSpec
-from starloom.streaming.feed import first_sightings
+from starloom.streaming.feed import first_sightings, unseen_rows, with_first_sightings
 from starloom.streaming.sink import Changelog, Stream, release_stream
 
 # Links that a feed keeps by business key, for products that may not have an id yet.
@@ -35,9 +36,9 @@ def rawdata_stream(feed: DataFrame, target: Target) -> Stream:
     """Append each row once, unchanged, with ids that continue the table's without a gap."""
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        draft.append(RAWDATA, number_rows(draft.stage("rows", batch), draft.base))
+        draft.append(RAWDATA, number_rows(draft.stage("rows", unseen_rows(batch)), draft.base))
 
-    return release_stream(feed.dropDuplicates([ROW_NO]), target, "rawdata", append)
+    return release_stream(with_first_sightings(feed), target, "rawdata", append, "update")
 
 
 def product_stream(feed: DataFrame, target: Target, spec: CatalogSpec) -> Stream:
@@ -103,16 +104,18 @@ def bridge_stream(
 
 
 def catalog_stream(feed: DataFrame, target: Target, settings: LoadSettings) -> Stream:
-    """Run the whole append load on each batch's unseen rows, publishing all tables together."""
+    """Load each batch's unseen rows into all tables together. Where batches end does not change the catalog."""
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        load_into(draft, draft.stage("export", batch), settings)
+        load_deliveries(draft, draft.stage("rows", unseen_rows(batch)), settings)
 
-    return release_stream(as_export(feed), target, "catalog", load)
+    return release_stream(with_first_sightings(feed), target, "catalog", load, "update")
 
 
 def _grow_dimensions(draft: Draft, spec: CatalogSpec, mentions: DataFrame, encoder: Encoder | None) -> DataFrame:
     """Append the mentioned values that are not stored, and return the dimensions afterwards."""
+    if encoder is not None:
+        record_encoder(draft, encoder)
     created = dimensions.new_values(mentions, open_catalog(draft.base, spec).values)
     rows = dimensions.unembedded(created) if encoder is None else embed_new_values(created, encoder)
     draft.append(DIMENSIONS, rows, BY_ATTRIBUTE)

@@ -62,3 +62,5 @@ def test_named_jobs_are_listed_and_run(spark, run, odd_dir, tmp_path, capsys):
     assert run("run", "detect_cardinality", odd_dir, "--save", tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 12
     assert run("run", "detect_cardinality", odd_dir, "--encoder=hashing") == 1
+    assert run("run", "embed_text", odd_dir) == 1
+    assert "embed_text needs --encoder" in capsys.readouterr().err

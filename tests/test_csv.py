@@ -2,14 +2,17 @@
 
 import csv
 import io
+import json
 import random
+from dataclasses import replace
+from itertools import product
 
 import pytest
 
 from starloom.session import local_table, session_settings
 from starloom.sources.archive import unpack_files
 from starloom.sources.csv_exports import scan_contents, scan_folder
-from tests.support import SMALL, rows
+from tests.support import SMALL, SMALL_CELLS, rows
 
 HEADER = "SKU,Brand,Tags,Size"
 
@@ -41,8 +44,7 @@ def test_whole_files_parse_like_python(spark):
 
 def test_large_files_parse_like_python_wherever_they_are_split(spark, tmp_path):
     source = random.Random(6)
-    # The ending closes any quote that the noise left open.
-    contents = {f"{n} [a+b]%.csv": noise(source, 700) + 'x"y\n' for n in range(8)}
+    contents = {f"{n} [a+b]%.csv": noise(source, 700) for n in range(8)}
     contents["field over many splits.csv"] = 'a,b\r\n1,"' + "x,y\r\n\n" * 100 + '"\r\n2,3'
     contents |= {"blank.csv": "\n" * 90, "small.csv": "a\n1", "empty.csv": ""}
     for name, content in contents.items():
@@ -52,6 +54,25 @@ def test_large_files_parse_like_python_wherever_they_are_split(spark, tmp_path):
     assert found == {name: python_records(content) for name, content in contents.items()}
 
 
+def test_split_and_whole_files_agree_on_every_ending(spark, tmp_path):
+    starts = ["", "\ufeff", "a,b\n", '\ufeffa,b\r\n1,"M', "a,b\n1,M"]
+    for number, parts in enumerate(product(starts, *[["", "\n", "\r", '"']] * 3)):
+        (tmp_path / f"{number}.csv").write_bytes("".join(parts).encode())
+    whole = scanned_records(scan_folder(spark, str(tmp_path), SMALL))
+    assert len(whole) == 320
+    assert scanned_records(scan_folder(spark, str(tmp_path), SMALL, whole_file_bytes=0)) == whole
+
+
+def test_any_number_of_unexpected_columns_shares_one_column(spark, tmp_path):
+    extras = {f"extra_{number}": f"{number};" for number in range(1601)}
+    (tmp_path / "1.csv").write_text(f"{HEADER},{','.join(extras)}\nA,b,c,M,{','.join(extras.values())}\n")
+    (tmp_path / "2.csv").write_text(f"{HEADER},Price\nB,b,c,M,2\n")
+    export = scan_folder(spark, str(tmp_path), replace(SMALL, cells=SMALL_CELLS)).export()
+    assert export.columns == ["row_no", "sku", "brand", "tags", "size", "other_cells", "price"]
+    (_, wide), (_, narrow) = rows(export, "sku", "other_cells")
+    assert (json.loads(wide), narrow) == (extras, None)
+
+
 @pytest.fixture(scope="module")
 def scan(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("inbox")
@@ -63,7 +84,7 @@ def scan(spark, tmp_path_factory):
     }
     for name, content in files.items():
         (folder / name).write_text(content)
-    return scan_folder(spark, str(folder), SMALL).checkpointed()
+    return scan_folder(spark, str(folder), SMALL)
 
 
 def test_export_matches_columns_by_name_and_orders_files_by_number(scan):

@@ -1,5 +1,6 @@
 """Encoders and the jobs that run them."""
 
+import os
 import sys
 from itertools import combinations
 from types import SimpleNamespace
@@ -12,18 +13,18 @@ from starloom.catalog import VALUES_SCHEMA
 from starloom.encoders import HashingEncoder, OnnxEncoder, SentenceEncoder, encoder_named
 from starloom.errors import EncoderUnavailable
 from starloom.functions.vectors import DIMENSIONS
-from starloom.jobs import common_sql, vectors
-from starloom.operators.embedding import embed_new_values, embed_texts, repair_action, repair_embeddings
+from starloom.jobs import common_sql, rehearsals, vectors
+from starloom.operators.embedding import embed_new_values, embed_texts, encode, repair_action, repair_embeddings
 from starloom.session import local_table
 from tests.support import query_folder, random_vectors, rows
 
 
 def encoder_of(encode_batch):
-    return SimpleNamespace(open=lambda: encode_batch)
+    return SimpleNamespace(name="made up", check=lambda: None, open=lambda: encode_batch)
 
 
 def test_every_token_gets_a_unit_vector_that_reflects_its_words(spark, sample_dir):
-    embedded = {text: np.array(vector) for text, vector in vectors.embed_text(spark, sample_dir).collect()}
+    embedded = {text: np.array(vector) for text, vector in rehearsals.embed_text(spark, sample_dir).collect()}
     tokens = query_folder(sample_dir, f"SELECT DISTINCT value FROM {common_sql.tokens('catalog_rows')}")
     assert sorted(embedded) == sorted(tokens["value"].to_pylist())
     matrix = np.array(list(embedded.values()))
@@ -36,12 +37,12 @@ def test_every_token_gets_a_unit_vector_that_reflects_its_words(spark, sample_di
 
 
 def test_hashed_vectors_depend_on_their_own_text_alone():
-    encode = HashingEncoder().open()
+    hashed = HashingEncoder().open()
     texts = ["", "x", "Knee Pocket", "😀"]
-    together = encode(texts)
+    together = hashed(texts)
     assert together.any(axis=1).all()
     for text, vector in zip(texts, together):
-        assert (encode([text.upper()]) == vector).all()
+        assert (hashed([text.upper()]) == vector).all()
 
 
 def test_a_text_is_encoded_once_however_many_rows_share_it(spark):
@@ -64,7 +65,7 @@ def test_a_text_is_encoded_once_however_many_rows_share_it(spark):
 
 def test_backfill_touches_only_what_is_broken(spark, odd_dir):
     stored = query_folder(odd_dir, f"SELECT *, {common_sql.USABLE} AS usable FROM stored_values").to_pylist()
-    result = vectors.backfill_embeddings(spark, odd_dir)
+    result = rehearsals.backfill_embeddings(spark, odd_dir)
     repaired = {(row.attribute, row.id): row for row in result.collect()}
     assert len(repaired) == len(stored)
     for before in stored:
@@ -97,10 +98,10 @@ def test_a_missing_model_is_an_error_and_never_replaced(spark, sample_dir, monke
 
 def test_a_sentence_model_sees_all_of_a_long_text(monkeypatch):
     # A made-up model whose tokens are letters, and which counts the a's and b's in its window of four.
-    def encode(texts, **_):
+    def count(texts, **_):
         return np.array([[text[:4].count(letter) for letter in "ab"] for text in texts])
 
-    model = SimpleNamespace(tokenizer=SimpleNamespace(tokenize=list), max_seq_length=6, encode=encode)
+    model = SimpleNamespace(tokenizer=SimpleNamespace(tokenize=list), max_seq_length=6, encode=count)
     monkeypatch.setitem(sys.modules, "sentence_transformers", SimpleNamespace(SentenceTransformer=lambda name: model))
     assert SentenceEncoder().open()(["a", "a" * 15 + "b"]).tolist() == [[1, 0], [60, 4]]
 
@@ -142,3 +143,24 @@ def test_an_onnx_model_is_averaged_over_the_whole_text(spark, tmp_path):
     embedded = dict(embed_texts(texts, OnnxEncoder(str(tmp_path), window_tokens=4, batch_size=3)).collect())
     for text, total in expected.items():
         assert np.allclose(embedded[text], total / np.linalg.norm(total), atol=2e-6)
+
+
+def test_a_model_is_loaded_once_per_worker_and_never_by_the_session(spark, tmp_path):
+    loads = tmp_path / "loads"
+
+    class CountingEncoder(OnnxEncoder):
+        def check(self):
+            pass
+
+        def _load(self):
+            with loads.open("a") as log:
+                log.write(f"{os.getpid()}\n")
+            return None, SimpleNamespace(encode_batch=list)
+
+        def _sum_token_vectors(self, model, encodings):
+            return np.ones((len(encodings), DIMENSIONS))
+
+    texts = spark.range(0, 64, numPartitions=64).selectExpr("string(id) AS value")
+    assert len(texts.select(encode(texts.value, CountingEncoder(str(tmp_path)))).collect()) == 64
+    processes = loads.read_text().split()
+    assert len(processes) == len(set(processes)) < 64 and str(os.getpid()) not in processes

@@ -97,7 +97,7 @@ def test_column_types_follow_their_cells(spark):
         "barcode": "TEXT",
         "flag": "TEXT",
     }
-    assert infer_kinds(frame.limit(0), ["whole"], {}) == {"whole": "TEXT"}
+    assert infer_kinds(frame.limit(0), ["whole"], {}) == {"whole": "BIGINT"}
 
 
 def test_a_single_late_cell_decides_a_kind(spark):

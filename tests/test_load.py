@@ -10,13 +10,15 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starloom.encoders import HashingEncoder, OnnxEncoder
-from starloom.errors import AuditFailed, ColumnError, EncoderUnavailable, TargetNotEmpty
+from starloom.errors import AuditFailed, ColumnError, EncoderMismatch, EncoderUnavailable, TargetNotEmpty
 from starloom.operators.integrity import require_sound
 from starloom.plans import load
 from starloom.plans.files import load_csv_folder
 from starloom.plans.load import LoadSettings, load_catalog
 from starloom.plans.rawdata import UNFIT_CELLS, load_raw_rows
-from starloom.sinks.catalogs import publish_catalog
+from starloom.plans.upkeep import prune_values
+from starloom.sinks.catalogs import open_catalog, publish_catalog
+from starloom.sinks.retention import unused_paths
 from starloom.spec import CatalogSpec
 from tests.support import SMALL, rows, small_catalog, small_export
 
@@ -151,7 +153,7 @@ def test_a_task_that_dies_while_writing_leaves_no_trace(spark, stocked):
             raise OSError("made-up loss of an executor")
         return HashingEncoder().open()
 
-    settings = LoadSettings(SimpleNamespace(open=open_or_die), SMALL)
+    settings = LoadSettings(SimpleNamespace(name="hashing", check=lambda: None, open=open_or_die), SMALL)
     report = load_catalog(small_export(spark, LATER), stocked, settings, "append")
     assert_later_export_was_appended(report.catalog)
     assert report.release.row_count("dimensions") == 6
@@ -199,7 +201,7 @@ def test_a_load_that_cannot_work_is_refused_before_it_writes(spark, stocked, tmp
         load_catalog(export, stocked, replace(SETTINGS, encoder=OnnxEncoder(str(tmp_path))), "append")
     with pytest.raises(ValueError, match="mode"):
         load_catalog(export, stocked, SETTINGS, "overwrite")
-    assert stocked.unused_folders() == []
+    assert unused_paths(stocked) == []
 
 
 def test_raw_rows_take_overrides_first_and_stored_types_later(spark, target):
@@ -208,3 +210,43 @@ def test_raw_rows_take_overrides_first_and_stored_types_later(spark, target):
     table = load_raw_rows(small_export(spark, [("B", "b", "t", "020", "1.5")]), target, SMALL)
     assert rows(table, "id", "size", "price") == [(1, "010", 1), (2, "020", None)]
     assert rows(target.current().read(UNFIT_CELLS), "column_name", "cell") == [("price", "1.5")]
+
+
+def test_a_retry_with_a_corrected_export_starts_afresh(spark, stocked):
+    def stop(table):
+        if table == "rawdata":
+            raise OSError("made-up disk failure")
+
+    faulty = small_export(spark, [("A", "Zetta", "zip, vent", "L", "cheap"), LATER[1]])
+    with pytest.raises(OSError):
+        load_catalog(faulty, stocked, replace(SETTINGS, before_write=stop), "append", load_id="march")
+    corrected = load_catalog(small_export(spark, LATER), stocked, SETTINGS, "append", load_id="march")
+    assert_later_export_was_appended(corrected.catalog)
+
+
+def test_an_empty_first_load_pins_no_types_but_its_encoder(spark, target):
+    load_catalog(small_export(spark, []), target, SETTINGS)
+    export = small_export(spark, [("A", "a", "t", "M", "1.5")])
+    catalog = load_catalog(export, target, SETTINGS, "append").catalog
+    assert rows(catalog.rawdata, "sku", "price") == rows(catalog.products, "sku", "price") == [("A", Decimal("1.5"))]
+
+    other = SimpleNamespace(name="another model", check=lambda: None)
+    with pytest.raises(EncoderMismatch, match="hashing"):
+        load_catalog(export, target, replace(SETTINGS, encoder=other), "append")
+
+
+def test_an_append_rewrites_only_the_file_of_its_key(spark, target):
+    stored = small_catalog(spark, products=[(n, f"P{n}", None, None, None) for n in range(1, 81)])
+    publish_catalog(stored.changed(products=stored.products.repartitionByRange(8, "id")), target)
+    report = load_catalog(small_export(spark, [("P33", "Acme", "zip", "M", "1")]), target, SETTINGS, "append")
+    assert list(report.release.tables["product_data"].segments.values()) == [70, 11]
+    assert rows(report.catalog.products.where("brand_id = 1"), "id") == [(33,), (81,)]
+    assert rows(report.catalog.products, "id") == [(n,) for n in range(1, 82)]
+
+
+def test_a_change_published_to_an_empty_target_brings_the_whole_catalog(spark, target):
+    values = [("tags", 1, "zip", None), ("tags", 2, "unused", None)]
+    stored = small_catalog(spark, [(1, "A", None, "zip", None)], values, links=[(1, "tags", 1)], sizes=[(1, "M")])
+    publish_catalog(prune_values(stored).catalog, target, since=stored)
+    counts = dict(rows(open_catalog(target.current(), SMALL).table_counts(), "table_name", "row_count"))
+    assert counts == {"brand": 0, "tags": 1, "sizes": 1, "product_data": 1, "product_data_tags_map": 1}

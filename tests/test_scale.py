@@ -13,6 +13,7 @@ from starloom.jobs import modelling, profiling, shop, upkeep
 from starloom.operators import joins, numbering
 from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup, top_k
+from starloom.operators.links import absent_pairs
 from starloom.search.tiles import compare_in_tiles
 from starloom.session import local_table, session_settings, shared_folder, spread
 from tests.support import rows
@@ -44,6 +45,25 @@ def test_ids_are_dense_and_ordered_however_far_apart_the_ordinals_are(spark, mon
     assert rows(numbered) == sorted(expected)
 
 
+def test_wide_rows_are_ranked_without_being_shuffled(spark, capsys):
+    source = random.Random(3)
+    ordinals = sorted({source.randrange(-(2**bits), 2**bits) for bits in (8, 20, 63) for _ in range(200)})
+    frame = local_table(spark, [(n, "cell") for n in source.sample(ordinals, len(ordinals))], "n bigint, cell string")
+    ranked = numbering.rank_unique(frame, "n")
+    assert rows(ranked) == [(rank, n, "cell") for rank, n in enumerate(ordinals, 1)]
+    assert "hashpartitioning" not in plan_of(ranked, capsys)
+
+
+def test_stored_links_are_narrowed_to_their_owners_before_any_shuffle(spark, capsys):
+    stored = spark.range(1000).selectExpr("id AS cleaned_id", "'tags' AS attribute", "1L AS value_id")
+    pairs = local_table(spark, [(7, "tags", 1), (7, "tags", 2)], stored.schema)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        absent = absent_pairs(pairs, stored, spark.range(7, 8))
+        above_the_scan = plan_of(absent, capsys).partition("Range (0, 1000")[0]
+        assert rows(absent) == [(7, "tags", 2)]
+    assert "LeftSemi" in above_the_scan.rpartition("Exchange hashpartitioning")[2]
+
+
 def test_numbering_nothing_gives_nothing(spark):
     nothing = spark.range(0).toDF("ordinal")
     assert numbering.dense_ids(nothing, "ordinal", after=spark.range(0)).count() == 0

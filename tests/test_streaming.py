@@ -1,5 +1,7 @@
 """Streams under late rows, redeliveries, and stops at the worst moments."""
 
+import os
+import time
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
@@ -8,16 +10,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom.encoders import HashingEncoder
+from starloom.jobs import feeds
 from starloom.operators.integrity import require_sound
+from starloom.plans.deliveries import load_deliveries
 from starloom.plans.load import LoadSettings
-from starloom.session import local_table
-from starloom.sinks.catalogs import open_catalog
+from starloom.session import in_parallel, local_table, session_settings
+from starloom.sinks.catalogs import open_catalog, publish_catalog
 from starloom.sinks.target import Target
 from starloom.streaming import tables
 from starloom.streaming.csv_folder import CSV_RECORDS, FILE_LOG, csv_stream
 from starloom.streaming.feed import instalments, read_feed
 from starloom.streaming.monitor import FEED_SUMMARY, summary_stream
-from tests.support import SMALL, SMALL_CELLS, rows
+from tests.support import SMALL, SMALL_CELLS, rows, small_catalog
 
 MONDAY, TUESDAY = datetime(2025, 3, 3, 23, tzinfo=UTC), datetime(2025, 3, 4, tzinfo=UTC)
 FIRST = (5, 1, TUESDAY, "A", "Newer", "zip", "M", "1")
@@ -25,11 +29,13 @@ LATE = (2, 2, MONDAY, "A", "Older", "zip, hood", "S", "1")
 OTHER = (9, 3, TUESDAY, "B", "Newer", "vent, zip", "L", "1")
 
 
-def fail_once(monkeypatch, moment: str) -> None:
-    """Make the next publication fail 'before' or 'after' it takes effect."""
+def fail_once(monkeypatch, moment: str, from_release: int = 0) -> None:
+    """Make one publication fail 'before' or 'after' it takes effect."""
     commit = Target.commit
 
     def failing(target, release):
+        if release.number < from_release:
+            return commit(target, release)
         monkeypatch.setattr(Target, "commit", commit)
         if moment == "after":
             commit(target, release)
@@ -89,12 +95,13 @@ def test_a_replayed_batch_is_not_counted_twice(run_with_outage):
     assert rows(release.read(FEED_SUMMARY)) == [("2025-03-03", 2, 1, 0, 1, 0), ("2025-03-04", 4, 2, 0, 2, 1)]
 
 
-def test_the_whole_load_runs_once_per_batch(run_with_outage):
+def test_the_whole_load_runs_once_per_batch_and_a_late_row_beats_no_newer_one(run_with_outage):
     release = run_with_outage(partial(tables.catalog_stream, settings=LoadSettings(HashingEncoder(), SMALL)), "before")
     catalog = open_catalog(release, SMALL)
     assert release.number == catalog.rawdata.count() == 3
-    assert rows(catalog.products, "id", "sku", "brand_id") == [(1, "A", 2), (2, "A", 2), (3, "B", 1)]
-    assert rows(catalog.links, "cleaned_id", "value_id") == [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1), (3, 3)]
+    assert rows(catalog.products, "id", "sku", "brand_id") == [(1, "A", 1), (2, "B", 1)]
+    assert rows(catalog.products, "id", "brand", "size") == [(1, "Newer", "M | S"), (2, "Newer", "L")]
+    assert rows(catalog.links, "cleaned_id", "value_id") == [(1, 1), (1, 2), (2, 1), (2, 3)]
     require_sound(catalog)
 
 
@@ -131,3 +138,68 @@ def test_a_changelog_drops_superseded_rows_in_time(spark, target):
 def test_instalments_cover_every_row_in_order(spark, arrivals):
     recorded = local_table(spark, [(number,) for number in arrivals], "arrival bigint")
     assert [number for part in instalments(recorded, "arrival", 3) for (number,) in rows(part)] == arrivals
+
+
+def test_files_dated_a_year_back_are_loaded_by_both_sources(spark, target, tmp_path):
+    inbox, landing, long_ago = tmp_path / "inbox", tmp_path / "feed", time.time() - 365 * 86_400
+    feed = read_feed(spark, str(landing), SMALL_CELLS)
+    streams = [csv_stream(str(inbox), target, SMALL), tables.rawdata_stream(feed, target)]
+    for name, row in (("recent", FIRST), ("backdated", LATE)):
+        (inbox / f"{name}.csv").write_text("sku,brand,tags,size\nA,b,c,M\n")
+        local_table(spark, [row], feed.schema).write.parquet(str(landing / name))
+        for path in [inbox / "backdated.csv", *(landing / name).iterdir()] if name == "backdated" else []:
+            os.utime(path, (long_ago, long_ago))
+        for stream in streams:
+            stream.catch_up()
+    assert [target.current().row_count(name) for name in (CSV_RECORDS, "rawdata")] == [2, 2]
+
+
+def test_empty_files_are_logged_once_when_spark_compacts_its_own_log(spark, target, tmp_path):
+    with session_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        stream = csv_stream(str(tmp_path / "in box"), target, SMALL)
+        for number in range(3):
+            (tmp_path / "in box" / f"{number} +%.csv").write_text("")
+            stream.catch_up()
+    assert rows(target.current().read(FILE_LOG), "file") == [(f"{number} +%.csv",) for number in range(3)]
+
+
+@pytest.mark.parametrize("job", [feeds.stream_csv_folder, feeds.stream_load_counts, feeds.stream_foreign_keys])
+def test_a_job_that_is_stopped_and_called_again_ends_like_any_other(spark, small_dir, tmp_path, monkeypatch, job):
+    expected = rows(job(spark, small_dir))
+    fail_once(monkeypatch, "before", from_release=3)
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        job(spark, small_dir, str(tmp_path))
+    assert rows(job(spark, small_dir, str(tmp_path))) == expected
+
+
+def test_the_catalog_of_a_feed_does_not_depend_on_its_batches(spark, tmp_path):
+    feed = [
+        FIRST,
+        OTHER,
+        LATE,
+        (11, 3, None, " A", "Undated", "cuff", "XL", "x"),
+        (12, 4, TUESDAY, "B", "Twin; Label", "a|b", None, "2.5"),
+        (13, 4, MONDAY, None, "Nobody", "zip", "S", "1"),
+        (14, 5, TUESDAY, None, "Nobody else", "zip", "S", "1"),
+    ]
+    schema = read_feed(spark, str(tmp_path / "feed"), SMALL_CELLS).schema
+
+    def loaded(name, batches):
+        target = Target(spark, str(tmp_path / name))
+        publish_catalog(small_catalog(spark, [(4, "A", "Stored", None, 3)], [("brand", 3, "Stored", None)]), target)
+        for batch in batches:
+            draft = target.begin()
+            load_deliveries(draft, local_table(spark, batch, schema), LoadSettings(HashingEncoder(), SMALL))
+            draft.publish()
+        catalog = open_catalog(target.current(), SMALL)
+        links = catalog.references().join(catalog.value_rows("value"), ["attribute", "value_id"])
+        links = links.join(catalog.products.withColumnRenamed("id", "product_id"), "product_id")
+        products = rows(catalog.products, *SMALL_CELLS)
+        return rows(catalog.table_counts()), products, rows(links, "sku", "brand", "in_bridge", "attribute", "value")
+
+    batchings = {"one": [feed], "three": [feed[:2], feed[2:4], feed[4:]], "backwards": [[row] for row in feed[::-1]]}
+    whole, *others = in_parallel(spark, *(partial(loaded, *batching) for batching in batchings.items()))
+    assert others == [whole, whole]
+    _, products, links = whole
+    assert [product[1] for product in products] == ["Nobody else", "Newer", "Stored", "Undated", "Twin | Label"]
+    assert {(sku, value) for sku, _, in_bridge, _, value in links if not in_bridge} == {("A", "Newer"), ("B", "Newer")}

@@ -4,6 +4,8 @@ import pytest
 
 from starloom.errors import PublishConflict
 from starloom.session import local_table
+from starloom.sinks.retention import purge, unused_paths
+from starloom.sinks.target import Target
 from tests.support import rows
 
 
@@ -29,7 +31,7 @@ def test_the_second_of_two_writers_is_refused(spark, target):
     with pytest.raises(PublishConflict):
         loser.publish()
     assert target.current().read("numbers").count() == 1
-    assert len(target.unused_folders()) == 1
+    assert len(unused_paths(target)) == 1
 
 
 def test_a_named_draft_reuses_finished_writes_unless_it_starts_afresh(spark, target):
@@ -60,3 +62,37 @@ def test_small_segments_are_merged_and_large_ones_left_alone(spark, target):
         draft.publish()
     assert list(target.current().tables["numbers"].segments.values()) == [10, 4]
     assert rows(target.current().read("numbers")) == [(n, str(n > 11).lower()) for n in range(14)]
+
+
+def test_only_the_files_that_hold_a_key_are_withdrawn(spark, target):
+    draft = target.begin()
+    draft.append("numbers", spark.range(0, 40, numPartitions=4))
+    draft.publish()
+    for key, sharing_its_file in ((12, range(10, 20)), (15, range(10, 20)), (39, range(30, 40))):
+        draft = target.begin()
+        taken = draft.withdraw("numbers", spark.range(key, key + 1))
+        assert rows(taken) == [(number,) for number in sharing_its_file]
+        draft.append("numbers", taken)
+        assert draft.publish().row_count("numbers") == 40
+        assert rows(Target(spark, target.root).current().read("numbers")) == [(number,) for number in range(40)]
+
+
+def test_a_purge_frees_its_own_unused_data_and_nothing_else(spark, target):
+    earlier_run = Target(spark, target.root).begin()
+    earlier_run.append("old", spark.range(1))
+    earlier_run.publish()
+    target.begin().append("numbers", spark.range(7))
+    draft = target.begin()
+    draft.clear()
+    draft.append("numbers", spark.range(0, 4, numPartitions=2))
+    draft.publish()
+    draft = target.begin()
+    draft.append("numbers", draft.withdraw("numbers", spark.range(1)).where("id > 0"))
+    draft.publish()
+    under_way = target.begin()
+    under_way.append("later", spark.range(2))
+
+    assert len(purge(target)) == 2 and purge(target) == []
+    assert rows(spark.read.parquet(f"{target.root}/numbers"), "id") == [(1,), (2,), (3,)]
+    assert under_way.publish().read("later").count() == 2
+    assert [path.split("/")[0] for path in unused_paths(target)] == ["old"]
