@@ -4,10 +4,9 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from starloom.storage import Folder
+from starloom.storage import Folder, task_file_system
 
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
@@ -21,7 +20,7 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
     location = destination.location
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(location)
+        system, root = task_file_system(location)
         for batch in batches:
             for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
                 pending = f"{root}/.{uuid.uuid4().hex}"
@@ -32,11 +31,3 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
 
     written = archive.select("file_id", "content").mapInArrow(write_files, "file_id bigint")
     written.write.format("noop").mode("append").save()
-
-
-def _open(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop location."""
-    scheme, _, path = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else location)

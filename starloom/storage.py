@@ -4,10 +4,20 @@ import json
 import uuid
 from collections.abc import Callable
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def task_file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a Hadoop location, for Python code inside tasks."""
+    scheme, _, path = location.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
+
+
 class Folder:
     """A folder on any file system that the session is configured for. It need not exist yet."""
 
