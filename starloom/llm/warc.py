@@ -22,7 +22,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starloom.llm.warc_records import BLANK_LINE, Archive, DamagedArchive, Record, encode_record
 from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.session import checkpoint, measured_checkpoint
-from starloom.storage import Folder
+from starloom.storage import Folder, task_file_system
 
 SPLIT_BYTES = 64 << 20
 MIN_SPLIT_BYTES = 1 << 20
@@ -111,15 +110,11 @@ def index_pages(records: DataFrame) -> DataFrame:
     return both.selectExpr("page_id", "size AS payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def _open(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(location, safe="/:@"))
-
-
 def _write_archive(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = next(batches, None)
     if first is None:
         return
-    system, root = _open(folder)
+    system, root = task_file_system(folder)
     task, count = TaskContext.get(), 0
     pending = f"{root}/.attempt-{task.taskAttemptId()}"
     with system.open_output_stream(pending, compression=None, buffer_size=BATCH_BYTES) as stream:
@@ -154,7 +149,7 @@ def _capture(date: str, page_id: int | None, url: str | None, payload: bytes, sh
 def _read_ranges(split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-        system, name = _open(split["path"])
+        system, name = task_file_system(split["path"])
         try:
             with system.open_input_file(name) as file:
                 for record in Archive(file).records(split["start"], split["start"] + split_bytes):
