@@ -13,7 +13,7 @@ The input has one row per turn: ``conv_id``, an integer ``turn``, ``role`` and `
 - Texts are rendered whole and unchanged. An empty table gives an empty one.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,10 +25,13 @@ from starloom.session import checkpoint
 
 TURNS_PER_PART = 1024
 
-# Windows run over segments of 2^10 turn numbers, so a huge conversation is spread over many tasks.
+# Windows run over segments of 2^10 turns, so a huge conversation is spread over many tasks.
 SEGMENT_BITS = 10
+LAST_TURN = 2**63 - 1
 
-PREFIX = ("position", "hash_a", "hash_b")
+# Two 64-bit lanes make one hash of 128 bits.
+LANES = ("hash_a", "hash_b")
+PREFIX = ("position", *LANES)
 
 
 @dataclass(frozen=True)
@@ -72,42 +75,56 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 def _messages(turns: DataFrame) -> DataFrame:
     """Turns without nulls, each with a ``place`` that sorts and identifies it within its conversation."""
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    digest = F.md5(F.concat_ws(":", F.length(role), role, text))
-    turn = F.col("turn").cast("long")
-    after_all_numbers = F.conv(F.substring(digest, 1, 3), 16, 10).cast("long") + (1 << 62)
-    place = F.struct(
-        F.coalesce(F.shiftright(turn, SEGMENT_BITS), after_all_numbers).alias("segment"),
-        F.coalesce(turn, F.lit(0)).alias("turn"),
-        digest.alias("digest"),
-    )
+    digest = (F.xxhash64(F.lit(lane), role, text).alias(lane) for lane in LANES)
+    place = F.struct(F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("turn"), *digest)
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id", place.alias("place"), role.alias("role"), text.alias("text")
     )
 
 
 def _prefix_hashes(messages: DataFrame) -> DataFrame:
-    """Each turn's ``position`` from 1, and a 128-bit hash of its conversation up to there."""
-    places = messages.select("conv_id", "place").distinct().withColumn("segment", F.col("place.segment"))
-    numbered = checkpoint(_roll(places, {"position": F.lit(1)}, F.sum, lambda a, b: a + b))
+    """Each turn's ``position`` from 1, and the hash of its conversation up to there."""
     # A turn's hash includes its position, so the XOR of the hashes depends on the order of the turns.
-    lanes = {lane: F.xxhash64(F.lit(lane), "position", "place.digest") for lane in ("hash_a", "hash_b")}
-    return checkpoint(_roll(numbered, lanes, F.bit_xor, lambda a, b: a.bitwiseXOR(b)))
+    turns = _numbered(messages).withColumns({lane: F.xxhash64("position", f"place.{lane}") for lane in LANES})
+    turns = turns.withColumn("segment", F.shiftright("position", SEGMENT_BITS))
+    rolled = _fold_earlier(turns, ["conv_id", "segment", "position"], LANES, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
+    hashes = (F.col("earlier")[lane].bitwiseXOR(F.col(lane)).alias(lane) for lane in LANES)
+    return checkpoint(rolled.select("conv_id", "place", "position", *hashes))
 
 
-def _roll(
-    places: DataFrame,
-    values: Mapping[str, Column],
-    fold: Callable[[Column | str], Column],
+def _numbered(messages: DataFrame) -> DataFrame:
+    """The distinct turns with their ``position``. A segment that ties have overfilled is cut into cells by digest."""
+    places = messages.select("conv_id", "place", F.shiftright("place.turn", SEGMENT_BITS).alias("segment"))
+    segment = ["conv_id", "segment"]
+    overfull = places.groupBy(*segment).count().where(F.col("count") > 1 << SEGMENT_BITS)
+    by_digest = F.array(F.col("place.turn"), F.shiftright(F.col("place")[LANES[0]], 64 - SEGMENT_BITS))
+    cell = F.when(F.col("count").isNotNull(), by_digest).otherwise(F.array()).alias("cell")
+    turns = lookup(places.distinct(), broadcast_if_small(overfull), segment, "left")
+    turns = turns.select(*segment, cell, "place", F.lit(1).alias("turns"))
+    counted = _fold_earlier(turns, [*segment, "cell", "place"], ["turns"], F.sum, lambda a, b: a + b)
+    return checkpoint(counted.select("conv_id", "place", (F.col("earlier.turns") + 1).alias("position")))
+
+
+def _fold_earlier(
+    rows: DataFrame,
+    path: Sequence[str],
+    values: Sequence[str],
+    fold: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Fold each value over a conversation so far: within the segment, and then with the segments before it."""
-    segment = ["conv_id", "segment"]
-    within = Window.partitionBy(*segment).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("conv_id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    totals = places.groupBy(*segment).agg(*(fold(value).alias(name) for name, value in values.items()))
-    carried = F.struct(*(F.coalesce(fold(name).over(earlier), F.lit(0)).alias(name) for name in values))
-    rolled = {name: combine(F.col("carried")[name], fold(value).over(within)) for name, value in values.items()}
-    return places.join(totals.select(*segment, carried.alias("carried")), segment).withColumns(rolled).drop("carried")
+    """Add the struct ``earlier``: each value folded over the conversation's rows that sort before by ``path``.
+
+    A window covers only the rows that differ in the path's last column. What precedes their group
+    is found in the same way from the groups' totals.
+    """
+    group = list(path[:-1])
+    before = Window.partitionBy(*group).orderBy(path[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = {name: F.coalesce(fold(name).over(before), F.lit(0)) for name in values}
+    if len(group) > 1:
+        totals = rows.groupBy(*group).agg(*(fold(name).alias(name) for name in values))
+        rows = rows.join(_fold_earlier(totals, group, values, fold, combine).select(*group, "earlier"), group)
+        earlier = {name: combine(F.col("earlier")[name], own) for name, own in earlier.items()}
+    return rows.withColumn("earlier", F.struct(*(value.alias(name) for name, value in earlier.items())))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:

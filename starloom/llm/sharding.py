@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.expressions import let, unit_hash
-from starloom.operators.joins import broadcast_if_small
-from starloom.session import shuffle_partitions
+from starloom.operators.joins import broadcast_if_small, lookup
+from starloom.session import checkpoint, shuffle_partitions
 
 # Enough ranges of slots for every task to get about the same number of rows.
 RANGES_PER_TASK = 16
 
+# Rows that are equal in every column share a hash. More than this many are numbered in pieces of this size.
+MAX_EQUAL_ROWS = 1 << 12
+
 
 def rendezvous_shard(key: Column | str, shards: int | Sequence[float]) -> Column:
     """The number of the shard that wins a key. Give a count of equal shards, or a weight for each.
@@ -44,6 +47,7 @@ def assign_shards(records: DataFrame, shards: int | Sequence[float], key: str =
 
     Slots follow a hash of the whole row. A shard is numbered in ranges of that hash, each starting
     where the ranges before it end, so neither a shard nor a much repeated key is sorted by one task.
+    Crowds of wholly equal rows, which no hash can part, take the last slots of their shard.
     ``records`` is read twice, so checkpoint one that could come out differently a second time.
     """
     count = shards if isinstance(shards, int) else len(shards)
@@ -53,16 +57,33 @@ def assign_shards(records: DataFrame, shards: int | Sequence[float], key: str =
         records.drop("shard", "slot")
         .select(F.struct("*").alias("record"), shard.alias("shard"))
         .withColumn("order", F.xxhash64(F.col("record").cast("string")))
-        .withColumn("range", F.shiftright("order", 64 - range_bits))
     )
-    earlier = Window.partitionBy("shard").orderBy("range")
-    starts = placed.groupBy("shard", "range").count()
-    starts = starts.select("shard", "range", (F.sum("count").over(earlier) - F.col("count")).alias("start"))
-    within = F.row_number().over(Window.partitionBy("shard", "range").orderBy("order", F.col("record")[key]))
-    numbered = placed.withColumn("within", within).join(broadcast_if_small(starts), ["shard", "range"], "left")
+    grouped, sizes = _group_rows(placed, range_bits)
+    earlier = Window.partitionBy("shard").orderBy("group")
+    starts = sizes.select("shard", "group", (F.sum("count").over(earlier) - F.col("count")).alias("start"))
+    within = F.row_number().over(Window.partitionBy("shard", "group").orderBy("order", F.col("record")[key]))
+    numbered = grouped.withColumn("within", within).join(broadcast_if_small(starts), ["shard", "group"], "left")
     return numbered.select("record.*", "shard", (F.col("start") + F.col("within") - 1).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of `assign_shards` as one Parquet folder per shard, each file in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _group_rows(placed: DataFrame, range_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``group`` of bounded size that sorts in slot order, and each group's ``count``."""
+    in_range = F.array(F.lit(0), F.shiftright("order", 64 - range_bits)).alias("group")
+    crowd = F.when(F.col("count") > MAX_EQUAL_ROWS, F.col("order")).alias("order")
+    equals = placed.groupBy("shard", "order").count()
+    sizes = checkpoint(equals.groupBy("shard", in_range, crowd).agg(F.sum("count").alias("count")))
+    crowds, ranges = sizes.where("order IS NOT NULL").select("order"), sizes.where("order IS NULL").drop("order")
+    if crowds.isEmpty():
+        return placed.select("*", in_range), ranges
+
+    # Equal rows are interchangeable, so any division will do, as long as the checkpoint keeps it fixed.
+    crowds = broadcast_if_small(crowds)
+    piece = F.array(F.lit(1), "order", F.floor(F.monotonically_increasing_id() / MAX_EQUAL_ROWS)).alias("group")
+    pieces = checkpoint(lookup(placed, crowds, ["order"], "left_semi").select("*", piece))
+    others = lookup(placed, crowds, ["order"], "left_anti").select("*", in_range)
+    return others.unionByName(pieces), ranges.unionByName(pieces.groupBy("shard", "group").count())

@@ -1,4 +1,5 @@
 import random
+import re
 
 from starloom.llm.chat import format_chats, maximal_conversations
 from starloom.session import local_table
@@ -44,6 +45,15 @@ def test_a_huge_conversation_is_rendered_in_parts_and_absorbs_its_snapshots(spar
     assert "".join(part[2] for part in parts[:3]) == chatml(log)
 
 
+def test_thousands_of_tied_turns_keep_their_order_across_cells(spark):
+    # Made-up turns. The shorter conversation fills its segment, and the longer one overfills it.
+    turns = [(key, n % 8, "user", f"{n}") for key, last in ((1, 1), (2, 7)) for n in range(4000) if n % 8 <= last]
+    parts = rows(format_chats(local_table(spark, turns, TURNS)), "conv_id", "part", "text")
+    assert [part[:2] for part in parts] == [(2, 0), (2, 1), (2, 2), (2, 3)]
+    numbers = [int(number) for number in re.findall(r"\d+", "".join(part[2] for part in parts))]
+    assert sorted(numbers) == list(range(4000)) and numbers == sorted(numbers, key=lambda number: number % 8)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     # Made-up turns.
     long_text = "word " * 400_000

@@ -35,6 +35,14 @@ def test_slots_are_gapless_and_do_not_depend_on_partitioning(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "shards")), "doc_id", "value", "shard", "slot") == placed
 
 
+def test_crowds_of_equal_rows_get_the_same_gapless_slots_however_they_are_divided(spark):
+    records = spark.range(21_000).selectExpr("if(id < 3000, id, id % 2) AS doc_id")
+    placed = rows(assign_shards(records, 3))
+    assert Counter(row[0] for row in placed) == Counter(key for (key,) in records.collect())
+    assert gapless([row[1:] for row in placed])
+    assert rows(assign_shards(records.coalesce(1), 3)) == placed
+
+
 def test_odd_rows_have_their_stated_results(spark):
     plain = [(None, None), (None, "a"), (1, ""), (1, ""), (1, "b"), (2, "word " * 400_000)]
     docs = with_clashing_columns(documents(spark, plain))
