@@ -60,13 +60,6 @@ class CsvScan:
     files: DataFrame
     records: DataFrame
 
-    def checkpointed(self) -> "CsvScan":
-        """Parse the files once, for a caller that needs several of the results below."""
-        files, records = in_parallel(
-            self.files.sparkSession, lambda: checkpoint(self.files), lambda: checkpoint(self.records)
-        )
-        return replace(self, files=files, records=records)
-
     def header_fields(self) -> DataFrame:
         """``file``, ``position``, ``header`` and ``column_name`` of every header field."""
         fields = self.files.select("file", F.posexplode(F.arrays_zip("header", "names")))
