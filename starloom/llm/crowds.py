@@ -5,7 +5,7 @@ meet in the *circle* of its lowest holder. Near copies share most of their probe
 only a few circles, and a pair belongs to the first circle that both are in.
 
 The largest team of a circle is *settled*: its members need no comparing with each other, because
-they met in an earlier circle, or all lie close to the leader, or all have too much that is private.
+they met in an earlier circle, or all lie close to its centre, or all have too much that is private.
 The rest are compared with the whole circle in tiles of bounded size, as matrix products. A tile
 passes on only a spanning forest and a count per member.
 """
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import stored
+from starloom.llm.frames import Store, scratch_tables
 from starloom.llm.texts import Sequences, find, from_lists, sorted_distinct
 from starloom.operators.components import label_components
 from starloom.operators.joins import lookup
@@ -31,7 +31,7 @@ CORE, APART = "core", "apart"
 
 def reaches(overlap, size, other_size, percent: float):
     """Whether an overlap makes the Jaccard similarity ``percent`` or more. Takes columns or arrays."""
-    return 100 * overlap >= percent * (size + other_size - overlap)
+    return (100 + percent) * overlap >= percent * (size + other_size)
 
 
 def prefix(items: Column, size: Column, percent: int) -> Column:
@@ -47,7 +47,7 @@ def link_crowds(sets: DataFrame, percent: int, count_links: bool, block_load: in
         sets: A unique ``doc_id`` with its distinct ``items``, its ``probes`` and its ``size``, which
             may count further items that are private to it. Equal items and sizes have equal probes.
         count_links: Whether to count every link. That settles only members within half the allowed
-            distance of the leader, who surely link with each other, and not all who link with the leader.
+            distance of the centre, who surely link with each other, and not all who link with its closest member.
 
     Returns:
         Rows of a ``doc_id``, an ``other`` document of its component, and some of its ``links``. The
@@ -55,10 +55,10 @@ def link_crowds(sets: DataFrame, percent: int, count_links: bool, block_load: in
     """
     digested = sets.withColumn("digest", F.md5(F.concat_ws(":", "size", F.col("items").cast("string"))))
     copies = checkpoint(digested.select("doc_id", "digest", _links_with_equals(percent).alias("alike")))
-    kinds = copies.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("weight"))
-    kinds = checkpoint(kinds)
+    kinds = checkpoint(copies.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("weight")))
     distinct = sets.withColumnRenamed("doc_id", "node").join(kinds.drop("digest"), "node")
-    found = checkpoint(_link_distinct(distinct, percent, count_links, block_load))
+    with scratch_tables(sets.sparkSession, "crowds") as store:
+        found = checkpoint(_link_members(_circle_members(distinct, percent, count_links, store), percent, block_load))
 
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
     among_copies = F.when(F.col("alike"), F.col("weight") - 1).otherwise(0)
@@ -73,8 +73,7 @@ def _links_with_equals(percent: int) -> Column:
     return reaches(F.size("items").cast("long"), F.col("size"), F.col("size"), percent)
 
 
-def _link_distinct(sets: DataFrame, percent: int, count_links: bool, block_load: int) -> DataFrame:
-    members = _circle_members(sets, percent, count_links)
+def _link_members(members: DataFrame, percent: int, block_load: int) -> DataFrame:
     circles = checkpoint(_plan_circles(members, block_load))
     placed = lookup(members, circles, ["leader"]).withColumn("settled", F.expr("team <=> settled_team"))
     core = placed.where(F.col("settled") & (F.col("team") == CORE))
@@ -89,41 +88,49 @@ def _link_distinct(sets: DataFrame, percent: int, count_links: bool, block_load:
         .select("leader", "node", "size", "weight", "items", "earlier", block.alias("block"), partners.alias("with"))
         .withColumn("with", F.explode("with"))
         .withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")})
-        .repartition(shuffle_partitions(sets.sparkSession), "leader", "low", "high")
+        .repartition(shuffle_partitions(members.sparkSession), "leader", "low", "high")
         .groupBy("leader", "low", "high")
     )
     compared = tiles.applyInArrow(lambda tile: _compare_tile(tile, percent), "node long, other long, links long")
     return core_links.unionByName(compared)
 
 
-def _circle_members(sets: DataFrame, percent: int, count_links: bool) -> DataFrame:
+def _circle_members(sets: DataFrame, percent: int, count_links: bool, store: Store) -> DataFrame:
     """One row per set and circle, with the circle's ``leader``, the set's ``earlier`` circles and its ``team``."""
     postings = sets.select("node", F.explode("probes").alias("probe"))
     leaders = postings.groupBy("probe").agg(F.min("node").alias("leader"), F.count("*").alias("holders"))
     joined = lookup(postings, leaders.where("holders > 1"), ["probe"])
     circles = joined.groupBy("node").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
-    at_home = sets.drop("probes").join(circles, "node").withColumn("home", F.col("leaders")[0])
-    centres = sets.selectExpr("node AS home", "items AS centre", "size AS centre_size")
-
-    overlap = F.size(F.array_intersect("items", "centre")).cast("long")
-    if count_links:
-        # Jaccard distance is a metric, so sets within half the allowed distance of one centre all link.
-        close = reaches(overlap, F.col("size"), F.size("centre"), (100 + percent) / 2)
-    else:
-        close = reaches(overlap, F.col("size"), F.col("centre_size"), percent)
-    measured = lookup(at_home, centres, ["home"]).withColumn("close", close).drop("centre", "centre_size")
-
+    placed = store(sets.drop("probes").join(circles, "node").withColumn("home", F.col("leaders")[0]), "circles")
+    judged = store(_judge_closeness(placed, percent, count_links).select(*placed.columns, "close"), "teams")
     team = (
         F.when(~_links_with_equals(percent), APART)
         .when(F.col("leader") != F.col("home"), F.col("home").cast("string"))
         .when(F.col("close"), CORE)
     )
-    members = stored(measured, "circles").select("*", F.posexplode("leaders").alias("place", "leader"))
+    members = judged.select("*", F.posexplode("leaders").alias("place", "leader"))
     return members.select(
         "leader", "node", "size", "weight", "items", team.alias("team"), F.slice("leaders", 1, "place").alias("earlier")
     )
 
 
+def _judge_closeness(sets: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    """Add whether each set is ``close`` to the centre of its ``home`` circle: the items that most sets there hold."""
+    households = sets.groupBy("home").agg(F.count("*").alias("members"))
+    held = sets.select("home", F.explode("items").alias("item")).groupBy("home", "item").count()
+    usual = lookup(held, households, ["home"]).where("2 * count > members")
+    centres = usual.groupBy("home").agg(F.collect_list("item").alias("centre"))
+    centred = lookup(sets, centres, ["home"], "left").withColumn("centre", F.coalesce("centre", F.array()))
+    overlap, size = F.size(F.array_intersect("items", "centre")).cast("long"), F.col("size")
+    if count_links:
+        # Jaccard distance is a metric, so sets within half the allowed distance of one centre all link.
+        return centred.withColumn("close", reaches(overlap, size, F.size("centre"), (100 + percent) / 2))
+    closeness = F.struct(overlap / (size + F.size("centre")), "node")
+    hubs = centred.groupBy("home").agg(F.max(closeness)["node"].alias("node"))
+    hubs = hubs.join(sets.selectExpr("node", "items AS centre", "size AS hub_size"), "node").drop("node")
+    return lookup(sets, hubs, ["home"]).withColumn("close", reaches(overlap, size, F.col("hub_size"), percent))
+
+
 def _plan_circles(members: DataFrame, block_load: int) -> DataFrame:
     """Per ``leader``: the settled team, its weight and lowest member, and the blocks that it and the rest fill."""
     teams = members.groupBy("leader", "team").agg(

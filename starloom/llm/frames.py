@@ -1,19 +1,34 @@
 """Table-level helpers that several operators share."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.session import new_folder
+from starloom.operators.joins import lookup
+from starloom.session import checkpoint, new_folder
+from starloom.storage import Folder
+
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def stored(frame: DataFrame, label: str) -> DataFrame:
-    """Write a large intermediate result to the shared folder and read it back.
+    """Write a large result to the shared folder and read it back.
 
     Like a checkpoint it outlives any executor, but it is compressed and can be read column by column.
     """
-    path = new_folder(frame.sparkSession, label)
-    frame.write.option("compression", "zstd").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _written(frame, new_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Like `stored`, in a new folder that is removed when the block ends. Checkpoint what has to outlast it."""
+    parent, _, name = new_folder(spark, label).rpartition("/")
+    try:
+        yield lambda frame, table: _written(frame, f"{parent}/{name}/{table}")
+    finally:
+        Folder(spark, parent).delete(name)
 
 
 def one_text_per_id(docs: DataFrame) -> DataFrame:
@@ -25,3 +40,21 @@ def one_text_per_id(docs: DataFrame) -> DataFrame:
     if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
         return texts
     return texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+
+
+def most_frequent(counts: DataFrame, limit: int, per: Sequence[str] = ()) -> DataFrame:
+    """At most ``limit`` rows with the highest ``count``: all of them if they fit. Equal counts go or stay together.
+
+    The threshold comes from a histogram with a few hundred bins, so no task sorts the rows. With
+    ``per``, counts are compared as shares of their group's highest, so that a small group keeps its own.
+    """
+    binned = checkpoint(counts).withColumn("bin", F.floor(8 * F.log2("count")))
+    depth = F.max("bin").over(Window.partitionBy(*per)) - F.col("bin")
+    bins = binned.groupBy(*per, "bin").agg(F.count("*").alias("rows")).withColumn("depth", depth)
+    fitting = bins.withColumn("rows", F.sum("rows").over(Window.orderBy("depth"))).where(F.col("rows") <= limit)
+    return lookup(binned, fitting, [*per, "bin"], "left_semi").select(*counts.columns)
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

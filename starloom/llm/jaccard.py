@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.crowds import BLOCK_LOAD, link_crowds, prefix, reaches
-from starloom.llm.frames import one_text_per_id, stored
+from starloom.llm.frames import most_frequent, one_text_per_id, scratch_tables
 from starloom.llm.texts import (
     Sequences,
     find,
@@ -41,7 +41,7 @@ from starloom.llm.texts import (
 )
 from starloom.operators.components import group_nodes
 from starloom.operators.joins import broadcast_if_small, lookup
-from starloom.session import checkpoint, shuffle_partitions
+from starloom.session import checkpoint, in_parallel, measured_checkpoint, shuffle_partitions
 
 # One 64-bit number holds a hash and its row in a slice, or a hash's place in its fragment and the end of an id.
 HASH_BITS = 52
@@ -50,6 +50,7 @@ MIN_FRAGMENTS = 1 << 8
 ID_BITS = 20
 
 SLICE_BYTES = 4 << 20
+POSTINGS_PER_TASK = 16_000_000
 PARTIALS_SCHEMA = "doc_id long, other long, overlap int, common array<long>"
 
 
@@ -82,18 +83,23 @@ def jaccard_join(
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs at least one word, and the similarity must be from 1 to 100 percent")
     texts = one_text_per_id(docs)
-    census = texts.mapInArrow(partial(_census, width, plan.max_rare), "doc_id long, shingle long, count long")
-    census = stored(census, "shingle-census")
-    sizes = census.where("doc_id IS NOT NULL").selectExpr("doc_id", "count AS size")
-
-    partials = _partial_overlaps(texts, census, width, plan)
-    pieces = partials.where("other IS NULL").groupBy("doc_id")
-    common = pieces.agg(F.sort_array(F.flatten(F.collect_list("common"))).alias("items"))
-    common = stored(common.join(sizes, "doc_id"), "common-fragment")
-    crowd = common.withColumn("probes", prefix(F.col("items"), F.col("size"), percent)).where("size(probes) > 0")
-
-    links = _summed_links(partials.where("other IS NOT NULL"), sizes, common, percent)
-    links = checkpoint(links.unionByName(link_crowds(crowd, percent, count_links, plan.block_load)))
+    with scratch_tables(docs.sparkSession, "jaccard") as store:
+        census = texts.mapInArrow(partial(_census, width, plan.max_rare), "doc_id long, shingle long, count long")
+        census = store(census, "census")
+        sizes, postings = measured_checkpoint(
+            census.where("doc_id IS NOT NULL").selectExpr("doc_id", "count AS size"), F.expr("coalesce(sum(size), 0)")
+        )
+        partials = store(_partial_overlaps(texts, census, postings, width, plan), "partial-overlaps")
+        pieces = partials.where("other IS NULL").groupBy("doc_id")
+        common = pieces.agg(F.sort_array(F.flatten(F.collect_list("common"))).alias("items"))
+        common = store(common.join(sizes, "doc_id"), "common-fragment")
+        crowd = common.withColumn("probes", prefix(F.col("items"), F.col("size"), percent)).where("size(probes) > 0")
+        summed, crowded = in_parallel(
+            docs.sparkSession,
+            lambda: checkpoint(_summed_links(partials.where("other IS NOT NULL"), sizes, common, percent)),
+            lambda: checkpoint(link_crowds(crowd, percent, count_links, plan.block_load)),
+        )
+    links = summed.unionByName(crowded)
     nodes = sizes.selectExpr("doc_id AS node", "doc_id", "size AS n_shingles")
     grouped = group_nodes(nodes, links.selectExpr("doc_id AS a", "other AS b"), "doc_id", ["doc_id", "n_shingles"])
     result = grouped.selectExpr("doc_id", "n_shingles", "leader AS component_id")
@@ -105,30 +111,29 @@ def jaccard_join(
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Keep one row, with all its columns, of each component of `jaccard_join`: that with the smallest id."""
-    components = jaccard_join(docs, width, percent, count_links=False)
+    components, count = measured_checkpoint(jaccard_join(docs, width, percent, count_links=False), F.count("*"))
     dropped = broadcast_if_small(components.where("doc_id != component_id").select("doc_id"))
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.struct("*").alias("doc"))
     kept = lookup(rows, dropped, ["doc_id"], "left_anti")
-    if rows.count() > components.count():
+    if rows.count() > count:
         kept = kept.groupBy("doc_id").agg(F.max_by("doc", F.struct("doc.text", F.to_json("doc"))).alias("doc"))
     return kept.select("doc.*")
 
 
-def _partial_overlaps(texts: DataFrame, census: DataFrame, width: int, plan: JoinPlan) -> DataFrame:
+def _partial_overlaps(texts: DataFrame, census: DataFrame, postings: int, width: int, plan: JoinPlan) -> DataFrame:
     """Per rare fragment, each pair's ``overlap``. Rows without an ``other`` pass on ``common`` shingles."""
     spark = texts.sparkSession
-    postings = census.where("doc_id IS NOT NULL").agg(F.sum("count")).first()[0] or 0
     fragments = max(postings // plan.fragment_postings + 1, MIN_FRAGMENTS)
     repeated = census.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("count").alias("count"))
-    hot = repeated.orderBy(F.desc("count"), "shingle").limit(plan.max_hot).toArrow().sort_by("shingle")
+    hot = most_frequent(repeated, plan.max_hot).toArrow().sort_by("shingle")
     hot = spark.sparkContext.broadcast([hot[name].to_numpy().astype(np.uint64) for name in ("shingle", "count")])
 
     segments = texts.mapInArrow(
         partial(_cut, width, fragments, hot), "fragment long, hot boolean, base long, postings array<long>"
     )
-    grouped = segments.repartition(max(shuffle_partitions(spark), fragments // 16), "fragment").groupBy("fragment")
-    counted = grouped.applyInArrow(lambda table: _count_fragment(table, fragments, plan.max_rare), PARTIALS_SCHEMA)
-    return stored(counted, "partial-overlaps")
+    tasks = max(shuffle_partitions(spark), postings // POSTINGS_PER_TASK)
+    grouped = segments.repartition(tasks, "fragment").groupBy("fragment")
+    return grouped.applyInArrow(lambda table: _count_fragment(table, fragments, plan.max_rare), PARTIALS_SCHEMA)
 
 
 def _summed_links(partials: DataFrame, sizes: DataFrame, common: DataFrame, percent: int) -> DataFrame:

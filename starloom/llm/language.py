@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.frames import most_frequent
 from starloom.llm.texts import (
     LETTER,
     SPACE,
@@ -90,8 +91,8 @@ def train_languages(docs: DataFrame, order: int = ORDER, max_nodes: int = MAX_NO
     longest = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     tails = F.array(*(_tail(F.col("gram"), length) for length in range(1, order + 2)))
     nodes = longest.withColumn("gram", F.explode(tails)).groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    # A gram is never counted more often than its own tail, which is the smaller number, so the trees stay whole.
-    table = nodes.orderBy(F.desc("count"), "gram", "lang").limit(max_nodes).toArrow().sort_by("gram")
+    # A gram is never counted more often than its own tail, so pruning by count leaves the trees whole.
+    table = most_frequent(nodes, max_nodes, per=["lang"]).toArrow().sort_by("gram")
     languages = tuple(sorted(table["lang"].unique().to_pylist()))
     trees = [_context_tree(table.filter(pc.field("lang") == lang), order) for lang in languages]
     return LanguageModel(languages, order, docs.sparkSession.sparkContext.broadcast(trees))

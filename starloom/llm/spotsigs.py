@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.crowds import link_crowds, prefix, reaches
 from starloom.llm.expressions import let
-from starloom.llm.frames import one_text_per_id, stored
+from starloom.llm.frames import one_text_per_id, scratch_tables
 from starloom.llm.texts import (
     ODD_MULTIPLIER,
     Sequences,
@@ -37,6 +37,7 @@ from starloom.llm.texts import (
 )
 from starloom.operators.components import group_nodes
 from starloom.operators.joins import lookup
+from starloom.session import checkpoint
 
 SIGNATURE_BITS = 48
 
@@ -126,7 +127,16 @@ def spot_classes(docs: DataFrame, percent: int = 75, rule: SpotRule = SpotRule()
     document, with the greatest text. Other columns are ignored. An empty table gives an empty one.
     """
     signed = one_text_per_id(docs).select("doc_id", spot_signatures("text", rule).alias("signatures"))
-    signed = stored(signed, "spot-signatures").withColumn("size", F.size("signatures").cast("long"))
+    with scratch_tables(docs.sparkSession, "spotsigs") as store:
+        signed = store(signed.withColumn("size", F.size("signatures").cast("long")), "signatures")
+        links = link_crowds(store(_index_entries(signed, percent), "entries"), percent, count_links=False)
+        nodes, edges = signed.withColumn("node", F.col("doc_id")), links.selectExpr("doc_id AS a", "other AS b")
+        grouped = group_nodes(nodes, edges, "doc_id", ["doc_id", "size"])
+        return checkpoint(grouped.selectExpr("doc_id", "size AS n_signatures", "leader AS class_id"))
+
+
+def _index_entries(signed: DataFrame, percent: int) -> DataFrame:
+    """Each fingerprint's shared signatures as ``items``, and its keys in the partitions' indexes as ``probes``."""
     partition = length_partition(F.col("signatures"), percent).alias("partition")
     postings = signed.select("doc_id", "size", partition, F.explode("signatures").alias("signature"))
     shared = postings.groupBy("signature").count().where("count > 1")
@@ -137,11 +147,7 @@ def spot_classes(docs: DataFrame, percent: int = 75, rule: SpotRule = SpotRule()
         return F.array(F.xxhash64(signature, "partition"), F.xxhash64(signature, F.col("partition") + 1))
 
     probes = F.flatten(F.transform(prefix(F.col("items"), F.col("size"), percent), in_two_indexes))
-    indexed = stored(sets.select("doc_id", "size", "items", probes.alias("probes")).where("size(probes) > 0"), "spots")
-    edges = link_crowds(indexed, percent, count_links=False).selectExpr("doc_id AS a", "other AS b")
-    nodes = signed.selectExpr("doc_id AS node", "doc_id", "size AS n_signatures")
-    grouped = group_nodes(nodes, edges, "doc_id", ["doc_id", "n_signatures"])
-    return grouped.selectExpr("doc_id", "n_signatures", "leader AS class_id")
+    return sets.select("doc_id", "size", "items", probes.alias("probes")).where("size(probes) > 0")
 
 
 def _signatures(rule: SpotRule, texts: pa.Array) -> pa.Array:

@@ -45,7 +45,10 @@ def test_planted_items_are_found_in_any_disguise_and_clean_documents_are_not(spa
         (4, 4, "question_and_answer"): f"{items[4][2]} {prose(rng, 400)} {items[4][1]}",
         (5, 40, "excerpt"): " ".join(whole[40].split()[205:255]),
     }
-    docs = [(k[0], f"{prose(rng, rng.randint(0, 300))} {text} {prose(rng, k[0] % 3 * 40)}") for k, text in planted.items()]
+    docs = [
+        (key, f"{prose(rng, rng.randint(0, 300))} {text} {prose(rng, key % 3 * 40)}")
+        for (key, _, _), text in planted.items()
+    ]
     docs += [(200 + key, " ".join(rng.sample(text.split(), len(text.split())))) for key, text in enumerate(whole)]
     docs += [(300 + key, prose(rng, 500)) for key in range(100)]
     leaks = find_leaks(documents(spark, docs), local_table(spark, items, ITEMS), max_index_words=max_index_words)

@@ -83,14 +83,29 @@ def test_an_empty_table_gives_an_empty_one(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("count_links", [True, False])
-def test_a_tight_crowd_is_linked_without_comparing_its_members(spark, monkeypatch, count_links):
+@pytest.fixture
+def link_without_tiles(spark, monkeypatch):
+    """Each set's lowest partner and its links, failing if any members are compared with each other."""
+
     def refuse(tile, percent):
         raise AssertionError("a tile was compared")
 
+    def link(members, count_links):
+        sets = local_table(spark, members, "doc_id long, size long, items array<long>")
+        sets = sets.withColumn("probes", crowds.prefix(F.col("items"), F.col("size"), 75))
+        return rows(crowds.link_crowds(sets, 75, count_links).groupBy("doc_id").agg(F.min("other"), F.sum("links")))
+
     monkeypatch.setattr(crowds, "_compare_tile", refuse)
-    members = [(key, 101, [*range(100), 1000 + key]) for key in range(3000)]
-    sets = local_table(spark, members, "doc_id long, size long, items array<long>")
-    sets = sets.withColumn("probes", crowds.prefix(F.col("items"), F.col("size"), 75))
-    linked = crowds.link_crowds(sets, 75, count_links).groupBy("doc_id").agg(F.min("other"), F.sum("links"))
-    assert rows(linked) == [(key, 0, 2999) for key in range(3000)]
+    return link
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_tight_crowd_is_linked_without_comparing_its_members(link_without_tiles, count_links):
+    members = [(key, 112, [*range(100), 1000 + key]) for key in range(3000)]
+    assert link_without_tiles(members, count_links) == [(key, 0, 2999) for key in range(3000)]
+
+
+def test_loose_copies_are_connected_through_their_original_alone(link_without_tiles):
+    copies = [(key, 125, [*range(100), *range(1000 + 25 * key, 1025 + 25 * key)]) for key in range(2000)]
+    linked = link_without_tiles([*copies, (2000, 100, list(range(100)))], count_links=False)
+    assert [row[:2] for row in linked] == [(key, 0) for key in range(2001)]
