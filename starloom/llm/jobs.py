@@ -7,7 +7,18 @@ The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, q
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import chat, decontamination, jaccard, language, mixing, quality, secrets, sharding, warc
+from starloom.llm import (
+    chat,
+    decontamination,
+    jaccard,
+    language,
+    mixing,
+    quality,
+    secret_scan,
+    sharding,
+    spotsigs,
+    warc,
+)
 from starloom.llm.expressions import word_count
 from starloom.session import checkpoint, new_folder
 from starloom.sources.tables import read_table
@@ -27,6 +38,11 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_join(read_table(spark, data_dir, "documents"))
 
 
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their spot signatures, whatever frames their prose."""
+    return spotsigs.spot_classes(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources 5 : 2 : 1, and account for the words that the mix takes from each document."""
     docs = read_table(spark, data_dir, "documents")
@@ -69,10 +85,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return secrets.scan_secrets(read_table(spark, data_dir, "documents")).select(
+    return secret_scan.scan_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KNOWN_SHAPES),
-        F.sha2(listed(of_kind(*secrets.KNOWN_SHAPES)), 256).alias("base_sha256"),
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KNOWN_SHAPES),
+        F.sha2(listed(of_kind(*secret_scan.KNOWN_SHAPES)), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
     )
 

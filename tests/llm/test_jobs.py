@@ -8,10 +8,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from starloom.llm import __main__ as command_line
 from starloom.llm import jobs, jobs_sql
 from tests.llm.test_chat import chatml
 from tests.llm.test_mixing import reshared_targets
-from tests.llm.test_secrets import known_spans
+from tests.llm.test_secret_scan import known_spans
 from tests.llm.test_sharding import gapless
 from tests.support import as_bag, query_folder, rows
 
@@ -109,3 +110,9 @@ def test_exactly_the_documents_that_quote_an_item_are_listed(spark, sample_dir,
 def test_jobs_of_built_in_functions_start_no_python_worker(spark, small_dir, monkeypatch, job):
     monkeypatch.setattr(spark.sparkContext, "pythonExec", "/no/such/python")
     assert job(spark, small_dir).collect()
+
+
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["document_shards", small_dir, str(tmp_path / "result")])
+    assert rows(spark.read.parquet(str(tmp_path / "result"))) == rows(jobs.document_shards(spark, small_dir))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.randomness import ALPHABETS, battery, encoding_of, randomness_p, stratum_of, structure_cutoffs
-from starloom.llm.secrets import scan_secrets
+from starloom.llm.secret_scan import scan_secrets
 from starloom.session import local_table
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
