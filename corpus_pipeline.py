@@ -4,12 +4,17 @@ Each stage takes all that the one before kept, as a Parquet table in the session
 but the last return the columns they were given; the last adds ``shard`` and ``slot``. Texts that are
 null or have no letter go in the first stage, and rows without an id or with a repeated one in the
 second. An empty table passes through every stage.
+
+As a script, it takes a data folder and a new folder for the shards.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm import decontamination, jaccard, jobs, language, mixing, sharding
 from starloom.llm.frames import stored
+from starloom.session import build_session
 from starloom.sources.tables import read_table
 
 
@@ -53,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("shards")
+    arguments = parser.parse_args()
+    sharding.write_shards(run(build_session(), arguments.data_dir), arguments.shards)
