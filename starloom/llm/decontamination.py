@@ -30,6 +30,7 @@ from starloom.llm.texts import (
     find,
     from_lists,
     group_bounds,
+    map_batches,
     map_texts,
     ngrams,
     plain_words,
@@ -107,7 +108,7 @@ def find_leaks(
     for piece in range(pieces):
         chosen = F.pmod("item", F.lit(pieces)) == piece
         index = docs.sparkSession.sparkContext.broadcast(_load_index(worded.where(chosen), postings.where(chosen)))
-        found.append(texts.mapInArrow(partial(_scan, index, rule), from_arrow_schema(LEAKS)))
+        found.append(map_batches(texts, partial(_scan, index, rule), from_arrow_schema(LEAKS)))
     return reduce(DataFrame.union, found)
 
 

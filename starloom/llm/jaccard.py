@@ -34,6 +34,7 @@ from starloom.llm.texts import (
     find,
     from_lists,
     group_bounds,
+    map_batches,
     ngrams,
     sorted_distinct,
     spaced_words,
@@ -49,7 +50,7 @@ ROW_BITS = 64 - HASH_BITS
 MIN_FRAGMENTS = 1 << 8
 ID_BITS = 20
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 POSTINGS_PER_TASK = 16_000_000
 PARTIALS_SCHEMA = "doc_id long, other long, overlap int, common array<long>"
 
@@ -84,7 +85,7 @@ def jaccard_join(
         raise ValueError("a shingle needs at least one word, and the similarity must be from 1 to 100 percent")
     texts = one_text_per_id(docs)
     with scratch_tables(docs.sparkSession, "jaccard") as store:
-        census = texts.mapInArrow(partial(_census, width, plan.max_rare), "doc_id long, shingle long, count long")
+        census = map_batches(texts, partial(_census, width, plan.max_rare), "doc_id long, shingle long, count long")
         census = store(census, "census")
         sizes, postings = measured_checkpoint(
             census.where("doc_id IS NOT NULL").selectExpr("doc_id", "count AS size"), F.expr("coalesce(sum(size), 0)")
@@ -128,8 +129,8 @@ def _partial_overlaps(texts: DataFrame, census: DataFrame, postings: int, width:
     hot = most_frequent(repeated, plan.max_hot).toArrow().sort_by("shingle")
     hot = spark.sparkContext.broadcast([hot[name].to_numpy().astype(np.uint64) for name in ("shingle", "count")])
 
-    segments = texts.mapInArrow(
-        partial(_cut, width, fragments, hot), "fragment long, hot boolean, base long, postings array<long>"
+    segments = map_batches(
+        texts, partial(_cut, width, fragments, hot), "fragment long, hot boolean, base long, postings array<long>"
     )
     tasks = max(shuffle_partitions(spark), postings // POSTINGS_PER_TASK)
     grouped = segments.repartition(tasks, "fragment").groupBy("fragment")

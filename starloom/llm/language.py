@@ -30,6 +30,7 @@ from starloom.llm.texts import (
     bounds_of,
     find,
     group_bounds,
+    map_batches,
     map_texts,
     text_bytes,
     text_slices,
@@ -43,7 +44,9 @@ MAX_NODES = 2_000_000
 MIN_SCORE = 0.6
 MAX_BITS_PER_BYTE = 7.0
 
-SLICE_BYTES = 2 << 20
+# A task adds up its own counts, and passes them on whenever it holds more than this many.
+HELD_COUNTS = 1 << 19
+
 GUESS_TYPE = "struct<lang: string, score: double, bits_per_byte: double>"
 
 Tree = dict[str, np.ndarray]
@@ -59,7 +62,7 @@ class LanguageModel:
 
     def identify(self, text: Column | str) -> Column:
         """A struct of the best ``lang``, its posterior probability ``score``, and its ``bits_per_byte``."""
-        return map_texts(text, self._guess, GUESS_TYPE, SLICE_BYTES)
+        return map_texts(text, self._guess, GUESS_TYPE)
 
     def _guess(self, texts: pa.Array) -> pa.Array:
         trees = self.trees.value
@@ -87,7 +90,7 @@ def train_languages(docs: DataFrame, order: int = ORDER, max_nodes: int = MAX_NO
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", F.make_valid_utf8("text").alias("text"))
-    counted = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
+    counted = map_batches(labelled, partial(_count_grams, order=order), "lang string, gram long, count long")
     longest = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     tails = F.array(*(_tail(F.col("gram"), length) for length in range(1, order + 2)))
     nodes = longest.withColumn("gram", F.explode(tails)).groupBy("lang", "gram").agg(F.sum("count").alias("count"))
@@ -135,14 +138,29 @@ def _byte_grams(texts: pa.Array, order: int) -> Sequences:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+
+    def release() -> Iterator[pa.RecordBatch]:
+        while held:
+            lang, (grams, counts) = held.popitem()
+            yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
+
     for batch in batches:
-        for lang in batch["lang"].unique():
+        for lang in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            slices = (_byte_grams(texts[part], order).values for part in text_slices(texts, SLICE_BYTES))
-            counts = pa.concat_tables(pa.table([*np.unique(g, return_counts=True)], ["gram", "n"]) for g in slices)
-            total = counts.group_by("gram", use_threads=False).aggregate([("n", "sum")])
-            columns = {"lang": pa.repeat(lang, len(total)), "gram": total["gram"], "count": total["n_sum"]}
-            yield from pa.table(columns).to_batches()
+            for part in text_slices(texts):
+                found = np.unique(_byte_grams(texts[part], order).values, return_counts=True)
+                held[lang] = _add_counts(held[lang], found) if lang in held else found
+        if sum(len(grams) for grams, _ in held.values()) > HELD_COUNTS:
+            yield from release()
+    yield from release()
+
+
+def _add_counts(*tables: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    grams, counts = map(np.concatenate, zip(*tables))
+    order = np.argsort(grams, kind="stable")
+    starts = group_bounds(grams[order])[:-1]
+    return grams[order[starts]], np.add.reduceat(counts[order], starts)
 
 
 def _context_tree(nodes: pa.Table, order: int) -> Tree:

@@ -7,13 +7,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Tasks work on slices of a batch, so their memory follows the longest text and not the batch.
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 10
 
+# A batch is held several times over on its way to a worker, and Spark would let it grow to 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2_000_000
+
 SPACE = 0x20
 NOT_SPACE = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)])
 LETTER = np.array([byte >= 0x80 or chr(byte) in ascii_letters for byte in range(256)])
@@ -65,18 +69,23 @@ def bounded_slices(bounds: np.ndarray, max_total: int, max_rows: int) -> Iterato
         start = stop
 
 
-def map_texts(
-    text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int = SLICE_BYTES
-) -> Column:
+def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """Apply ``compute`` to a text column slice by slice. Invalid UTF-8 becomes U+FFFD first."""
 
     @F.arrow_udf(result_type)
     def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, max_bytes)])
+        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
 
+    _keep_batches_small(SparkSession.active())
     return per_text(F.make_valid_utf8(text))
 
 
+def map_batches(texts: DataFrame, compute: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for a table of texts."""
+    _keep_batches_small(texts.sparkSession)
+    return texts.mapInArrow(compute, schema)
+
+
 def text_bytes(texts: pa.Array) -> Sequences:
     """The UTF-8 bytes of each text and one space, which keeps its last word from the next text's first."""
     empty, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
@@ -180,6 +189,12 @@ def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return places, ordered[places] == values
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Spark reads this setting when a result is computed, so it stays set. A session's own value is respected."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _hashed_runs(data: Sequences, inside: np.ndarray) -> Sequences:
     starts, lengths = runs(inside)
     return Sequences(hash_ranges(data.values, starts, lengths), np.searchsorted(starts, data.bounds))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from starloom.llm.texts import map_batches
 from starloom.llm.warc_records import BLANK_LINE, Archive, DamagedArchive, Record, encode_record
 from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.session import checkpoint, measured_checkpoint
@@ -74,7 +75,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
     )
     rows = lookup(rows, broadcast_if_small(originals.drop("pages")), ["sha1"], "left")
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    written = rows.mapInArrow(partial(_write_archive, target.location, stamp), "records long")
+    written = map_batches(rows, partial(_write_archive, target.location, stamp), "records long")
     return written.agg(F.sum("records")).first()[0] or 0
 
 
@@ -119,8 +120,7 @@ def _write_archive(folder: str, date: str, batches: Iterator[pa.RecordBatch]) ->
     pending = f"{root}/.attempt-{task.taskAttemptId()}"
     with system.open_output_stream(pending, compression=None, buffer_size=BATCH_BYTES) as stream:
         for batch in chain([first], batches):
-            for start in range(0, len(batch), 256):
-                stream.write(b"".join(_capture(date, **page) for page in batch.slice(start, 256).to_pylist()))
+            stream.write(b"".join(_capture(date, **page) for page in batch.to_pylist()))
             count += len(batch)
     system.move(pending, f"{root}/pages-{task.partitionId():05d}.warc.gz")
     yield pa.record_batch({"records": [count]})
