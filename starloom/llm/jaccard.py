@@ -130,10 +130,10 @@ def _partial_overlaps(texts: DataFrame, census: DataFrame, postings: int, width:
     hot = spark.sparkContext.broadcast([hot[name].to_numpy().astype(np.uint64) for name in ("shingle", "count")])
 
     segments = map_batches(
-        texts, partial(_cut, width, fragments, hot), "fragment long, hot boolean, base long, postings array<long>"
+        texts, partial(_cut, width, fragments, hot), "fragment int, hot boolean, base long, postings array<long>"
     )
     tasks = max(shuffle_partitions(spark), postings // POSTINGS_PER_TASK)
-    grouped = segments.repartition(tasks, "fragment").groupBy("fragment")
+    grouped = segments.repartitionById(tasks, "fragment").groupBy("fragment")
     return grouped.applyInArrow(lambda table: _count_fragment(table, fragments, plan.max_rare), PARTIALS_SCHEMA)
 
 
@@ -189,7 +189,7 @@ def _cut(width: int, fragments: int, hot: Broadcast, batches: Iterator[pa.Record
     def segments(fragment: np.ndarray, is_hot: bool, base: np.ndarray, postings: np.ndarray) -> pa.RecordBatch:
         bounds = group_bounds(fragment, base)
         first = bounds[:-1]
-        keys = {"fragment": fragment[first].astype(np.int64), "hot": np.full(len(first), is_hot), "base": base[first]}
+        keys = {"fragment": fragment[first].astype(np.int32), "hot": np.full(len(first), is_hot), "base": base[first]}
         return pa.record_batch({**keys, "postings": Sequences(postings, bounds).to_arrow()})
 
     for ids, shingles, rows in _shingle_slices(batches, width):
