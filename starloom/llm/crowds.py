@@ -125,6 +125,7 @@ def _judge_closeness(sets: DataFrame, percent: int, count_links: bool) -> DataFr
     if count_links:
         # Jaccard distance is a metric, so sets within half the allowed distance of one centre all link.
         return centred.withColumn("close", reaches(overlap, size, F.size("centre"), (100 + percent) / 2))
+    # To be connected, it is enough to link with the set that is closest to the centre, which takes its place.
     closeness = F.struct(overlap / (size + F.size("centre")), "node")
     hubs = centred.groupBy("home").agg(F.max(closeness)["node"].alias("node"))
     hubs = hubs.join(sets.selectExpr("node", "items AS centre", "size AS hub_size"), "node").drop("node")

@@ -168,11 +168,11 @@ def _scan(shared: Broadcast, rule: LeakRule, batches: Iterator[pa.RecordBatch])
             leaks = []
             for best in order[group_bounds(rows[order], candidates[order])[:-1]]:
                 row, item = rows[best], candidates[best]
-                verdict = _verify(partial(grams_of, row), questions.of(item), answers.of(item), rule)
-                if verdict:
+                finding = _verify(partial(grams_of, row), questions.of(item), answers.of(item), rule)
+                if finding:
                     ids = {"doc_id": batch["doc_id"][part][row].as_py(), "item_id": items["item_id"][item].as_py()}
                     first_word = (hits[best] - first_passage[row]) * CHUNK_WORDS
-                    leaks.append({**ids, **verdict, "score": round(scores[best], 9), "first_word": first_word})
+                    leaks.append({**ids, **finding, "score": round(scores[best], 9), "first_word": first_word})
             yield pa.RecordBatch.from_pylist(leaks, LEAKS)
 
 
