@@ -207,8 +207,8 @@ def scan_parsed(listing: DataFrame, parsed: DataFrame, spec: CatalogSpec) -> Csv
     """Judge parsed files. ``listing`` has the ``path`` of each, because an empty one leaves no other trace."""
     headers = parsed.where("record_no = 0").drop("record_no")
     files = checkpoint(_describe_headers(listing.select(file_name(F.col("path"))).join(headers, "file", "left"), spec))
-    verdicts = broadcast_if_small(files.select("file", "names", _header_fault().alias("fault")))
-    return CsvScan(spec, files, _judge_records(lookup(parsed.where("record_no > 0"), verdicts, ["file"])))
+    layouts = broadcast_if_small(files.select("file", "names", _header_fault().alias("fault")))
+    return CsvScan(spec, files, _judge_records(lookup(parsed.where("record_no > 0"), layouts, ["file"])))
 
 
 def file_number(name: Column) -> Column:
