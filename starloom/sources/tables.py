@@ -38,7 +38,7 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def as_export(updates: DataFrame) -> DataFrame:
-    """Deliveries as one export: each row once, cells only. Works on streams too."""
+    """Deliveries as one export: each row once, cells only."""
     return updates.drop(*DELIVERY_COLUMNS).dropDuplicates([ROW_NO])
 
 

@@ -101,13 +101,14 @@ def _checkpoint(target: Target, name: str) -> str:
 class Changelog:
     """A keyed table that is updated by appending, so a batch costs its own size and not the table's.
 
-    For each ``key``, the row with the highest ``version`` counts. Superseded rows are dropped when
-    the table has gathered ``compact_after`` segments.
+    For each ``key``, the row with the highest ``version`` counts, except that ``counters`` are recorded
+    as increments and added up. Superseded rows are dropped when the table has ``compact_after`` segments.
     """
 
     name: str
     key: tuple[str, ...]
     version: tuple[str, ...]
+    counters: tuple[str, ...] = ()
     compact_after: int = 32
 
     def record(self, draft: Draft, changes: DataFrame) -> None:
@@ -118,4 +119,6 @@ class Changelog:
     def current(self, release: Release) -> DataFrame:
         rows = release.read(self.name)
         newest = F.max_by(F.struct(*rows.columns), F.struct(*self.version))
+        for counter in self.counters:
+            newest = newest.withField(counter, F.sum(counter))
         return rows.groupBy(*self.key).agg(newest.alias("_newest")).select("_newest.*")

@@ -12,13 +12,14 @@ from starloom.encoders import Encoder
 from starloom.operators import dimensions
 from starloom.operators.embedding import embed_new_values
 from starloom.operators.products import collapse, join_sizes, normalize_lists, product_columns
+from starloom.operators.reshape import union_all
 from starloom.operators.tokens import linked_values
 from starloom.plans.deliveries import load_deliveries
 from starloom.plans.load import LoadSettings
 from starloom.plans.rawdata import number_rows
 from starloom.sinks.catalogs import BY_ATTRIBUTE, open_catalog, record_encoder
 from starloom.sinks.target import Draft, Target
-from starloom.sources.tables import as_export
+from starloom.sources.tables import DELIVERY_COLUMNS
 from starloom.spec import ROW_NO, CatalogSpec
 from starloom.streaming.feed import first_sightings, unseen_rows, with_first_sightings
 from starloom.streaming.sink import Changelog, Stream, release_stream
@@ -27,9 +28,8 @@ from starloom.streaming.sink import Changelog, Stream, release_stream
 KEY_PAIRS = "key_pairs"
 KEY_VALUES = Changelog("key_values", key=("product_key", "attribute"), version=("exported_at", ROW_NO))
 
-# Keyed by the key as exported, which normalizing may make equal to another one. A product changes
-# only by gaining variants, so their number is its version.
-LIVE_PRODUCTS = Changelog("live_products", key=("exact_key",), version=("variant_rows",))
+# Keyed by the key as exported, which normalizing may make equal to another one.
+LIVE_PRODUCTS = Changelog("live_products", key=("exact_key",), version=("release",), counters=("variant_rows",))
 
 
 def rawdata_stream(feed: DataFrame, target: Target) -> Stream:
@@ -42,17 +42,27 @@ def rawdata_stream(feed: DataFrame, target: Target) -> Stream:
 
 
 def product_stream(feed: DataFrame, target: Target, spec: CatalogSpec) -> Stream:
-    """Keep one product per key in ``LIVE_PRODUCTS``, whatever order its variants arrive in."""
-    export = as_export(feed)
+    """Keep one product per key in ``LIVE_PRODUCTS``, whatever order its variants arrive in.
+
+    A redelivered row changes neither a product's first row nor its sizes, so the rows are merged as they
+    come, before any shuffle. Only the count of variants needs copies told apart, by key and number alone.
+    """
+    export = feed.drop(*DELIVERY_COLUMNS)
     columns, sizes = product_columns(export.columns, spec), spec.merged_columns(export.columns)
+    key = F.col(spec.key).alias("exact_key")
+    merged = collapse(export, [spec.key], gather=sizes).select(key, F.struct(ROW_NO, *columns).alias("product"))
+    new_variants = first_sightings(export, [ROW_NO, spec.key], lowest=[]).select(key, F.lit(True).alias("unseen"))
 
-    def record(draft: Draft, changed: DataFrame) -> None:
-        products = join_sizes(changed, spec, sizes).select(
-            F.col(spec.key).alias("exact_key"), F.col(ROW_NO).alias("first_row_no"), "variant_rows", *columns
+    def record(draft: Draft, batch: DataFrame) -> None:
+        changed = batch.groupBy("exact_key").agg(
+            F.any_value("product", True).alias("product"), F.count("unseen").alias("variant_rows")
         )
+        release, first_row_no = F.lit(draft.base.number + 1).alias("release"), F.col(ROW_NO).alias("first_row_no")
+        products = join_sizes(changed.select("exact_key", "variant_rows", "product.*"), spec, sizes)
+        products = products.select("exact_key", release, first_row_no, "variant_rows", *columns)
         LIVE_PRODUCTS.record(draft, normalize_lists(products, spec, columns))
 
-    return release_stream(collapse(export, [spec.key], gather=sizes), target, "products", record, "update")
+    return release_stream(union_all(merged, new_variants), target, "products", record, "update")
 
 
 def dimension_stream(feed: DataFrame, target: Target, spec: CatalogSpec, encoder: Encoder) -> Stream:

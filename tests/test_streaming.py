@@ -69,8 +69,9 @@ def test_raw_rows_are_stored_once_with_gapless_ids(run_with_outage, moment):
     assert rows(release.read("rawdata"), "id", "row_no") == [(1, 5), (2, 2), (3, 9)]
 
 
-def test_a_late_first_row_takes_over_its_product(run_with_outage):
-    release = run_with_outage(partial(tables.product_stream, spec=SMALL), "after")
+@pytest.mark.parametrize("moment", ["before", "after"])
+def test_a_late_first_row_takes_over_its_product(run_with_outage, moment):
+    release = run_with_outage(partial(tables.product_stream, spec=SMALL), moment)
     products = tables.LIVE_PRODUCTS.current(release)
     assert rows(products, "first_row_no", "variant_rows", "brand", "size") == [
         (2, 2, "Older", "M | S"),
@@ -128,10 +129,10 @@ def test_empty_small_and_large_files_are_each_taken_once(target, tmp_path, monke
 def test_a_changelog_drops_superseded_rows_in_time(spark, target):
     table = replace(tables.LIVE_PRODUCTS, compact_after=3)
     for version in (1, 3, 2):
-        draft = target.begin()
-        table.record(draft, local_table(spark, [(None, version)], "exact_key string, variant_rows int"))
+        draft, change = target.begin(), (None, version, 10 * version)
+        table.record(draft, local_table(spark, [change], "exact_key string, release int, variant_rows bigint"))
         draft.publish()
-    assert rows(target.current().read(table.name)) == [(None, 3)]
+    assert rows(target.current().read(table.name)) == [(None, 3, 60)]
 
 
 @pytest.mark.parametrize("arrivals", [[], [4], [-(2**63), 0, 1, 2**63 - 1]])
