@@ -20,7 +20,7 @@ FALSE_DISCOVERY_RATE = 0.01
 
 
 class Shape(NamedTuple):
-    """A pattern whose ``group`` ends the match and is the secret, provided it has ``min_length`` characters."""
+    """A pattern whose matches count if their value, the ``group`` that ends them, has ``min_length`` characters."""
 
     pattern: str
     group: int = 0
@@ -45,8 +45,9 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every finding in ``text``.
 
     Offsets count code points from 0 and the end is exclusive. Spans are sorted by start, then by
-    their place in `KINDS`. A known shape is always reported. Any other token of 20 or more characters
-    that is no plain word or number is reported as ``random`` unless the battery shows structure in it;
+    their place in `KINDS`. A known shape is always reported, and whole: an assignment's span starts at
+    its keyword. Any other token of 20 or more characters that is no plain word or number is reported
+    as ``random`` unless the battery shows structure in it;
     ``false_discovery_rate`` bounds the expected share of truly random tokens among those it lets go.
     """
     text = F.coalesce("text", F.lit(""))
@@ -60,8 +61,9 @@ def _findings(text: Column, cutoffs: dict[str, float]) -> Column:
         return ~match["value"].rlike(WORD_OR_NUMBER) & looks_random(match["value"], cutoffs)
 
     def add_random(known: Column) -> Column:
-        random = _packed(F.filter(_matches(text, CANDIDATE), is_random))
-        return F.array_append(known, F.array_except(random, F.flatten(known)))
+        random = _packed(F.filter(_matches(text, CANDIDATE), is_random), "value")
+        unreported = F.array_except(random, _packed(F.flatten(known), "value"))
+        return F.array_append(F.transform(known, lambda matches: _packed(matches, "whole")), unreported)
 
     def unpacked(spans: Column, kind: Column) -> Column:
         return F.transform(
@@ -75,12 +77,12 @@ def _findings(text: Column, cutoffs: dict[str, float]) -> Column:
         kind = F.lit(list(KINDS))[span["kind"]]
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-    by_kind = let(F.array(*(_packed(_matches(text, shape)) for shape in KNOWN_SHAPES.values())), add_random)
+    by_kind = let(F.array(*(_matches(text, shape) for shape in KNOWN_SHAPES.values())), add_random)
     return F.transform(F.sort_array(F.flatten(F.transform(by_kind, unpacked))), named)
 
 
 def _matches(text: Column, shape: Shape) -> Column:
-    """The ``value`` and ``end`` of each leftmost, non-overlapping match.
+    """The ``whole`` text, the ``value`` and the ``end`` of each leftmost, non-overlapping match.
 
     Spark has no function for the offsets of all matches, so the lengths of the matches and of the
     gaps between them are added up.
@@ -91,13 +93,13 @@ def _matches(text: Column, shape: Shape) -> Column:
         gaps = F.slice(F.split(text, shape.pattern), 1, F.size(matches))
         ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         values = F.regexp_extract_all(text, pattern, shape.group)
-        found = F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
+        found = F.arrays_zip(matches, values, ends).cast("array<struct<whole: string, value: string, end: bigint>>")
         long_enough = F.filter(found, lambda match: F.length(match["value"]) >= shape.min_length)
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, pattern, 0), located)
 
 
-def _packed(matches: Column) -> Column:
+def _packed(matches: Column, part: str) -> Column:
     """Each span as one number, because Spark's set functions hash numbers but compare structs pair by pair."""
-    return F.transform(matches, lambda match: F.shiftleft(match["end"] - F.length(match["value"]), 32) + match["end"])
+    return F.transform(matches, lambda match: F.shiftleft(match["end"] - F.length(match[part]), 32) + match["end"])

@@ -20,7 +20,7 @@ NAME_PARTS = "get set user account settings manager factory request handler defa
 def known_spans(text):
     shapes = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(shapes)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -52,6 +52,12 @@ def test_known_shapes_are_found_at_their_code_points(spark):
         assert [span.start for span in spans] == sorted(span.start for span in spans)
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_its_random_value_not_again(spark):
+    text = f"é token = '{key(random.Random(5), 'base62', 40)}'"
+    (spans,) = scan_secrets(documents(spark, [(1, text)])).select("secrets").first()
+    assert [tuple(span) for span in spans] == [("assign", 2, len(text) - 1)]
+
+
 def test_random_keys_are_added_while_identifiers_patterns_and_prose_are_not(spark):
     rng = random.Random(7)
     encodings = ["upper_hex", "base32", "base36", "base62", "base64", "base64url"]
