@@ -44,6 +44,9 @@ from starloom.session import checkpoint
 CHUNK_WORDS = 32
 K1, B = 1.2, 0.75
 
+# The share of the threshold that is left to each chunk's commonest words. It changes the time, not the result.
+SLACK_SHARE = 0.6
+
 # An index of more words is split by item, and the documents are read once for each piece.
 MAX_INDEX_WORDS = 1_000_000
 
@@ -107,7 +110,8 @@ def find_leaks(
     found = []
     for piece in range(pieces):
         chosen = F.pmod("item", F.lit(pieces)) == piece
-        index = docs.sparkSession.sparkContext.broadcast(_load_index(worded.where(chosen), postings.where(chosen)))
+        index = _load_index(worded.where(chosen), postings.where(chosen), SLACK_SHARE * rule.min_score)
+        index = docs.sparkSession.sparkContext.broadcast(index)
         found.append(map_batches(texts, partial(_scan, index, rule), from_arrow_schema(LEAKS)))
     return reduce(DataFrame.union, found)
 
@@ -144,13 +148,13 @@ def _index_tables(items: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     return worded, weighted.select("item", "chunk", "term", impact.alias("impact")), words
 
 
-def _load_index(worded: DataFrame, postings: DataFrame) -> tuple[wand.Index, np.ndarray, pa.Table]:
+def _load_index(worded: DataFrame, postings: DataFrame, slack: float) -> tuple[wand.Index, np.ndarray, pa.Table]:
     """One piece of the index, the row of each of its chunks in the table of items, and that table."""
     items = worded.toArrow().sort_by("item")
     table = postings.toArrow().sort_by([("item", "ascending"), ("chunk", "ascending")])
     keys = table["item"].to_numpy()
     chunks = Sequences(keys, group_bounds(keys, table["chunk"].to_numpy()))
-    index = wand.build_index(table["term"].to_numpy().view(np.uint64), chunks.rows, table["impact"].to_numpy())
+    index = wand.build_index(table["term"].to_numpy().view(np.uint64), chunks.rows, table["impact"].to_numpy(), slack)
     return index, np.searchsorted(items["item"].to_numpy(), keys[chunks.bounds[:-1]]), items
 
 

@@ -4,42 +4,57 @@ Entries are numbered, and every `BLOCK` numbers form a block, for which each pos
 highest impact. A query skips every block in which those maxima add up to less than the threshold.
 In the others, WAND moves the lists' cursors from pivot to pivot, and scores only the pivots. As the
 threshold is fixed, blocks are independent, and the cursors of many queries move in step as arrays.
+
+The long lists of common terms are never read through. An entry's commonest terms, up to a total impact
+called the slack, only *follow*: their cursors jump to the blocks in which the other, *leading* postings
+come within the slack of the threshold. No other block can hold a hit, so nothing is lost.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from starloom.llm.texts import Sequences, bounded_slices, bounds_of, group_bounds, spans
+from starloom.llm.texts import Sequences, bounded_slices, bounds_of, find, group_bounds, spans
 
 BLOCK = 8
 
 # Queries are answered in groups that open about this many cursors.
 MAX_CURSORS = 1 << 17
 
+# Covers the rounding of the running sums that tell leading postings from following ones.
+TOLERANCE = 1e-9
+
 Index = dict[str, np.ndarray]
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def build_index(terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray) -> Index:
-    """Lay out postings, each a term, an entry's number and a positive impact, as lists of blocks.
+def build_index(terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, slack: float = 0.0) -> Index:
+    """Lay out postings, each a term, an entry's number and a positive impact, for thresholds above ``slack``.
 
-    The sorted ``terms`` own the rows between their ``bounds``. A row has its ``block``, the ``impacts``
-    of that block's slots, their ``maximum``, and for each slot the ``next`` one that has a posting.
+    There is a row for each of the sorted ``terms`` and each block that has it, found by its ``key``. A row
+    has the ``impacts`` of the block's slots, their ``maximum``, and for each slot the ``next`` one that has
+    a posting. Between a term's ``lead_bounds`` lie the blocks in which it leads, with their maxima.
     """
-    order = np.lexsort((entries, terms))
-    terms, (blocks, slots) = terms[order], np.divmod(entries[order], BLOCK)
-    rows = Sequences(slots, group_bounds(terms, blocks))
-    table = np.zeros((len(rows.lengths), BLOCK))
-    table[rows.rows, slots] = impacts[order]
+    vocabulary, terms = np.unique(terms, return_inverse=True)
+    blocks = entries.max(initial=0) // BLOCK + 1
+    keys, rows = np.unique(terms * blocks + entries // BLOCK, return_inverse=True)
+    table = np.zeros((len(keys), BLOCK))
+    table[rows, entries % BLOCK] = impacts
     filled = np.where(np.pad(table, ((0, 0), (0, 1))) > 0, np.arange(BLOCK + 1), BLOCK).astype(np.int8)
-    row_terms = terms[rows.bounds[:-1]]
-    bounds = group_bounds(row_terms)
+    lead = np.zeros(len(keys))
+    np.maximum.at(lead, rows, impacts * _leads(terms, entries, impacts, slack))
+    leading = np.flatnonzero(lead)
     return {
-        "terms": row_terms[bounds[:-1]],
-        "bounds": bounds,
-        "block": blocks[rows.bounds[:-1]],
+        "terms": vocabulary,
+        "blocks": blocks,
+        "slack": np.float64(slack),
+        "key": keys,
         "impacts": table,
         "maximum": table.max(axis=1),
         "next": np.minimum.accumulate(filled[:, ::-1], axis=1)[:, ::-1].copy(),
+        "lead_bounds": np.searchsorted(keys[leading], np.arange(len(vocabulary) + 1) * blocks),
+        "lead_block": keys[leading] % blocks,
+        "lead_maximum": lead[leading],
     }
 
 
@@ -48,21 +63,41 @@ def search(index: Index, queries: Sequences, threshold: float) -> Hits:
 
     A query lists distinct places in the index's ``terms``, and scores the sum of their impacts.
     """
-    blocks = int(index["block"].max(initial=0)) + 1
-    starts = index["bounds"][queries.values]
-    lengths, query_of = index["bounds"][queries.values + 1] - starts, queries.rows
+    if threshold <= index["slack"]:
+        raise ValueError("the threshold must be above the slack that the index was built for")
+    hits, lengths = [(np.zeros(0, np.int64), np.zeros(0))], queries.lengths
+    for candidates in _candidate_cells(index, queries, threshold - index["slack"] - TOLERANCE):
+        asking, block = np.divmod(candidates, index["blocks"])
+        for part in bounded_slices(bounds_of(lengths[asking]), MAX_CURSORS, MAX_CURSORS):
+            sizes = lengths[asking[part]]
+            terms = Sequences(queries.values[spans(queries.bounds[asking[part]], sizes)], bounds_of(sizes))
+            rows, listed = find(index["key"], terms.values * index["blocks"] + np.repeat(block[part], sizes))
+            rows, owners = rows[listed], terms.rows[listed]
+            opened = (np.bincount(owners, index["maximum"][rows]) >= threshold)[owners]
+            hits += _walk(index, rows[opened], candidates[part][owners[opened]], threshold)
+    places, scores = map(np.concatenate, zip(*hits))
+    return *np.divmod(places, index["blocks"] * BLOCK), scores
+
+
+def _leads(terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, slack: float) -> np.ndarray:
+    """Which postings no longer fit into the slack of their entry, once its commoner terms have filled that."""
+    order = np.lexsort((terms, -np.bincount(terms)[terms], entries))
+    bounds, running = group_bounds(entries[order]), np.concatenate([[0], np.cumsum(impacts[order])])
+    leads = np.zeros(len(order), bool)
+    leads[order] = running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds)) > slack
+    return leads
+
+
+def _candidate_cells(index: Index, queries: Sequences, least: float) -> Iterator[np.ndarray]:
+    """Group by group, the cells (query * blocks + block) whose leading maxima add up to ``least`` or more."""
+    blocks, starts = index["blocks"], index["lead_bounds"][queries.values]
+    lengths, query_of = index["lead_bounds"][queries.values + 1] - starts, queries.rows
     work = bounds_of(lengths)[queries.bounds] + blocks * np.arange(len(queries.bounds))
-    hits = [(np.zeros(0, np.int64), np.zeros(0))]
     for group in bounded_slices(work, MAX_CURSORS, MAX_CURSORS):
         lists = slice(queries.bounds[group.start], queries.bounds[group.stop])
         rows = spans(starts[lists], lengths[lists])
-        cells = np.repeat((query_of[lists] - group.start) * blocks, lengths[lists]) + index["block"][rows]
-        promising = np.bincount(cells, index["maximum"][rows]) >= threshold
-        if promising.any():
-            opened = np.flatnonzero(promising[cells])
-            hits += _walk(index, rows[opened], cells[opened] + group.start * blocks, threshold)
-    places, scores = map(np.concatenate, zip(*hits))
-    return *np.divmod(places, blocks * BLOCK), scores
+        cells = np.repeat((query_of[lists] - group.start) * blocks, lengths[lists]) + index["lead_block"][rows]
+        yield np.flatnonzero(np.bincount(cells, index["lead_maximum"][rows]) >= least) + group.start * blocks
 
 
 def _walk(index: Index, rows: np.ndarray, cells: np.ndarray, threshold: float) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -18,13 +18,14 @@ ITEMS = "item_id bigint, question string, answer string"
 
 
 @pytest.mark.parametrize("threshold", [0.3, 2.0, 4.5])
-def test_block_max_wand_retrieves_what_scoring_everything_does(threshold, monkeypatch):
+@pytest.mark.parametrize("slack_share", [0, 0.5, 0.99])
+def test_block_max_wand_retrieves_what_scoring_everything_does(threshold, slack_share, monkeypatch):
     monkeypatch.setattr(wand, "MAX_CURSORS", 2000)
     rng = np.random.default_rng(12)
     impacts = rng.random((80, 150)) * (rng.random((80, 150)) < np.linspace(0.6, 0.02, 80)[:, None])
     impacts[:, 0] += 0.01
     asked = rng.random((300, 80)) < rng.random((300, 1)) * 0.3
-    index = wand.build_index(*np.nonzero(impacts), impacts[impacts > 0])
+    index = wand.build_index(*np.nonzero(impacts), impacts[impacts > 0], slack_share * threshold)
     queries, entries, scores = wand.search(index, Sequences(np.nonzero(asked)[1], bounds_of(asked.sum(1))), threshold)
     exact = asked @ impacts
     assert sorted(zip(queries, entries)) == sorted(zip(*np.nonzero(exact >= threshold)))
