@@ -36,9 +36,10 @@ def as_integer(cell: Column) -> Column:
 def as_decimal(cell: Column) -> Column:
     """Round the text itself to two decimals, halves away from zero; null if it does not fit."""
     # Extreme exponents are settled on the double, as rescaling their decimal would take forever.
+    # Nearly all cells are small plain numbers, which are spared that second parse.
     magnitude = F.abs(cell.try_cast("double"))
     in_range = F.when(magnitude < 1e-3, "0").when(magnitude < 1e9, cell)
-    return F.when(cell.rlike(_NUMBER), in_range.try_cast(SPARK_TYPES[DECIMAL]))
+    return F.when(cell.rlike(_SMALL_NUMBER), cell).when(cell.rlike(_NUMBER), in_range).try_cast(SPARK_TYPES[DECIMAL])
 
 
 def as_boolean(cell: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, FloatType
 from starloom.functions import kinds, lists, text, vectors
 from starloom.functions.matrices import largest_per_row
 from starloom.operators.profiles import raw_column_types
-from starloom.operators.typed import infer_kinds
+from starloom.operators.typed import MAX_COMPILED_CASTS, cast_cells, infer_kinds
 from starloom.session import local_table
 
 FRAGMENTS = [*text.WHITE_SPACE, *";;;||,a~é😀\u200b", "nan", "None"]
@@ -133,3 +133,14 @@ def test_vectors_survive_being_text(spark):
 def test_largest_per_row_breaks_ties_to_the_left(scores, k):
     expected = sorted(sorted(range(len(scores)), key=lambda column: -scores[column])[:k])
     assert largest_per_row(np.array([scores]), k)[1].tolist() == expected
+
+
+@pytest.mark.parametrize("width", [1, MAX_COMPILED_CASTS + 1])
+def test_few_and_many_columns_are_converted_alike(spark, width):
+    expected = {"5.": "5.00", "0.005": "0.01", "0." + "0" * 60 + "1": "0.00", " -1.005 ": "-1.01", "1e400": None}
+    expected |= {"9999999.995": "10000000.00", "32F": None, None: None}
+    names = [f"price.{number}" for number in range(width)]
+    cells = local_table(spark, [(cell,) for cell in expected], "cell string")
+    wide = cells.select("cell", *(F.col("cell").alias(name) for name in names))
+    for cell, *numbers in cast_cells(wide, dict.fromkeys(names, "DECIMAL")).collect():
+        assert {None if number is None else str(number) for number in numbers} == {expected[cell]}
