@@ -1,9 +1,9 @@
 """Find benchmark items in training documents: retrieve with BM25, then verify the overlap.
 
-Items are cut into chunks and indexed. Every passage of every document queries that index and
-retrieves all chunks that score above a share of their own best possible score. Passages are twice as
-long as a chunk and overlap by half, so a quoted chunk lies whole in one of them. The question and the
-answer of a retrieved item are then compared with the document by word n-grams. No text is shuffled.
+Each item's question, and overlapping chunks of the whole item, are indexed by their word n-grams. Every
+document queries that index with all its n-grams, and retrieves the entries for which it reaches the lowest
+score that a leak can have. The question and the answer of a retrieved item are then compared with the
+document, so the result is that of comparing every document with every item. No text is shuffled.
 
 Words are runs of letters and digits, in lower case, so case, spacing and punctuation hide nothing.
 
@@ -12,9 +12,12 @@ Words are runs of letters and digits, in lower case, so case, spacing and punctu
 - Other columns are ignored. With no documents or no items, nothing is found.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial, reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,7 @@ from starloom.llm.texts import (
     plain_words,
     runs,
     sorted_distinct,
+    spans,
     text_slices,
 )
 from starloom.operators.joins import broadcast_if_small, lookup
@@ -44,12 +48,16 @@ from starloom.session import checkpoint
 CHUNK_WORDS = 32
 K1, B = 1.2, 0.75
 
-# The share of the threshold that is left to each chunk's commonest words. It changes the time, not the result.
+# The share of the threshold that is left to each entry's commonest terms. It changes the time, not the result.
 SLACK_SHARE = 0.6
 
 # An index of more words is split by item, and the documents are read once for each piece.
 MAX_INDEX_WORDS = 1_000_000
 
+ENTRIES = pa.schema(
+    {"item": pa.int64(), "chunk": pa.int64(), "width": pa.int64(), "needed": pa.int64(), "terms": pa.list_(pa.int64())}
+)
+
 LEAKS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -68,20 +76,29 @@ class LeakRule:
     """When an item counts as leaked.
 
     Attributes:
-        min_score: A passage retrieves a chunk from this share of the chunk's own BM25 score.
         gram: A word of an item is matched if it lies in so many consecutive words that the document has too.
         min_overlap: A question or an answer is present if this share of its words is matched.
         min_words: A present question is a leak if, with the answer's, so many words are matched.
         excerpt_words: So many consecutive matched words are a leak in any case.
     """
 
-    min_score: float = 0.5
     gram: int = 4
     min_overlap: float = 0.6
     min_words: int = 8
     excerpt_words: int = 13
 
 
+class _Piece(NamedTuple):
+    """One piece of the index. ``item_of_entry`` points into ``items``, and ``word_bounds`` cuts the impacts by item."""
+
+    index: wand.Index
+    widths: list[int]
+    item_of_entry: np.ndarray
+    items: pa.Table
+    word_impacts: pa.Table
+    word_bounds: np.ndarray
+
+
 def split_items(benchmark: DataFrame) -> DataFrame:
     """For items that come as one ``text``: its last sentence as the ``answer``, after the ``question``.
 
@@ -98,19 +115,20 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each of ``docs`` (``doc_id``, ``text``) and ``items`` (``item_id``, ``question``, ``answer``) in it.
 
-    ``leak`` is ``question_and_answer``, ``question`` or ``excerpt``. ``score`` is the best passage's
-    and ``first_word`` where that passage starts. ``question_overlap`` and ``answer_overlap`` are the
-    shares of matched words, null for a part without words.
+    ``leak`` is ``question_and_answer``, ``question`` or ``excerpt``. ``score`` is the greatest share of a
+    chunk's own BM25 score that the words of one passage reach, and ``first_word`` is where that passage starts.
+    ``question_overlap`` and ``answer_overlap`` are the shares of matched words, null for a part without words.
     """
-    if not 0 < rule.min_score <= 1:
-        raise ValueError("min_score must be above 0 and at most 1")
-    worded, postings, words = _index_tables(items)
+    if not 0 < rule.min_overlap <= 1 or min(rule.gram, rule.excerpt_words) < 1:
+        raise ValueError("min_overlap must be above 0 and at most 1, and gram and excerpt_words at least 1")
+    worded = _worded_items(items)
+    postings, (word_impacts, words) = _postings(worded, rule), _word_impacts(worded)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     pieces = words // max_index_words + 1
     found = []
     for piece in range(pieces):
         chosen = F.pmod("item", F.lit(pieces)) == piece
-        index = _load_index(worded.where(chosen), postings.where(chosen), SLACK_SHARE * rule.min_score)
+        index = _load_index(worded.where(chosen), postings.where(chosen), word_impacts.where(chosen))
         index = docs.sparkSession.sparkContext.broadcast(index)
         found.append(map_batches(texts, partial(_scan, index, rule), from_arrow_schema(LEAKS)))
     return reduce(DataFrame.union, found)
@@ -123,73 +141,141 @@ def drop_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     return lookup(rows.drop("text"), leaked, ["doc_id"], "left_anti").select("doc.*")
 
 
-def _index_tables(items: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The items as hashed words, their chunks' postings with impacts that add up to 1, and the number of words."""
+def _worded_items(items: DataFrame) -> DataFrame:
+    """The distinct items as hashed words, each with a key ``item``."""
 
     def hashed(part: str) -> Column:
         return map_texts(part, lambda texts: plain_words(texts).to_arrow(), "array<bigint>").alias(part)
 
     distinct = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
     key = F.xxhash64(F.to_json(F.struct("*"))).alias("item")
-    worded = checkpoint(distinct.select(key, "item_id", hashed("question"), hashed("answer")))
+    return checkpoint(distinct.select(key, "item_id", hashed("question"), hashed("answer")))
+
+
+def _entries(question: np.ndarray, answer: np.ndarray, rule: LeakRule) -> Iterator[tuple[np.ndarray, int, int]]:
+    """An item's index entries: their words, the width of their n-grams, and how many of those are needed.
+
+    Every document that `_verify` accepts has the needed n-grams of at least one entry.
+    """
+    whole = np.concatenate([question, answer])
+    if len(question) and len(whole) >= rule.min_words:
+        part, matched = question, max(rule.min_overlap * len(question), rule.min_words - len(answer))
+        # A very short question is in many documents, so the answer's words that it needs are looked for instead.
+        if len(question) < min(rule.gram, rule.min_words):
+            part, matched = answer, rule.min_words - len(question)
+        width = min(rule.gram, len(part))
+        yield part, width, max(math.ceil(matched / width - wand.TOLERANCE), 1)
+    width = min(rule.gram, len(whole))
+    for start in range(0, len(whole) - rule.excerpt_words + 1, CHUNK_WORDS):
+        chunk = whole[start : start + CHUNK_WORDS + max(rule.excerpt_words, width) - 1]
+        yield chunk, width, max(rule.excerpt_words - width + 1, 1)
+
+
+def _list_entries(rule: LeakRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        questions, answers = from_lists(batch["question"]), from_lists(batch["answer"])
+        entries = [
+            dict(zip(ENTRIES.names, (item, chunk, width, needed, _grams(words, width).view(np.int64))))
+            for row, item in enumerate(batch["item"].to_pylist())
+            for chunk, (words, width, needed) in enumerate(_entries(questions.of(row), answers.of(row), rule))
+        ]
+        yield pa.RecordBatch.from_pylist(entries, ENTRIES)
+
+
+def _postings(worded: DataFrame, rule: LeakRule) -> DataFrame:
+    """The entries' n-grams, with impacts so scaled that the lightest ones that can make a leak add up to 1."""
+    entries = map_batches(worded, partial(_list_entries, rule), from_arrow_schema(ENTRIES))
+    postings, _ = _impacts(entries.withColumn("term", F.explode("terms")).drop("terms"))
+    in_chunk, each = Window.partitionBy("item", "chunk"), F.col("impact") / F.col("tf")
+    lighter = F.sum("tf").over(in_chunk.orderBy(each, "term")) - F.col("tf")
+    postings = postings.withColumn("taken", F.least("tf", F.greatest(F.col("needed") - lighter, F.lit(0))))
+    impact = F.col("impact") / F.sum(F.col("taken") * each).over(in_chunk)
+    return postings.select("item", "chunk", "width", "term", impact.alias("impact"))
+
+
+def _word_impacts(worded: DataFrame) -> tuple[DataFrame, int]:
+    """The impacts of single words in even chunks of the items, by which a leak is scored, and the number of words."""
     whole = worded.select("item", F.concat("question", "answer").alias("words"))
     terms = whole.select("item", F.size("words").alias("size"), F.posexplode("words").alias("place", "term"))
     chunk = F.floor(F.col("place") * F.ceil(F.col("size") / CHUNK_WORDS) / F.col("size"))
-    counts = checkpoint(terms.groupBy("item", chunk.alias("chunk"), "term").agg(F.count("*").alias("tf")))
-    chunks, words = counts.agg(F.count_distinct("item", "chunk"), F.coalesce(F.sum("tf"), F.lit(0))).first()
+    return _impacts(terms.select("item", chunk.alias("chunk"), "term"))
+
+
+def _impacts(terms: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct rows with their ``tf`` and ``impact``, a share of their chunk's BM25 score, and the sum of tf."""
+    counts = checkpoint(terms.groupBy(*terms.columns).agg(F.count("*").alias("tf")))
+    chunks, total = counts.agg(F.count_distinct("item", "chunk"), F.coalesce(F.sum("tf"), F.lit(0))).first()
 
     in_chunk = Window.partitionBy("item", "chunk")
-    relative_length = F.sum("tf").over(in_chunk) * chunks / max(words, 1)
+    relative_length = F.sum("tf").over(in_chunk) * chunks / max(total, 1)
     rarity = F.log1p((chunks - F.col("df") + 0.5) / (F.col("df") + 0.5))
     weight = rarity * F.col("tf") * (K1 + 1) / (F.col("tf") + K1 * (1 - B + B * relative_length))
     frequencies = counts.groupBy("term").agg(F.count("*").alias("df"))
     weighted = lookup(counts, frequencies, ["term"]).withColumn("weight", weight)
     impact = F.col("weight") / F.sum("weight").over(in_chunk)
-    return worded, weighted.select("item", "chunk", "term", impact.alias("impact")), words
+    return weighted.select(*counts.columns, impact.alias("impact")), total
 
 
-def _load_index(worded: DataFrame, postings: DataFrame, slack: float) -> tuple[wand.Index, np.ndarray, pa.Table]:
-    """One piece of the index, the row of each of its chunks in the table of items, and that table."""
-    items = worded.toArrow().sort_by("item")
-    table = postings.toArrow().sort_by([("item", "ascending"), ("chunk", "ascending")])
-    keys = table["item"].to_numpy()
-    chunks = Sequences(keys, group_bounds(keys, table["chunk"].to_numpy()))
-    index = wand.build_index(table["term"].to_numpy().view(np.uint64), chunks.rows, table["impact"].to_numpy(), slack)
-    return index, np.searchsorted(items["item"].to_numpy(), keys[chunks.bounds[:-1]]), items
+def _load_index(worded: DataFrame, postings: DataFrame, word_impacts: DataFrame) -> _Piece:
+    items, by_chunk = worded.toArrow().sort_by("item"), [("item", "ascending"), ("chunk", "ascending")]
+    table = postings.toArrow().sort_by(by_chunk)
+    keys, item_keys = table["item"].to_numpy(), items["item"].to_numpy()
+    entries = Sequences(keys, group_bounds(keys, table["chunk"].to_numpy()))
+    terms = table["term"].to_numpy().view(np.uint64)
+    index = wand.build_index(terms, entries.rows, table["impact"].to_numpy(), SLACK_SHARE)
+    item_of_entry = np.searchsorted(item_keys, keys[entries.bounds[:-1]])
+    words = word_impacts.select("item", "chunk", "term", "impact").toArrow().sort_by(by_chunk)
+    word_bounds = np.append(np.searchsorted(words["item"].to_numpy(), item_keys), len(words))
+    return _Piece(index, table["width"].unique().to_pylist(), item_of_entry, items, words, word_bounds)
 
 
 def _scan(shared: Broadcast, rule: LeakRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index, item_of_chunk, items = shared.value
+    index, widths, item_of_entry, items, word_impacts, word_bounds = shared.value
     questions, answers = from_lists(items["question"]), from_lists(items["answer"])
     for batch in batches:
         for part in text_slices(batch["text"]):
             words = plain_words(batch["text"][part])
-            passages, first_passage = _passages(words, index["terms"])
-            hits, chunks, scores = wand.search(index, passages, rule.min_score - 1e-9)
-            rows, candidates = np.searchsorted(first_passage, hits, "right") - 1, item_of_chunk[chunks]
-            order = np.lexsort((hits, -scores.round(9), candidates, rows))
-            grams_of = cache(partial(_distinct_grams, words))
+            rows, entries, _ = wand.search(index, _queries(words, widths, index["terms"]), 1 - wand.TOLERANCE)
+            grams_of, passages_of = cache(partial(_distinct_grams, words)), cache(partial(_passages, words))
             leaks = []
-            for best in order[group_bounds(rows[order], candidates[order])[:-1]]:
-                row, item = rows[best], candidates[best]
+            for row, item in zip(*np.divmod(sorted_distinct(rows << 32 | item_of_entry[entries]), 1 << 32)):
                 finding = _verify(partial(grams_of, row), questions.of(item), answers.of(item), rule)
                 if finding:
                     ids = {"doc_id": batch["doc_id"][part][row].as_py(), "item_id": items["item_id"][item].as_py()}
-                    first_word = (hits[best] - first_passage[row]) * CHUNK_WORDS
-                    leaks.append({**ids, **finding, "score": round(scores[best], 9), "first_word": first_word})
+                    best = _best_passage(*passages_of(row), word_impacts[word_bounds[item] : word_bounds[item + 1]])
+                    leaks.append({**ids, **finding, **best})
             yield pa.RecordBatch.from_pylist(leaks, LEAKS)
 
 
-def _passages(words: Sequences, vocabulary: np.ndarray) -> tuple[Sequences, np.ndarray]:
-    """The distinct indexed terms of every passage, and the number of each text's first passage."""
-    first_passage = bounds_of(-(-words.lengths // CHUNK_WORDS))
-    terms, indexed = find(vocabulary, words.values)
-    places = np.flatnonzero(indexed)
-    rows = words.rows[places]
-    steps = (places - words.bounds[rows]) // CHUNK_WORDS
-    keys = (first_passage[rows] + steps) << 32 | terms[places]
-    keys = sorted_distinct(np.concatenate([keys, keys[steps > 0] - (1 << 32)]))
-    return Sequences(keys & (1 << 32) - 1, np.searchsorted(keys, np.arange(first_passage[-1] + 1) << 32)), first_passage
+def _queries(words: Sequences, widths: list[int], vocabulary: np.ndarray) -> Sequences:
+    """The distinct indexed n-grams of every text, as places in the vocabulary."""
+    keys = [np.zeros(0, np.int64)]
+    for width in widths:
+        grams = ngrams(words, width)
+        terms, indexed = find(vocabulary, grams.values)
+        keys.append(grams.rows[indexed] << 32 | terms[indexed])
+    keys = sorted_distinct(np.concatenate(keys))
+    return Sequences(keys & (1 << 32) - 1, np.searchsorted(keys, np.arange(len(words.bounds)) << 32))
+
+
+def _passages(words: Sequences, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct pairs of word and passage, by word. Passages are twice a chunk long and overlap by half."""
+    vocabulary, terms = np.unique(words.of(row).view(np.int64), return_inverse=True)
+    keys = terms << 32 | np.arange(len(terms)) // CHUNK_WORDS
+    keys = sorted_distinct(np.concatenate([keys, keys[CHUNK_WORDS:] - 1]))
+    return vocabulary[keys >> 32], keys & (1 << 32) - 1
+
+
+def _best_passage(words: np.ndarray, passages: np.ndarray, word_impacts: pa.Table) -> dict:
+    """The highest score of any passage for one of an item's chunks, and where the first such passage starts."""
+    chunks, terms, impacts = (word_impacts[name].to_numpy() for name in ("chunk", "term", "impact"))
+    starts = np.searchsorted(words, terms)
+    counts, best = np.searchsorted(words, terms, "right") - starts, np.zeros(passages.max() + 1)
+    for start, stop in pairwise(group_bounds(chunks)):
+        holders = passages[spans(starts[start:stop], counts[start:stop])]
+        scores = np.bincount(holders, np.repeat(impacts[start:stop], counts[start:stop]), len(best))
+        best = np.maximum(best, scores.round(9))
+    return {"score": best.max(), "first_word": best.argmax() * CHUNK_WORDS}
 
 
 def _distinct_grams(words: Sequences, row: int, width: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from starloom.llm import wand
-from starloom.llm.decontamination import drop_leaks, find_leaks, split_items
+from starloom.llm.decontamination import LeakRule, drop_leaks, find_leaks, split_items
 from starloom.llm.texts import Sequences, bounds_of
 from starloom.session import local_table
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -56,6 +56,57 @@ def test_planted_items_are_found_in_any_disguise_and_clean_documents_are_not(spa
     assert rows(leaks, "doc_id", "item_id", "leak") == sorted(planted)
 
 
+def plain_leak(text, question, answer, rule):
+    """The leak rule for one document and one item, without an index."""
+
+    def matches(words):
+        width = min(rule.gram, len(words))
+        covered, run, longest = set(), 0, 0
+        for start in range(len(words) - width + 1 if words else 0):
+            run = run + 1 if f" {' '.join(words[start : start + width])} " in f" {text} " else 0
+            if run:
+                covered.update(range(start, start + width))
+                longest = max(longest, run + width - 1)
+        return len(covered), bool(words) and len(covered) / len(words) >= rule.min_overlap, longest
+
+    (asked, has_question, _), (answered, has_answer, _) = matches(question), matches(answer)
+    if has_question and asked + answered >= rule.min_words:
+        return "question_and_answer" if has_answer else "question"
+    return "excerpt" if matches(question + answer)[2] >= rule.excerpt_words else None
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(gram=6, min_overlap=0.3, min_words=3, excerpt_words=5)])
+def test_excerpts_at_every_offset_and_scattered_quotes_are_found_as_by_comparing_all_pairs(spark, rule):
+    rng = random.Random(19)
+
+    def words(count):
+        return prose(rng, count).replace(".", "").split()
+
+    sizes = [(8, 24), (9, 50), (2, 9), (3, 0), (5, 3), (0, 20), (13, 0), (27, 6), (50, 9), (90, 20)]
+    items = [(words(asked), words(answered)) for asked, answered in sizes] + [(["one", "two"] * 20, words(9))]
+    wholes = [question + answer for question, answer in items]
+    excerpts = [whole[start : start + 13] for whole in wholes for start in range(len(whole) - 12)]
+    quotes = excerpts + [excerpt[:12] for excerpt in excerpts] + [question for question, _ in items]
+    for whole in wholes:
+        for stop, step in ((5, 1), (10, 1), (len(whole) * 2 // 3, 4), (len(whole), 4)):
+            quotes.append([word for start in range(0, stop, step) for word in whole[start : start + 4] + words(70)])
+    texts = [" ".join(words(rng.randint(0, 70)) + quote + words(rng.randint(0, 9))) for quote in quotes + wholes]
+    expected = [
+        (doc_id, item_id, leak)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (leak := plain_leak(text, *item, rule))
+    ]
+    leaking = {doc_id for doc_id, _, _ in expected}
+    assert leaking >= set(range(len(excerpts)))
+
+    docs = documents(spark, list(enumerate(texts)))
+    benchmark = local_table(spark, [(key, *map(" ".join, item)) for key, item in enumerate(items)], ITEMS)
+    assert rows(find_leaks(docs, benchmark, rule), "doc_id", "item_id", "leak") == expected
+    clean = [(key,) for key in range(len(texts)) if key not in leaking]
+    assert rows(drop_leaks(docs, benchmark, rule), "doc_id") == clean
+
+
 def test_the_score_is_the_share_of_the_items_own_bm25_score(spark):
     questions = ["the sum of the angles of a flat triangle is what", "the capital of peru", "a b c d e"]
     items = local_table(spark, [(key, question, None) for key, question in enumerate(questions)], ITEMS)
