@@ -14,6 +14,7 @@ Texts are read whole, in lower case, with every run of other characters than let
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import most_frequent
 from starloom.llm.texts import (
     LETTER,
     SPACE,
     Sequences,
+    bounded_slices,
     bounds_of,
     find,
     group_bounds,
@@ -36,6 +37,8 @@ from starloom.llm.texts import (
     text_slices,
     word_bytes,
 )
+from starloom.operators.joins import lookup
+from starloom.session import checkpoint
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -47,32 +50,67 @@ MAX_BITS_PER_BYTE = 7.0
 # A task adds up its own counts, and passes them on whenever it holds more than this many.
 HELD_COUNTS = 1 << 19
 
+# Contexts are dealt to a prime number of buckets, and a piece of the model is a range of buckets.
+BUCKETS = 65_371
+
 GUESS_TYPE = "struct<lang: string, score: double, bits_per_byte: double>"
 
 Tree = dict[str, np.ndarray]
 
 
+@dataclass(frozen=True)
+class _WholeTree:
+    """One language's tree, as its ``parts`` in all pieces of the model."""
+
+    parts: tuple[Tree, ...]
+    cuts: tuple[int, ...]
+
+    @property
+    def root(self) -> Tree:
+        return self.at(_tail(np.zeros(1, np.int64), 1))
+
+    def at(self, grams: np.ndarray) -> Tree:
+        """Each gram's ``counts``, and its context's ``totals``, ``kinds`` and ``excluded``. What is unseen has 0."""
+        found = {name: np.zeros(len(grams), np.int64) for name in ("counts", "totals", "kinds", "excluded")}
+        pieces = np.searchsorted(np.array(self.cuts, np.int64), (grams >> 8) % BUCKETS, "right")
+        for piece, part in enumerate(self.parts):
+            own = np.flatnonzero(pieces == piece)
+            leaf, predicted = find(part["grams"], grams[own])
+            found["counts"][own[predicted]] = part["counts"][leaf[predicted]]
+            context, seen = find(part["contexts"], grams[own] >> 8)
+            own, context = own[seen], context[seen]
+            for name in ("totals", "kinds", "excluded"):
+                found[name][own] = part[name][context]
+        return found
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The context trees of the ``languages``, broadcast to the executors."""
+    """The context trees of the ``languages``, broadcast to the executors in pieces of whole contexts.
+
+    ``trees`` is the first piece and ``overflow`` has the others, each of which starts at its bucket in ``cuts``.
+    """
 
     languages: tuple[str, ...]
     order: int
     trees: Broadcast
+    overflow: tuple[Broadcast, ...] = ()
+    cuts: tuple[int, ...] = ()
 
     def identify(self, text: Column | str) -> Column:
         """A struct of the best ``lang``, its posterior probability ``score``, and its ``bits_per_byte``."""
         return map_texts(text, self._guess, GUESS_TYPE)
 
     def _guess(self, texts: pa.Array) -> pa.Array:
-        trees = self.trees.value
+        pieces = (piece.value for piece in (self.trees, *self.overflow))
+        trees = [_WholeTree(parts, self.cuts) for parts in zip(*pieces)]
         known = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False) & bool(trees)
         best, score, rate = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
         if known.any():
             grams = _byte_grams(texts.filter(known), self.order)
             bits = _text_code_lengths(trees, grams, self.order)
             # A language's prior is its share of the training bytes, which the root context has counted.
-            cost = bits - np.log2([[tree["totals"][0]] for tree in trees])
+            cost = bits - np.log2([tree.root["totals"] for tree in trees])
             best[known] = cost.argmin(axis=0)
             score[known] = 1 / np.exp2(cost.min(axis=0) - cost).sum(axis=0)
             rate[known] = bits[best[known], np.arange(known.sum())] / np.maximum(grams.lengths, 1)
@@ -84,21 +122,21 @@ class LanguageModel:
 def train_languages(docs: DataFrame, order: int = ORDER, max_nodes: int = MAX_NODES) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes in every ``text`` that has a ``lang``.
 
-    ``max_nodes`` bounds what is broadcast. Trees that together would have more lose their rarest
-    leaves, whose bytes are then coded through an escape.
+    Every node is kept. ``max_nodes`` bounds what is collected and broadcast at once, down to a single
+    bucket of contexts, and has no effect on the results. A worker holds all pieces.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", F.make_valid_utf8("text").alias("text"))
     counted = map_batches(labelled, partial(_count_grams, order=order), "lang string, gram long, count long")
     longest = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    tails = F.array(*(_tail(F.col("gram"), length) for length in range(1, order + 2)))
-    nodes = longest.withColumn("gram", F.explode(tails)).groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    # A gram is never counted more often than its own tail, so pruning by count leaves the trees whole.
-    table = most_frequent(nodes, max_nodes, per=["lang"]).toArrow().sort_by("gram")
-    languages = tuple(sorted(table["lang"].unique().to_pylist()))
-    trees = [_context_tree(table.filter(pc.field("lang") == lang), order) for lang in languages]
-    return LanguageModel(languages, order, docs.sparkSession.sparkContext.broadcast(trees))
+    tails = [_tail(F.col("gram"), length) for length in range(order + 2)]
+    steps = F.array(*(F.struct(gram.alias("gram"), shorter.alias("shorter")) for shorter, gram in pairwise(tails)))
+    nodes = longest.select("lang", "count", F.inline(steps)).groupBy("lang", "gram", "shorter")
+    nodes = checkpoint(nodes.agg(F.sum("count").alias("count")))
+    shorter = nodes.selectExpr("lang", "gram AS shorter", "count AS shorter_count")
+    nodes = lookup(nodes, shorter, ["lang", "shorter"], "left").fillna(0, ["shorter_count"]).drop("shorter")
+    return _broadcast_trees(checkpoint(nodes), order, max_nodes)
 
 
 def keep_identified(
@@ -163,17 +201,29 @@ def _add_counts(*tables: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.
     return grams[order[starts]], np.add.reduceat(counts[order], starts)
 
 
-def _context_tree(nodes: pa.Table, order: int) -> Tree:
+def _broadcast_trees(nodes: DataFrame, order: int, max_nodes: int) -> LanguageModel:
+    languages = tuple(sorted(lang for (lang,) in nodes.select("lang").distinct().collect()))
+    bucket, sizes = F.shiftright("gram", 8) % BUCKETS, np.zeros(BUCKETS, np.int64)
+    filled = nodes.groupBy(bucket.alias("bucket")).count().toArrow()
+    sizes[filled["bucket"].to_numpy()] = filled["count"].to_numpy()
+
+    def piece(buckets: slice) -> Broadcast:
+        table = nodes.where(bucket.between(buckets.start, buckets.stop - 1)).toArrow().sort_by("gram")
+        trees = [_context_tree(table.filter(pc.field("lang") == lang)) for lang in languages]
+        return nodes.sparkSession.sparkContext.broadcast(trees)
+
+    first, *others = bounded_slices(bounds_of(sizes), max_nodes, BUCKETS)
+    cuts = tuple(buckets.start for buckets in others)
+    return LanguageModel(languages, order, piece(first), tuple(map(piece, others)), cuts)
+
+
+def _context_tree(nodes: pa.Table) -> Tree:
     """Sorted ``grams`` with their ``counts``, and sorted ``contexts`` with what an escape from them needs.
 
     A context has the ``totals`` of its counts and ``kinds`` distinct next bytes. ``excluded`` is what
     those bytes count in the next shorter context.
     """
-    grams, counts = nodes["gram"].to_numpy(), nodes["count"].to_numpy()
-    shorter_counts = np.zeros_like(counts)
-    for length in range(1, order + 1):
-        level = grams >> 8 * (length + 1) == 1
-        shorter_counts[level] = counts[np.searchsorted(grams, _tail(grams[level], length))]
+    grams, counts, shorter_counts = (nodes[name].to_numpy() for name in ("gram", "count", "shorter_count"))
     bounds = group_bounds(grams >> 8)
     return {
         "grams": grams,
@@ -185,7 +235,7 @@ def _context_tree(nodes: pa.Table, order: int) -> Tree:
     }
 
 
-def _text_code_lengths(trees: list[Tree], grams: Sequences, order: int) -> np.ndarray:
+def _text_code_lengths(trees: list[_WholeTree], grams: Sequences, order: int) -> np.ndarray:
     """The bits of each text (columns) under each tree (rows). Every distinct gram walks a tree once."""
     encoded = pa.array(grams.values).dictionary_encode()
     distinct, places, rows = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp), grams.rows
@@ -193,16 +243,15 @@ def _text_code_lengths(trees: list[Tree], grams: Sequences, order: int) -> np.nd
     return np.array([np.bincount(rows, each, len(grams.lengths)) for each in bits])
 
 
-def _code_lengths(tree: Tree, grams: np.ndarray, order: int) -> np.ndarray:
+def _code_lengths(tree: _WholeTree, grams: np.ndarray, order: int) -> np.ndarray:
     """The bits that each gram's last byte costs after the bytes before it."""
     bits, pending, excluded = np.zeros(len(grams)), np.arange(len(grams)), 0
     for length in range(order + 1, 0, -1):
-        tails = _tail(grams[pending], length)
-        context, seen = find(tree["contexts"], tails >> 8)
-        leaf, predicted = find(tree["grams"], tails)
-        escapes = tree["kinds"][context]
-        chance = np.where(predicted, tree["counts"][leaf], escapes) / (tree["totals"][context] - excluded + escapes)
-        bits[pending[seen]] -= np.log2(chance[seen])
-        pending, excluded = pending[~predicted], (tree["excluded"][context] * seen)[~predicted]
-    bits[pending] += np.log2(256 - tree["kinds"][0])
+        node = tree.at(_tail(grams[pending], length))
+        escapes, predicted = node["kinds"], node["counts"] > 0
+        seen = escapes > 0
+        chance = np.where(predicted, node["counts"], escapes)[seen] / (node["totals"] - excluded + escapes)[seen]
+        bits[pending[seen]] -= np.log2(chance)
+        pending, excluded = pending[~predicted], node["excluded"][~predicted]
+    bits[pending] += np.log2(256 - tree.root["kinds"])
     return bits

@@ -52,7 +52,7 @@ def test_code_lengths_are_those_of_a_plain_coder(spark, training, order):
 
 
 @pytest.mark.parametrize("max_nodes", [2_000_000, 400])
-def test_held_out_texts_are_identified_even_by_pruned_trees(spark, training, max_nodes):
+def test_held_out_texts_are_identified_even_by_trees_in_pieces(spark, training, max_nodes):
     rng = random.Random(17)
     held_out = [(key, prose(rng, 12, lang).upper(), lang) for key, lang in enumerate(["en", "de", "fi"] * 60)]
     model = train_languages(documents(spark, training), max_nodes=max_nodes)
@@ -61,6 +61,17 @@ def test_held_out_texts_are_identified_even_by_pruned_trees(spark, training, max
     assert all(guess.lang == lang and 0.9 < guess.score <= 1 for lang, guess in guesses)
 
 
+def test_trees_beyond_the_broadcast_bound_keep_every_node(spark, training):
+    rng = random.Random(20)
+    texts = [prose(rng, 20, lang) for lang in ["en", "de", "fi"] * 2] + ["Q", "ТЕКСТ, 12 “the” 語"]
+    model = train_languages(documents(spark, training), max_nodes=1500)
+    for text, guess in documents(spark, list(enumerate(texts))).select("text", model.identify("text")).collect():
+        examples = [example for _, example, lang in training if lang == guess.lang]
+        assert guess.bits_per_byte == pytest.approx(plain_bits_per_byte(examples, text, model.order))
+    sizes = [sum(len(tree["grams"]) for tree in piece.value) for piece in (model.trees, *model.overflow)]
+    assert max(sizes) <= 1500 < sum(sizes)
+
+
 def test_odd_rows_have_their_stated_results(spark, training):
     rng = random.Random(18)
     late_turn = prose(rng, 100_000, "en") + " " + prose(rng, 300_000, "fi")
