@@ -7,7 +7,8 @@ length, and only those of the same or the next partition can be similar enough t
 
 Texts are read whole. Words are runs of letters and digits, in lower case.
 
-- A text with words but no chain, such as a list, is signed by its runs of consecutive words instead.
+- A long stretch without an anchor, such as a list, is signed by its runs of consecutive words. So is all of
+  a text with hardly any chains, which would otherwise be known only by, say, its licence line.
 - A null text, or one without words, has the empty fingerprint. Equal texts have equal fingerprints.
 """
 
@@ -34,6 +35,7 @@ from starloom.llm.texts import (
     plain_words,
     scramble,
     sorted_distinct,
+    spans,
 )
 from starloom.operators.components import group_nodes
 from starloom.operators.joins import lookup
@@ -60,12 +62,18 @@ STOP_WORDS = """
 
 @dataclass(frozen=True)
 class SpotRule:
-    """A chain takes every ``distance``-th content word after an anchor until it has ``length`` or the text ends."""
+    """A chain takes every ``distance``-th content word after an anchor until it has ``length`` or the text ends.
+
+    A stretch without an anchor is long if it has ``long_stretch`` words, or more than half of its text's.
+    A text with fewer than ``min_chains`` distinct chains counts as one such stretch.
+    """
 
     anchors: str = ANCHORS
     stop_words: str = STOP_WORDS
     distance: int = 1
     length: int = 2
+    long_stretch: int = 50
+    min_chains: int = 3
 
 
 def spot_signatures(text: Column | str, rule: SpotRule = SpotRule()) -> Column:
@@ -164,12 +172,27 @@ def _signatures(rule: SpotRule, texts: pa.Array) -> pa.Array:
     for link in range(rule.length):
         place = first + link * rule.distance
         chains = chains * ODD_MULTIPLIER + content[np.where(place < end, place, -1)]
-    rows, chains = rows[first < end], scramble(chains[first < end])
+    chained = sorted_distinct(_keys(rows[first < end], scramble(chains[first < end])))
 
-    unsigned = np.bincount(rows, minlength=len(texts)) == 0
-    rest = Sequences(words.values[np.repeat(unsigned, words.lengths)], bounds_of(words.lengths * unsigned))
-    runs = ngrams(rest, rule.length + 1)
-    rows, hashes = np.concatenate([rows, runs.rows]), np.concatenate([chains, runs.values])
-    keys = sorted_distinct(rows << SIGNATURE_BITS | (hashes >> 64 - SIGNATURE_BITS).astype(np.int64))
+    in_prose = (np.bincount(chained >> SIGNATURE_BITS, minlength=len(texts)) >= rule.min_chains)[rows]
+    stretches, owners = _long_stretches(words, anchors[in_prose], rows[in_prose], rule)
+    runs = ngrams(stretches, rule.length + 1)
+    keys = sorted_distinct(np.concatenate([chained, _keys(owners[runs.rows], runs.values)]))
     bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << SIGNATURE_BITS)
     return Sequences(keys & (1 << SIGNATURE_BITS) - 1, bounds).to_arrow()
+
+
+def _keys(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Each signature behind the number of its text."""
+    return rows << SIGNATURE_BITS | (hashes >> 64 - SIGNATURE_BITS).astype(np.int64)
+
+
+def _long_stretches(
+    words: Sequences, anchors: np.ndarray, rows: np.ndarray, rule: SpotRule
+) -> tuple[Sequences, np.ndarray]:
+    """The long stretches that are left when the texts ``rows`` are cut at their ``anchors``, and the text of each."""
+    starts = np.sort(np.concatenate([words.bounds[:-1], anchors + 1]))
+    lengths = np.sort(np.concatenate([words.bounds[1:], anchors])) - starts
+    owners = np.sort(np.concatenate([np.arange(len(words.lengths)), rows]))
+    long = (lengths >= rule.long_stretch) | (2 * lengths > words.lengths[owners])
+    return Sequences(words.values[spans(starts[long], lengths[long])], bounds_of(lengths[long])), owners[long]

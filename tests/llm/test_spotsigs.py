@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import groupby
 
 import pytest
 
@@ -18,8 +19,12 @@ def signatures(text, rule=SpotRule()):
         content = [later for later in words[place : place + 60] if later not in common] if word in anchors else []
         if chain := content[rule.distance - 1 :: rule.distance][: rule.length]:
             found.add((word, *chain))
-    runs = {tuple(words[start : start + rule.length + 1]) for start in range(max(len(words) - rule.length, 1))}
-    return found or runs - {()}
+    stretches = [list(group) for is_anchor, group in groupby(words, anchors.__contains__) if not is_anchor]
+    for stretch in stretches if len(found) >= rule.min_chains else [words]:
+        if len(stretch) >= rule.long_stretch or 2 * len(stretch) > len(words):
+            starts = range(max(len(stretch) - rule.length, 1))
+            found |= {tuple(stretch[start : start + rule.length + 1]) for start in starts}
+    return found
 
 
 @pytest.mark.parametrize(("rule", "percent"), [(SpotRule(), 1), (SpotRule(distance=2, length=3), 60)])
@@ -49,6 +54,18 @@ def test_menus_case_and_punctuation_leave_a_fingerprint_alone(spark):
     assert compare_texts(pair, "text", ["framed"], 75).first().likeness.framed == 1
 
 
+def test_a_shared_footer_is_not_the_whole_fingerprint_of_texts_without_anchors(spark):
+    # The footers are made up for the test.
+    short, long = "Under the Open Licence.", "This is free text, and the owner has given a licence to copy."
+    rng = random.Random(4)
+    cases = [(5, short), (255, short), (30, long), (559, long), (60, prose(rng, 150))]
+    pairs = [tuple(f"{prose(rng, words, 'fi')}\n{footer}" for _ in range(2)) for words, footer in cases]
+    frame = local_table(spark, pairs, "text string, other string")
+    for row in compare_texts(frame, "text", ["other"], 1).collect():
+        assert row.likeness.other < 0.3
+        assert len(row.fingerprints.text) == 12 * len(signatures(row.text))
+
+
 def test_classes_equal_those_of_all_pairs(spark):
     corpus = {**tangled_corpus(seed=3), 1000: None, 1001: "", 1002: ""}
     docs = documents(spark, [*corpus.items(), (0, corpus[0]), (None, corpus[1])])
