@@ -19,11 +19,12 @@ from starloom.catalog import VALUE_ID
 from starloom.functions.matrices import as_lists, flat_lists, largest_per_row
 from starloom.operators.joins import lookup, top_k
 from starloom.operators.reshape import union_all
+from starloom.search.buckets import shared_buckets
 from starloom.search.clusters import SEED
 from starloom.search.tiles import compare_in_tiles, tables_needed
 from starloom.session import checkpoint, measured_checkpoint
 
-# Buckets up to this size are paired by a join. Larger ones are compared as matrices, in tiles.
+# Buckets up to this size are compared pair by pair. Larger ones are compared as matrices, in tiles.
 SMALL_BUCKET = 32
 PART_ROWS = 256
 
@@ -77,17 +78,27 @@ def _close_sets(sets: DataFrame, count: int, k: int, min_similarity: float, reca
     # Longer bands keep chance collisions per set rare as the catalog grows; more bands keep the recall.
     hashes = max(math.ceil(math.log(max(count, 2), 8)), 3)
     bands = tables_needed(min_similarity**hashes, recall)
-    signed = checkpoint(sets.select("member", _band_buckets(bands, hashes).alias("buckets")))
-    placed = signed.select("member", F.explode("buckets").alias("bucket"))
-    shared_buckets = placed.groupBy("bucket").count().where("count > 1")
-    sizes, largest = measured_checkpoint(shared_buckets, F.expr("coalesce(max(count), 0)"))
-    sized = lookup(placed, sizes, ["bucket"])
+    signed = sets.select(F.col("member").cast("bigint"), _band_buckets(bands, hashes).alias("buckets"))
+    small, size = min(SMALL_BUCKET, part_rows), F.size("members")
+    shared, any_large = measured_checkpoint(shared_buckets(signed, count * bands, small), F.bool_or(size > small))
+    pairs = (
+        shared.where(size <= small)
+        .selectExpr("members", "explode(members) AS member")
+        .selectExpr("member", "explode(members) AS other")
+    )
+    found = _compare_pairs(pairs.where("member < other"), sets, min_similarity)
+    if not any_large:
+        return found
+
+    large = shared.where(size > small)
+    sizes, largest = measured_checkpoint(large.groupBy("bucket").agg(F.sum(size).alias("count")), F.max("count"))
+    sized = lookup(large, sizes, ["bucket"]).selectExpr("bucket", "count", "explode(members) AS member")
     part = f"xxhash64(bucket, pmod(xxhash64(bucket, member), ceil(count / {part_rows}))) AS bucket"
-    parted = checkpoint(sized.selectExpr("member", part, "false AS settled", f"count <= {SMALL_BUCKET} AS small"))
+    parted = checkpoint(sized.selectExpr("member", part, "false AS settled", "false AS small"))
 
     by_join = partial(_compare_by_join, sets=sets, min_similarity=min_similarity)
     by_tiles = partial(_compare_by_tiles, sets=sets, k=k, min_similarity=min_similarity, part_rows=2 * part_rows)
-    found = by_join(parted) if largest <= SMALL_BUCKET else union_all(by_join(parted), by_tiles(parted)).distinct()
+    found = union_all(found, by_tiles(parted)).distinct()
     if largest <= part_rows:
         return found
 
@@ -130,12 +141,13 @@ def _rivals(crowd: DataFrame, found: DataFrame, k: int, min_similarity: float) -
 def _compare_by_join(placed: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
     """The close pairs of the ``small`` buckets, in which every set has a bounded number of partners."""
     small = placed.where("small")
-    candidates = (
-        lookup(small, small.where("NOT settled").selectExpr("bucket", "member AS other"), ["bucket"])
-        .where("if(settled, member != other, member < other)")
-        .select("member", "other")
-        .distinct()
-    )
+    pairs = lookup(small, small.where("NOT settled").selectExpr("bucket", "member AS other"), ["bucket"])
+    return _compare_pairs(pairs.where("if(settled, member != other, member < other)"), sets, min_similarity)
+
+
+def _compare_pairs(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Those pairs of a ``member`` and an ``other`` that are close, in both directions."""
+    candidates = pairs.select("member", "other").distinct()
     others = sets.selectExpr("member AS other", "items AS other_items")
     return (
         lookup(lookup(candidates, sets, ["member"]), others, ["other"])

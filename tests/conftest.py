@@ -1,9 +1,11 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from starloom.session import build_session
+from starloom.session import build_session, session_settings
 from starloom.sinks.target import Target
 from tests.odd_tables import write_odd_tables
 
@@ -43,3 +45,26 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def target(spark, tmp_path) -> Target:
     return Target(spark, str(tmp_path / "target"))
+
+
+@pytest.fixture
+def shuffles(spark, monkeypatch, capsys):
+    """Lists the columns of each shuffle behind the checkpoints and writes so far, planned as for large tables."""
+
+    def explain_first(owner, method, frame_of):
+        original = getattr(owner, method)
+
+        def explained(self, *arguments, **options):
+            frame_of(self).explain("formatted")
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, explained)
+
+    def carried() -> list[set[str]]:
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+        return [{column.partition("#")[0] for column in columns.split(", ")} for columns in inputs]
+
+    explain_first(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    explain_first(DataFrameWriter, "parquet", lambda writer: writer._df)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield carried
