@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import is_placeholder, meaningful, strip
 from starloom.operators.dimensions import extracted_mentions, new_values
-from starloom.operators.joins import lookup
-from starloom.operators.reshape import map_cells, stack_cells
+from starloom.operators.joins import broadcast_if_small, lookup
+from starloom.operators.reshape import as_array, map_cells, stack_cells
 from starloom.operators.tokens import distinct_tokens
 from starloom.spec import CatalogSpec
 
+# About so many export rows have their sizes counted in one task.
+ROWS_PER_TASK = 100_000
+
 
 def size_dictionary_of(export: DataFrame, spec: CatalogSpec) -> DataFrame:
     """``id`` and ``value`` of every size label, numbered by column and then by first appearance."""
@@ -19,16 +22,31 @@ def size_dictionary_of(export: DataFrame, spec: CatalogSpec) -> DataFrame:
 
 
 def size_links(export: DataFrame, spec: CatalogSpec, sizes: DataFrame) -> DataFrame:
-    """Tie each stripped key to the ``sizes`` of its variants, per size column, with their ``variant_rows``."""
-    key = F.col(spec.key)
+    """Tie each stripped key to the ``sizes`` of its variants, per size column, with their ``variant_rows``.
+
+    A key's sizes hardly repeat, so counting them takes memory for nearly every one. Rows are therefore dealt
+    by key to as many tasks as their number calls for, before they are split. A key that would fill a task
+    by itself is counted where its rows lie instead.
+    """
+    key, by_key = F.col(spec.key), ["product_key"]
     keyed = export.where(~is_placeholder(key)).select(strip(key).alias("product_key"), *spec.size_columns)
-    counted = (
-        distinct_tokens(stack_cells(keyed, spec.size_columns, ["product_key"]), spec)
-        .groupBy("product_key", F.col("attribute").alias("size_column"), "value")
-        .agg(F.count("*").alias("variant_rows"))
-    )
+
+    def count_tokens(rows: DataFrame) -> DataFrame:
+        # Unlike an unpivot, a generator keeps the rows' partitioning.
+        by_column = F.map_from_arrays(F.lit(list(spec.size_columns)), as_array(spec.size_columns))
+        cells = rows.select(*by_key, F.explode(by_column.cast("map<string,string>")).alias("attribute", "cell"))
+        return (
+            distinct_tokens(cells, spec)
+            .groupBy(*by_key, F.col("attribute").alias("size_column"), "value")
+            .agg(F.count("*").alias("variant_rows"))
+        )
+
+    tasks = max(export.count() // ROWS_PER_TASK + 1, export.sparkSession.sparkContext.defaultParallelism)
+    crowded = broadcast_if_small(keyed.groupBy(*by_key).count().where(F.col("count") > ROWS_PER_TASK).select(*by_key))
+    ordinary = lookup(keyed, crowded, by_key, "left_anti").repartition(tasks, *by_key)
+    counted = count_tokens(ordinary).union(count_tokens(lookup(keyed, crowded, by_key, "left_semi")))
     linkable = sizes.selectExpr("value", "id AS size_id").where(~is_placeholder(F.col("value")))
-    linked = lookup(counted, linkable, ["value"])
+    linked = lookup(counted, broadcast_if_small(linkable), ["value"])
     return linked.select("product_key", "size_column", "value", "size_id", "variant_rows")
 
 
